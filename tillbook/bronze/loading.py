@@ -20,7 +20,7 @@ LOAD_ORDER = ("loaded_at", "delivery_id")
 def accepted_records(files: DataFrame, validation: DataFrame) -> DataFrame:
     """The records of the files that count in the deliveries that ``validation`` accepts."""
     chosen = validation.where("delivery_accepted").select("file_id", "delivery_id", "source_file", "loaded_at")
-    return split_records(files.select("file_id", "file_text").join(chosen, "file_id"))
+    return split_records(files.select("file_id", "delivery_id", "file_text").join(chosen, ["file_id", "delivery_id"]))
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillbook.bronze.deliveries import validate_deliveries
 from tillbook.functions.json_text import parse_document, scalar_text
+from tillbook.functions.parsing import as_whole_number, trimmed
 from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import first_per_key
+from tillbook.sources.feeds import FEEDS
 from tillbook.sources.scratch import materialize
 
 MANIFEST_NAME = "manifest.json"
 
+_IS_MANIFEST = f"endswith(lower(file_path), '{MANIFEST_NAME}')"
+
+
+def _section(manifest_text: str, name: str) -> str:
+    """SQL expression: one object of a manifest as a map; null if it is absent or the manifest unreadable."""
+    return f"try_variant_get({parse_document(manifest_text)}, '$.{name}', 'MAP<STRING, VARIANT>')"
+
 
 def check_manifests(files: DataFrame) -> DataFrame:
     """One row per delivery and listed path, with the listed and the actual SHA-256 and their verdict.
@@ -20,7 +30,6 @@ def check_manifests(files: DataFrame) -> DataFrame:
     the file whose path ends with it, ignoring case. Rather than comparing every listed path with every
     file, each file's path is cut to the few lengths that the manifest uses, and the endings equi-joined.
     """
-    is_manifest = f"endswith(lower(file_path), '{MANIFEST_NAME}')"
     hashed = materialize(
         project(
             files,
@@ -28,13 +37,13 @@ def check_manifests(files: DataFrame) -> DataFrame:
             "file_id",
             path="lower(file_path)",
             checksum="sha2(file_text, 256)",
-            manifest_text=f"IF({is_manifest}, file_text, NULL)",
+            manifest_text=f"IF({_IS_MANIFEST}, file_text, NULL)",
         )
     )
     manifests = first_per_key(
         hashed.select("delivery_id", "file_id", "manifest_text"), ["delivery_id"], "manifest_text IS NULL, file_id"
     )
-    listing = f"try_variant_get({parse_document('manifest_text')}, '$.files', 'MAP<STRING, VARIANT>')"
+    listing = _section("manifest_text", "files")
     listed = project(
         manifests.selectExpr("delivery_id", f"explode_outer({listing}) AS (listed_path, listed_checksum)"),
         "delivery_id",
@@ -59,3 +68,21 @@ def check_manifests(files: DataFrame) -> DataFrame:
             ELSE 'MISMATCH'
         END""",
     )
+
+
+def check_record_counts(files: DataFrame) -> DataFrame:
+    """One row per delivery and source, with the records that its manifest announces and that its file holds."""
+    manifests = first_per_key(files.where(_IS_MANIFEST), ["delivery_id"], "file_id")
+    announced = project(manifests, "delivery_id", counts=_section("file_text", "record_counts"))
+    sources = ", ".join(f"'{feed.path}', '{source}'" for source, feed in FEEDS.items())
+    found = project(validate_deliveries(files), "*", source_entity=f"map({sources})[source_file]")
+    stated = project(found.join(announced, "delivery_id", "left"), "*", figure=trimmed(scalar_text("counts[source_entity]")))
+    return project(
+        project(stated, "delivery_id", "source_entity", listed_records=as_whole_number("figure"), actual_records="record_count"),
+        "*",
+        status="""CASE
+            WHEN listed_records IS NULL THEN 'NOT_LISTED'
+            WHEN listed_records = actual_records THEN 'MATCH'
+            ELSE 'MISMATCH'
+        END""",
+    )

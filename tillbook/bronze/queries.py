@@ -1,4 +1,4 @@
-"""The checks and loads over the ``delivered_files`` table of a data folder."""
+"""The checks and loads over the ``delivered_files`` table of a data folder, and what they stored."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze.deliveries import validate_deliveries
 from tillbook.bronze.loading import load_deliveries, reload_counts
-from tillbook.bronze.manifests import check_manifests
+from tillbook.bronze.manifests import check_manifests, check_record_counts
 from tillbook.bronze.records import BronzeEvidence
+from tillbook.operators.frames import project, summarize, union_all
 from tillbook.plans.ledger import run_id_for
 from tillbook.quality.checks import enforce
 from tillbook.quality.gates import bronze_checks
 from tillbook.sources.inputs import read_input
-from tillbook.warehouse import Warehouse
+from tillbook.warehouse import Warehouse, open_bronze
 
 
 def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def manifest_checksum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_manifests(read_input(spark, data_dir, "delivered_files"))
 
 
+def manifest_record_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source file holds as many records as its manifest announces, which reveals cut exports."""
+    return check_record_counts(read_input(spark, data_dir, "delivered_files"))
+
+
 def bronze_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: str = "manual"
 ) -> DataFrame:
@@ -41,3 +47,13 @@ def bronze_load(
 def bronze_reload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each delivery's files held, and how many of them bronze had not seen before."""
     return reload_counts(read_input(spark, data_dir, "delivered_files"))
+
+
+def bronze_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each run stored per source file name, and when, to spot a load that came up short."""
+    file_name = r"substring_index(translate(source_file, '\\', '/'), '/', -1)"
+    records = union_all(
+        project(table, "run_id", "loaded_at", file_name=file_name) for table in open_bronze(spark, data_dir).tables()
+    )
+    times = {"first_loaded_at": "min(loaded_at)", "last_loaded_at": "max(loaded_at)"}
+    return summarize(records, "run_id", "file_name", record_count="count(*)", **times)

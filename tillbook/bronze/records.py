@@ -11,10 +11,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.json_text import member_text, parse_document
+from tillbook.functions.json_text import only_scalar, parse_object
 from tillbook.operators.frames import project
 from tillbook.sources.feeds import FEEDS
-from tillbook.sources.inputs import BRONZE_SCHEMAS, EVENT_PAYLOAD_FIELDS, LINEAGE, read_input
+from tillbook.sources.inputs import BRONZE_SCHEMAS, EVENT_PAYLOAD_FIELDS, LINEAGE, read_input, string_columns
 
 _JSON_TABLES = ("reference_records", "master_records")
 
@@ -42,8 +42,8 @@ def source_records(table: DataFrame, source: str, fields: Sequence[str]) -> Data
     lineage = (*LINEAGE, "raw_record_id AS copy_order")
     table_name = FEEDS[source].bronze_table
     if table_name in _JSON_TABLES:
-        parsed = project(table.where(is_from(source)), *LINEAGE, document=parse_document("raw_payload"))
-        return project(parsed, *lineage, **{field: member_text("document", field) for field in fields})
+        parsed = project(table.where(is_from(source)), "*", members=parse_object("raw_payload", string_columns(*fields)))
+        return project(parsed, *lineage, **{name: only_scalar(f"members.{name}", "raw_payload", name) for name in fields})
     if table_name == "raw_order_events":
         columns = [f"payload.{field}" if field in EVENT_PAYLOAD_FIELDS else field for field in fields]
         return project(table.where(is_from(source)), *lineage, *columns)
@@ -81,9 +81,14 @@ class BronzeEvidence:
 
     def records(self, source: str, fields: Sequence[str]) -> DataFrame:
         rows = self._rows.where(f"source_file = '{FEEDS[source].path}'")
-        parsed = project(rows, *LINEAGE, copy_order="delivery_id", document=parse_document("raw_payload"))
-        members = {field: member_text("document", f"payload.{field}", field) for field in fields}
-        return project(parsed, *LINEAGE, "copy_order", **members)
+        members = parse_object("raw_payload", f"{string_columns(*fields)}, payload MAP<STRING, STRING>")
+
+        def value(name: str) -> str:
+            member = f"IF(map_contains_key(members.payload, '{name}'), members.payload.{name}, members.{name})"
+            return only_scalar(member, "raw_payload", f"payload.{name}", name)
+
+        parsed = project(rows, "*", members=members)
+        return project(parsed, *LINEAGE, copy_order="delivery_id", **{name: value(name) for name in fields})
 
     def tables(self) -> list[DataFrame]:
         return [self._rows]

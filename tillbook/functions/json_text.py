@@ -1,8 +1,8 @@
-"""Read JSON with Spark's variant type without losing how its numbers were spelled.
+"""Read JSON without losing how its numbers were spelled.
 
-A variant stores ``7.0`` as ``7``, which would change an id and alter the evidence kept in bronze.
-Numbers and booleans are therefore put in quotes before parsing. Where the JSON is written out
-again, they carry a tag by which their quotes are taken off.
+Spark's parsers turn ``7.0`` into ``7`` or ``12.50`` into ``12.5``, which would change an id and alter
+the evidence kept in bronze. Numbers and booleans are therefore put in quotes before parsing. Where
+the JSON is written out again, they carry a tag by which their quotes are taken off.
 """
 
 from __future__ import annotations
@@ -15,15 +15,35 @@ _BARE_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
 _UP_TO_BARE_VALUE = rf'\G((?:[^-"\dtf]++|{_STRING})*+)({_BARE_VALUE})(?!\s*+:)'
 
 
+def _all_strings(text: str, tag: str = "") -> str:
+    return f"""regexp_replace({text}, r'{_UP_TO_BARE_VALUE}', '$1"{tag}$2"')"""
+
+
+def parse_object(text: str, members: str) -> str:
+    """The ``members``, a DDL list, of one JSON object as a struct; null if the text is anything else.
+
+    Several times faster than :func:`parse_document`. Read its strings with :func:`only_scalar`.
+    """
+    exact = rf"IF({text} RLIKE r':\s*+-?\d++[.eE]', {_all_strings(text)}, {text})"
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return f"get(from_json(concat('[', {exact}, ']'), 'ARRAY<STRUCT<{members}>>', {strict}), 0)"
+
+
+def only_scalar(member: str, text: str, *paths: str) -> str:
+    """A string ``member`` from :func:`parse_object`, or null if it was an array or object.
+
+    Those arrive as their JSON text, so a member that starts with a bracket is looked up again in ``text``.
+    """
+    return f"IF(left({member}, 1) IN ('[', '{{'), {member_text(f'try_parse_json({text})', *paths)}, {member})"
+
+
 def parse_document(text: str, rewritable: bool = False) -> str:
     """One JSON value as a variant whose scalars are all strings; null if the text is not valid JSON.
 
     Spark's parser stops after the first value, so the text is parsed inside a wrapper in which
     anything that trails it is a syntax error. ``rewritable`` prepares for :func:`written_out`.
     """
-    tag = _TAG if rewritable else ""
-    all_strings = f"""regexp_replace({text}, r'{_UP_TO_BARE_VALUE}', '$1"{tag}$2"')"""
-    wrapped = f"""concat('{{"a":[[{{"b":', {all_strings}, '}}]]}}')"""
+    wrapped = f"""concat('{{"a":[[{{"b":', {_all_strings(text, _TAG if rewritable else "")}, '}}]]}}')"""
     return f"try_variant_get(try_parse_json({wrapped}), '$.a[0][0].b')"
 
 

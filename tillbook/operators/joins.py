@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -12,6 +13,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most a few rows per key. Null keys match nothing.
 
+    The ``on`` columns must have the same names and types on both sides.
+
     Nothing is forced to broadcast: Spark broadcasts a side whose size it has found to be small, and
     shuffles otherwise. Adaptive execution then cuts a hot key's partition into many tasks, but only
     if both sides come straight from a shuffle, which a side just aggregated by the key would not.
@@ -19,14 +22,15 @@ def lookup(
 
     ``spread_nulls_by`` names a column by which rows with a null key are salted over all partitions.
     """
-    key_hash = f"xxhash64({', '.join(on)})"
-    row_hash = key_hash
+    renamed = {column: f"_found_{column}" for column in on}
+    row_hash = f"xxhash64({', '.join(on)})"
     if spread_nulls_by:
         has_null = " OR ".join(f"{column} IS NULL" for column in on)
-        row_hash = f"IF({has_null}, xxhash64({spread_nulls_by}), {key_hash})"
-    left = rows.selectExpr("*", f"{row_hash} AS _key_hash")
-    right = table.selectExpr("*", f"{key_hash} AS _key_hash")
-    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+        row_hash = f"IF({has_null}, xxhash64({spread_nulls_by}), {row_hash})"
+    equal = {row_hash: f"xxhash64({', '.join(renamed.values())})", **renamed}
+    condition = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in equal.items()))
+    joined = rows.join(table.withColumnsRenamed(renamed), condition, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -13,11 +13,9 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order_by: str, count: int)
 
     Null keys form one group. Because the row number is filtered at once, Spark cuts each group to
     ``count`` rows inside every input partition before the shuffle (a partial WindowGroupLimit), so
-    a key with a billion rows sends only a few per partition to its reducer. The leading hash lets
-    the sorts compare one long instead of ids that all start with the same characters.
+    a key with a billion rows sends only a few per partition to its reducer.
     """
-    columns = ", ".join(key)
-    position = f"row_number() OVER (PARTITION BY xxhash64({columns}), {columns} ORDER BY {order_by})"
+    position = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order_by})"
     return rows.selectExpr("*", f"{position} AS position").where(f"position <= {count}")
 
 

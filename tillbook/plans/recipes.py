@@ -68,14 +68,15 @@ class Tables:
 
         The caller scans those in ``reread`` more than once. Those in ``store`` are written in any case.
         """
-        to_write = self._worth_writing([*names, *reread], store)
-        if to_write:
-            self._to_write.update(to_write)
-            self._frames = {name: self._frames[name] for name in self._written}
-        in_parallel(self.spark, self._frame, dict.fromkeys([*to_write, *names]))
+        reads = self._count_reads([*names, *reread], store)
+        shared = [name for name, count in reads.items() if count > 1 and not self._recipes[name].is_cheap]
+        self._to_write.update(shared, store)
+        self._frames = {name: self._frames[name] for name in self._written}
+        in_parallel(self.spark, self._frame, reads, threads=len(reads))
         return [self._frames[name] for name in names]
 
-    def _worth_writing(self, names: Sequence[str], store: Sequence[str]) -> list[str]:
+    def _count_reads(self, names: Sequence[str], store: Sequence[str]) -> Counter[str]:
+        """How often each table that is not stored yet would be computed if only cheap ones were repeated."""
         reads: Counter[str] = Counter()
 
         def read(name: str) -> None:
@@ -89,7 +90,7 @@ class Tables:
 
         for name in names:
             read(name)
-        return [name for name in reads if name in store or (reads[name] > 1 and not self._recipes[name].is_cheap)]
+        return reads
 
     def _frame(self, name: str) -> DataFrame:
         if name in self._frames:

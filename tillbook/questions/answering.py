@@ -7,12 +7,13 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 
+from tillbook.functions.parsing import quoted
 from tillbook.operators.frames import literal_rows, project, summarize, union_all
 from tillbook.operators.joins import lookup
 from tillbook.questions.breakdowns import answer_breakdowns, recognize
 from tillbook.questions.catalog import QUESTIONS, proposed_statement
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
-from tillbook.questions.results import json_safe
+from tillbook.questions.results import as_json
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize, scratch_folder
@@ -87,8 +88,7 @@ def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
 
     def run(statement: Row) -> dict:
         try:
-            rows = json_safe(service.query(statement).limit(statement.row_limit))
-            texts = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect()
+            texts = as_json(service.query(statement).limit(statement.row_limit)).collect()
         except STATEMENT_ERRORS as error:
             return {"safe_sql": statement.safe_sql, "error": str(error).strip().partition("\n")[0]}
         return {"safe_sql": statement.safe_sql, "rows": [text for (text,) in texts]}
@@ -116,3 +116,12 @@ def run_suite(service: GoldService, questions: Mapping[str, str] = QUESTIONS, ro
     statements = enumerate(service.judge(list(questions.values())), start=1)
     outcomes = in_parallel(service.spark, run, statements, CONCURRENT_STATEMENTS)
     return literal_rows(service.spark, outcomes, "question_id INT, status STRING, total_rows BIGINT, returned_rows BIGINT")
+
+
+def suite_answers(service: GoldService) -> DataFrame:
+    """All rows of the answers to the fixed questions, each as a JSON object beside its question."""
+    statements = service.judge(list(QUESTIONS.values()))
+    return union_all(
+        as_json(service.query(statement)).selectExpr(f"{number} AS question_id", f"{quoted(question)} AS question", "*")
+        for number, (question, statement) in enumerate(zip(QUESTIONS, statements), start=1)
+    )

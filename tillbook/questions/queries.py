@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.parsing import quoted
 from tillbook.gold.schema import GOLD_TABLES
 from tillbook.operators.frames import literal_rows, union_all
-from tillbook.questions.answering import answer_requests, run_suite
+from tillbook.questions.answering import answer_requests, run_suite, suite_answers
 from tillbook.questions.catalog import BUSIEST_DAYS, proposed_statement
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT
 from tillbook.questions.results import profile_columns
-from tillbook.questions.service import GoldService
+from tillbook.questions.service import GoldService, RefusedStatement
 from tillbook.sources.inputs import read_input
 from tillbook.warehouse import open_tables
 
@@ -36,7 +36,7 @@ def ask(spark: SparkSession, data_dir: str, question: str, row_limit: int = DEFA
     asked = literal_rows(spark, [{"question": question}], "question STRING")
     (statement,) = asked.selectExpr(proposed_statement("question")).first()
     if statement is None:
-        raise ValueError(f"No statement is known for the question {question!r}")
+        raise RefusedStatement(f"No statement is known for the question {question!r}")
     return bounded_answer(spark, data_dir, statement, row_limit)
 
 
@@ -45,6 +45,11 @@ def question_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_suite(open_service(spark, data_dir))
 
 
+def question_suite_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete answers to the 25 fixed questions, one row of JSON each, for dashboards to load."""
+    return suite_answers(open_service(spark, data_dir))
+
+
 def free_text_question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request of the question log from gold, or say why it was refused or failed."""
     return answer_requests(read_input(spark, data_dir, "question_log"), open_service(spark, data_dir))

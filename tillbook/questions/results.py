@@ -46,6 +46,11 @@ def json_safe(rows: DataFrame) -> DataFrame:
     return plain.selectExpr(*(json_safe_value(field.name, field.dataType) for field in plain.schema)).toDF(*rows.columns)
 
 
+def as_json(rows: DataFrame) -> DataFrame:
+    """Each row as one JSON object, nulls included, in the column ``answer_row``."""
+    return project(json_safe(rows), answer_row="to_json(struct(*), map('ignoreNullFields', 'false'))")
+
+
 def bounded(rows: DataFrame, row_limit: int) -> DataFrame:
     """The first ``row_limit`` rows in their own order, safe for JSON, and led by their ``position`` from 1."""
     first_rows = json_safe(rows.limit(row_limit)).coalesce(1)

@@ -26,6 +26,10 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def depth(self) -> int:
+        """The number of slash-separated parts of this location's full URI, scheme and host included."""
+        return sum(1 for part in self._file_system.makeQualified(self._path).toString().split("/") if part)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

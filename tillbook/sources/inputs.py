@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.session import configure
 from tillbook.sources.files import Location
@@ -17,12 +18,13 @@ _LINEAGE_SCHEMA = "raw_record_id BIGINT, run_id STRING, loaded_at TIMESTAMP, sou
 _EVENT_FIELDS = ("event_id", "event_type", "occurred_at_utc", "ingested_at_utc")
 
 
-def _strings(*names: str) -> str:
+def string_columns(*names: str) -> str:
+    """A DDL list of string columns."""
     return ", ".join(f"{name} STRING" for name in names)
 
 
 def _bronze(*names: str) -> str:
-    return f"{_LINEAGE_SCHEMA}, {_strings(*names)}"
+    return f"{_LINEAGE_SCHEMA}, {string_columns(*names)}"
 
 
 BRONZE_SCHEMAS = {
@@ -36,7 +38,7 @@ BRONZE_SCHEMAS = {
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "item_discount_amount"
     ),
     "raw_order_promotions": _bronze("order_id", "promotion_id", "discount_amount"),
-    "raw_order_events": f"{_bronze(*_EVENT_FIELDS)}, payload STRUCT<{_strings(*EVENT_PAYLOAD_FIELDS)}>",
+    "raw_order_events": f"{_bronze(*_EVENT_FIELDS)}, payload STRUCT<{string_columns(*EVENT_PAYLOAD_FIELDS)}>",
     "raw_web_events": _bronze(*_EVENT_FIELDS, "session_id", "customer_id", "order_id", "campaign_id", "channel"),
     "raw_inventory": _bronze(
         "product_id", "location_id", "snapshot_date", "available_quantity", "reserved_quantity", "unit_cost"
@@ -62,14 +64,17 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files, in micro-batches sized to the cluster."""
+    batch_bytes = BYTES_PER_MICRO_BATCH_AND_CORE * spark.sparkContext.defaultParallelism
+    # By default a file a week older than the newest one is skipped, and a late file would be lost.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table as a stream of its files, in micro-batches sized to the cluster."""
+    """One input table as a stream of its files."""
     path = f"{data_dir}/{table}.parquet"
     location = Location(spark, path)
-    configure(spark, location.size())
-    batch_bytes = BYTES_PER_MICRO_BATCH_AND_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    # By default a file a week older than the newest one is skipped, and a late file would be lost.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(configure(spark, location.size())).schema(SCHEMAS[table])
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if location.is_file() else path)
