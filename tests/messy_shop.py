@@ -21,7 +21,7 @@ class _Dice(Random):
         return self.choice(others) if self.random() < 0.05 else value
 
     def padded(self, text):
-        return text and self.rarely(text, f" {text}", f"{text}\t\n", f" {text}　")
+        return text and self.rarely(text, f" {text}", f"{text}\t\n", f"\u00a0{text}\u3000")
 
     def id(self, prefix: str, count: int, hot: bool = True):
         number = 0 if hot and self.random() < 0.3 else self.randrange(count)
@@ -79,14 +79,14 @@ def messy_shop(seed: int) -> Shop:
     def times(minutes: int, days: int = 12):
         return lambda: dice.time(minutes, days)
 
-    city, store, promotion = ids("X", 3), ids("STORE-", 4), ids("M", 5)
+    city, store, promotion = ids("X", 3), ids("STORE-", 6), ids("M", 5)
     customer, product, order = ids("C", 25), ids("P", 12), ids("O", 150)
     channel, campaign = codes("WEB", "APP", "SHOP"), ids("K", 4)
     validity = {"valid_from_utc": times(720), "valid_to_utc": times(720, days=30)}
 
     fill("cities", 12, city_id=city, city_name=codes("Ölm", "Yton"), country=codes("xa", "xb"))
     fill("sales_channels", 15, channel_id=channel, channel_name=codes("Desk"))
-    fill("stores", 10, store_id=store, store_name=one_of(" Nook "), city_id=city, location_type=codes("Mall"))
+    fill("stores", 24, store_id=store, store_name=one_of(" Nook "), city_id=city, location_type=codes("Mall"))
     fill("promotions", 14, promotion_id=promotion, discount_rate=dice.money, start_date=dice.day, end_date=times(60, 40))
     fill("products", 40, product_id=product, sku=one_of(7.0, True, ["a"], "[b]", {"c": 1}, None), unit_price=dice.money)
     fill("product_categories", 50, product_id=product, category_id=ids("G", 3), category_name=codes("TÜLLE", "toys"), **validity)

@@ -20,8 +20,8 @@ _MODEST_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[0-2]?\d)?\z"
 
 
 def quoted(text: str) -> str:
-    """A SQL string literal holding ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string literal holding ``text``, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def trimmed(text: str) -> str:
