@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.messy_shop import messy_shop
+from tillbook.operators import running
 from tillbook.plans.layers import silver_build
 from tillbook.session import build_session
 from tillbook.sources.inputs import SCHEMAS
@@ -43,8 +44,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def many_partitions(settings):
-    """Keep small inputs spread over several partitions, as large ones would be."""
+def many_partitions(settings, monkeypatch):
+    """Treat small inputs like large ones: keep them spread over partitions, and split keys of a few rows."""
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 12)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
 
 

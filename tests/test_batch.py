@@ -13,7 +13,7 @@ from tests.compare import assert_matches_duckdb, assert_same_rows, duckdb_result
 from tests.shop import Shop
 from tillbook.cli import main
 from tillbook.gold.schema import GOLD_TABLES
-from tillbook.plans.batch import BatchRun, daily_batch_run
+from tillbook.plans.batch import STAGE_NAMES, BatchRun, daily_batch_run
 from tillbook.plans.ledger import RUNS, LedgerTable, run_id_for
 from tillbook.plans.restart_drill import batch_restart_after_stop
 from tillbook.sources.feeds import FEEDS
@@ -51,7 +51,7 @@ def test_the_batch_is_recorded_in_the_ledger(published):
     run = BatchRun(warehouse, "nightly")
     (status,) = run.runs.read().collect()
     assert (status.status, status.trigger_id) == ("SUCCESS", "nightly") and status.started_at < status.finished_at
-    assert set(run.stage_statuses().values()) == {"SUCCESS"} and len(run.stage_statuses()) == 5
+    assert run.stage_statuses() == dict.fromkeys(STAGE_NAMES, "SUCCESS")
     metrics = dict(run.metrics.read().select("metric_name", "metric_value").collect())
     assert metrics["silver_orders"] == metrics["gold_order_360"] > 0
     assert metrics["gold_executive_kpis_daily"] == figures.count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import fixed_point, money_total, rate, ratio
+from tillbook.functions.arithmetic import fixed_point, money_total, ratio
 from tillbook.gold.products import with_active_category
 from tillbook.operators.frames import project, summarize, union_all
 from tillbook.operators.ranking import top_rows
@@ -65,13 +65,7 @@ def stockout_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of counted products that were out of stock, on every counted day, with or without orders."""
-    return summarize(
-        open_tables(spark, data_dir).table("daily_stock"),
-        "metric_date",
-        counted_products="count(*)",
-        stockout_products="count_if(stockout_flag)",
-        stockout_rate=rate("count_if(stockout_flag)", "count(*)"),
-    )
+    return open_tables(spark, data_dir).table("stockout_rates")
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:

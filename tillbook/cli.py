@@ -74,8 +74,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "run":
-        run = batch.BatchRun(Warehouse(spark, options.warehouse), options.trigger)
-        run.run(read_delivery_folders(spark, options.landing), options.resume)
+        files = read_delivery_folders(spark, options.landing)
+        run = batch.BatchRun(Warehouse(spark, options.warehouse), options.trigger, files)
+        run.run(resume=options.resume)
         print(f"Run {run.run_id} succeeded")
         return
     if options.command == "query":

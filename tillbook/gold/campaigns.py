@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.arithmetic import rounded_ratio
+from tillbook.functions.arithmetic import money_total, rounded_ratio
 from tillbook.gold.schema import CHANNEL_CAMPAIGN_DAILY
 from tillbook.operators.frames import project, summarize, union_all
 from tillbook.operators.joins import lookup
@@ -30,34 +30,26 @@ def campaign_days(web_events: DataFrame, campaign_spend: DataFrame, order_360: D
     An order counts once in a row however often its purchase event fired, and in full in every row
     it appears in. Multi-touch attribution is the report that shares revenue out instead.
     """
-    events = campaign_events(web_events)
-    purchases = events.where("order_id IS NOT NULL").select(*_GRAIN, "order_id").distinct()
-    parts = union_all(
-        [
-            project(
-                campaign_spend,
-                "campaign_id",
-                metric_date="spend_date",
-                sales_channel="channel",
-                campaign_spend="spend_amount",
-            ),
-            summarize(events, *_GRAIN, sessions="count(DISTINCT session_id)"),
-            summarize(
-                lookup(purchases, order_360.drop("sales_channel"), ["order_id"]),
-                *_GRAIN,
-                attributed_orders="count(*)",
-                attributed_customers="count(DISTINCT customer_id)",
-                gross_revenue="sum(gross_merchandise_value)",
-                net_revenue="sum(net_revenue)",
-                refunds="sum(refunded_amount)",
-            ),
-        ]
+    # Sessions and orders are made distinct in one pass, by listing each event once for either.
+    sightings = (
+        campaign_events(web_events)
+        .selectExpr(*_GRAIN, "stack(2, session_id, NULL, NULL, order_id) AS (session_id, order_id)")
+        .where("session_id IS NOT NULL OR order_id IS NOT NULL")
     )
-    days = summarize(parts, *_GRAIN, **{name: f"coalesce(sum({name}), 0)" for name in parts.columns if name not in _GRAIN})
-    rated = project(
-        days,
-        "*",
-        roas=rounded_ratio("net_revenue", "campaign_spend"),
-        conversion_rate=rounded_ratio("attributed_orders", "sessions"),
+    seen = summarize(sightings, *_GRAIN, "order_id", sessions="count(DISTINCT session_id)")
+    attributed = lookup(seen, order_360.drop("sales_channel"), ["order_id"], spread_nulls_by=", ".join(_GRAIN))
+    spent = project(campaign_spend, "campaign_id", "spend_amount", metric_date="spend_date", sales_channel="channel")
+
+    days = summarize(
+        union_all([attributed, spent]),
+        *_GRAIN,
+        campaign_spend=money_total("spend_amount"),
+        attributed_orders="count(order_id)",
+        attributed_customers="count(DISTINCT customer_id)",
+        gross_revenue=money_total("gross_merchandise_value"),
+        net_revenue=money_total("net_revenue"),
+        refunds=money_total("refunded_amount"),
+        roas=rounded_ratio(money_total("net_revenue"), "sum(spend_amount)"),
+        conversion_rate=rounded_ratio("count(order_id)", "sum(sessions)"),
     )
-    return CHANNEL_CAMPAIGN_DAILY.conform(rated)
+    return CHANNEL_CAMPAIGN_DAILY.conform(days)

@@ -16,7 +16,20 @@ def data_freshness(orders: DataFrame, *event_tables: DataFrame) -> DataFrame:
     return summarize(union_all(moments), data_freshness_utc="max(moment)")
 
 
-def executive_days(order_facts: DataFrame, customer_daily: DataFrame, stock: DataFrame, freshness: DataFrame) -> DataFrame:
+def stockout_rates(stock: DataFrame) -> DataFrame:
+    """Per counted day: the products counted, those with nothing available, and their share."""
+    return summarize(
+        stock,
+        "metric_date",
+        counted_products="count(*)",
+        stockout_products="count_if(stockout_flag)",
+        stockout_rate=rate("count_if(stockout_flag)", "count(*)"),
+    )
+
+
+def executive_days(
+    order_facts: DataFrame, customer_daily: DataFrame, stockouts: DataFrame, freshness: DataFrame
+) -> DataFrame:
     """The ``executive_kpis_daily`` table.
 
     The refund rate sets refunded orders against captured ones, and exceeds 1 where money was paid
@@ -39,8 +52,7 @@ def executive_days(order_facts: DataFrame, customer_daily: DataFrame, stock: Dat
         repeat_customer_rate=rate("count_if(repeat_customer_flag)", "count(*)"),
         support_contact_rate=rate("count_if(support_contacts > 0)", "count(*)"),
     )
-    shelves = summarize(stock, "metric_date", stockouts="count_if(stockout_flag)", counted_products="count(*)")
-
-    days = trade.join(customers, "metric_date", "left").join(shelves, "metric_date", "left")
-    rated = project(days, "*", stockout_rate=rate("stockouts", "counted_products"))
-    return EXECUTIVE_KPIS_DAILY.conform(rated.withColumn("data_freshness_utc", freshness.scalar()))
+    days = trade.join(customers, "metric_date", "left").join(stockouts, "metric_date", "left")
+    return EXECUTIVE_KPIS_DAILY.conform(
+        days.fillna(0, ["stockout_rate"]).withColumn("data_freshness_utc", freshness.scalar())
+    )

@@ -25,8 +25,8 @@ def daily_stock(snapshots: DataFrame) -> DataFrame:
 
 
 def _whole_units(quantity: str) -> str:
-    # Rounding to nine places first removes the noise that the order of a floating-point sum leaves.
-    return f"try_cast(round(round(sum({quantity}), 9)) AS INT)"
+    # Stock is never negative. The margin keeps an exact half from falling short by floating-point noise.
+    return f"try_cast(floor(sum({quantity}) + 0.5D + 1e-10) AS INT)"
 
 
 def with_active_category(rows: DataFrame, categories: DataFrame, date_column: str) -> DataFrame:
@@ -35,24 +35,27 @@ def with_active_category(rows: DataFrame, categories: DataFrame, date_column: st
     return project(versioned, *rows.columns, active_category="category.category_name")
 
 
-def product_days(allocated_lines: DataFrame, promotions: DataFrame, stock: DataFrame, categories: DataFrame) -> DataFrame:
-    """The ``product_daily`` table, with ``net_revenue`` still unrounded.
-
-    Sales, promotions and stock are each reduced to the table's grain first, and then joined one to one.
-    """
-    lines = allocated_lines.withColumnRenamed("order_date", "metric_date")
-    sales = summarize(
-        lines,
+def product_orders(allocated_lines: DataFrame) -> DataFrame:
+    """The allocated lines added up to one row per product and order."""
+    return summarize(
+        allocated_lines.withColumnRenamed("order_date", "metric_date"),
         *_GRAIN,
-        units="sum(CAST(quantity AS DECIMAL(20,0)))",
-        orders="count(DISTINCT order_id)",
+        "order_id",
+        units="sum(double(quantity))",
         gross="sum(line_gmv)",
         net=f"sum({fixed_point('line_net_revenue')})",
-        refunded="bround(round(sum(estimated_refunded_units), 6))",
-    )
-    promoted = lookup(
-        lines.select(*_GRAIN, "order_id").distinct(), promotions.select("order_id", "promotion_id"), ["order_id"], "inner"
+        refunded="sum(estimated_refunded_units)",
     )
+
+
+def product_days(sold: DataFrame, promotions: DataFrame, stock: DataFrame, categories: DataFrame) -> DataFrame:
+    """The ``product_daily`` table from :func:`product_orders`, with ``net_revenue`` still unrounded.
+
+    Sales, promotions and stock are each reduced to the table's grain first, and then joined one to one.
+    """
+    sums = {column: f"sum({column})" for column in ("units", "gross", "net")}
+    sales = summarize(sold, *_GRAIN, **sums, orders="count(*)", refunded="bround(round(sum(refunded), 6))")
+    promoted = lookup(sold, promotions.select("order_id", "promotion_id"), ["order_id"], "inner")
     promotion_counts = summarize(promoted, *_GRAIN, promotions="count(DISTINCT promotion_id)")
 
     days = project(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from tillbook.gold.campaigns import campaign_days
 from tillbook.gold.customers import customer_days
-from tillbook.gold.executive import data_freshness, executive_days
+from tillbook.gold.executive import data_freshness, executive_days, stockout_rates
 from tillbook.gold.orders import allocate_to_lines, dated_lines, flag_first_orders, order_facts
-from tillbook.gold.products import daily_stock, product_days
+from tillbook.gold.products import daily_stock, product_days, product_orders
 from tillbook.gold.schema import ORDER_360
 from tillbook.plans.recipes import Recipe
 from tillbook.silver.rules import EVENT_TYPES
@@ -20,18 +20,20 @@ GOLD_RECIPES = {
     "order_360": Recipe(ORDER_360.conform, ("order_facts",), is_cheap=True),
     "dated_lines": Recipe(dated_lines, ("order_items", "orders")),
     "allocated_lines": Recipe(allocate_to_lines, ("order_items", "order_360")),
+    "product_orders": Recipe(product_orders, ("allocated_lines",)),
     "daily_stock": Recipe(daily_stock, ("inventory_snapshots",)),
-    "data_freshness": Recipe(data_freshness, ("orders", *EVENT_TYPES)),
+    "stockout_rates": Recipe(stockout_rates, ("daily_stock",), is_summary=True),
+    "data_freshness": Recipe(data_freshness, ("orders", *EVENT_TYPES), is_summary=True),
     "customer_daily": Recipe(customer_days, ("order_360", "orders", "refund_state", "return_state", "support_events")),
     "product_daily": Recipe(
         product_days,
-        ("allocated_lines", "order_promotions", "daily_stock", "product_categories"),
-        rereads=("allocated_lines", "product_categories"),
+        ("product_orders", "order_promotions", "daily_stock", "product_categories"),
+        rereads=("product_orders", "product_categories"),
     ),
-    "channel_campaign_daily": Recipe(
-        campaign_days, ("web_events", "campaign_spend", "order_360"), rereads=("web_events",)
+    "channel_campaign_daily": Recipe(campaign_days, ("web_events", "campaign_spend", "order_360")),
+    "executive_kpis_daily": Recipe(
+        executive_days, ("order_facts", "customer_daily", "stockout_rates", "data_freshness")
     ),
-    "executive_kpis_daily": Recipe(executive_days, ("order_facts", "customer_daily", "daily_stock", "data_freshness")),
 }
 
 # The silver tables that gold is made from.

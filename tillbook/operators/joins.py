@@ -40,4 +40,4 @@ def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Data
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``changes``, and the rows of ``base`` that they do not replace. Few changes leave it unshuffled."""
-    return base.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
+    return lookup(base, changes.select(*key), key, "left_anti").unionByName(changes)

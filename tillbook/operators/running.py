@@ -1,21 +1,28 @@
-"""Running sums, minima and maxima per key that never put a whole key into one task."""
+"""Running sums, minima and maxima per key that never put a large key into one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import project, summarize
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
+# A key with about this many rows or more is spread over several tasks.
+HOT_KEY_ROWS = 200_000
+
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
     "min": "least({0}, {1})",
     "max": "greatest({0}, {1})",
 }
 
+Measures = Mapping[str, tuple[str, str]]
+
 
 def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: tuple[str, str]) -> DataFrame:
     """Add, per ``key`` and in rising ``order``, aggregates over each row and all rows before it.
@@ -24,35 +31,46 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measure
     The key may be empty. Rows that tie in key and order stay together, so the order should end in
     something nearly unique.
 
-    A plain window would sort all rows of a key in one task. Here the rows are cut into evenly
-    sized blocks by range, each block is scanned on its own, and a key that spans several blocks
-    carries its totals from one to the next. The blocks are stored because their bounds are sampled,
-    and both passes must see the same ones.
+    Ordinary keys go through a plain window, and hot ones through :func:`_in_blocks`. A sample tells
+    them apart; it only chooses the way, and both ways are exact.
     """
-    blocks = materialize(rows.repartitionByRange(*key, *order).selectExpr("*", "spark_partition_id() AS _block"))
+    if not key:
+        return _in_blocks(rows, key, order, measures)
+    stored = materialize(rows)
+    hashed = project(stored, "*", _key_hash=f"xxhash64({', '.join(key)})")
+    fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+    sampled = summarize(hashed.select("_key_hash").sample(fraction, seed=0), "_key_hash", rows="count(*)")
+    hot_keys = sampled.where(f"rows >= {fraction * HOT_KEY_ROWS}")
+    if hot_keys.isEmpty():
+        return project(stored, "*", **_windows(key, order, measures))
 
-    by_key = f"PARTITION BY {', '.join(key) or 'true'} ORDER BY _block"
-    totals = summarize(blocks, *key, "_block", **{name: f"{how}({column})" for name, (how, column) in measures.items()})
-    carried = project(
-        totals,
-        **{f"_carried_{column}": column for column in (*key, "_block")},
-        **{
-            f"_carried_{name}": f"{how}({name}) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-            for name, (how, _) in measures.items()
-        },
-        _continues=f"row_number() OVER ({by_key}) > 1",
-    ).where("_continues")
+    hot_keys = materialize(hot_keys)
+    ordinary, hot = (lookup(hashed, hot_keys, ["_key_hash"], how).drop("_key_hash") for how in ("left_anti", "left_semi"))
+    return project(ordinary, "*", **_windows(key, order, measures)).unionByName(_in_blocks(hot, key, order, measures))
 
-    # Only the first key of a block can continue from an earlier one: at most one row per block.
-    same_run = " AND ".join(f"{column} <=> _carried_{column}" for column in (*key, "_block"))
-    joined = blocks.join(F.broadcast(carried), F.expr(same_run), "left")
-
-    in_block = f"PARTITION BY {', '.join([*key, '_block'])} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return project(
-        joined,
-        *rows.columns,
-        **{
-            name: _COMBINE[how].format(f"{how}({column}) OVER ({in_block})", f"_carried_{name}")
-            for name, (how, column) in measures.items()
-        },
+
+def _windows(key: Sequence[str], order: Sequence[str], measures: Measures, up_to: str = "CURRENT ROW") -> dict[str, str]:
+    window = f"PARTITION BY {', '.join(key) or 0} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    return {name: f"{how}({column}) OVER ({window})" for name, (how, column) in measures.items()}
+
+
+def _in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
+    """Cut the rows into even blocks by range, scan each on its own, and carry a key's totals to its next block.
+
+    The blocks are stored because their bounds are sampled, and both passes must see the same ones.
+    """
+    blocks = materialize(project(rows.repartitionByRange(*key, *order), "*", _block="spark_partition_id()"))
+    run = [*key, "_block"]
+
+    totals = summarize(blocks, *run, **{name: f"{how}({column})" for name, (how, column) in measures.items()})
+    earlier = {f"_carried_{name}": (how, name) for name, (how, _) in measures.items()} | {"_blocks": ("count", "1")}
+    carried = project(
+        totals, **{f"_carried_{column}": column for column in run}, **_windows(key, ["_block"], earlier, "1 PRECEDING")
     )
+    # Only the first key of a block can continue from an earlier one: at most one row per block.
+    continuing = F.broadcast(carried.where("_blocks > 0"))
+    joined = blocks.join(continuing, F.expr(" AND ".join(f"{column} <=> _carried_{column}" for column in run)), "left")
+
+    in_block = _windows(run, order, measures)
+    combined = {name: _COMBINE[how].format(in_block[name], f"_carried_{name}") for name, (how, _) in measures.items()}
+    return project(joined, *rows.columns, **combined)

@@ -9,7 +9,10 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,58 +26,54 @@ from tillbook.quality.checks import QualityError, enforce
 from tillbook.quality.gates import bronze_checks, published_gold_checks, require_tables, silver_checks
 from tillbook.session import in_parallel
 from tillbook.sources.inputs import SCHEMAS, read_input
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.stored import KeyedTable
 from tillbook.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
-# A stage does its work and may return metrics to record. It is known to the ledger by its name.
-Stage = Callable[[], Mapping[str, int] | None]
+REBUILD_STAGE_NAMES = ("build_silver", "silver_quality_gate", "build_gold", "validate_gold")
+STAGE_NAMES = ("load_bronze", "bronze_quality_gate", *REBUILD_STAGE_NAMES)
 
 
 class BatchRun:
     """One run over a warehouse. Its id depends on the ``trigger`` name alone and is stamped on every layer.
 
-    Silver is built from ``bronze`` if that is given, and from the warehouse's evidence table otherwise.
+    The delivered ``files`` go into the warehouse's evidence table. Silver is built from that table,
+    or from ``bronze`` if that is given.
     """
 
-    def __init__(self, warehouse: Warehouse, trigger: str, bronze: Bronze | None = None):
+    def __init__(
+        self, warehouse: Warehouse, trigger: str, files: DataFrame | None = None, bronze: Bronze | None = None
+    ):
         self.warehouse = warehouse
         self.trigger = trigger
         self.run_id = run_id_for(trigger)
         self.runs, self.stages, self.metrics = (LedgerTable(warehouse, kind) for kind in (RUNS, STAGES, METRICS))
         self.deliveries = KeyedTable(warehouse.spark, f"{warehouse.ops_folder}/deliveries", ["delivery_id", "source_file"])
+        self._files = files
         self._given_bronze = bronze
 
-    def run(self, files: DataFrame | None = None, resume: bool = False) -> None:
-        """Load the delivered ``files``, if any, and rebuild silver and gold.
+    def run(self, stages: Sequence[str] = STAGE_NAMES, resume: bool = False) -> None:
+        """Run the named stages in order. Each is a method of this class, and may return metrics to record.
 
         The first stage that fails is recorded with its error, which is then raised; later stages do
         not run. With ``resume``, the leading stages that this run has already completed are skipped.
         """
-
-        def load_bronze() -> Mapping[str, int]:
-            return self.load_bronze(files)
-
-        stages: list[Stage] = [self.build_silver, self.silver_quality_gate, self.build_gold, self.validate_gold]
-        if files is not None:
-            stages.insert(0, load_bronze)
         completed = self.stage_statuses() if resume else {}
-        while stages and completed.get(stages[0].__name__) == "SUCCESS":
-            stages.pop(0)
-
-        outcome: list[dict] = []
-        for stage in stages:
-            name = stage.__name__
-            self._record([*outcome, self._status("stage", name, "RUNNING"), self._status("run", name, "RUNNING")])
-            try:
-                measured = stage() or {}
-            except Exception as error:
-                self._record([self._status(kind, name, "FAILED", str(error)) for kind in ("stage", "run")])
-                raise
-            outcome = [self._status("stage", name, "SUCCESS")]
-            outcome += [self._report("metric", metric_name=key, metric_value=value) for key, value in measured.items()]
-        self._record([*outcome, self._status("run", "finished", "SUCCESS")])
+        with self._recorder() as record:
+            outcome: list[dict] = []
+            for name in dropwhile(lambda stage: completed.get(stage) == "SUCCESS", stages):
+                record(*outcome, self._status("stage", name, "RUNNING"), self._status("run", name, "RUNNING"))
+                try:
+                    with scratch_scope(self.warehouse.spark):
+                        measured = getattr(self, name)() or {}
+                except Exception as error:
+                    record(*(self._status(kind, name, "FAILED", str(error)) for kind in ("stage", "run")))
+                    raise
+                outcome = [self._report("metric", metric_name=key, metric_value=measured[key]) for key in measured]
+                outcome.append(self._status("stage", name, "SUCCESS"))
+            record(*outcome, self._status("run", "finished", "SUCCESS"))
 
     def stage_statuses(self) -> dict[str, str]:
         """The stored status of each stage that this run has started."""
@@ -83,9 +82,11 @@ class BatchRun:
         rows = self.stages.read()
         return {row.stage_name: row.status for row in rows.where(rows.run_id == self.run_id).collect()}
 
-    def load_bronze(self, files: DataFrame) -> Mapping[str, int]:
+    def load_bronze(self) -> Mapping[str, int]:
         """Append the new records of the accepted deliveries, and report the refused ones in ``deliveries``."""
-        validation = load_deliveries(files, self.warehouse.bronze, self.run_id)
+        if self._files is None:
+            return {}
+        validation = load_deliveries(self._files, self.warehouse.bronze, self.run_id)
         self.deliveries.upsert(validation)
         counts = summarize(
             validation.select("delivery_id", "delivery_accepted").distinct(),
@@ -96,11 +97,13 @@ class BatchRun:
             _LOG.warning("%d deliveries were refused; see %s", counts.refused_deliveries, self.deliveries.root)
         return counts.asDict()
 
+    def bronze_quality_gate(self) -> None:
+        """Stop unless bronze is filled and traceable."""
+        enforce("The bronze quality gate", bronze_checks(self._bronze()))
+
     def build_silver(self) -> None:
-        """Replace the silver tables, provided that bronze passes its gate."""
-        bronze = self._bronze()
-        enforce("The bronze quality gate", bronze_checks(bronze))
-        publish_silver(bronze, self.warehouse.silver)
+        """Replace the silver tables and the quarantine from all of bronze."""
+        publish_silver(self._bronze(), self.warehouse.silver)
 
     def silver_quality_gate(self) -> None:
         """Stop unless stored silver is fit for gold."""
@@ -128,7 +131,16 @@ class BatchRun:
         now = datetime.now(timezone.utc).isoformat()
         return {"report_id": time.time_ns(), "run_id": self.run_id, "report_kind": kind, "reported_at": now, **fields}
 
-    def _record(self, reports: Sequence[dict]) -> None:
+    @contextmanager
+    def _recorder(self) -> Iterator[Callable[..., None]]:
+        """Store reports in order while the stages go on. All are stored when the block is left."""
+        writes = []
+        with ThreadPoolExecutor(1) as queue:
+            yield lambda *reports: writes.append(queue.submit(self._store, reports))
+        for write in writes:
+            write.result()
+
+    def _store(self, reports: Sequence[dict]) -> None:
         rows = literal_rows(self.warehouse.spark, reports, SCHEMAS["run_reports"])
         kinds = {report["report_kind"] for report in reports}
         tables = [table for table in (self.runs, self.stages, self.metrics) if table.kind.name in kinds]
@@ -144,7 +156,7 @@ def daily_batch_run(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     try:
-        BatchRun(warehouse, trigger).run(read_input(spark, data_dir, "delivered_files"))
+        BatchRun(warehouse, trigger, read_input(spark, data_dir, "delivered_files")).run()
     except QualityError as error:
         _LOG.error("Run %s stopped: %s", trigger, error)
         columns = {**EXECUTIVE_KPIS_DAILY.columns, "run_id": "STRING"}

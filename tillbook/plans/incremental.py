@@ -25,7 +25,7 @@ from tillbook.silver import cleaning
 from tillbook.silver.rules import EVENT_SUBJECTS, RULES
 from tillbook.silver.states import latest_state
 from tillbook.sources.scratch import materialize, scratch_folder, scratch_scope
-from tillbook.sources.stored import KeyedTable
+from tillbook.sources.stored import KeyedTable, PreparedUpsert
 
 _EVENTS = ("payment_events", "refund_events", "return_events")
 
@@ -48,7 +48,7 @@ class _Change:
         images: the accepted rows that the merge reached, with ``sign`` -1 as before it and 1 as after it.
     """
 
-    leaders: DataFrame
+    leaders: PreparedUpsert
     accepted: DataFrame
     images: DataFrame
 
@@ -84,8 +84,8 @@ class IncrementalOrders:
                 silver = {source: change.accepted for source, change in changes.items()}
                 self.order_360.upsert(_build_orders(flag_first_orders(silver["orders"]), silver))
 
-            for generation in reversed(_GENERATIONS):
-                in_parallel(self.spark, lambda source: self._leaders[source].upsert(changes[source].leaders), generation)
+            for change in reversed(changes.values()):
+                change.leaders.commit()
 
     def _judge(self, source: str, arrivals: Bronze, parents: Mapping[str, _Change]) -> _Change:
         rules, stored = RULES[source], self._leaders[source]
@@ -104,10 +104,11 @@ class IncrementalOrders:
             copies = project(copies, "*", was_accepted="false")
 
         contenders = cleaning.contenders(copies.drop("was_accepted"), rules, {})
-        leaders = materialize(cleaning.screened(contenders, rules, known))
-        images = [project(copies.where("was_accepted"), "*", sign="-1"), project(leaders.where("is_accepted"), "*", sign="1")]
-        table = overlay(stored.read(), leaders, key) if stored.exists() else leaders
-        return _Change(leaders, cleaning.accepted(table, rules), union_all(images))
+        leaders = stored.prepare(cleaning.screened(contenders, rules, known))
+        before = project(copies.where("was_accepted"), "*", sign="-1")
+        after = project(leaders.rows.where("is_accepted"), "*", sign="1")
+        table = overlay(stored.read(), leaders.rows, key) if stored.exists() else leaders.rows
+        return _Change(leaders, cleaning.accepted(table, rules), union_all([before, after]))
 
     def _stale_leaders(self, source: str, copies: DataFrame, parents: Mapping[str, _Change]) -> DataFrame:
         """The stored leaders that have a new rival, or refer to a key that gained or lost acceptance."""

@@ -21,6 +21,7 @@ class Recipe:
         build: called with the ``inputs`` tables, in that order.
         rereads: the inputs that ``build`` scans more than once.
         is_cheap: repeating the work costs less than storing the result.
+        is_summary: the result is so small that it is always stored, which lets its work start early.
         partition_by: the folder columns of the table if it is stored.
     """
 
@@ -28,8 +29,12 @@ class Recipe:
     inputs: tuple[str, ...] = ()
     rereads: tuple[str, ...] = ()
     is_cheap: bool = False
+    is_summary: bool = False
     partition_by: tuple[str, ...] = ()
 
+    def is_worth_storing(self, reads: int) -> bool:
+        return self.is_summary or (reads > 1 and not self.is_cheap)
+
 
 class Tables:
     """Hands out tables by name, deriving only what is asked for and nothing twice.
@@ -69,8 +74,7 @@ class Tables:
         The caller scans those in ``reread`` more than once. Those in ``store`` are written in any case.
         """
         reads = self._count_reads([*names, *reread], store)
-        shared = [name for name, count in reads.items() if count > 1 and not self._recipes[name].is_cheap]
-        self._to_write.update(shared, store)
+        self._to_write.update(store, (name for name in reads if self._recipes[name].is_worth_storing(reads[name])))
         self._frames = {name: self._frames[name] for name in self._written}
         in_parallel(self.spark, self._frame, reads, threads=len(reads))
         return [self._frames[name] for name in names]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.arithmetic import money_total
 from tillbook.operators.frames import literal_rows, summarize
-from tillbook.plans.batch import BatchRun
+from tillbook.plans.batch import REBUILD_STAGE_NAMES, BatchRun
 from tillbook.quality.checks import QualityError
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.stored import Layer
@@ -16,7 +16,6 @@ from tillbook.warehouse import Warehouse, open_bronze
 
 _LOG = logging.getLogger(__name__)
 
-_STAGES = ("build_silver", "silver_quality_gate", "build_gold", "validate_gold")
 _SCHEMA = "attempt INT, stage_name STRING, status STRING, order_rows BIGINT, net_revenue DECIMAL(24,2)"
 
 
@@ -45,14 +44,15 @@ def batch_restart_after_stop(spark: SparkSession, data_dir: str, warehouse_dir:
         warehouse = Warehouse(spark, root)
         if attempt == 1:
             warehouse.gold = _StopsAfterOrders(spark, warehouse.gold.root)
-        run = BatchRun(warehouse, "restart drill", open_bronze(spark, data_dir))
+        run = BatchRun(warehouse, "restart drill", bronze=open_bronze(spark, data_dir))
         try:
-            run.run(resume=attempt > 1)
+            run.run(REBUILD_STAGE_NAMES, resume=attempt > 1)
         except (PlannedStop, QualityError) as error:
             _LOG.info("Attempt %d stopped: %s", attempt, error)
 
         statuses = run.stage_statuses()
-        rows += [{"attempt": attempt, "stage_name": name, "status": statuses.get(name, "NOT_RUN")} for name in _STAGES]
+        for name in REBUILD_STAGE_NAMES:
+            rows.append({"attempt": attempt, "stage_name": name, "status": statuses.get(name, "NOT_RUN")})
         if statuses.get("validate_gold") == "SUCCESS":
             stored = warehouse.gold.tables()["order_360"]
             rows[-1] |= summarize(stored, order_rows="count(*)", net_revenue=money_total("net_revenue")).first().asDict()

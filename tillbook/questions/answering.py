@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from itertools import islice
 
@@ -13,12 +14,14 @@ from tillbook.operators.joins import lookup
 from tillbook.questions.breakdowns import answer_breakdowns, recognize
 from tillbook.questions.catalog import QUESTIONS, proposed_statement
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
-from tillbook.questions.results import as_json
+from tillbook.questions.results import as_json, bounded
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.stored import AppendTable
 
+_LOG = logging.getLogger(__name__)
+
 STATEMENTS_PER_CHUNK = 256
 CONCURRENT_STATEMENTS = 16
 
@@ -90,7 +93,7 @@ def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
         try:
             texts = as_json(service.query(statement).limit(statement.row_limit)).collect()
         except STATEMENT_ERRORS as error:
-            return {"safe_sql": statement.safe_sql, "error": str(error).strip().partition("\n")[0]}
+            return {"safe_sql": statement.safe_sql, "error": _first_line(error)}
         return {"safe_sql": statement.safe_sql, "rows": [text for (text,) in texts]}
 
     outcomes = AppendTable(service.spark, scratch_folder(service.spark))
@@ -101,17 +104,23 @@ def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
     return outcomes.read()
 
 
+def _first_line(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0]
+
+
 def run_suite(service: GoldService, questions: Mapping[str, str] = QUESTIONS, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
-    """Run every fixed question to its end and count its rows. A failure does not stop the other questions."""
+    """Serve every fixed question under the row limit, and count its full answer. A failure stops no other."""
 
     def run(numbered: tuple[int, Row]) -> dict:
         question_id, statement = numbered
         try:
-            # Hashing the values makes Spark compute every column, where a bare count would prune them.
-            total = service.query(statement).selectExpr("count(*)", "max(hash(*))").collect()[0][0]
-        except STATEMENT_ERRORS:
+            answer = service.query(statement)
+            returned = len(bounded(answer, row_limit).collect())
+            total = returned if returned < row_limit else answer.count()
+        except STATEMENT_ERRORS as error:
+            _LOG.warning("Question %d failed: %s", question_id, _first_line(error))
             return {"question_id": question_id, "status": "FAIL"}
-        return {"question_id": question_id, "status": "PASS", "total_rows": total, "returned_rows": min(total, row_limit)}
+        return {"question_id": question_id, "status": "PASS", "total_rows": total, "returned_rows": returned}
 
     statements = enumerate(service.judge(list(questions.values())), start=1)
     outcomes = in_parallel(service.spark, run, statements, CONCURRENT_STATEMENTS)

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.parsing import quoted
 from tillbook.gold.schema import GOLD_TABLES
 from tillbook.operators.frames import literal_rows, project, summarize, union_all
 from tillbook.operators.joins import lookup
@@ -20,7 +21,8 @@ from tillbook.questions.guard import LARGEST_ROW_LIMIT
 from tillbook.questions.results import json_safe_value
 
 _KIND = ["table", "dimension", "measure"]
-_DAY = r"\d{4}-\d\d-\d\d"
+_DAY = r"\x27(\d{4}-\d\d-\d\d)\x27"
+_MERE_WRAPPER = r"^with ([a-z]\w*) as \((.*)\) select \* from \1$"
 
 
 def recognize(statements: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,15 +38,18 @@ def recognize(statements: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame
         [{**kind, "wording": BREAKDOWN.format(**kind, since="").lower()} for kind in kinds],
         "table STRING, dimension STRING, measure STRING, wording STRING",
     )
-    dated = project(statements, "*", since=f"try_cast(regexp_extract(safe_sql, r'{_DAY}', 0) AS DATE)")
-    undated = rf"regexp_replace(lower(safe_sql), r'(?s){_DAY}(.*)', '$1')"
-    worded = project(dated, "*", wording=rf"IF(since IS NULL, safe_sql || ';', regexp_replace({undated}, r'\s+', ' '))")
+    dated = project(statements, "*", since=f"try_cast(regexp_extract(safe_sql, r'{_DAY}', 1) AS DATE)")
+    wording = r"regexp_replace(lower(safe_sql), r'\s++', ' ')"
+    wording = rf"regexp_replace({wording}, r'{_MERE_WRAPPER}', '$2')"
+    wording = f"regexp_replace({wording}, r'{_DAY}', {quoted(quoted(''))})"
+    worded = project(dated, "*", wording=f"IF(since IS NULL, NULL, {wording})")
     # The gold schema bounds the wordings to fewer than two hundred.
     return worded.join(F.broadcast(wordings), "wording", "left").drop("wording")
 
 
 def answer_breakdowns(breakdowns: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
     """The ``rows`` of every recognized ``safe_sql`` as JSON objects, up to the largest row limit."""
+    # As few as the wordings, however long the log is.
     kinds = breakdowns.select(*_KIND).distinct().collect()
     if not kinds:
         return project(breakdowns, "safe_sql", rows="CAST(array() AS ARRAY<STRING>)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +11,23 @@ from tillbook.functions.parsing import trimmed
 from tillbook.operators.frames import project, summarize, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.screening import REASON, apply_checks, leading_copies
-from tillbook.silver.rules import RULES, SourceRules
+from tillbook.silver.rules import RULES, Parser, SourceRules
 from tillbook.sources.inputs import LINEAGE
 
 # Which of two otherwise equal copies stays. The last term leaves no ties, so rebuilds agree.
 COPY_ORDER = "loaded_at DESC, source_file, source_row_number DESC, copy_order DESC"
 
 
+def parse_columns(rows: DataFrame, parsers: Mapping[str, Parser], untrimmed: Sequence[str] = ()) -> DataFrame:
+    """Trim and parse the named text columns, in two steps so that each is trimmed only once."""
+    kept = [column for column in rows.columns if column not in parsers]
+    text = project(rows, *kept, **{name: name if name in untrimmed else trimmed(name) for name in parsers})
+    return project(text, *kept, **{name: parse(name) for name, parse in parsers.items()})
+
+
 def typed(records: DataFrame, rules: SourceRules) -> DataFrame:
-    """Trim and parse every field of a source's raw records."""
-    kept = (*LINEAGE, "copy_order")
-    text = project(records, *kept, **{name: name if name in rules.untrimmed else trimmed(name) for name in rules.fields})
-    return project(text, *kept, **{name: parse(name) for name, parse in rules.fields.items()})
+    """A source's raw records with every field in its type."""
+    return parse_columns(records, rules.fields, rules.untrimmed)
 
 
 def typed_rows(bronze_table: DataFrame, source: str) -> DataFrame:
@@ -52,33 +57,23 @@ def accepted(leaders: DataFrame, rules: SourceRules) -> DataFrame:
     return marked.selectExpr(*columns, "is_latest IS NOT NULL AS is_current", *LINEAGE)
 
 
-def rejected(copies: Mapping[str, DataFrame], leaders: Mapping[str, DataFrame]) -> DataFrame:
-    """Every record of the given sources that was not accepted, with its reason and lineage.
+def rejected(copies: DataFrame, leaders: DataFrame, source: str) -> DataFrame:
+    """Every copy that was not accepted, with its reason, its key as a label, and its lineage.
 
     Losing copies are found by joining on the record id, which is unique, rather than by numbering
     all copies of a key, which would put a much repeated key into one task.
     """
-
-    def labelled(source: str) -> DataFrame:
-        unique = RULES[source].unique
-        key_text = ", ".join(f"CAST({column} AS STRING)" for column in unique.key)
-        return project(
-            copies[source],
-            *LINEAGE,
-            source_entity=f"'{source}'",
-            source_record_id=f"concat_ws('|', {key_text})" if len(unique.key) > 1 else key_text,
-            reason_if_beaten=f"coalesce({REASON}, '{unique.reason}')",
-        )
-
-    verdicts = union_all(
-        project(rows, "raw_record_id", REASON, "is_accepted", source_entity=f"'{source}'")
-        for source, rows in leaders.items()
-    )
-    records = union_all(map(labelled, copies)).join(verdicts, ["raw_record_id", "source_entity"], "left")
-    return records.where("is_accepted IS NOT TRUE").selectExpr(
-        "source_entity",
-        f"coalesce({REASON}, reason_if_beaten) AS {REASON}",
-        "source_record_id",
+    unique = RULES[source].unique
+    key_text = ", ".join(f"CAST({column} AS STRING)" for column in unique.key)
+    verdicts = project(leaders, "raw_record_id", "is_accepted", verdict=REASON)
+    return copies.join(verdicts, "raw_record_id", "left").where("is_accepted IS NOT TRUE").selectExpr(
+        f"'{source}' AS source_entity",
+        f"coalesce(verdict, {REASON}, '{unique.reason}') AS {REASON}",
+        f"concat_ws('|', {key_text}) AS source_record_id",
         *LINEAGE,
-        "current_timestamp() AS rejected_at",
     )
+
+
+def quarantined(*rejected_records: DataFrame) -> DataFrame:
+    """The :func:`rejected` records of any sources as one table, with a common ``rejected_at`` time."""
+    return project(union_all(rejected_records), "*", rejected_at="current_timestamp()")

@@ -46,6 +46,9 @@ class SourceRules:
     is_lookup: bool = False
 
 
+# The fields that every event has.
+EVENT_HEADER = {"event_id": as_text, "event_type": as_upper, "occurred_at_utc": as_time, "ingested_at_utc": as_time}
+
 # The event types each event source may send.
 EVENT_TYPES = {
     "payment_events": ("PAYMENT_AUTHORIZED", "PAYMENT_CAPTURED", "PAYMENT_FAILED"),
@@ -90,11 +93,10 @@ def _needs(reason: str, *present: str, amounts: tuple[str, ...] = (), period: tu
 
 
 def _events(source: str, fields: Mapping[str, Parser], *after: Rule | Reference) -> SourceRules:
-    header = {"event_id": as_text, "event_type": as_upper, "occurred_at_utc": as_time, "ingested_at_utc": as_time}
-    incomplete = _needs("invalid_event", *header)
+    incomplete = _needs("invalid_event", *EVENT_HEADER)
     unknown_type = f"event_type NOT IN ({', '.join(map(quoted, EVENT_TYPES[source]))})"
     return SourceRules(
-        fields={**header, EVENT_SUBJECTS[source]: as_text, **fields},
+        fields={**EVENT_HEADER, EVENT_SUBJECTS[source]: as_text, **fields},
         before=(replace(incomplete, fails_when=f"{incomplete.fails_when} OR {unknown_type}"),),
         unique=Unique("duplicate_event_id", ("event_id",), newest="ingested_at_utc"),
         after=after,

@@ -9,7 +9,7 @@ WITH typed AS (
         $money(payload.amount) AS amount, lower($text(payload.reason)) AS reason, $lineage()
     FROM raw_order_events
 )
-SELECT * REPLACE (CASE WHEN source_entity IN ('payment_events', 'refund_events') THEN amount END AS amount),
+SELECT *,
     CASE source_entity
         WHEN 'payment_events' THEN payment_id WHEN 'refund_events' THEN refund_id
         WHEN 'return_events' THEN return_id ELSE ticket_id

@@ -17,11 +17,6 @@ from tillbook.silver.states import STATE_TABLES, latest_state
 SILVER_TABLES = (*RULES, *STATE_TABLES, "missing_inventory_snapshots", "rejected_records")
 
 
-def copies_of(source: str) -> str:
-    """The name of the intermediate table with all typed copies of a source's records."""
-    return f"{source}_copies"
-
-
 def leaders_of(source: str) -> str:
     """The name of the intermediate table with the leading copy of each key, accepted or not."""
     return f"{source}_leaders"
@@ -36,7 +31,7 @@ def silver_recipes(bronze: Bronze) -> dict[str, Recipe]:
         recipes[state] = Recipe(partial(latest_state, subject=EVENT_SUBJECTS[events]), (events,))
     snapshots = ("inventory_snapshots",)
     recipes["missing_inventory_snapshots"] = Recipe(missing_snapshots, snapshots, rereads=snapshots)
-    recipes["rejected_records"] = Recipe(_rejected_records, (*map(copies_of, RULES), *map(leaders_of, RULES)))
+    recipes["rejected_records"] = Recipe(cleaning.quarantined, tuple(f"{source}_rejected" for source in RULES))
     return recipes
 
 
@@ -52,21 +47,19 @@ def _source_recipes(bronze: Bronze, source: str) -> dict[str, Recipe]:
     def leaders(rows: DataFrame, *parents: DataFrame) -> DataFrame:
         return cleaning.screened(rows, rules, dict(zip(late_parents, parents)))
 
-    own_leaders = (leaders_of(source),)
+    own_copies, own_leaders = f"{source}_copies", leaders_of(source)
     return {
-        copies_of(source): Recipe(copies, early_parents, is_cheap=True),
+        own_copies: Recipe(copies, early_parents, is_cheap=True),
         leaders_of(source): Recipe(
-            leaders, (copies_of(source), *late_parents), is_cheap=rules.is_lookup, partition_by=("is_accepted",)
+            leaders, (own_copies, *late_parents), is_cheap=rules.is_lookup, partition_by=("is_accepted",)
         ),
         source: Recipe(
             partial(cleaning.accepted, rules=rules),
-            own_leaders,
-            rereads=own_leaders if rules.history_of else (),
+            (own_leaders,),
+            rereads=(own_leaders,) if rules.history_of else (),
             is_cheap=True,
         ),
+        f"{source}_rejected": Recipe(
+            partial(cleaning.rejected, source=source), (own_copies, own_leaders), is_summary=True
+        ),
     }
-
-
-def _rejected_records(*frames: DataFrame) -> DataFrame:
-    copies, leaders = frames[: len(RULES)], frames[len(RULES) :]
-    return cleaning.rejected(dict(zip(RULES, copies)), dict(zip(RULES, leaders)))

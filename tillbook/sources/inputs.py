@@ -14,6 +14,7 @@ EVENT_PAYLOAD_FIELDS = (
 )
 BYTES_PER_MICRO_BATCH_AND_CORE = 512 * 1024 * 1024
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _LINEAGE_SCHEMA = "raw_record_id BIGINT, run_id STRING, loaded_at TIMESTAMP, source_file STRING, source_row_number INT"
 _EVENT_FIELDS = ("event_id", "event_type", "occurred_at_utc", "ingested_at_utc")
 
@@ -60,8 +61,12 @@ SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table. The session is configured for it on the way."""
     path = f"{data_dir}/{table}.parquet"
-    configure(spark, Location(spark, path).size())
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    size = Location(spark, path).size()
+    rows = configure(spark, size).read.schema(SCHEMAS[table]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    # Whole files take far longer to parse than to move, so a table too small to split is dealt out first.
+    is_crowded = table == "delivered_files" and size < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, "file_id") if is_crowded else rows
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.operators.frames import project
 from tillbook.operators.joins import having_key_in, overlay
 from tillbook.operators.ranking import first_per_key
 from tillbook.sources.files import Location
@@ -106,6 +108,14 @@ class AppendTable(_Versioned):
         return self._read(self._manifest(self.version()))
 
 
+@dataclass(frozen=True)
+class PreparedUpsert:
+    """Rows that are written already, and become part of their table when ``commit`` is called."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
 class KeyedTable(_Versioned):
     """A table with one row per key, changed by upserts and deletes.
 
@@ -122,35 +132,39 @@ class KeyedTable(_Versioned):
 
         ``delete_flag`` names a boolean column, not stored, that is true where the key is to go.
         """
+        self.prepare(rows, delete_flag).commit()
+
+    def prepare(self, rows: DataFrame, delete_flag: str | None = None) -> PreparedUpsert:
+        """Write the rows of an :meth:`upsert`, but leave it to the caller to make them visible."""
         version = self.version()
-        parts = self._manifest(version).get("parts", [])
-        self._write_part(rows, delete_flag, version + 1, parts)
-        if len(parts) >= MOST_UNCOMPACTED_PARTS:
-            self.compact()
+        return self._write_part(rows, delete_flag, version + 1, self._manifest(version).get("parts", []))
 
     def compact(self) -> None:
         """Rewrite the table as one part that holds exactly its current rows."""
-        self._write_part(self.read(), None, self.version() + 1, [])
+        self._write_part(self.read(), None, self.version() + 1, []).commit()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
         manifest = self._manifest(self.version())
-
-        def parts(chosen: slice) -> DataFrame:
-            rows = self._read(manifest, chosen)
-            if matching is None:
-                return rows
-            return having_key_in(rows, matching, [column for column in self.key if column in matching.columns])
-
-        current = parts(slice(1))
-        if len(manifest["parts"]) > 1:
-            current = overlay(current, first_per_key(parts(slice(1, None)), self.key, "_version DESC"), self.key)
-        columns = [field["name"] for field in manifest["schema"]["fields"]]
-        return current.where("NOT _deleted").selectExpr(*columns).drop("_version", "_deleted")
-
-    def _write_part(self, rows: DataFrame, delete_flag: str | None, version: int, parts: Sequence[str]) -> None:
+        rows = self._read(manifest)
+        if matching is not None:
+            rows = having_key_in(rows, matching, [column for column in self.key if column in matching.columns])
+            rows = first_per_key(rows, self.key, "_version DESC")
+        elif len(manifest["parts"]) > 1:
+            changes = first_per_key(self._read(manifest, slice(1, None)), self.key, "_version DESC")
+            rows = overlay(self._read(manifest, slice(1)), changes, self.key)
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
+
+    def _write_part(
+        self, rows: DataFrame, delete_flag: str | None, version: int, earlier_parts: Sequence[str]
+    ) -> PreparedUpsert:
         columns = [column for column in rows.columns if column != delete_flag]
-        part = rows.selectExpr(*columns, f"{version}L AS _version", f"{delete_flag or 'false'} AS _deleted")
         folder = self.new_folder()
-        part.write.parquet(folder)
-        self._commit(version, self._entry([*parts, folder], part.schema))
+        part = write_table(project(rows, *columns, _version=f"{version}L", _deleted=delete_flag or "false"), folder)
+
+        def commit() -> None:
+            self._commit(version, self._entry([*earlier_parts, folder], part.schema))
+            if len(earlier_parts) >= MOST_UNCOMPACTED_PARTS:
+                self.compact()
+
+        return PreparedUpsert(part.drop("_version", "_deleted"), commit)

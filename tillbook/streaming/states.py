@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.frames import project, summarize, union_all
-from tillbook.operators.screening import REASON
-from tillbook.silver import cleaning
-from tillbook.silver.rules import EVENT_SUBJECTS, RULES
+from tillbook.bronze.records import is_from
+from tillbook.functions.parsing import as_money, as_text, quoted
+from tillbook.operators.frames import project, summarize
+from tillbook.silver.cleaning import parse_columns
+from tillbook.silver.rules import EVENT_HEADER, EVENT_SUBJECTS, EVENT_TYPES
 from tillbook.silver.states import STATE_TABLES
 from tillbook.sources.inputs import stream_input
 from tillbook.sources.stored import KeyedTable
@@ -30,17 +33,21 @@ class LiveStates(StreamJob):
         self.states = KeyedTable(spark, f"{self.folder}/states", _KEY)
 
     def prepare(self, raw_order_events: DataFrame) -> DataFrame:
-        events = union_all(
-            project(
-                cleaning.contenders(cleaning.typed_rows(raw_order_events, source), RULES[source], {}),
-                "*",
-                source_entity=f"'{source}'",
-                entity_id=EVENT_SUBJECTS[source],
-            )
-            for source in STATE_TABLES.values()
+        def by_source(value: Callable[[str], str]) -> str:
+            cases = (f"WHEN {is_from(source)} THEN {value(source)}" for source in STATE_TABLES.values())
+            return f"CASE {' '.join(cases)} END"
+
+        fields = project(
+            raw_order_events,
+            "*",
+            "payload.*",
+            source_entity=by_source(quoted),
+            entity_id=by_source(lambda source: f"payload.{EVENT_SUBJECTS[source]}"),
+            known_types=by_source(lambda source: f"array({', '.join(map(quoted, EVENT_TYPES[source]))})"),
         )
+        events = parse_columns(fields, {**EVENT_HEADER, "entity_id": as_text, "order_id": as_text, "amount": as_money})
         latest = summarize(
-            events.where(f"{REASON} IS NULL AND entity_id IS NOT NULL"),
+            events.dropna(subset=[*EVENT_HEADER, "entity_id"]).where("array_contains(known_types, event_type)"),
             *_KEY,
             deciding="max(struct(occurred_at_utc, ingested_at_utc, event_id, raw_record_id, event_type, order_id, amount))",
             first_occurred_at="min(occurred_at_utc)",

@@ -44,7 +44,7 @@ class CleanWebEvents(StreamJob):
         copies = cleaning.contenders(rows, _RULES, self._parents)
         leaders = materialize(cleaning.screened(copies, _RULES, self._parents))
         # The quarantine goes first: once a leader is replaced, a replay could not tell that it was beaten.
-        self.quarantine.upsert(cleaning.rejected({_SOURCE: copies}, {_SOURCE: leaders}))
+        self.quarantine.upsert(cleaning.quarantined(cleaning.rejected(copies, leaders, _SOURCE)))
         self.leaders.upsert(leaders.where("event_id IS NOT NULL"))
 
     def result(self) -> DataFrame:
