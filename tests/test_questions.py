@@ -11,7 +11,7 @@ from tillbook.questions.answering import answer_requests, run_suite, suite_answe
 from tillbook.questions.catalog import BREAKDOWN, QUESTIONS
 from tillbook.questions.queries import open_service
 from tillbook.questions.results import as_json, profile_columns
-from tillbook.questions.service import STATEMENT_ERRORS, RefusedStatement
+from tillbook.questions.service import STATEMENT_ERRORS, GoldService, RefusedStatement
 from tillbook.sources.inputs import SCHEMAS, read_input
 
 VERDICTS = {
@@ -75,6 +75,13 @@ def test_statements_that_slip_past_the_guard_reach_nothing_but_gold(spark, servi
         service.query(judged).collect()
 
 
+def test_a_statement_that_outlasts_the_time_limit_is_cancelled(spark, service):
+    impatient = GoldService(spark, service.gold, statement_seconds=1)
+    (endless,) = impatient.judge(["SELECT max(hash(order_id, id)) FROM gold.order_360, range(1000000000000)"])
+    with pytest.raises(STATEMENT_ERRORS, match="cancelled"):
+        impatient.fetch(endless, 1)
+
+
 def test_values_of_any_type_become_json(spark):
     values = spark.sql(
         """SELECT 1.50 AS `a.b`, DATE '2025-03-01' AS day, TIMESTAMP '2025-03-01 10:00:00.5' AS exact, double('NaN') AS nan,
@@ -158,6 +165,7 @@ def test_breakdowns_answered_together_equal_those_run_alone(service):
         for table, dimension, measure, date_column in kinds
         for since in ("2020-01-01", "2025-04-28", "2030-01-01")
     ]
+    statements.append(f"with part as ({statements[0]})\nSELECT * FROM part")
     together = answers(service, *({"sql_text": statement, "max_rows": 1000} for statement in statements))
     for row, judged in zip(together, service.judge(statements), strict=True):
         found, alone = json.loads(row.answer), [json.loads(text) for (text,) in as_json(service.query(judged)).collect()]

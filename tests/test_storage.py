@@ -37,6 +37,13 @@ def test_append_table_ignores_a_replayed_batch(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0,), (1,), (2,)]
 
 
+def test_a_partitioned_append_table_reads_as_one_also_with_empty_parts(spark, tmp_path):
+    table = AppendTable(spark, tmp_path)
+    for count in (0, 2, 0, 1):
+        table.append(spark.range(count).selectExpr("concat('a/', id) AS path", "id"), partition_by="path")
+    assert sorted(table.read().collect()) == [("a/0", 0), ("a/0", 0), ("a/1", 1)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = AppendTable(spark, tmp_path)
     table.append(spark.range(2))
@@ -54,6 +61,7 @@ def test_a_layer_shows_tables_only_once_published_and_keeps_old_versions(spark,
         layer.publish({"numbers": (f"{folder}/numbers", written.schema)})
     assert layer.tables()["numbers"].count() == 5
     assert layer.tables(version=2)["numbers"].count() == 2
+    assert sorted(spark.read.parquet(folder).count() for folder in layer.superseded_folders(keep_versions=2)) == [1, 2, 3]
 
 
 def test_a_manifest_is_never_replaced(spark, tmp_path):

@@ -40,8 +40,8 @@ def append_new_records(records: DataFrame, table: AppendTable, run_id: str) -> N
     if table.exists():
         new = new.join(table.read().select("raw_record_id"), "raw_record_id", "left_anti")
     stored = new.select("raw_record_id", "run_id", *LOAD_ORDER, *IDENTITY, "source_record_id", "raw_payload")
-    # Sorted files let the reader of one source skip the others by their Parquet statistics.
-    table.append(stored.sortWithinPartitions("source_file"))
+    # Rebalancing gives a small source one file, and splits a large one over as many tasks as it needs.
+    table.append(stored.hint("rebalance", "source_file"), partition_by="source_file")
 
 
 def load_deliveries(files: DataFrame, table: AppendTable, run_id: str) -> DataFrame:

@@ -35,14 +35,14 @@ def publish_silver(bronze: Bronze, layer: Layer, names: Sequence[str] = SILVER_T
     if all(table.isEmpty() for table in bronze.tables()):
         raise QualityError("Bronze holds no records, so there is nothing to build silver from")
 
-    in_place = {name for name in names if name in RULES and not RULES[name].history_of}
-    tables = Tables(bronze.spark, silver_recipes(bronze), folder=layer.new_folder())
-    frames = tables.tables(*names, store=[leaders_of(name) if name in in_place else name for name in names])
-
-    def folder(name: str) -> str:
-        return f"{tables.folder}/{leaders_of(name)}/is_accepted=true" if name in in_place else f"{tables.folder}/{name}"
-
-    layer.publish({name: (folder(name), frame.schema) for name, frame in zip(names, frames)})
+    draft, store, folders = layer.new_folder(), {}, {}
+    for name in names:
+        is_part_of_leaders = name in RULES and not RULES[name].history_of
+        store[leaders_of(name) if is_part_of_leaders else name] = f"{draft}/{name}"
+        folders[name] = f"{draft}/{name}/is_accepted=true" if is_part_of_leaders else f"{draft}/{name}"
+
+    built = Tables(bronze.spark, silver_recipes(bronze)).tables(*names, store=store)
+    layer.publish({name: (folders[name], rows.schema) for name, rows in zip(names, built)})
     return layer.tables()
 
 
@@ -76,7 +76,8 @@ def publish_gold(draft: GoldDraft, layer: Layer) -> dict[str, DataFrame]:
     folder = layer.new_folder()
 
     def write(name: str) -> DataFrame:
-        return layer.write(draft.tables[name], folder, name)
+        # In date order, Parquet statistics let a question about recent days skip the older ones.
+        return layer.write(draft.tables[name].sortWithinPartitions(GOLD_TABLES[name].date_column), folder, name)
 
     written = dict(zip(draft.tables, in_parallel(layer.spark, write, draft.tables)))
     enforce("The read-back of gold", read_back_checks(written, draft.tables))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import in_parallel
+from tillbook.session import spark_threads
 from tillbook.sources.scratch import scratch_folder, write_table
 
 
@@ -40,24 +40,16 @@ class Tables:
     """Hands out tables by name, deriving only what is asked for and nothing twice.
 
     Spark recomputes a DataFrame for each of its consumers. So a table with several consumers in a
-    request is written to ``folder`` once and read back, and all others stay lazy, where Catalyst can
-    prune them. ``stored`` holds tables that exist already and take the place of their recipes.
+    request is written to the scratch folder once and read back, and all others stay lazy, where Catalyst
+    can prune them. ``stored`` holds tables that exist already and take the place of their recipes.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        recipes: Mapping[str, Recipe],
-        stored: Mapping[str, DataFrame] | None = None,
-        folder: str | None = None,
+        self, spark: SparkSession, recipes: Mapping[str, Recipe], stored: Mapping[str, DataFrame] | None = None
     ):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark)
         self._recipes = recipes
-        self._frames = dict(stored or {})
-        self._written = set(self._frames)
-        self._to_write: set[str] = set()
-        self._locks = {name: Lock() for name in recipes}
+        self._stored = dict(stored or {})
 
     def table(self, name: str, reread: bool = False) -> DataFrame:
         """One table; ``reread`` says that the caller is going to scan it more than once."""
@@ -68,23 +60,40 @@ class Tables:
         names = list(names)
         return dict(zip(names, self.tables(*names, reread=names if reread else ())))
 
-    def tables(self, *names: str, reread: Sequence[str] = (), store: Sequence[str] = ()) -> list[DataFrame]:
-        """Several tables that share their common inputs.
+    def tables(
+        self, *names: str, reread: Sequence[str] = (), store: Mapping[str, str] | None = None
+    ) -> list[DataFrame]:
+        """Several tables that share their common inputs. Independent ones are derived side by side.
 
-        The caller scans those in ``reread`` more than once. Those in ``store`` are written in any case.
+        The caller scans those in ``reread`` more than once. Tables that ``store`` maps to a folder,
+        intermediate ones too, are written there in any case.
         """
+        store = store or {}
         reads = self._count_reads([*names, *reread], store)
-        self._to_write.update(store, (name for name in reads if self._recipes[name].is_worth_storing(reads[name])))
-        self._frames = {name: self._frames[name] for name in self._written}
-        in_parallel(self.spark, self._frame, reads, threads=len(reads))
-        return [self._frames[name] for name in names]
+        pending: dict[str, Future[DataFrame]] = {}
 
-    def _count_reads(self, names: Sequence[str], store: Sequence[str]) -> Counter[str]:
-        """How often each table that is not stored yet would be computed if only cheap ones were repeated."""
+        def ready(name: str) -> DataFrame:
+            return pending[name].result() if name in pending else self._stored[name]
+
+        def derive(name: str) -> DataFrame:
+            recipe = self._recipes[name]
+            rows = recipe.build(*map(ready, recipe.inputs))
+            if name in store or recipe.is_worth_storing(reads[name]):
+                folder = store.get(name) or scratch_folder(self.spark)
+                rows = self._stored[name] = write_table(rows, folder, recipe.partition_by)
+            return rows
+
+        with spark_threads(self.spark, len(reads)) as submit:
+            for name in reads:
+                pending[name] = submit(derive, name)
+        return [ready(name) for name in names]
+
+    def _count_reads(self, names: Sequence[str], store: Mapping[str, str]) -> Counter[str]:
+        """How often each table that is not stored yet would be scanned. Every table follows its inputs."""
         reads: Counter[str] = Counter()
 
         def read(name: str) -> None:
-            if name in self._written:
+            if name in self._stored:
                 return
             recipe = self._recipes[name]
             if name not in reads or (recipe.is_cheap and name not in store):
@@ -95,16 +104,3 @@ class Tables:
         for name in names:
             read(name)
         return reads
-
-    def _frame(self, name: str) -> DataFrame:
-        if name in self._frames:
-            return self._frames[name]
-        with self._locks[name]:
-            if name not in self._frames:
-                recipe = self._recipes[name]
-                rows = recipe.build(*map(self._frame, recipe.inputs))
-                if name in self._to_write:
-                    rows = write_table(rows, f"{self.folder}/{name}", recipe.partition_by)
-                    self._written.add(name)
-                self._frames[name] = rows
-            return self._frames[name]

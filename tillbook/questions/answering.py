@@ -14,7 +14,7 @@ from tillbook.operators.joins import lookup
 from tillbook.questions.breakdowns import answer_breakdowns, recognize
 from tillbook.questions.catalog import QUESTIONS, proposed_statement
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
-from tillbook.questions.results import as_json, bounded
+from tillbook.questions.results import as_json
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize, scratch_folder
@@ -23,7 +23,6 @@ from tillbook.sources.stored import AppendTable
 _LOG = logging.getLogger(__name__)
 
 STATEMENTS_PER_CHUNK = 256
-CONCURRENT_STATEMENTS = 16
 
 _REQUEST = ("request_id", "question", "max_rows")
 _OUTCOME_SCHEMA = "safe_sql STRING, rows ARRAY<STRING>, error STRING"
@@ -91,15 +90,14 @@ def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
 
     def run(statement: Row) -> dict:
         try:
-            texts = as_json(service.query(statement).limit(statement.row_limit)).collect()
+            return {"safe_sql": statement.safe_sql, "rows": service.fetch(statement, statement.row_limit)}
         except STATEMENT_ERRORS as error:
             return {"safe_sql": statement.safe_sql, "error": _first_line(error)}
-        return {"safe_sql": statement.safe_sql, "rows": [text for (text,) in texts]}
 
     outcomes = AppendTable(service.spark, scratch_folder(service.spark))
     pending = statements.toLocalIterator()
     while (chunk := list(islice(pending, STATEMENTS_PER_CHUNK))) or not outcomes.exists():
-        results = in_parallel(service.spark, run, chunk, CONCURRENT_STATEMENTS)
+        results = in_parallel(service.spark, run, chunk)
         outcomes.append(literal_rows(service.spark, results, _OUTCOME_SCHEMA))
     return outcomes.read()
 
@@ -114,16 +112,15 @@ def run_suite(service: GoldService, questions: Mapping[str, str] = QUESTIONS, ro
     def run(numbered: tuple[int, Row]) -> dict:
         question_id, statement = numbered
         try:
-            answer = service.query(statement)
-            returned = len(bounded(answer, row_limit).collect())
-            total = returned if returned < row_limit else answer.count()
+            returned = len(service.fetch(statement, row_limit))
+            total = returned if returned < row_limit else service.query(statement).count()
         except STATEMENT_ERRORS as error:
             _LOG.warning("Question %d failed: %s", question_id, _first_line(error))
             return {"question_id": question_id, "status": "FAIL"}
         return {"question_id": question_id, "status": "PASS", "total_rows": total, "returned_rows": returned}
 
     statements = enumerate(service.judge(list(questions.values())), start=1)
-    outcomes = in_parallel(service.spark, run, statements, CONCURRENT_STATEMENTS)
+    outcomes = in_parallel(service.spark, run, statements)
     return literal_rows(service.spark, outcomes, "question_id INT, status STRING, total_rows BIGINT, returned_rows BIGINT")
 
 

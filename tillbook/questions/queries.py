@@ -11,7 +11,7 @@ from tillbook.gold.schema import GOLD_TABLES
 from tillbook.operators.frames import literal_rows, union_all
 from tillbook.questions.answering import answer_requests, run_suite, suite_answers
 from tillbook.questions.catalog import BUSIEST_DAYS, proposed_statement
-from tillbook.questions.guard import DEFAULT_ROW_LIMIT
+from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
 from tillbook.questions.results import profile_columns
 from tillbook.questions.service import GoldService, RefusedStatement
 from tillbook.sources.inputs import read_input
@@ -25,6 +25,11 @@ def open_service(spark: SparkSession, data_dir: str, names: Iterable[str] = GOLD
     return GoldService(spark, published)
 
 
+def sql_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The read-only guard's verdict on every statement in the question log. Nothing is run."""
+    return guard(read_input(spark, data_dir, "question_log")).select("request_id", "verdict", "safe_sql", "row_limit")
+
+
 def bounded_answer(spark: SparkSession, data_dir: str, statement: str = BUSIEST_DAYS, row_limit: int = 10) -> DataFrame:
     """Serve one statement, by default the busiest days: guarded, cut to a row limit, and safe for JSON."""
     named = [name for name in GOLD_TABLES if name in statement.lower()]

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillbook.operators.frames import literal_rows
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, LARGEST_ROW_LIMIT, guard
-from tillbook.questions.results import bounded
-from tillbook.session import configure, shuffle_partitions
+from tillbook.questions.results import as_json, bounded
+from tillbook.session import configure, shuffle_partitions, time_limit
 
 _GOLD_QUALIFIER = re.compile(r"""('(?:[^'\\]|\\.)*')|(?<![\w.])gold\s*\.\s*""", re.IGNORECASE | re.DOTALL)
 
@@ -42,8 +42,9 @@ class GoldService:
     cannot read files by path. Tables of a shared metastore remain subject to its own privileges.
     """
 
-    def __init__(self, spark: SparkSession, gold: Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, gold: Mapping[str, DataFrame], statement_seconds: float = 600):
         self.spark = spark
+        self.statement_seconds = statement_seconds
         self.gold = dict(gold)
         self._session = spark.newSession()
         for name, value in {**_SESSION_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}.items():
@@ -66,6 +67,11 @@ class GoldService:
         requests = literal_rows(self.spark, [{"sql_text": text} for text in statements], "sql_text STRING, max_rows INT")
         return guard(requests).collect()
 
+    def fetch(self, judged: Row, row_limit: int) -> list[str]:
+        """Run a judged statement now, for at most ``statement_seconds``; its first rows as JSON objects."""
+        with time_limit(self.spark, self.statement_seconds):
+            return [row.answer_row for row in as_json(self.query(judged).limit(row_limit)).collect()]
+
     def query(self, judged: Row) -> DataFrame:
         """The full, lazy result of a statement that has been through the guard."""
         if judged.verdict != "ALLOWED":

@@ -1,11 +1,14 @@
-"""Spark session settings, and a way to submit independent Spark jobs side by side."""
+"""Spark session settings, and ways to run Spark jobs side by side or under a time limit."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Event, Thread
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -82,13 +85,45 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def spark_threads(spark: SparkSession, count: int) -> Iterator[Callable[..., Future]]:
+    """A ``submit(action, *arguments)`` whose calls run in threads, so that their Spark jobs share the cluster.
+
+    The threads inherit the caller's job group and scheduler pool. All have ended when the block is left.
+    """
+    with ThreadPoolExecutor(max(count, 1)) as pool:
+
+        def submit(action: Callable, *arguments: object) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+        yield submit
+
+
 def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 32
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 16
 ) -> list[Result]:
-    """Call ``action`` on every item from its own thread, so that their Spark jobs share the cluster."""
-    items = list(items)
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    """The results of ``action`` for all items, computed side by side."""
+    with spark_threads(spark, threads) as submit:
+        futures = [submit(action, item) for item in items]
+    return [future.result() for future in futures]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread runs within the block once it has lasted ``seconds``."""
+    context, tag, finished = spark.sparkContext, uuid4().hex, Event()
+
+    def cancel_when_late() -> None:
+        finished.wait(seconds)
+        # One query is a series of jobs, so a single cancellation could fall between two of them.
+        while not finished.is_set():
+            context.cancelJobsWithTag(tag)
+            finished.wait(0.5)
+
+    context.addJobTag(tag)
+    Thread(target=cancel_when_late, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)

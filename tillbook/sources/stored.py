@@ -47,8 +47,16 @@ class _Versioned:
         return self._manifest_file(1).exists()
 
     def new_folder(self) -> str:
-        """An unused folder for data that no reader sees yet."""
-        return f"{self.root}/data/{uuid4().hex}"
+        """An unused folder for data that no reader sees yet, named like a partition so that parts read as one."""
+        return f"{self.root}/data/part=p{uuid4().hex}"
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that only versions before the last few use, for a retention job to expire."""
+        used = [self._folders(self._manifest(version)) for version in range(1, self.version() + 1)]
+        return sorted(set().union(*used) - set().union(*used[-max(keep_versions, 1) :]))
+
+    def _folders(self, manifest: Mapping) -> set[str]:
+        return {f"{self.root}/{part}" for part in manifest["parts"]}
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/versions/{version:010d}.json")
@@ -65,8 +73,11 @@ class _Versioned:
     def _read(self, entry: Mapping, chosen: slice = slice(None)) -> DataFrame:
         if not entry:
             raise FileNotFoundError(f"Nothing has been stored in {self.root} yet")
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*(f"{self.root}/{part}" for part in entry["parts"][chosen]))
+        schema = StructType.fromJson(entry["schema"])
+        folders = [f"{self.root}/{part}" for part in entry["parts"][chosen]]
+        if not entry.get("partition_by"):
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders).select(schema.names)
 
 
 class Layer(_Versioned):
@@ -89,18 +100,25 @@ class Layer(_Versioned):
         manifest = self._manifest(self.version() if version is None else version)
         return {name: self._read(entry) for name, entry in manifest.items()}
 
+    def _folders(self, manifest: Mapping) -> set[str]:
+        return {"/".join([self.root, *entry["parts"][0].split("/")[:3]]) for entry in manifest.values()}
+
 
 class AppendTable(_Versioned):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows and return them as stored. A stream's replayed ``batch_id`` adds nothing."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, partition_by: str | None = None) -> DataFrame:
+        """Add rows and return them as stored. A stream's replayed ``batch_id`` adds nothing.
+
+        All appends to a table must name the same ``partition_by`` column, or none.
+        """
         version = self.version()
         manifest = self._manifest(version)
         if batch_id is None or batch_id != manifest.get("batch_id"):
             folder = self.new_folder()
-            rows.write.parquet(folder)
-            manifest = {**self._entry([*manifest.get("parts", []), folder], rows.schema), "batch_id": batch_id}
+            rows.write.parquet(folder, partitionBy=partition_by)
+            entry = self._entry([*manifest.get("parts", []), folder], rows.schema)
+            manifest = {**entry, "batch_id": batch_id, "partition_by": partition_by}
             self._commit(version + 1, manifest)
         return self._read(manifest, slice(-1, None))
 
