@@ -87,10 +87,21 @@ def messy_shop(seed: int) -> Shop:
     fill("cities", 12, city_id=city, city_name=codes("Ölm", "Yton"), country=codes("xa", "xb"))
     fill("sales_channels", 15, channel_id=channel, channel_name=codes("Desk"))
     fill("stores", 24, store_id=store, store_name=one_of(" Nook "), city_id=city, location_type=codes("Mall"))
-    fill("promotions", 14, promotion_id=promotion, discount_rate=dice.money, start_date=dice.day, end_date=times(60, 40))
+    fill(
+        "promotions", 14, promotion_id=promotion, discount_rate=dice.money, start_date=dice.day, end_date=times(60, 40)
+    )
     fill("products", 40, product_id=product, sku=one_of(7.0, True, ["a"], "[b]", {"c": 1}, None), unit_price=dice.money)
-    fill("product_categories", 50, product_id=product, category_id=ids("G", 3), category_name=codes("TÜLLE", "toys"), **validity)
-    fill("customers", 90, customer_id=customer, city_id=city, customer_segment=codes("Loyal"), created_at_utc=times(5000))
+    fill(
+        "product_categories",
+        50,
+        product_id=product,
+        category_id=ids("G", 3),
+        category_name=codes("TÜLLE", "toys"),
+        **validity,
+    )
+    fill(
+        "customers", 90, customer_id=customer, city_id=city, customer_segment=codes("Loyal"), created_at_utc=times(5000)
+    )
     fill("customer_profiles", 90, customer_id=customer, city_id=city, customer_segment=ids("S", 4), **validity)
     fill("customer_addresses", 400, address_id=ids("A", 900, hot=False), customer_id=customer, city_id=city, **validity)
     fill(

@@ -54,7 +54,9 @@ class Shop:
 
     def order(self, order_id: str | None, at: str = "2025-03-01T10:00:00Z", **fields) -> int:
         usual = {"customer_id": "C1", "sales_channel": "WEB", "status": "PLACED", "shipping_revenue": "0"}
-        return self.add("orders", **{**usual, "order_id": order_id, "ordered_at_utc": at, "updated_at_utc": at, **fields})
+        return self.add(
+            "orders", **{**usual, "order_id": order_id, "ordered_at_utc": at, "updated_at_utc": at, **fields}
+        )
 
     def line(self, order_id: str, product_id: str, quantity: str = "1", unit_price: str = "10", **fields) -> int:
         own = {"order_id": order_id, "product_id": product_id, "quantity": quantity, "unit_price": unit_price}

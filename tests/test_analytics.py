@@ -65,7 +65,9 @@ def test_product_rank_equals_page_rank_on_the_full_network(spark, baskets, monke
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
     for _ in range(7):
         scores = {
-            product: 0.15 / len(scores) + 0.85 * sum(scores[other] * count / weights[other] for other, count in own.items())
+            product: 0.15 / len(scores) + 0.85 * sum(
+                scores[other] * count / weights[other] for other, count in own.items()
+            )
             for product, own in neighbours.items()
         }
     ranked = product_network.product_rank(as_items(spark, {**baskets, "alone": ["unlinked"]}), iterations=7)
@@ -91,7 +93,9 @@ def test_campaigns_are_listed_by_falling_return_with_unpaid_ones_last(spark, sam
     ],
 )
 def test_distinct_counts_are_within_five_percent(spark, sample_with_silver, query, statement, exact_columns):
-    truth = {row[:exact_columns]: row[exact_columns:] for row in duckdb_result(statement, sample_with_silver).fetchall()}
+    truth = {
+        row[:exact_columns]: row[exact_columns:] for row in duckdb_result(statement, sample_with_silver).fetchall()
+    }
     estimated = {row[:exact_columns]: row[exact_columns:] for row in query(spark, sample_with_silver).collect()}
     assert estimated == {key: pytest.approx(counts, rel=0.05) for key, counts in truth.items()}
 
@@ -103,5 +107,7 @@ def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, sample
     assert {row[:3] for row in rows} == {(source, len(own), own[-1]) for source, own in delays.items()}
     for source, count, _, *quantiles in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(
+                math.ceil((share + 0.005) * count), count
+            )
             assert delays[source][lowest - 1] <= estimate <= delays[source][highest - 1]

@@ -42,7 +42,9 @@ def published(spark, sample_dir, tmp_path_factory):
 
 def test_the_batch_publishes_the_figures_of_the_delivered_records(published, sample_dir, tmp_path):
     _, figures = published
-    assert_matches_duckdb(figures, "executive_kpis_daily", as_bronze_tables(plain_bronze.delivered_files(sample_dir), tmp_path))
+    assert_matches_duckdb(
+        figures, "executive_kpis_daily", as_bronze_tables(plain_bronze.delivered_files(sample_dir), tmp_path)
+    )
     assert {row.run_id for row in figures.collect()} == {run_id_for("nightly")}
 
 

@@ -79,8 +79,8 @@ def test_resent_folders_add_only_changed_or_moved_records(spark, tmp_path):
 
 def test_payloads_keep_their_numbers_and_get_the_preferred_label(spark, tmp_path):
     shop = Shop()
-    records = '[{"order_item_id": "L", "order_id": " O", "event_id": ""}, {"source_row_id": 12.50}, {"x": 0.12345678901234567890}]'
-    shop.deliver(1, {ORDERS: records})
+    labelled = '{"order_item_id": "L", "order_id": " O", "event_id": ""}, {"source_row_id": 12.50}'
+    shop.deliver(1, {ORDERS: "[" + labelled + ', {"x": 0.12345678901234567890}]'})
     rows = queries.bronze_load(spark, shop.write(tmp_path)).orderBy("source_row_number").collect()
     assert [row.source_record_id for row in rows] == [" O", "12.50", None]
     assert rows[2].raw_payload == '{"x":0.12345678901234567890}'
@@ -127,7 +127,9 @@ def test_manifest_verdicts(spark, tmp_path):
     checksum = hashlib.sha256(text.encode()).hexdigest()
     listed = {"files": {SPEND.upper(): checksum, "spend.csv": checksum.upper(), "gone.csv": checksum}}
     shop = Shop()
-    shop.deliver(1, {SPEND: text, "Manifest.json": json.dumps({**listed, "record_counts": {"campaign_spend": 1, "orders": 2}})})
+    shop.deliver(
+        1, {SPEND: text, "Manifest.json": json.dumps({**listed, "record_counts": {"campaign_spend": 1, "orders": 2}})}
+    )
     for delivery_id, manifest in enumerate([None, "{", '{"files": {}}', '{"files": ["a"]}'], start=2):
         shop.deliver(delivery_id, {"manifest.json": manifest})
     assert_same_rows(

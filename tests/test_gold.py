@@ -32,7 +32,9 @@ def small_shop() -> Shop:
     for promotion_id in ("M1", "M2", "M2"):
         shop.add("order_promotions", order_id="O1", promotion_id=promotion_id, discount_amount="3")
     for payment_id, amount in {"Y1": "60", "Y2": "40", "Y3": "99"}.items():
-        shop.event("payment", "PAYMENT_CAPTURED", "2025-03-01T11:00:00", payment_id=payment_id, order_id="O1", amount=amount)
+        shop.event(
+            "payment", "PAYMENT_CAPTURED", "2025-03-01T11:00:00", payment_id=payment_id, order_id="O1", amount=amount
+        )
     shop.event("payment", "PAYMENT_FAILED", "2025-03-01T12:00:00", payment_id="Y3", order_id="O1", amount="99")
     shop.event("payment", "PAYMENT_FAILED", "2025-03-01T12:00:00", payment_id="Y4", order_id="O2", amount="6")
     shop.event("refund", "REFUND_COMPLETED", "2025-03-03", refund_id="F1", order_id="O1", amount="50")
@@ -50,7 +52,14 @@ def small_shop() -> Shop:
         stock = {"available_quantity": available, "reserved_quantity": "0.25", "unit_cost": "1"}
         shop.add("inventory_snapshots", product_id="P1", location_id=location, snapshot_date=str(day), **stock)
     for name, start, end in (("Old", "2025-01-01", "2025-03-02"), ("New", "2025-03-02", "2099-12-31")):
-        shop.add("product_categories", product_id="P1", category_id=name, category_name=name, valid_from_utc=start, valid_to_utc=end)
+        shop.add(
+            "product_categories",
+            product_id="P1",
+            category_id=name,
+            category_name=name,
+            valid_from_utc=start,
+            valid_to_utc=end,
+        )
     return shop
 
 
@@ -64,7 +73,24 @@ def test_order_360(gold):
     assert_same_rows(
         gold["order_360"].drop("customer_id", "store_id").collect(),
         [
-            ("O1", DAY_1, "WEB", 100, 10, 10, 100, 50, 50, 3, 6, "PLACED", "PAYMENT_CAPTURED", "RETURN_RECEIVED", 2, True),
+            (
+                "O1",
+                DAY_1,
+                "WEB",
+                100,
+                10,
+                10,
+                100,
+                50,
+                50,
+                3,
+                6,
+                "PLACED",
+                "PAYMENT_CAPTURED",
+                "RETURN_RECEIVED",
+                2,
+                True,
+            ),
             ("O2", DAY_1, "APP", 0, 0, 6, 0, 0, 6, 2, 8, "PLACED", "PAYMENT_FAILED", "NO_RETURN", 0, True),
             ("O3", DAY_2, "WEB", 0, 0, 4, 0, 0, 4, 0, 0, "CANCELLED", "NO_PAYMENT", "NO_RETURN", 0, False),
         ],
@@ -120,7 +146,10 @@ def test_gold_that_fails_its_gate_leaves_the_published_tables_alone(spark, tmp_p
     first = gold_build(spark, shop.write(tmp_path / "good"), warehouse.root).collect()
     assert {(row.published, row.run_id) for row in first} == {(True, "run-1")}
     for name, rows in warehouse.gold.tables().items():
-        assert rows.dtypes == [*((column, kind.lower()) for column, kind in GOLD_TABLES[name].columns.items()), ("run_id", "string")]
+        assert rows.dtypes == [
+            *((column, kind.lower()) for column, kind in GOLD_TABLES[name].columns.items()),
+            ("run_id", "string"),
+        ]
 
     shop.order("O4")
     shop.line("O4", "P1", quantity="9000000000000000000", unit_price="999999999999")

@@ -37,14 +37,18 @@ def categorized_lines(tables):
 
 def test_return_risk_ranks_and_is_calibrated(return_scores, tables):
     assert len(return_scores) == tables["order_360"].where(f"order_date >= '{HELD_OUT_FROM}'").count()
-    risk, returned = (np.array(column) for column in zip(*((row.return_probability, row.returned) for row in return_scores)))
+    risk, returned = (
+        np.array(column) for column in zip(*((row.return_probability, row.returned) for row in return_scores))
+    )
     assert (risk[returned][:, None] > risk[~returned]).mean() >= 0.65
     assert abs(risk.mean() - returned.mean()) <= 0.06
 
 
 def test_return_risk_ignores_what_happens_after_ordering(return_scores, tables, categorized_lines):
     rewritten = project(
-        tables["order_360"].drop("order_status", "payment_status", "captured_payment_amount", "refunded_amount", "net_revenue"),
+        tables["order_360"].drop(
+            "order_status", "payment_status", "captured_payment_amount", "refunded_amount", "net_revenue"
+        ),
         "* EXCEPT (return_status)",
         return_status=f"IF(order_date < '{HELD_OUT_FROM}', return_status, 'RETURN_CLOSED')",
     )
@@ -78,14 +82,18 @@ def test_the_forecast_continues_a_steady_weekly_pattern(spark, days, weekend_uni
 
     past = [FORECAST_FROM - timedelta(back + 1) for back in range(days)]
     lines = [{"product_id": "P", "order_date": day, "quantity": units(day)} for day in past]
-    rows = forecast_week(literal_rows(spark, lines, "product_id STRING, order_date DATE, quantity BIGINT"), FORECAST_FROM)
+    rows = forecast_week(
+        literal_rows(spark, lines, "product_id STRING, order_date DATE, quantity BIGINT"), FORECAST_FROM
+    )
     week = [FORECAST_FROM + timedelta(ahead) for ahead in range(7 if days else 0)]
     assert_same_rows(rows.collect(), [("P", day, 0, float(units(day))) for day in week])
 
 
 def test_segments_are_tight_and_hold_the_nearest_customers(spark, sample_with_silver):
     rows = customer_value_segments(spark, sample_with_silver).collect()
-    points = np.array([(row.recency_days, np.log1p(row.order_count), np.log1p(max(float(row.net_revenue), 0))) for row in rows])
+    points = np.array(
+        [(row.recency_days, np.log1p(row.order_count), np.log1p(max(float(row.net_revenue), 0))) for row in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in rows])
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
@@ -97,7 +105,9 @@ def test_segments_are_tight_and_hold_the_nearest_customers(spark, sample_with_si
 
 @pytest.mark.parametrize("customers", [0, 3])
 def test_equal_customers_share_a_segment(spark, customers):
-    orders = spark.range(customers).selectExpr("string(id) AS customer_id", "DATE '2025-03-01' AS order_date", "-1.00 AS net_revenue")
+    orders = spark.range(customers).selectExpr(
+        "string(id) AS customer_id", "DATE '2025-03-01' AS order_date", "-1.00 AS net_revenue"
+    )
     assert [row.segment for row in value_segments(orders).collect()] == [0] * customers
 
 
@@ -106,12 +116,17 @@ def test_recommendations_are_the_best_of_all_new_products_and_beat_chance(spark,
     for line in tables["dated_lines"].collect():
         (owned if line.order_date < HELD_OUT_FROM else later)[line.customer_id].add(line.product_id)
     buyers = Counter(product for products in owned.values() for product in products)
-    links = {row[:2]: row.strength for row in product_links(tables["dated_lines"].where(f"order_date < '{HELD_OUT_FROM}'")).collect()}
+    links = {
+        row[:2]: row.strength
+        for row in product_links(tables["dated_lines"].where(f"order_date < '{HELD_OUT_FROM}'")).collect()
+    }
 
     expected = []
     for customer, products in owned.items():
         scores = {
-            candidate: buyers[candidate] / buyers.total() + sum(links.get((own, candidate), 0) for own in products) / len(products)
+            candidate: buyers[candidate] / buyers.total() + sum(
+                links.get((own, candidate), 0) for own in products
+            ) / len(products)
             for candidate in buyers.keys() - products
         }
         for position, product in enumerate(sorted(scores, key=lambda name: (-scores[name], name))[:5], start=1):
@@ -125,6 +140,10 @@ def test_recommendations_are_the_best_of_all_new_products_and_beat_chance(spark,
 
 def test_customers_get_what_is_left_when_they_own_nearly_everything(spark):
     bought = {"all": "abc", "most": "ab", "one": "a"}
-    lines = [{"customer_id": name, "order_id": name, "product_id": product} for name, own in bought.items() for product in own]
+    lines = [
+        {"customer_id": name, "order_id": name, "product_id": product}
+        for name, own in bought.items()
+        for product in own
+    ]
     rows = recommend(literal_rows(spark, lines, "customer_id STRING, order_id STRING, product_id STRING"))
     assert_same_rows(rows.drop("score").collect(), [("most", "c", 1), ("one", "b", 1), ("one", "c", 2)])

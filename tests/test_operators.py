@@ -58,7 +58,9 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings, caps
 def test_lookup_spreads_null_keys(spark, settings, many_partitions):
     settings(NO_BROADCAST)
     rows = spark.range(7000).selectExpr("id", "IF(id = 1, id, NULL) AS key")
-    joined = lookup(rows, spark.range(3).selectExpr("nullif(id, 0) AS key", "true AS found"), ["key"], spread_nulls_by="id")
+    joined = lookup(
+        rows, spark.range(3).selectExpr("nullif(id, 0) AS key", "true AS found"), ["key"], spread_nulls_by="id"
+    )
     assert joined.where("found").count() == 1
     sizes = Counter(row[0] for row in joined.selectExpr("spark_partition_id()", "found").collect())
     assert max(sizes.values()) < 1500
@@ -85,7 +87,9 @@ def test_version_at_picks_the_latest_start_that_contains_the_instant(spark, long
     for key, count in {"long": longest_history - 1, "short": 6}.items():
         for number in range(count):
             start = datetime(2025, 1, 1) + timedelta(hours=dice.randrange(400))
-            versions.append((key, start, start + dice.choice([0 * tick, tick, timedelta(hours=dice.randrange(9))]), number))
+            versions.append(
+                (key, start, start + dice.choice([0 * tick, tick, timedelta(hours=dice.randrange(9))]), number)
+            )
     edges = {end + step * tick for version in versions for end in version[1:3] for step in (-1, 0, 1)}
     points = [(key, at) for key in ("long", "short", "unknown", None) for at in edges]
 
@@ -106,13 +110,22 @@ def test_version_at_picks_the_latest_start_that_contains_the_instant(spark, long
         columns=["number"],
         output="version",
     )
-    assert_same_rows(found.select("key", "at", "version.number").collect(), [(*point, best(*point)) for point in points])
+    assert_same_rows(
+        found.select("key", "at", "version.number").collect(), [(*point, best(*point)) for point in points]
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = list(range(200))
     Random(3).shuffle(chain)
-    links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 700), (801, 800), (800, 801), (None, 900)]
+    links = [
+        *pairwise(chain),
+        *((999, leaf) for leaf in range(500, 600)),
+        (700, 700),
+        (801, 800),
+        (800, 801),
+        (None, 900),
+    ]
     edges = literal_rows(spark, [{"a": a, "b": b} for a, b in links], "a INT, b INT")
     expected = {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(501, 600), 999], 500), 801: 800}
     assert_same_rows(component_roots(edges, "a", "b").collect(), expected.items())

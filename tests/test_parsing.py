@@ -13,7 +13,13 @@ from tillbook.operators.frames import literal_rows
 NOON = datetime(2025, 3, 1, 12)
 
 CASES = {
-    parsing.as_text: {" a b\t\r\n": "a b", "\u00a0\u2003a\u3000\u0085": "a", "  ": "", "\u200ba": "\u200ba", None: None},
+    parsing.as_text: {
+        " a b\t\r\n": "a b",
+        "\u00a0\u2003a\u3000\u0085": "a",
+        "  ": "",
+        "\u200ba": "\u200ba",
+        None: None,
+    },
     parsing.as_lower: {"TÜLLE ": "tülle"},
     parsing.as_upper: {" café": "CAFÉ"},
     parsing.as_time: {

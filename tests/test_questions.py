@@ -84,7 +84,8 @@ def test_a_statement_that_outlasts_the_time_limit_is_cancelled(spark, service):
 
 def test_values_of_any_type_become_json(spark):
     values = spark.sql(
-        """SELECT 1.50 AS `a.b`, DATE '2025-03-01' AS day, TIMESTAMP '2025-03-01 10:00:00.5' AS exact, double('NaN') AS nan,
+        """SELECT 1.50 AS `a.b`, DATE '2025-03-01' AS day, TIMESTAMP '2025-03-01 10:00:00.5' AS exact,
+        double('NaN') AS nan,
         array(named_struct('at', TIMESTAMP '2025-03-01 10:00:00')) AS nested, map('k', 2.5) AS pairs, NULL AS nothing"""
     )
     assert json.loads(as_json(values).first()[0]) == {
@@ -168,7 +169,9 @@ def test_breakdowns_answered_together_equal_those_run_alone(service):
     statements.append(f"with part as ({statements[0]})\nSELECT * FROM part")
     together = answers(service, *({"sql_text": statement, "max_rows": 1000} for statement in statements))
     for row, judged in zip(together, service.judge(statements), strict=True):
-        found, alone = json.loads(row.answer), [json.loads(text) for (text,) in as_json(service.query(judged)).collect()]
+        found, alone = json.loads(row.answer), [
+            json.loads(text) for (text,) in as_json(service.query(judged)).collect()
+        ]
         assert [entry["total"] for entry in found] == [entry["total"] for entry in alone]
         assert sorted(map(repr, found)) == sorted(map(repr, alone))
 

@@ -73,7 +73,9 @@ def test_missing_snapshots_span_the_whole_period_for_every_location(spark, tmp_p
     for location, day in counted:
         figures = dict.fromkeys(["available_quantity", "reserved_quantity", "unit_cost"], "0")
         shop.add("inventory_snapshots", product_id="P1", location_id=location, snapshot_date=str(day), **figures)
-    calendar = {(location, first + timedelta(days)) for location in (None, "") for days in range((last - first).days + 1)}
+    calendar = {
+        (location, first + timedelta(days)) for location in (None, "") for days in range((last - first).days + 1)
+    }
     missing = queries.missing_inventory_snapshots(spark, shop.write(tmp_path)).drop("product_id")
     assert_same_rows(missing.collect(), calendar - counted)
 

@@ -61,7 +61,9 @@ def test_a_layer_shows_tables_only_once_published_and_keeps_old_versions(spark,
         layer.publish({"numbers": (f"{folder}/numbers", written.schema)})
     assert layer.tables()["numbers"].count() == 5
     assert layer.tables(version=2)["numbers"].count() == 2
-    assert sorted(spark.read.parquet(folder).count() for folder in layer.superseded_folders(keep_versions=2)) == [1, 2, 3]
+    assert sorted(
+        spark.read.parquet(folder).count() for folder in layer.superseded_folders(keep_versions=2)
+    ) == [1, 2, 3]
 
 
 def test_a_manifest_is_never_replaced(spark, tmp_path):

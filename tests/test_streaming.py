@@ -57,7 +57,9 @@ def feed_with_a_crash(job, source_dir: str, tables: list[str], landing: Path):
         (CaptureMatch, ["raw_orders", "raw_order_events"], "stream_order_capture_match"),
     ],
 )
-def test_batching_order_and_replay_do_not_matter(spark, messy_dir, tmp_path, many_partitions, job_class, tables, statement):
+def test_batching_order_and_replay_do_not_matter(
+    spark, messy_dir, tmp_path, many_partitions, job_class, tables, statement
+):
     result = feed_with_a_crash(job_class(spark, tmp_path / "job"), messy_dir, tables, tmp_path)
     assert_matches_duckdb(result, statement, messy_dir)
 
@@ -65,7 +67,9 @@ def test_batching_order_and_replay_do_not_matter(spark, messy_dir, tmp_path, man
 def test_streamed_web_events_and_their_quarantine_equal_silver(spark, messy_dir, messy_with_silver, tmp_path):
     parents = open_tables(spark, messy_with_silver).named(["customers", "orders", "sales_channels"])
     job = CleanWebEvents(spark, parents, tmp_path / "job")
-    assert_matches_duckdb(feed_with_a_crash(job, messy_dir, ["raw_web_events"], tmp_path), "stream_web_event_dedup", messy_dir)
+    assert_matches_duckdb(
+        feed_with_a_crash(job, messy_dir, ["raw_web_events"], tmp_path), "stream_web_event_dedup", messy_dir
+    )
     rejected = duckdb_result("rejected_records", messy_dir).filter("source_entity = 'web_events'")
     assert_same_rows(
         job.quarantine.read().select("raw_record_id", "rejection_reason").collect(),

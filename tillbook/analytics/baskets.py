@@ -54,7 +54,11 @@ def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     """Count shared baskets. A basket is cut into tiles, and no task handles more than two of them at once."""
     tiled = project(entries, "*", tiles=f"int(ceil(size / {tile_size}))")
     tiles = summarize(
-        project(tiled, "*", tile="pmod(hash(product_id), tiles)"), "order_id", "tiles", "tile", products="collect_list(product_id)"
+        project(tiled, "*", tile="pmod(hash(product_id), tiles)"),
+        "order_id",
+        "tiles",
+        "tile",
+        products="collect_list(product_id)",
     )
     meetings = project(
         tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other"),
@@ -74,7 +78,9 @@ def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     met = cells.selectExpr("low < high AS is_mixed", "others", "explode(ones) AS one").selectExpr(
         "is_mixed", "one", "explode(others) AS other"
     )
-    pairs = project(met.where("is_mixed OR one < other"), product_a="least(one, other)", product_b="greatest(one, other)")
+    pairs = project(
+        met.where("is_mixed OR one < other"), product_a="least(one, other)", product_b="greatest(one, other)"
+    )
     return summarize(pairs, *_PAIR, found_orders="count(*)")
 
 
@@ -84,8 +90,12 @@ def _add_held_back(found: DataFrame, held_back: DataFrame, large: DataFrame, min
     for side in "ab":
         lists = project(held_lists, **{f"product_{side}": "product_id", f"held_{side}": "held"})
         found = lookup(found, lists, [f"product_{side}"])
-    hopeful = project(found, *_PAIR, "found_orders", held="array_union(coalesce(held_a, array()), coalesce(held_b, array()))")
-    probes = hopeful.where(f"found_orders + size(held) >= {min_orders}").selectExpr("*", "explode_outer(held) AS order_id")
+    hopeful = project(
+        found, *_PAIR, "found_orders", held="array_union(coalesce(held_a, array()), coalesce(held_b, array()))"
+    )
+    probes = hopeful.where(f"found_orders + size(held) >= {min_orders}").selectExpr(
+        "*", "explode_outer(held) AS order_id"
+    )
     for side in "ab":
         members = project(large, "order_id", **{f"product_{side}": "product_id", f"has_{side}": "true"})
         probes = lookup(probes, members, ["order_id", f"product_{side}"], spread_nulls_by=", ".join(_PAIR))

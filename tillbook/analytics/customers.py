@@ -56,7 +56,9 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         active_customers="count(*)",
         net_revenue=money_total("net_revenue"),
     )
-    sized = project(cohort_weeks, "*", cohort_size="first(active_customers) OVER (PARTITION BY cohort_week ORDER BY week)")
+    sized = project(
+        cohort_weeks, "*", cohort_size="first(active_customers) OVER (PARTITION BY cohort_week ORDER BY week)"
+    )
     return sized.selectExpr(
         "cohort_week",
         "CAST(datediff(week, cohort_week) DIV 7 AS INT) AS week_number",
@@ -70,7 +72,9 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_as_of_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the segment and address its customer had when ordering, beside today's segment."""
     histories = ("customer_profiles", "customer_addresses")
-    orders, cities, profiles, addresses = open_tables(spark, data_dir).tables("orders", "cities", *histories, reread=histories)
+    orders, cities, profiles, addresses = open_tables(spark, data_dir).tables(
+        "orders", "cities", *histories, reread=histories
+    )
     current = project(profiles.where("is_current"), "customer_id", current_segment="customer_segment")
 
     rows = lookup(orders.select("order_id", "customer_id", "ordered_at_utc"), current, ["customer_id"])
@@ -101,9 +105,13 @@ def households(customers: DataFrame, web_events: DataFrame) -> DataFrame:
     roots = component_roots(lookup(members, shared, ["session_id"], "inner"), "customer_id", "hub")
     roots = project(roots, customer_id="node", group_id="root")
 
-    grouped = project(customers.join(roots, "customer_id", "left"), "customer_id", group_id="coalesce(group_id, customer_id)")
+    grouped = project(
+        customers.join(roots, "customer_id", "left"), "customer_id", group_id="coalesce(group_id, customer_id)"
+    )
     sizes = summarize(roots, "group_id", others="count(*)")
-    return project(lookup(grouped, sizes, ["group_id"]), "customer_id", "group_id", group_size="1 + coalesce(others, 0)")
+    return project(
+        lookup(grouped, sizes, ["group_id"]), "customer_id", "group_id", group_size="1 + coalesce(others, 0)"
+    )
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,11 @@ def approx_arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> Data
         quantiles=f"approx_percentile(arrival_delay_seconds, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})",
     )
     return project(
-        delays, "* EXCEPT (quantiles)", p50_seconds="quantiles[0]", p90_seconds="quantiles[1]", p99_seconds="quantiles[2]"
+        delays,
+        "* EXCEPT (quantiles)",
+        p50_seconds="quantiles[0]",
+        p90_seconds="quantiles[1]",
+        p99_seconds="quantiles[2]",
     )
 
 

@@ -89,10 +89,16 @@ def _neighbours_beyond_largest(members: DataFrame) -> DataFrame:
     )
     lanes = f"int(ceil(size / {PRODUCTS_PER_LANE}))"
     readers = project(
-        members.where("basket <> largest_basket"), "basket", "product", "largest_basket", lane=f"pmod(hash(product), {lanes})"
+        members.where("basket <> largest_basket"),
+        "basket",
+        "product",
+        "largest_basket",
+        lane=f"pmod(hash(product), {lanes})",
     )
     copies = words.selectExpr("basket", "word", "bits", f"explode(sequence(0, {lanes} - 1)) AS lane")
-    met = readers.repartition(shuffle_partitions(members.sparkSession), "basket", "lane").join(copies, ["basket", "lane"])
+    met = readers.repartition(shuffle_partitions(members.sparkSession), "basket", "lane").join(
+        copies, ["basket", "lane"]
+    )
     merged = summarize(met, "product", "largest_basket", "word", bits="bit_or(bits)")
 
     known = project(words, "word", largest_basket="basket", known_bits="bits")

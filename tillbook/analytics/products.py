@@ -44,7 +44,9 @@ def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, categories, returns = open_tables(spark, data_dir).tables(
         "dated_lines", "product_categories", "return_state", reread=["product_categories"]
     )
-    orders = with_active_category(lines, categories, "order_date").select("active_category", "sales_channel", "order_id")
+    orders = with_active_category(lines, categories, "order_date").select(
+        "active_category", "sales_channel", "order_id"
+    )
     returned = summarize(returns, "order_id", returns="count(*)")
     return summarize(
         orders.distinct().join(returned, "order_id", "left"),
@@ -58,7 +60,9 @@ def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product and day with nothing available at any counted location. No count is no stockout."""
-    stock, categories = open_tables(spark, data_dir).tables("daily_stock", "product_categories", reread=["product_categories"])
+    stock, categories = open_tables(spark, data_dir).tables(
+        "daily_stock", "product_categories", reread=["product_categories"]
+    )
     stockouts = with_active_category(stock.where("stockout_flag"), categories, "metric_date")
     return stockouts.select("product_id", "metric_date", "active_category", "reserved_inventory")
 

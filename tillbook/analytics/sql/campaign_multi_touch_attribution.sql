@@ -9,6 +9,7 @@ WITH touches AS (
     JOIN touches t
         ON t.customer_id = o.customer_id AND touched_at BETWEEN ordered_at_utc - INTERVAL 168 HOUR AND ordered_at_utc
 )
-SELECT campaign_id, sum(1 / touch_count) AS credited_orders, sum(net_revenue::DOUBLE / touch_count) AS credited_net_revenue,
+SELECT campaign_id, sum(1 / touch_count) AS credited_orders,
+    sum(net_revenue::DOUBLE / touch_count) AS credited_net_revenue,
     count(*) FILTER (WHERE recency = 1) AS last_touch_orders
 FROM served GROUP BY ALL

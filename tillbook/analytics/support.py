@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.arithmetic import ratio
 from tillbook.gold.customers import support_contacts
 from tillbook.operators.frames import project, summarize
+from tillbook.operators.joins import lookup
 from tillbook.operators.running import running
 from tillbook.warehouse import open_tables
 
@@ -26,23 +27,26 @@ def resolution_times(support_events: DataFrame, support_state: DataFrame) -> Dat
     Here the durations are ranked by a distributed running count, and the middle ranks picked out.
     """
     created = support_events.where("event_type = 'SUPPORT_TICKET_CREATED'")
+    openings = summarize(created, "ticket_id", created_at="min(occurred_at_utc)")
+    elapsed = "unix_micros(status_occurred_at_utc) - unix_micros(created_at)"
     tickets = project(
-        support_state.join(summarize(created, "ticket_id", created_at="min(occurred_at_utc)"), "ticket_id", "left"),
+        support_state.join(openings, "ticket_id", "left"),
         "reason",
         is_open="current_status = 'SUPPORT_TICKET_CREATED'",
-        micros="""IF(
-            current_status = 'SUPPORT_TICKET_CLOSED', unix_micros(status_occurred_at_utc) - unix_micros(created_at), NULL
-        )""",
+        micros=f"IF(current_status = 'SUPPORT_TICKET_CLOSED', {elapsed}, NULL)",
+    )
+    durations = summarize(
+        tickets, "reason", "micros", total="count(*)", open="count_if(is_open)", timed="count(micros)"
     )
-    durations = summarize(tickets, "reason", "micros", total="count(*)", open="count_if(is_open)", timed="count(micros)")
     ranked = running(durations, ["reason"], ["micros"], last_rank=("sum", "timed"))
 
-    totals = summarize(ranked, "reason", all_timed="sum(timed)").withColumnRenamed("reason", "its_reason")
-    placed = ranked.join(totals, ranked.reason.eqNullSafe(totals.its_reason))
-
-    def at_rank(rank: str) -> str:
-        return f"max(micros) FILTER (WHERE {rank} BETWEEN last_rank - timed + 1 AND last_rank)"
-
+    # Wrapped in an array, the null reason matches itself like any other.
+    ranked = project(ranked, "*", reason_key="array(reason)")
+    placed = lookup(ranked, summarize(ranked, "reason_key", all_timed="sum(timed)"), ["reason_key"])
+    lower_middle, upper_middle = (
+        f"max(micros) FILTER (WHERE {rank} BETWEEN last_rank - timed + 1 AND last_rank)"
+        for rank in ("(all_timed + 1) DIV 2", "all_timed DIV 2 + 1")
+    )
     return summarize(
         placed,
         "reason",
@@ -50,7 +54,7 @@ def resolution_times(support_events: DataFrame, support_state: DataFrame) -> Dat
         open_tickets="sum(open)",
         timed_tickets="sum(timed)",
         mean_hours=f"{ratio('sum(CAST(micros AS DECIMAL(18,0)) * timed)', 'sum(timed)')} / {_MICROS_PER_HOUR}",
-        median_hours=f"({at_rank('(all_timed + 1) DIV 2')} + {at_rank('all_timed DIV 2 + 1')}) / 2 / {_MICROS_PER_HOUR}",
+        median_hours=f"({lower_middle} + {upper_middle}) / 2 / {_MICROS_PER_HOUR}",
     )
 
 

@@ -65,5 +65,10 @@ def reload_counts(files: DataFrame) -> DataFrame:
     )
     totals = running(loads, ["source_file"], LOAD_ORDER, stored_total=("sum", "appended"))
     return totals.selectExpr(
-        "delivery_id", "source_file", "records_read", "records_read - appended AS already_stored", "appended", "stored_total"
+        "delivery_id",
+        "source_file",
+        "records_read",
+        "records_read - appended AS already_stored",
+        "appended",
+        "stored_total",
     )

@@ -76,9 +76,17 @@ def check_record_counts(files: DataFrame) -> DataFrame:
     announced = project(manifests, "delivery_id", counts=_section("file_text", "record_counts"))
     sources = ", ".join(f"'{feed.path}', '{source}'" for source, feed in FEEDS.items())
     found = project(validate_deliveries(files), "*", source_entity=f"map({sources})[source_file]")
-    stated = project(found.join(announced, "delivery_id", "left"), "*", figure=trimmed(scalar_text("counts[source_entity]")))
+    stated = project(
+        found.join(announced, "delivery_id", "left"), "*", figure=trimmed(scalar_text("counts[source_entity]"))
+    )
     return project(
-        project(stated, "delivery_id", "source_entity", listed_records=as_whole_number("figure"), actual_records="record_count"),
+        project(
+            stated,
+            "delivery_id",
+            "source_entity",
+            listed_records=as_whole_number("figure"),
+            actual_records="record_count",
+        ),
         "*",
         status="""CASE
             WHEN listed_records IS NULL THEN 'NOT_LISTED'

@@ -40,7 +40,13 @@ def bronze_load(
     stored = evidence.read()
     enforce("The bronze quality gate", bronze_checks(BronzeEvidence(stored)))
     return stored.select(
-        "delivery_id", "source_file", "source_row_number", "loaded_at", "source_record_id", "record_checksum", "raw_payload"
+        "delivery_id",
+        "source_file",
+        "source_row_number",
+        "loaded_at",
+        "source_record_id",
+        "record_checksum",
+        "raw_payload",
     )
 
 

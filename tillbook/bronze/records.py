@@ -42,8 +42,12 @@ def source_records(table: DataFrame, source: str, fields: Sequence[str]) -> Data
     lineage = (*LINEAGE, "raw_record_id AS copy_order")
     table_name = FEEDS[source].bronze_table
     if table_name in _JSON_TABLES:
-        parsed = project(table.where(is_from(source)), "*", members=parse_object("raw_payload", string_columns(*fields)))
-        return project(parsed, *lineage, **{name: only_scalar(f"members.{name}", "raw_payload", name) for name in fields})
+        parsed = project(
+            table.where(is_from(source)), "*", members=parse_object("raw_payload", string_columns(*fields))
+        )
+        return project(
+            parsed, *lineage, **{name: only_scalar(f"members.{name}", "raw_payload", name) for name in fields}
+        )
     if table_name == "raw_order_events":
         columns = [f"payload.{field}" if field in EVENT_PAYLOAD_FIELDS else field for field in fields]
         return project(table.where(is_from(source)), *lineage, *columns)

@@ -28,7 +28,7 @@ _MACROS = {
     "money": f"try_cast({_NUMERAL} AS DECIMAL(14,2))",
     "number": f"CASE WHEN isfinite(try_cast({_NUMERAL} AS DOUBLE)) THEN try_cast({_NUMERAL} AS DOUBLE) END",
     "whole": f"CASE WHEN try_cast({_NUMERAL} AS DECIMAL(38,18)) % 1 = 0 THEN try_cast({_NUMERAL} AS BIGINT) END",
-    "member": "CASE WHEN try(json_type(raw_payload, '$.@')) NOT IN ('ARRAY', 'OBJECT') THEN try(raw_payload ->> '$.@') END",
+    "member": "try(CASE WHEN json_type(raw_payload, '$.@') NOT IN ('ARRAY', 'OBJECT') THEN raw_payload ->> '$.@' END)",
     "file_is": r"regexp_extract(source_file, '[^/\\]*$') = '@'",
     "last_copy_first": "loaded_at DESC, source_file, source_row_number DESC, raw_record_id DESC",
     "lineage": "raw_record_id, run_id, timezone('UTC', loaded_at) AS loaded_at, source_file, source_row_number",

@@ -1,8 +1,11 @@
 -- Ratios are rounded in whole numbers, so that exact halves go away from zero.
 WITH trade AS (
-    SELECT order_date AS metric_date, count(*) AS orders, sum(gross_merchandise_value) AS gross, sum(net_revenue) AS net,
-        count_if(order_id IN (SELECT order_id FROM current_states WHERE current_status = 'REFUND_COMPLETED')) AS refunded,
-        count_if(order_id IN (SELECT order_id FROM current_states WHERE current_status = 'PAYMENT_CAPTURED')) AS captured,
+    SELECT order_date AS metric_date, count(*) AS orders, sum(gross_merchandise_value) AS gross,
+        sum(net_revenue) AS net,
+        count_if(order_id IN (SELECT order_id FROM current_states WHERE current_status = 'REFUND_COMPLETED'))
+            AS refunded,
+        count_if(order_id IN (SELECT order_id FROM current_states WHERE current_status = 'PAYMENT_CAPTURED'))
+            AS captured,
         count_if(order_id IN (SELECT order_id FROM current_states WHERE state_table = 'return_state')) AS returned
     FROM order_360 GROUP BY order_date
 ), people AS (
@@ -10,11 +13,13 @@ WITH trade AS (
         count_if(support_contacts > 0) AS contacting
     FROM customer_daily GROUP BY ALL
 ), shelves AS (
-    SELECT metric_date, count(stockout_flag) AS counted, count_if(stockout_flag) AS sold_out FROM product_daily GROUP BY ALL
+    SELECT metric_date, count(stockout_flag) AS counted, count_if(stockout_flag) AS sold_out
+    FROM product_daily GROUP BY ALL
 ), moments AS (
     SELECT updated_at_utc AS moment FROM silver_orders UNION ALL SELECT ingested_at_utc FROM accepted_events
 )
-SELECT metric_date, orders::INT AS total_orders, gross::DECIMAL(14,2) AS gross_revenue, net::DECIMAL(14,2) AS net_revenue,
+SELECT metric_date, orders::INT AS total_orders, gross::DECIMAL(14,2) AS gross_revenue,
+    net::DECIMAL(14,2) AS net_revenue,
     ((net * 1000)::HUGEINT // orders * 0.001)::DECIMAL(14,2) AS average_order_value,
     coalesce(refunded * 100000 // nullif(captured, 0) * 0.00001, 0)::DECIMAL(14,4) AS refund_rate,
     (returned * 100000 // orders * 0.00001)::DECIMAL(14,4) AS return_rate,

@@ -31,6 +31,7 @@ SELECT order_id, customer_id, ordered_at_utc::DATE AS order_date, sales_channel,
         SELECT current_status FROM current_states WHERE order_id = f.order_id AND state_table = 'return_state'
         ORDER BY status_occurred_at_utc DESC, status_event_id DESC LIMIT 1
     ), 'NO_RETURN') AS return_status,
-    (SELECT count(DISTINCT promotion_id) FROM silver_order_promotions WHERE order_id = f.order_id)::INT AS promotion_count,
+    (SELECT count(DISTINCT promotion_id) FROM silver_order_promotions WHERE order_id = f.order_id)::INT
+        AS promotion_count,
     ordered_at_utc = min(ordered_at_utc) OVER (PARTITION BY customer_id) AS first_order_flag
 FROM figures f

@@ -10,7 +10,8 @@ WITH sold AS (
         sum(reserved_quantity::DECIMAL(30,9)) AS reserved
     FROM silver_inventory_snapshots GROUP BY ALL
 ), days AS (
-    SELECT * FROM sold FULL JOIN stocked USING (product_id, metric_date) LEFT JOIN promoted USING (product_id, metric_date)
+    SELECT * FROM sold FULL JOIN stocked USING (product_id, metric_date)
+    LEFT JOIN promoted USING (product_id, metric_date)
 )
 SELECT product_id, metric_date,
     (

@@ -23,11 +23,9 @@ _RANKS_PER_ROW = 1024
 
 def product_links(lines: DataFrame) -> DataFrame:
     """The ``strength`` with which a basket holding ``product_id`` leads to a ``companion``, as a probability."""
+    both_ways = "stack(2, product_a, orders_a, product_b, product_b, orders_b, product_a)"
     directed = materialize(
-        pair_lift(lines).selectExpr(
-            "pair_orders",
-            "stack(2, product_a, orders_a, product_b, product_b, orders_b, product_a) AS (product_id, orders, companion)",
-        )
+        pair_lift(lines).selectExpr("pair_orders", f"{both_ways} AS (product_id, orders, companion)")
     )
     totals = summarize(directed, "product_id", total="greatest(sum(pair_orders), max(orders))")
     links = project(lookup(directed, totals, ["product_id"]), "product_id", "companion", strength="pair_orders / total")

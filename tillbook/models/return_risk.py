@@ -45,7 +45,9 @@ def order_features(orders: DataFrame, categorized_lines: DataFrame) -> DataFrame
             **{name: f"coalesce({amount}, 0D)" for name, amount in _AMOUNTS.items()},
         )
     )
-    hashed = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True).transform(described)
+    hashed = HashingTF(
+        inputCol="traits", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True
+    ).transform(described)
     return VectorAssembler(inputCols=["hashed", *_AMOUNTS], outputCol="features").transform(hashed)
 
 

@@ -30,10 +30,13 @@ def value_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> DataF
             net_revenue=money_total("net_revenue"),
         )
     )
-    spreads = (f"struct(avg({value}), IF(min({value}) < max({value}), stddev_pop({value}), 0))" for value in _COORDINATES)
+    spreads = (
+        f"struct(avg({value}), IF(min({value}) < max({value}), stddev_pop({value}), 0))" for value in _COORDINATES
+    )
     latest_day, *scales = customers.selectExpr("max(last_day)", *spreads).first()
     standardized = (
-        f"({value} - ({mean}D)) / {deviation}D" if deviation else "0D" for value, (mean, deviation) in zip(_COORDINATES, scales)
+        f"({value} - ({mean}D)) / {deviation}D" if deviation else "0D"
+        for value, (mean, deviation) in zip(_COORDINATES, scales)
     )
     points = customers.withColumn("features", array_to_vector(F.array(*map(F.expr, standardized))))
 
@@ -44,7 +47,11 @@ def value_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> DataF
         segment = f"array({', '.join(str(sorted(revenues).index(entry)) for entry in revenues)})[prediction]"
         points = model.transform(points)
     return points.selectExpr(
-        "customer_id", f"{latest_day or 0} - last_day AS recency_days", "order_count", "net_revenue", f"{segment} AS segment"
+        "customer_id",
+        f"{latest_day or 0} - last_day AS recency_days",
+        "order_count",
+        "net_revenue",
+        f"{segment} AS segment",
     )
 
 

@@ -45,12 +45,17 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measure
         return project(stored, "*", **_windows(key, order, measures))
 
     hot_keys = materialize(hot_keys)
-    ordinary, hot = (lookup(hashed, hot_keys, ["_key_hash"], how).drop("_key_hash") for how in ("left_anti", "left_semi"))
+    ordinary, hot = (
+        lookup(hashed, hot_keys, ["_key_hash"], how).drop("_key_hash") for how in ("left_anti", "left_semi")
+    )
     return project(ordinary, "*", **_windows(key, order, measures)).unionByName(_in_blocks(hot, key, order, measures))
 
 
-def _windows(key: Sequence[str], order: Sequence[str], measures: Measures, up_to: str = "CURRENT ROW") -> dict[str, str]:
-    window = f"PARTITION BY {', '.join(key) or 0} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+def _windows(
+    key: Sequence[str], order: Sequence[str], measures: Measures, up_to: str = "CURRENT ROW"
+) -> dict[str, str]:
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    window = f"PARTITION BY {', '.join(key) or 0} ORDER BY {', '.join(order)} {frame}"
     return {name: f"{how}({column}) OVER ({window})" for name, (how, column) in measures.items()}
 
 

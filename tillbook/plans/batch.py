@@ -20,7 +20,7 @@ from tillbook.bronze.loading import load_deliveries
 from tillbook.bronze.records import Bronze, BronzeEvidence
 from tillbook.gold.schema import EXECUTIVE_KPIS_DAILY, GOLD_TABLES
 from tillbook.operators.frames import literal_rows, summarize
-from tillbook.plans.layers import draft_gold, publish_gold, publish_silver, row_counts
+from tillbook.plans.layers import draft_gold, publish_gold, rebuild_silver, row_counts
 from tillbook.plans.ledger import METRICS, RUNS, STAGES, LedgerTable, run_id_for
 from tillbook.quality.checks import QualityError, enforce
 from tillbook.quality.gates import bronze_checks, published_gold_checks, require_tables, silver_checks
@@ -50,7 +50,9 @@ class BatchRun:
         self.trigger = trigger
         self.run_id = run_id_for(trigger)
         self.runs, self.stages, self.metrics = (LedgerTable(warehouse, kind) for kind in (RUNS, STAGES, METRICS))
-        self.deliveries = KeyedTable(warehouse.spark, f"{warehouse.ops_folder}/deliveries", ["delivery_id", "source_file"])
+        self.deliveries = KeyedTable(
+            warehouse.spark, f"{warehouse.ops_folder}/deliveries", ["delivery_id", "source_file"]
+        )
         self._files = files
         self._given_bronze = bronze
 
@@ -103,7 +105,7 @@ class BatchRun:
 
     def build_silver(self) -> None:
         """Replace the silver tables and the quarantine from all of bronze."""
-        publish_silver(self._bronze(), self.warehouse.silver)
+        rebuild_silver(self._bronze(), self.warehouse.silver)
 
     def silver_quality_gate(self) -> None:
         """Stop unless stored silver is fit for gold."""

@@ -179,5 +179,8 @@ def order_360_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str
             ELSE 'updated'
         END AS change_type""",
         "old.net_revenue AS previous_net_revenue",
-        *(f"new.{column}" for column in ("net_revenue", "order_status", "payment_status", "return_status", "first_order_flag")),
+        *(
+            f"new.{column}"
+            for column in ("net_revenue", "order_status", "payment_status", "return_status", "first_order_flag")
+        ),
     )

@@ -32,9 +32,6 @@ def publish_silver(bronze: Bronze, layer: Layer, names: Sequence[str] = SILVER_T
     A source's leading copies are written once, split by verdict. The accepted part is the silver
     table as it stands, and both parts together tell which records go to the quarantine.
     """
-    if all(table.isEmpty() for table in bronze.tables()):
-        raise QualityError("Bronze holds no records, so there is nothing to build silver from")
-
     draft, store, folders = layer.new_folder(), {}, {}
     for name in names:
         is_part_of_leaders = name in RULES and not RULES[name].history_of
@@ -46,6 +43,13 @@ def publish_silver(bronze: Bronze, layer: Layer, names: Sequence[str] = SILVER_T
     return layer.tables()
 
 
+def rebuild_silver(bronze: Bronze, layer: Layer) -> dict[str, DataFrame]:
+    """Replace the whole layer, unless bronze is empty: that would wipe out good tables for no reason."""
+    if all(table.isEmpty() for table in bronze.tables()):
+        raise QualityError("Bronze holds no records, so there is nothing to build silver from")
+    return publish_silver(bronze, layer)
+
+
 @dataclass(frozen=True)
 class GoldDraft:
     """The five gold tables in their published form, built but not yet visible to anyone."""
@@ -66,7 +70,9 @@ def draft_gold(silver: Mapping[str, DataFrame], run_id: str | None = None) -> Go
 
     run_id = run_id or commonest_run
     built = Tables(orders.sparkSession, GOLD_RECIPES, silver).named(GOLD_TABLES, reread=True)
-    stamped = {name: project(GOLD_TABLES[name].conform(rows), "*", run_id=quoted(run_id)) for name, rows in built.items()}
+    stamped = {
+        name: project(GOLD_TABLES[name].conform(rows), "*", run_id=quoted(run_id)) for name, rows in built.items()
+    }
     return GoldDraft(stamped, orders, run_id)
 
 
@@ -95,7 +101,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and store all 25 silver tables from a folder's bronze; returns their stored row counts."""
-    return row_counts(publish_silver(open_bronze(spark, data_dir), Warehouse(spark, warehouse_dir).silver))
+    return row_counts(rebuild_silver(open_bronze(spark, data_dir), Warehouse(spark, warehouse_dir).silver))
 
 
 def gold_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -119,7 +119,9 @@ def replay_reports(reports: DataFrame, table: LedgerTable, batches: int = 3) ->
 
 
 def _replayed(spark: SparkSession, data_dir: str, warehouse_dir: str | None, kind: ReportKind) -> DataFrame:
-    return replay_reports(read_input(spark, data_dir, "run_reports"), LedgerTable(Warehouse(spark, warehouse_dir), kind))
+    return replay_reports(
+        read_input(spark, data_dir, "run_reports"), LedgerTable(Warehouse(spark, warehouse_dir), kind)
+    )
 
 
 def run_status_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH figures AS (
-    SELECT 'order_360' AS table_name, count(*) AS row_count, min(order_date) AS first_date, max(order_date) AS last_date,
+    SELECT 'order_360' AS table_name, count(*) AS row_count, min(order_date) AS first_date,
+        max(order_date) AS last_date,
         sum(gross_merchandise_value) AS gross
     FROM order_360
     UNION ALL

@@ -6,7 +6,8 @@ WITH stored AS (
 ), names AS (
     SELECT source_entity AS table_name FROM expected_files
     UNION ALL SELECT unnest([
-        'payment_state', 'refund_state', 'return_state', 'support_state', 'missing_inventory_snapshots', 'rejected_records'
+        'payment_state', 'refund_state', 'return_state', 'support_state', 'missing_inventory_snapshots',
+        'rejected_records'
     ])
 )
 SELECT table_name, count(stored.table_name) AS row_count FROM names LEFT JOIN stored USING (table_name) GROUP BY ALL

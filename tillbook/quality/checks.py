@@ -44,7 +44,9 @@ def report(measures: Iterable[DataFrame], informative: Collection[str] = ()) ->
         actual="CAST(sum(actual) AS DECIMAL(24,2))",
         expected=f"CAST(IF({is_info}, NULL, {expected}) AS DECIMAL(24,2))",
     )
-    return project(checks, "*", status=f"CASE WHEN {is_info} THEN 'INFO' WHEN actual = expected THEN 'PASS' ELSE 'FAIL' END")
+    return project(
+        checks, "*", status=f"CASE WHEN {is_info} THEN 'INFO' WHEN actual = expected THEN 'PASS' ELSE 'FAIL' END"
+    )
 
 
 def enforce(gate: str, checks: DataFrame) -> None:

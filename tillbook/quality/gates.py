@@ -90,7 +90,9 @@ def silver_checks(silver: Mapping[str, DataFrame], bronze: Bronze) -> DataFrame:
             inventory_completeness="try_divide(CAST(100 * count_if(is_counted) AS DECIMAL(20,0)), count(*))",
         ),
     ]
-    return report(measures, informative=("missing_inventory_snapshots", "cancelled_but_captured", "inventory_completeness"))
+    return report(
+        measures, informative=("missing_inventory_snapshots", "cancelled_but_captured", "inventory_completeness")
+    )
 
 
 def _orphans(check_name: str, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -141,7 +143,8 @@ def gold_checks(gold: Mapping[str, DataFrame], silver_orders: DataFrame) -> Data
 def read_back_checks(written: Mapping[str, DataFrame], built: Mapping[str, DataFrame]) -> DataFrame:
     """Each written gold table has as many rows as were built, and all its mandatory values."""
     measures = [
-        measure(rows, **{f"rows_{name}": "count(*)", f"nulls_{name}": _null_cells(name)}) for name, rows in written.items()
+        measure(rows, **{f"rows_{name}": "count(*)", f"nulls_{name}": _null_cells(name)})
+        for name, rows in written.items()
     ]
     return report([*measures, *(expect(rows, **{f"rows_{name}": "count(*)"}) for name, rows in built.items())])
 

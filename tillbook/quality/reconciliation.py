@@ -29,7 +29,9 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     ]
     for source in RULES:
         late = "CAST(is_late_arriving AS INT)" if source in EVENT_TYPES else "NULL"
-        parts.append(project(bronze.records(source, RULES[source].unique.key), source_entity=f"'{source}'", in_bronze="true"))
+        parts.append(
+            project(bronze.records(source, RULES[source].unique.key), source_entity=f"'{source}'", in_bronze="true")
+        )
         parts.append(project(silver[source], source_entity=f"'{source}'", in_silver="true", late=late))
     return summarize(
         union_all(parts),

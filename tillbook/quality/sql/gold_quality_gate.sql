@@ -1,8 +1,10 @@
 WITH checks (check_name, actual, expected) AS (
     SELECT 'grain_order_360', count(*) - count(DISTINCT order_id), 0 FROM order_360
-    UNION ALL SELECT 'grain_customer_daily', count(*) - count(DISTINCT (customer_id, metric_date)), 0 FROM customer_daily
+    UNION ALL SELECT 'grain_customer_daily', count(*) - count(DISTINCT (customer_id, metric_date)), 0
+        FROM customer_daily
     UNION ALL SELECT 'grain_product_daily', count(*) - count(DISTINCT (product_id, metric_date)), 0 FROM product_daily
-    UNION ALL SELECT 'grain_channel_campaign_daily', count(*) - count(DISTINCT (metric_date, sales_channel, campaign_id)), 0
+    UNION ALL SELECT 'grain_channel_campaign_daily',
+        count(*) - count(DISTINCT (metric_date, sales_channel, campaign_id)), 0
         FROM channel_campaign_daily
     UNION ALL SELECT 'grain_executive_kpis_daily', count(*) - count(DISTINCT metric_date), 0 FROM executive_kpis_daily
     UNION ALL SELECT 'order_count', count(*), (SELECT count(*) FROM silver_orders) FROM order_360

@@ -8,6 +8,7 @@ WITH totals (metric, total) AS (
     UNION ALL SELECT 'product_daily_total_gross', sum(gross_revenue) FROM product_daily
     UNION ALL SELECT 'product_daily_total_net_revenue', sum(net_revenue)::DECIMAL(24,2) FROM product_daily
     UNION ALL SELECT 'executive_total_net_revenue', sum(net_revenue) FROM executive_kpis_daily
-    UNION ALL SELECT 'completed_refund_amount', sum(amount) FROM current_states WHERE current_status = 'REFUND_COMPLETED'
+    UNION ALL SELECT 'completed_refund_amount', sum(amount) FROM current_states
+        WHERE current_status = 'REFUND_COMPLETED'
 )
 SELECT metric, coalesce(total, 0)::DECIMAL(24,2) AS total FROM totals

@@ -28,7 +28,9 @@ _REQUEST = ("request_id", "question", "max_rows")
 _OUTCOME_SCHEMA = "safe_sql STRING, rows ARRAY<STRING>, error STRING"
 
 
-def answer_requests(requests: DataFrame, service: GoldService, propose: Callable[[str], str] = proposed_statement) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, service: GoldService, propose: Callable[[str], str] = proposed_statement
+) -> DataFrame:
     """One row per request of a question log, with its outcome and its answer as a JSON array.
 
     The first statement is the logged ``sql_text``; without one, ``propose`` makes it. ``propose``
@@ -67,7 +69,9 @@ def _attempt(requests: DataFrame, service: GoldService) -> DataFrame:
     """Guard the requests and add ``rows`` or ``error`` to those that may run. Equal statements run once."""
     guarded = materialize(guard(requests))
     runnable = guarded.where("safe_sql IS NOT NULL AND row_limit IS NOT NULL")
-    statements = materialize(recognize(summarize(runnable, "safe_sql", "verdict", row_limit="max(row_limit)"), service.gold))
+    statements = materialize(
+        recognize(summarize(runnable, "safe_sql", "verdict", row_limit="max(row_limit)"), service.gold)
+    )
     outcomes = union_all(
         [
             answer_breakdowns(statements.where("measure IS NOT NULL"), service.gold),
@@ -106,7 +110,9 @@ def _first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
 
 
-def run_suite(service: GoldService, questions: Mapping[str, str] = QUESTIONS, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
+def run_suite(
+    service: GoldService, questions: Mapping[str, str] = QUESTIONS, row_limit: int = DEFAULT_ROW_LIMIT
+) -> DataFrame:
     """Serve every fixed question under the row limit, and count its full answer. A failure stops no other."""
 
     def run(numbered: tuple[int, Row]) -> dict:
@@ -121,7 +127,9 @@ def run_suite(service: GoldService, questions: Mapping[str, str] = QUESTIONS, ro
 
     statements = enumerate(service.judge(list(questions.values())), start=1)
     outcomes = in_parallel(service.spark, run, statements)
-    return literal_rows(service.spark, outcomes, "question_id INT, status STRING, total_rows BIGINT, returned_rows BIGINT")
+    return literal_rows(
+        service.spark, outcomes, "question_id INT, status STRING, total_rows BIGINT, returned_rows BIGINT"
+    )
 
 
 def suite_answers(service: GoldService) -> DataFrame:

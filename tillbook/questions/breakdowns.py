@@ -69,7 +69,9 @@ def answer_breakdowns(breakdowns: DataFrame, gold: Mapping[str, DataFrame]) -> D
     leading = top_per_key(candidates, [*_KIND, "since"], "total DESC, member", LARGEST_ROW_LIMIT)
     number = "coalesce(IF(is_count, string(bigint(total)), string(double(total))), 'null')"
     row = f"""concat(left(member, length(member) - 1), ',"total":', {number}, '}}')"""
-    answers = summarize(leading, *_KIND, "since", rows=f"sort_array(collect_list(struct(position, {row} AS text))).text")
+    answers = summarize(
+        leading, *_KIND, "since", rows=f"sort_array(collect_list(struct(position, {row} AS text))).text"
+    )
     return project(breakdowns.join(answers, [*_KIND, "since"], "left"), "safe_sql", rows="coalesce(rows, array())")
 
 

@@ -8,7 +8,13 @@ from tillbook.gold.schema import GOLD_TABLES, MONEY, GoldTable
 
 def _grouped(table: str, by: str, order: str, where: str, having: str, measure: dict[str, str]) -> str:
     ((name, aggregate),) = measure.items()
-    clauses = {"FROM": f"gold.{table}", "WHERE": where, "GROUP BY": by, "HAVING": having, "ORDER BY": order.format(name)}
+    clauses = {
+        "FROM": f"gold.{table}",
+        "WHERE": where,
+        "GROUP BY": by,
+        "HAVING": having,
+        "ORDER BY": order.format(name),
+    }
     return f"SELECT {by}, {aggregate} AS {name} " + " ".join(f"{word} {text}" for word, text in clauses.items() if text)
 
 
@@ -28,7 +34,9 @@ def _daily_figure(column: str, order: str = "metric_date") -> str:
 
 # The wording of each fixed question with the statement that answers it. Questions are numbered from 1.
 QUESTIONS = {
-    "What is total net revenue by sales channel?": _ranking("order_360", "sales_channel", net_revenue="sum(net_revenue)"),
+    "What is total net revenue by sales channel?": _ranking(
+        "order_360", "sales_channel", net_revenue="sum(net_revenue)"
+    ),
     "Which channels had the highest refund rate?": _ranking(
         "order_360", "sales_channel", refund_rate="count_if(refunded_amount > 0) / count(*)"
     ),
@@ -36,7 +44,9 @@ QUESTIONS = {
     "What is the average order value by channel?": _ranking(
         "order_360", "sales_channel", average_order_value="avg(net_revenue)"
     ),
-    "Which products had stockouts?": "SELECT product_id, metric_date FROM gold.product_daily WHERE stockout_flag ORDER BY 2, 1",
+    "Which products had stockouts?": (
+        "SELECT product_id, metric_date FROM gold.product_daily WHERE stockout_flag ORDER BY 2, 1"
+    ),
     "Which product categories generated the most revenue?": _ranking(
         "product_daily", "active_category", net_revenue="sum(net_revenue)"
     ),
@@ -84,10 +94,14 @@ QUESTIONS = {
     "Which channels have the most repeat customers?": _ranking(
         "customer_daily", "active_channel", where="repeat_customer_flag", repeat_customers="count(DISTINCT customer_id)"
     ),
-    "When was the data last refreshed?": "SELECT max(data_freshness_utc) AS last_refresh_utc FROM gold.executive_kpis_daily",
+    "When was the data last refreshed?": (
+        "SELECT max(data_freshness_utc) AS last_refresh_utc FROM gold.executive_kpis_daily"
+    ),
 }
 
-BUSIEST_DAYS = _daily_figure("total_orders, net_revenue, refund_rate, data_freshness_utc", "total_orders DESC, metric_date")
+BUSIEST_DAYS = _daily_figure(
+    "total_orders, net_revenue, refund_rate, data_freshness_utc", "total_orders DESC, metric_date"
+)
 
 # The answer to "how much of a measure, by a dimension, since a day?".
 BREAKDOWN = (

@@ -21,7 +21,9 @@ from tillbook.warehouse import open_tables
 def open_service(spark: SparkSession, data_dir: str, names: Iterable[str] = GOLD_TABLES) -> GoldService:
     """A service over the named gold tables of a folder, in their published types."""
     gold = open_tables(spark, data_dir).named(names, reread=True)
-    published = {name: rows if "run_id" in rows.columns else GOLD_TABLES[name].conform(rows) for name, rows in gold.items()}
+    published = {
+        name: rows if "run_id" in rows.columns else GOLD_TABLES[name].conform(rows) for name, rows in gold.items()
+    }
     return GoldService(spark, published)
 
 

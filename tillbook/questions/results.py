@@ -43,7 +43,9 @@ def json_safe_value(value: str, data_type: T.DataType) -> str:
 def json_safe(rows: DataFrame) -> DataFrame:
     """The same columns with every value converted by :func:`json_safe_value`."""
     plain = _by_place(rows)
-    return plain.selectExpr(*(json_safe_value(field.name, field.dataType) for field in plain.schema)).toDF(*rows.columns)
+    return plain.selectExpr(*(json_safe_value(field.name, field.dataType) for field in plain.schema)).toDF(
+        *rows.columns
+    )
 
 
 def as_json(rows: DataFrame) -> DataFrame:
@@ -62,7 +64,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     counts = summarize(
         _by_place(rows), row_count="count(*)", **{f"c{place}": f"count(c{place})" for place in range(len(rows.columns))}
     )
-    columns = ", ".join(f"{quoted(field.name)}, '{_class_of(field)}', c{place}" for place, field in enumerate(rows.schema))
+    columns = ", ".join(
+        f"{quoted(field.name)}, '{_class_of(field)}', c{place}" for place, field in enumerate(rows.schema)
+    )
     stacked = counts.selectExpr("row_count", f"stack({len(rows.columns)}, {columns}) AS (name, class, filled)")
     return project(
         stacked,

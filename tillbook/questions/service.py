@@ -64,7 +64,9 @@ class GoldService:
 
     def judge(self, statements: Sequence[str]) -> list[Row]:
         """The guard's ``verdict`` and ``safe_sql`` for a few statements, in their order."""
-        requests = literal_rows(self.spark, [{"sql_text": text} for text in statements], "sql_text STRING, max_rows INT")
+        requests = literal_rows(
+            self.spark, [{"sql_text": text} for text in statements], "sql_text STRING, max_rows INT"
+        )
         return guard(requests).collect()
 
     def fetch(self, judged: Row, row_limit: int) -> list[str]:

@@ -14,4 +14,5 @@ WITH answers (questions, total_rows) AS (
     UNION ALL SELECT [24], count(*) FROM repeat_customers_by_channel
     UNION ALL SELECT [25], 1
 )
-SELECT unnest(questions) AS question_id, 'PASS' AS status, total_rows, least(total_rows, 100) AS returned_rows FROM answers
+SELECT unnest(questions) AS question_id, 'PASS' AS status, total_rows, least(total_rows, 100) AS returned_rows
+FROM answers

@@ -12,7 +12,8 @@ WITH fills AS (
     UNPIVOT (fill FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'channel_campaign_daily' AS table_name, *
-    FROM (SELECT {total: count(1), filled: count(COLUMNS(*)), type: typeof(min(COLUMNS(*)))} FROM channel_campaign_daily)
+    FROM (SELECT {total: count(1), filled: count(COLUMNS(*)), type: typeof(min(COLUMNS(*)))}
+        FROM channel_campaign_daily)
     UNPIVOT (fill FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'executive_kpis_daily' AS table_name, *

@@ -27,7 +27,9 @@ def silver_reference_data(spark: SparkSession, data_dir: str) -> DataFrame:
     entities = union_all(
         [
             project(cities, "*", source_entity="'cities'", entity_id="city_id", entity_name="city_name"),
-            project(channels, "*", source_entity="'sales_channels'", entity_id="channel_id", entity_name="channel_name"),
+            project(
+                channels, "*", source_entity="'sales_channels'", entity_id="channel_id", entity_name="channel_name"
+            ),
             project(
                 stores,
                 "*",
@@ -133,7 +135,9 @@ def current_states(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, rows in open_tables(spark, data_dir).named(STATE_TABLES).items()
     )
     status = ("current_status", "status_occurred_at_utc", "status_event_id")
-    return states.select("state_table", "entity_id", *status, "order_id", "amount", "customer_id", "reason", "raw_record_id")
+    return states.select(
+        "state_table", "entity_id", *status, "order_id", "amount", "customer_id", "reason", "raw_record_id"
+    )
 
 
 def missing_inventory_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,9 @@ def missing_inventory_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 def rejected_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the stored quarantine with every refused record, its first failing rule and its origin."""
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine = publish_silver(open_bronze(spark, data_dir), warehouse.silver, ["rejected_records"])["rejected_records"]
+    quarantine = publish_silver(
+        open_bronze(spark, data_dir), warehouse.silver, ["rejected_records"]
+    )["rejected_records"]
     return quarantine.select("source_entity", "raw_record_id", "rejection_reason", "source_record_id", *_ORIGIN[1:])
 
 

@@ -12,7 +12,8 @@ SELECT *, ingested_at_utc > occurred_at_utc AS is_late_arriving,
             THEN 'invalid_refund_event'
         WHEN source_entity = 'return_events' AND return_id IS NULL THEN 'missing_return_id'
         WHEN source_entity = 'support_events' AND ticket_id IS NULL THEN 'missing_ticket_id'
-        WHEN source_entity = 'support_events' AND (customer_id IN (SELECT customer_id FROM silver_customers)) IS NOT TRUE
+        WHEN source_entity = 'support_events'
+            AND (customer_id IN (SELECT customer_id FROM silver_customers)) IS NOT TRUE
             THEN 'invalid_customer_reference'
         WHEN source_entity = 'support_events' AND order_id IS NULL THEN NULL
         WHEN (order_id IN (SELECT order_id FROM silver_orders)) IS NOT TRUE THEN 'invalid_order_reference'

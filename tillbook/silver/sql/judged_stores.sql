@@ -4,7 +4,8 @@ WITH fields AS (
         $member(location_type) AS kind
     FROM reference_records WHERE $file_is(stores.json)
 ), typed AS (
-    SELECT $text(id) AS store_id, $text(city) AS city_id, lower($text(kind)) AS location_type, * EXCLUDE (id, city, kind)
+    SELECT $text(id) AS store_id, $text(city) AS city_id, lower($text(kind)) AS location_type,
+        * EXCLUDE (id, city, kind)
     FROM fields
 )
 SELECT *, CASE

@@ -18,7 +18,8 @@ SELECT event_id, event_type, occurred_at_utc, ingested_at_utc, session_id, custo
         WHEN session_id IS NULL THEN 'missing_session_id'
         WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM silver_customers)
             THEN 'invalid_customer_reference'
-        WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM silver_orders) THEN 'invalid_order_reference'
+        WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM silver_orders)
+            THEN 'invalid_order_reference'
         WHEN (channel IN (SELECT channel_id FROM silver_sales_channels)) IS NOT TRUE THEN 'invalid_channel_reference'
     END AS rejection_reason
 FROM checked

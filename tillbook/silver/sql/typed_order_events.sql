@@ -1,6 +1,7 @@
 -- The typed fields of the payment, refund, return and support events, and whether each is well formed.
 WITH typed AS (
-    SELECT regexp_extract(source_file, '(?:^|[/\\])((?:payment|refund|return|support)_events)\.json$', 1) AS source_entity,
+    SELECT regexp_extract(source_file, '(?:^|[/\\])((?:payment|refund|return|support)_events)\.json$', 1)
+        AS source_entity,
         $text(event_id) AS event_id, upper($text(event_type)) AS event_type,
         $time(occurred_at_utc) AS occurred_at_utc, $time(ingested_at_utc) AS ingested_at_utc,
         $text(payload.payment_id) AS payment_id, $text(payload.refund_id) AS refund_id,

@@ -77,7 +77,9 @@ class _Versioned:
         folders = [f"{self.root}/{part}" for part in entry["parts"][chosen]]
         if not entry.get("partition_by"):
             return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders).select(schema.names)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders).select(
+            schema.names
+        )
 
 
 class Layer(_Versioned):

@@ -35,7 +35,9 @@ def match_captures(placements: DataFrame, captures: DataFrame) -> DataFrame:
     stretches = project(days, "*", start=f"greatest(first - {MATCH_MICROS}, {previous} + 1)")
     timeline = union_all(
         [
-            stretches.selectExpr("order_id", "event_id", "stack(2, last, -1, 1, start, 1, -1) AS (micros, phase, step)"),
+            stretches.selectExpr(
+                "order_id", "event_id", "stack(2, last, -1, 1, start, 1, -1) AS (micros, phase, step)"
+            ),
             project(captures, "order_id", "event_id", "micros", phase="-1", captured="micros"),
             project(placements.select("order_id", "micros").distinct(), "*", phase="0", step="0"),
         ]
@@ -68,7 +70,9 @@ class CaptureMatch(StreamJob):
         self.matches = KeyedTable(spark, f"{self.folder}/matches", ["order_id", "ordered_at_utc"])
 
     def prepare(self, raw_orders: DataFrame, raw_order_events: DataFrame) -> DataFrame:
-        placements = project(cleaning.typed_rows(raw_orders, "orders"), "order_id", micros="unix_micros(ordered_at_utc)")
+        placements = project(
+            cleaning.typed_rows(raw_orders, "orders"), "order_id", micros="unix_micros(ordered_at_utc)"
+        )
         payments = cleaning.typed_rows(raw_order_events, "payment_events").where("event_type = 'PAYMENT_CAPTURED'")
         captures = project(payments, "order_id", "event_id", micros="unix_micros(occurred_at_utc)")
         return union_all([placements.dropna(), captures.dropna()])

@@ -17,6 +17,7 @@ from tillbook.sources.stored import KeyedTable
 from tillbook.streaming.job import StreamJob
 
 _KEY = ("source_entity", "entity_id")
+_EVENT_ORDER = "occurred_at_utc, ingested_at_utc, event_id, raw_record_id"
 
 
 class LiveStates(StreamJob):
@@ -49,7 +50,7 @@ class LiveStates(StreamJob):
         latest = summarize(
             events.dropna(subset=[*EVENT_HEADER, "entity_id"]).where("array_contains(known_types, event_type)"),
             *_KEY,
-            deciding="max(struct(occurred_at_utc, ingested_at_utc, event_id, raw_record_id, event_type, order_id, amount))",
+            deciding=f"max(struct({_EVENT_ORDER}, event_type, order_id, amount))",
             first_occurred_at="min(occurred_at_utc)",
         )
         return latest.selectExpr(

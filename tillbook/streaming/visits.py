@@ -73,7 +73,9 @@ class WebVisits(StreamJob):
         stored = project(
             self.visits.read(matching=arrived), *_KEY, start="unix_micros(visit_start)", end="unix_micros(visit_end)"
         )
-        touched = materialize(lookup(stored, reach, ["session_id"], "inner").where("start <= reach_end AND end >= reach_start"))
+        touched = materialize(
+            lookup(stored, reach, ["session_id"], "inner").where("start <= reach_end AND end >= reach_start")
+        )
         stretches = union_all([touched, project(arrived, "session_id", start="micros", end="micros")])
         spans = summarize(stretches, "session_id", span_start="min(start)", span_end="max(end)")
 
