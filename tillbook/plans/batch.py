@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze.loading import load_deliveries
 from tillbook.bronze.records import Bronze, BronzeEvidence
-from tillbook.gold.schema import EXECUTIVE_KPIS_DAILY, GOLD_TABLES
+from tillbook.gold.schema import EXECUTIVE_KPIS_DAILY
 from tillbook.operators.frames import literal_rows, summarize
-from tillbook.plans.layers import draft_gold, publish_gold, rebuild_silver, row_counts
+from tillbook.plans.layers import draft_gold, publish_gold, rebuild_silver
 from tillbook.plans.ledger import METRICS, RUNS, STAGES, LedgerTable, run_id_for
 from tillbook.quality.checks import QualityError, enforce
-from tillbook.quality.gates import bronze_checks, published_gold_checks, require_tables, silver_checks
+from tillbook.quality.gates import bronze_checks, published_gold_checks, silver_checks
 from tillbook.session import in_parallel
 from tillbook.sources.inputs import SCHEMAS, read_input
 from tillbook.sources.scratch import scratch_scope
@@ -118,10 +118,8 @@ class BatchRun:
     def validate_gold(self) -> Mapping[str, int]:
         """Check gold as its readers now see it, and count its rows."""
         gold, orders = self.warehouse.gold.tables(), self.warehouse.silver.tables()["orders"]
-        require_tables("gold", gold, GOLD_TABLES)
-        enforce("The check of published gold", published_gold_checks(gold["order_360"], orders, self.run_id))
-        counted = {"silver_orders": orders, **{f"gold_{name}": rows for name, rows in gold.items()}}
-        return dict(row_counts(counted).collect())
+        counts = enforce("The check of published gold", published_gold_checks(gold, orders, self.run_id))
+        return {table: int(count) for table, count in counts.items()}
 
     def _bronze(self) -> Bronze:
         return self._given_bronze or BronzeEvidence(self.warehouse.bronze.read())

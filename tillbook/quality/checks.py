@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -49,8 +50,10 @@ def report(measures: Iterable[DataFrame], informative: Collection[str] = ()) ->
     )
 
 
-def enforce(gate: str, checks: DataFrame) -> None:
-    """Raise :class:`QualityError` naming every failed row of a report, which has one row per check."""
-    failed = sorted(checks.where("status = 'FAIL'").collect())
-    if failed:
-        raise QualityError(f"{gate} failed: " + ", ".join(f"{row.check_name} is {row.actual}" for row in failed))
+def enforce(gate: str, checks: DataFrame) -> dict[str, Decimal | None]:
+    """Raise :class:`QualityError` naming every failed check of a report; else return its INFO figures."""
+    rows = sorted(checks.collect())
+    failures = [f"{row.check_name} is {row.actual}" for row in rows if row.status == "FAIL"]
+    if failures:
+        raise QualityError(f"{gate} failed: {', '.join(failures)}")
+    return {row.check_name: row.actual for row in rows if row.status == "INFO"}

@@ -149,16 +149,21 @@ def read_back_checks(written: Mapping[str, DataFrame], built: Mapping[str, DataF
     return report([*measures, *(expect(rows, **{f"rows_{name}": "count(*)"}) for name, rows in built.items())])
 
 
-def published_gold_checks(order_360: DataFrame, silver_orders: DataFrame, run_id: str) -> DataFrame:
-    """What readers now see is this run's work: exactly one stored row per silver order, with its run id."""
-    return report(
-        [
-            measure(
-                order_360,
-                order_count="count(*)",
-                grain_order_360=repeated(["order_id"]),
-                rows_of_other_runs=f"count_if(run_id IS DISTINCT FROM {quoted(run_id)})",
-            ),
-            expect(silver_orders, order_count="count(*)"),
-        ]
-    )
+def published_gold_checks(gold: Mapping[str, DataFrame], silver_orders: DataFrame, run_id: str) -> DataFrame:
+    """What readers now see is this run's work: unique grains, its run id, and one row per silver order.
+
+    The INFO rows give the row counts of the gold tables and of the silver orders.
+    """
+    require_tables("gold", gold, GOLD_TABLES)
+    own_checks = {
+        name: {
+            f"gold_{name}": "count(*)",
+            f"grain_{name}": repeated(table.key),
+            "rows_of_other_runs": f"count_if(run_id IS DISTINCT FROM {quoted(run_id)})",
+        }
+        for name, table in GOLD_TABLES.items()
+    }
+    own_checks["order_360"]["surplus_orders"] = "count(*)"
+    measures = [measure(gold[name], **checks) for name, checks in own_checks.items()]
+    measures.append(measure(silver_orders, silver_orders="count(*)", surplus_orders="-count(*)"))
+    return report(measures, informative=["silver_orders", *(f"gold_{name}" for name in GOLD_TABLES)])

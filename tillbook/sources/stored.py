@@ -75,11 +75,10 @@ class _Versioned:
             raise FileNotFoundError(f"Nothing has been stored in {self.root} yet")
         schema = StructType.fromJson(entry["schema"])
         folders = [f"{self.root}/{part}" for part in entry["parts"][chosen]]
-        if not entry.get("partition_by"):
-            return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders).select(
-            schema.names
-        )
+        reader = self.spark.read.schema(schema)
+        if entry.get("partition_by"):
+            return reader.option("basePath", f"{self.root}/data").parquet(*folders).select(schema.names)
+        return reader.parquet(*folders)
 
 
 class Layer(_Versioned):
