@@ -38,7 +38,10 @@ def append_new_records(records: DataFrame, table: AppendTable, run_id: str) -> N
     identified = project(records, "*", raw_record_id=record_id, run_id=quoted(run_id))
     new = first_per_key(identified, ["raw_record_id"], ", ".join(LOAD_ORDER))
     if table.exists():
-        new = new.join(table.read().select("raw_record_id"), "raw_record_id", "left_anti")
+        # Picking out the known ids first lets a small load scan the stored ones without shuffling them.
+        arrived = materialize(new)
+        known = table.read().join(arrived, "raw_record_id", "left_semi")
+        new = arrived.join(known, "raw_record_id", "left_anti")
     stored = new.select("raw_record_id", "run_id", *LOAD_ORDER, *IDENTITY, "source_record_id", "raw_payload")
     # Rebalancing gives a small source one file, and splits a large one over as many tasks as it needs.
     table.append(stored.hint("rebalance", "source_file"), partition_by="source_file")

@@ -75,8 +75,8 @@ class IncrementalOrders:
         with scratch_scope(self.spark):
             changes: dict[str, _Change] = {}
             for generation in _GENERATIONS:
-                judged = in_parallel(self.spark, lambda source: self._judge(source, arrivals, changes), generation)
-                changes.update(zip(generation, judged))
+                found = in_parallel(self.spark, lambda source: self._screen(source, arrivals, changes), generation)
+                changes.update(zip(generation, found))
 
             if self.order_360.exists():
                 self.order_360.upsert(self._order_changes(changes), delete_flag="is_gone")
@@ -87,19 +87,16 @@ class IncrementalOrders:
             for change in reversed(changes.values()):
                 change.leaders.commit()
 
-    def _judge(self, source: str, arrivals: Bronze, parents: Mapping[str, _Change]) -> _Change:
+    def _screen(self, source: str, arrivals: Bronze, parents: Mapping[str, _Change]) -> _Change:
         rules, stored = RULES[source], self._leaders[source]
         key = list(rules.unique.key)
         copies = cleaning.typed(arrivals.records(source, list(rules.fields)), rules).dropna(subset=key)
-        known = {check.parent: parents[check.parent].accepted for check in references(rules.after)}
+        known = {name: change.accepted for name, change in parents.items()}
 
         if stored.exists():
             stale = self._stale_leaders(source, copies, parents)
             copies = materialize(union_all([copies, project(stale, *copies.columns, was_accepted="is_accepted")]))
-            for check in references(rules.after):
-                if not RULES[check.parent].is_lookup:
-                    wanted = project(copies, **{check.parent_key: check.column})
-                    known[check.parent] = having_key_in(known[check.parent], wanted, [check.parent_key])
+            known = cleaning.parents_named_by(copies, rules, known)
         else:
             copies = project(copies, "*", was_accepted="false")
 
@@ -179,8 +176,9 @@ def order_360_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str
             ELSE 'updated'
         END AS change_type""",
         "old.net_revenue AS previous_net_revenue",
-        *(
-            f"new.{column}"
-            for column in ("net_revenue", "order_status", "payment_status", "return_status", "first_order_flag")
-        ),
+        "new.net_revenue",
+        "new.order_status",
+        "new.payment_status",
+        "new.return_status",
+        "new.first_order_flag",
     )

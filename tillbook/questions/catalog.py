@@ -45,7 +45,7 @@ QUESTIONS = {
         "order_360", "sales_channel", average_order_value="avg(net_revenue)"
     ),
     "Which products had stockouts?": (
-        "SELECT product_id, metric_date FROM gold.product_daily WHERE stockout_flag ORDER BY 2, 1"
+        "SELECT product_id, metric_date FROM gold.product_daily WHERE stockout_flag ORDER BY metric_date, product_id"
     ),
     "Which product categories generated the most revenue?": _ranking(
         "product_daily", "active_category", net_revenue="sum(net_revenue)"
@@ -71,7 +71,7 @@ QUESTIONS = {
     "What was the daily stockout rate?": _daily_figure("stockout_rate"),
     "Which orders were fully refunded?": (
         "SELECT order_id, refunded_amount, net_revenue FROM gold.order_360 "
-        "WHERE refunded_amount > 0 AND net_revenue <= 0 ORDER BY 1"
+        "WHERE refunded_amount > 0 AND net_revenue <= 0 ORDER BY order_id"
     ),
     "Which customers generated the most net revenue?": _ranking(
         "customer_daily", "customer_id", net_revenue="sum(net_revenue)"

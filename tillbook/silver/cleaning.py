@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tillbook.bronze.records import source_records
 from tillbook.functions.parsing import trimmed
 from tillbook.operators.frames import project, summarize, union_all
-from tillbook.operators.joins import lookup
-from tillbook.operators.screening import REASON, apply_checks, leading_copies
+from tillbook.operators.joins import having_key_in, lookup
+from tillbook.operators.screening import REASON, apply_checks, leading_copies, references
 from tillbook.silver.rules import RULES, Parser, SourceRules
 from tillbook.sources.inputs import LINEAGE
 
@@ -40,6 +40,20 @@ def contenders(typed_records: DataFrame, rules: SourceRules, parents: Mapping[st
     return apply_checks(typed_records, rules.before, parents, "raw_record_id")
 
 
+def parents_named_by(copies: DataFrame, rules: SourceRules, parents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The parents of a source cut down to the keys that some ``copies`` refer to.
+
+    Screening a small batch then scans the large parent tables, but does not shuffle them.
+    """
+    named = {}
+    for check in references(rules.after):
+        named[check.parent] = parents[check.parent]
+        if not RULES[check.parent].is_lookup:
+            keys = project(copies, **{check.parent_key: check.column})
+            named[check.parent] = having_key_in(parents[check.parent], keys, [check.parent_key])
+    return named
+
+
 def screened(copies: DataFrame, rules: SourceRules, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The leading copy of every key among :func:`contenders`, with its verdict in ``is_accepted``."""
     judged = apply_checks(leading_copies(copies, rules.unique, COPY_ORDER), rules.after, parents, "raw_record_id")

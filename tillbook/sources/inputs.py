@@ -14,7 +14,6 @@ EVENT_PAYLOAD_FIELDS = (
 )
 BYTES_PER_MICRO_BATCH_AND_CORE = 512 * 1024 * 1024
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _LINEAGE_SCHEMA = "raw_record_id BIGINT, run_id STRING, loaded_at TIMESTAMP, source_file STRING, source_row_number INT"
 _EVENT_FIELDS = ("event_id", "event_type", "occurred_at_utc", "ingested_at_utc")
 
@@ -61,12 +60,14 @@ SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table. The session is configured for it on the way."""
     path = f"{data_dir}/{table}.parquet"
-    size = Location(spark, path).size()
-    rows = configure(spark, size).read.schema(SCHEMAS[table]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    # Whole files take far longer to parse than to move, so a table too small to split is dealt out first.
-    is_crowded = table == "delivered_files" and size < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, "file_id") if is_crowded else rows
+    rows = configure(spark, Location(spark, path).size()).read.schema(SCHEMAS[table]).parquet(path)
+    return dealt_out(rows) if table == "delivered_files" else rows
+
+
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Freshly read files, spread over all cores if they are too few splits. They move faster than they parse."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if 2 * files.rdd.getNumPartitions() <= cores else files
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

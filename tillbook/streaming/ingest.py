@@ -8,7 +8,7 @@ from tillbook.bronze.deliveries import inspect_files, split_records, with_source
 from tillbook.bronze.loading import append_new_records
 from tillbook.operators.frames import project, summarize
 from tillbook.plans.ledger import run_id_for
-from tillbook.sources.inputs import stream_input
+from tillbook.sources.inputs import dealt_out, stream_input
 from tillbook.sources.stored import AppendTable
 from tillbook.streaming.job import StreamJob
 from tillbook.warehouse import Warehouse
@@ -31,6 +31,7 @@ class BronzeIngest(StreamJob):
         return with_source_file(files).where("source_file IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
+        batch = dealt_out(batch)
         inspected = self.keep(inspect_files(batch))
         unusable = inspected.where("status <> 'OK'").select("file_id", "status")
         self.quarantine.append(unusable.join(batch, "file_id"), batch_id)

@@ -40,12 +40,13 @@ class CleanWebEvents(StreamJob):
         rows = self.keep(batch)
         if self.leaders.exists():
             rivals = self.leaders.read(matching=rows).select(*rows.columns)
-            rows = rows.unionByName(rivals.join(rows, "raw_record_id", "left_anti"))
+            rows = rows.unionByName(materialize(rivals.join(rows, "raw_record_id", "left_anti")))
         copies = cleaning.contenders(rows, _RULES, self._parents)
-        leaders = materialize(cleaning.screened(copies, _RULES, self._parents))
+        parents = cleaning.parents_named_by(copies, _RULES, self._parents)
+        leaders = self.leaders.prepare(cleaning.screened(copies.where("event_id IS NOT NULL"), _RULES, parents))
         # The quarantine goes first: once a leader is replaced, a replay could not tell that it was beaten.
-        self.quarantine.upsert(cleaning.quarantined(cleaning.rejected(copies, leaders, _SOURCE)))
-        self.leaders.upsert(leaders.where("event_id IS NOT NULL"))
+        self.quarantine.upsert(cleaning.quarantined(cleaning.rejected(copies, leaders.rows, _SOURCE)))
+        leaders.commit()
 
     def result(self) -> DataFrame:
         return self.leaders.read().where("is_accepted").select(*_RULES.fields, "is_late_arriving", "raw_record_id")
