@@ -10,7 +10,7 @@ from tests.compare import assert_matches_duckdb, assert_same_rows
 from tests.shop import Shop
 from tillbook.bronze.records import BronzeTables
 from tillbook.plans.incremental import IncrementalOrders, order_360_incremental_merge
-from tillbook.sources.stored import KeyedTable
+from tillbook.sources.files import Location
 
 
 def test_late_rows_reach_orders_that_they_do_not_name(spark, tmp_path):
@@ -49,16 +49,16 @@ def test_merges_equal_a_rebuild_through_repeats_and_a_crash(spark, messy_dir, tm
     table.merge(BronzeTables(spark, messy_dir, only=f"{bucket} < 4"))
     assert_matches_duckdb(table.order_360.read(), "order_360", messy_dir, f"{bucket} < 4")
 
-    upsert = KeyedTable.upsert
+    create_text = Location.create_text
 
-    def upsert_unless_customers(stored, *arguments, **options):
-        if stored.root.endswith("customers"):
+    def commit_all_but_customers(location, manifest):
+        if "customer_segment" in manifest:
             raise ConnectionError("made up for the test")
-        upsert(stored, *arguments, **options)
+        create_text(location, manifest)
 
     second = BronzeTables(spark, messy_dir, only=f"{bucket} BETWEEN 4 AND 8")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "upsert", upsert_unless_customers)
+        patch.setattr(Location, "create_text", commit_all_but_customers)
         table.merge(second)
     table.merge(second)
     assert_matches_duckdb(table.order_360.read(), "order_360", messy_dir, f"{bucket} < 9")

@@ -17,6 +17,8 @@ CASES = {
         " a b\t\r\n": "a b",
         "\u00a0\u2003a\u3000\u0085": "a",
         "  ": "",
+        "a\u00a0": "a",
+        "\u00e0": "\u00e0",
         "\u200ba": "\u200ba",
         None: None,
     },

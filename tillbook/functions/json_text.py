@@ -7,6 +7,8 @@ the JSON is written out again, they carry a tag by which their quotes are taken
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 # Two Unicode noncharacters, which are reserved for internal use and do not occur in exchanged text.
 _TAG = "\ufdd0\ufdef"
 
@@ -22,11 +24,12 @@ def _all_strings(text: str, tag: str = "") -> str:
 def parse_object(text: str, members: str) -> str:
     """The ``members``, a DDL list, of one JSON object as a struct; null if the text is anything else.
 
-    Several times faster than :func:`parse_document`. Read its strings with :func:`only_scalar`.
+    Several times faster than :func:`parse_document`. Read its strings with :func:`only_scalar`. The
+    expression is a generator of exactly one row, which stops Catalyst from copying it into later filters.
     """
     exact = rf"IF({text} RLIKE r':\s*+-?\d++[.eE]', {_all_strings(text)}, {text})"
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    return f"get(from_json(concat('[', {exact}, ']'), 'ARRAY<STRUCT<{members}>>', {strict}), 0)"
+    return f"explode(array(get(from_json(concat('[', {exact}, ']'), 'ARRAY<STRUCT<{members}>>', {strict}), 0)))"
 
 
 def only_scalar(member: str, text: str, *paths: str) -> str:
@@ -52,6 +55,11 @@ def scalar_text(value: str) -> str:
     return f"CAST(try_cast({value} AS BINARY) AS STRING)"
 
 
+def scalar_members(document: str, names: Sequence[str]) -> str:
+    """Many members of an object at once, as a struct of the bytes that :func:`scalar_text` would give."""
+    return f"try_cast({document} AS STRUCT<{', '.join(f'{name} BINARY' for name in names)}>)"
+
+
 def member_text(document: str, *paths: str) -> str:
     """The text of the first of these dotted member paths that the document has."""
     members = ", ".join(f"try_variant_get({document}, '$.{path}')" for path in paths)

@@ -25,8 +25,13 @@ def quoted(text: str) -> str:
 
 
 def trimmed(text: str) -> str:
-    """Text without surrounding Unicode white space. Empty text stays empty."""
-    return f"btrim({text}, {quoted(WHITE_SPACE)})"
+    """Text without surrounding Unicode white space. Empty text stays empty.
+
+    Nearly all values start and end in a printable ASCII byte, which is far cheaper to see than to trim.
+    """
+    last_byte = f"substr(CAST({text} AS BINARY), -1)"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return f"IF({is_bare}, {text}, btrim({text}, {quoted(WHITE_SPACE)}))"
 
 
 def as_text(text: str) -> str:

@@ -44,8 +44,8 @@ def guard(requests: DataFrame) -> DataFrame:
     Adds the ``verdict``, the normalized statement as ``safe_sql`` if it is ALLOWED, and the
     ``row_limit``, which is null if the requested one is out of range.
     """
-    text = trimmed("coalesce(sql_text, '')")
-    normalized = project(requests, "*", normalized=trimmed(f"trim(TRAILING ';' FROM {text})"))
+    unterminated = project(requests, "*", bare=f"coalesce(trim(TRAILING ';' FROM {trimmed('sql_text')}), '')")
+    normalized = project(unterminated, "*", normalized=trimmed("bare"))
     limit = f"coalesce(max_rows, {DEFAULT_ROW_LIMIT})"
     return project(
         project(normalized, "*", verdict=_VERDICT),
