@@ -1,4 +1,4 @@
-"""Deliveries are judged, split and stored as Python's own readers would. Damaged files here are made up."""
+"""Deliveries are checked, split and stored as Python's own readers would. Damaged files here are made up."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ def answers(service, *requests: dict) -> list:
 
 
 def test_guard_verdicts(service):
-    assert {row.sql_text: row.verdict for row in service.judge(list(VERDICTS))} == VERDICTS
+    assert {row.sql_text: row.verdict for row in service.check(list(VERDICTS))} == VERDICTS
 
 
 def test_an_answer_keeps_the_order_and_the_literals_of_its_statement(service):
@@ -69,15 +69,15 @@ def test_row_limits_out_of_range_are_refused(service, row_limit):
 )
 def test_statements_that_slip_past_the_guard_reach_nothing_but_gold(spark, service, sample_dir, statement):
     spark.range(1).createOrReplaceTempView("private_view")
-    (judged,) = service.judge([statement.format(folder=sample_dir)])
-    assert judged.verdict == "ALLOWED"
+    (checked,) = service.check([statement.format(folder=sample_dir)])
+    assert checked.verdict == "ALLOWED"
     with pytest.raises(STATEMENT_ERRORS):
-        service.query(judged).collect()
+        service.query(checked).collect()
 
 
 def test_a_statement_that_outlasts_the_time_limit_is_cancelled(spark, service):
     impatient = GoldService(spark, service.gold, statement_seconds=1)
-    (endless,) = impatient.judge(["SELECT max(hash(order_id, id)) FROM gold.order_360, range(1000000000000)"])
+    (endless,) = impatient.check(["SELECT max(hash(order_id, id)) FROM gold.order_360, range(1000000000000)"])
     with pytest.raises(STATEMENT_ERRORS, match="cancelled"):
         impatient.fetch(endless, 1)
 
@@ -168,9 +168,9 @@ def test_breakdowns_answered_together_equal_those_run_alone(service):
     ]
     statements.append(f"with part as ({statements[0]})\nSELECT * FROM part")
     together = answers(service, *({"sql_text": statement, "max_rows": 1000} for statement in statements))
-    for row, judged in zip(together, service.judge(statements), strict=True):
+    for row, checked in zip(together, service.check(statements), strict=True):
         found, alone = json.loads(row.answer), [
-            json.loads(text) for (text,) in as_json(service.query(judged)).collect()
+            json.loads(text) for (text,) in as_json(service.query(checked)).collect()
         ]
         assert [entry["total"] for entry in found] == [entry["total"] for entry in alone]
         assert sorted(map(repr, found)) == sorted(map(repr, alone))

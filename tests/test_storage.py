@@ -20,13 +20,19 @@ def changes(spark, **values):
     return literal_rows(spark, rows, "key STRING, value INT, gone BOOLEAN")
 
 
-def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bystanders", [0, 3000])
+def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path, monkeypatch, bystanders):
     monkeypatch.setattr(stored, "MOST_UNCOMPACTED_PARTS", 3)
     table, expected = KeyedTable(spark, tmp_path, ["key"]), {}
-    for batch in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": None}, {"a": None}, {"a": 3, "c": None}, {}, {"b": 4}):
+    first = {"a": 1, "b": 1, **{f"other{number}": number for number in range(bystanders)}}
+    for batch in (first, {"b": 2, "c": 2}, {"a": None}, {"a": None}, {"a": 3, "c": None}, {}, {"b": 4}):
         table.upsert(changes(spark, **batch), delete_flag="gone")
         expected = {key: value for key, value in {**expected, **batch}.items() if value is not None}
         assert sorted(table.read().collect()) == sorted(expected.items())
+        if batch is first:
+            first_files = set(table.read().inputFiles())
+    assert table.superseded_folders()
+    assert (first_files <= set(table.read().inputFiles())) == (bystanders > 0)
     assert table.read(matching=changes(spark, b=0, z=0)).collect() == [("b", 4)]
 
 
@@ -37,11 +43,14 @@ def test_append_table_ignores_a_replayed_batch(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0,), (1,), (2,)]
 
 
-def test_a_partitioned_append_table_reads_as_one_also_with_empty_parts(spark, tmp_path):
+def test_a_partitioned_append_table_merges_its_small_and_empty_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MOST_UNCOMPACTED_PARTS", 3)
     table = AppendTable(spark, tmp_path)
-    for count in (0, 2, 0, 1):
-        table.append(spark.range(count).selectExpr("concat('a/', id) AS path", "id"), partition_by="path")
-    assert sorted(table.read().collect()) == [("a/0", 0), ("a/0", 0), ("a/1", 1)]
+    for count in (0, 2, 0, 1, 0, 1):
+        rows = spark.range(count).selectExpr("concat('a/', id) AS path", "id")
+        assert table.append(rows, partition_by="path").count() == count
+    assert sorted(table.read().collect()) == [("a/0", 0), ("a/0", 0), ("a/0", 0), ("a/1", 1)]
+    assert len(table.superseded_folders()) == 6
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

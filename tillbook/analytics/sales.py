@@ -39,7 +39,7 @@ def fully_refunded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose bill, captured payments and refunds do not add up, each with its gravest issue."""
     orders = open_tables(spark, data_dir).table("order_360")
-    judged = project(
+    checked = project(
         project(orders, "*", billed_amount=f"try_cast({BILLED_AMOUNT} AS {MONEY})"),
         "*",
         issue="""CASE
@@ -49,7 +49,7 @@ def payment_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             WHEN captured_payment_amount < billed_amount AND NOT order_status <=> 'CANCELLED' THEN 'under_captured'
         END""",
     )
-    return judged.where("issue IS NOT NULL").select(
+    return checked.where("issue IS NOT NULL").select(
         "order_id", "issue", "order_status", "billed_amount", "captured_payment_amount", "refunded_amount"
     )
 

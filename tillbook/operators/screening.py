@@ -1,7 +1,7 @@
 """Screen records against an ordered list of checks, giving each the first reason it fails for.
 
 A list holds exactly one :class:`Unique` step. Checks before it decide which copies may compete;
-checks after it judge only the copy that won, and no other copy replaces a winner that fails them.
+checks after it apply only to the copy that won, and no other copy replaces a winner that fails them.
 """
 
 from __future__ import annotations

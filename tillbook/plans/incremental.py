@@ -2,7 +2,7 @@
 
 Beside the table, the leading copy of every key of the sources behind it is kept, accepted or not.
 New rows compete only with the stored leaders of their own keys, a record whose parent became valid
-or invalid is judged again, and only the orders that any of this reaches are recomputed. Old bronze
+or invalid is checked again, and only the orders that any of this reaches are recomputed. Old bronze
 is never read again. Stored tables are scanned but not rewritten, nor shuffled while a merge is small.
 """
 
@@ -43,7 +43,7 @@ class _Change:
     """What a merge does to one source.
 
     Attributes:
-        leaders: the leading copies that were judged in this merge.
+        leaders: the leading copies that were checked in this merge.
         accepted: the whole silver table after the merge.
         images: the accepted rows that the merge reached, with ``sign`` -1 as before it and 1 as after it.
     """

@@ -1,6 +1,6 @@
 WITH stored AS (
     SELECT CASE WHEN rejection_reason IS NULL THEN source_entity ELSE 'rejected_records' END AS table_name
-    FROM judged_records
+    FROM screened_records
     UNION ALL SELECT state_table FROM current_states
     UNION ALL SELECT 'missing_inventory_snapshots' FROM missing_inventory_snapshots
 ), names AS (

@@ -5,5 +5,5 @@ SELECT source_entity, count(raw_record_id) AS bronze_rows,
     CASE WHEN ends_with(source_entity, '_events')
         THEN count(*) FILTER (WHERE rejection_reason IS NULL AND is_late_arriving)
     END AS late_rows
-FROM expected_files LEFT JOIN judged_records USING (source_entity)
+FROM expected_files LEFT JOIN screened_records USING (source_entity)
 GROUP BY source_entity

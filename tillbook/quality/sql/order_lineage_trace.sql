@@ -6,4 +6,4 @@ WITH behind (source_entity, raw_record_id, order_id) AS (
         FROM current_states WHERE state_table <> 'support_state'
 )
 SELECT source_entity, raw_record_id, order_id, order_date, run_id, loaded_at, source_file, source_row_number
-FROM behind JOIN order_360 USING (order_id) JOIN judged_records USING (source_entity, raw_record_id)
+FROM behind JOIN order_360 USING (order_id) JOIN screened_records USING (source_entity, raw_record_id)

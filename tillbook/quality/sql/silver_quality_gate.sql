@@ -15,9 +15,9 @@ WITH snapshots AS (
     UNION ALL SELECT 'orphan_item_order', count(*), 0 FROM silver_order_items ANTI JOIN silver_orders USING (order_id)
     UNION ALL SELECT 'orphan_item_product', count(*), 0
         FROM silver_order_items ANTI JOIN silver_products USING (product_id)
-    UNION ALL SELECT 'null_lineage', count(*), 0 FROM judged_records
+    UNION ALL SELECT 'null_lineage', count(*), 0 FROM screened_records
         WHERE rejection_reason IS NULL AND (raw_record_id || run_id || source_file || source_row_number) IS NULL
-    UNION ALL SELECT 'bronze_reconciliation', count(*), (SELECT count(*) FROM bronze_rows) FROM judged_records
+    UNION ALL SELECT 'bronze_reconciliation', count(*), (SELECT count(*) FROM bronze_rows) FROM screened_records
     UNION ALL SELECT 'cancelled_but_captured', count(*), NULL FROM cancelled_but_captured
     UNION ALL SELECT 'missing_inventory_snapshots', missing, NULL FROM snapshots
     UNION ALL SELECT 'inventory_completeness', counted * 100000 // nullif(counted + missing, 0) * 0.001, NULL

@@ -125,7 +125,7 @@ def run_suite(
             return {"question_id": question_id, "status": "FAIL"}
         return {"question_id": question_id, "status": "PASS", "total_rows": total, "returned_rows": returned}
 
-    statements = enumerate(service.judge(list(questions.values())), start=1)
+    statements = enumerate(service.check(list(questions.values())), start=1)
     outcomes = in_parallel(service.spark, run, statements)
     return literal_rows(
         service.spark, outcomes, "question_id INT, status STRING, total_rows BIGINT, returned_rows BIGINT"
@@ -134,7 +134,7 @@ def run_suite(
 
 def suite_answers(service: GoldService) -> DataFrame:
     """All rows of the answers to the fixed questions, each as a JSON object beside its question."""
-    statements = service.judge(list(QUESTIONS.values()))
+    statements = service.check(list(QUESTIONS.values()))
     return union_all(
         as_json(service.query(statement)).selectExpr(f"{number} AS question_id", f"{quoted(question)} AS question", "*")
         for number, (question, statement) in enumerate(zip(QUESTIONS, statements), start=1)

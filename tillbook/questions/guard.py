@@ -39,7 +39,7 @@ END"""
 
 
 def guard(requests: DataFrame) -> DataFrame:
-    """Judge the ``sql_text`` and ``max_rows`` of every request, without running anything.
+    """Check the ``sql_text`` and ``max_rows`` of every request, without running anything.
 
     Adds the ``verdict``, the normalized statement as ``safe_sql`` if it is ALLOWED, and the
     ``row_limit``, which is null if the requested one is out of range.

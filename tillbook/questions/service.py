@@ -60,25 +60,25 @@ class GoldService:
         """The first rows of any statement's result, numbered and safe for JSON; or :class:`RefusedStatement`."""
         if not 1 <= row_limit <= LARGEST_ROW_LIMIT:
             raise RefusedStatement(f"The row limit must be from 1 to {LARGEST_ROW_LIMIT}, not {row_limit}")
-        return bounded(self.query(self.judge([statement])[0]), row_limit)
+        return bounded(self.query(self.check([statement])[0]), row_limit)
 
-    def judge(self, statements: Sequence[str]) -> list[Row]:
+    def check(self, statements: Sequence[str]) -> list[Row]:
         """The guard's ``verdict`` and ``safe_sql`` for a few statements, in their order."""
         requests = literal_rows(
             self.spark, [{"sql_text": text} for text in statements], "sql_text STRING, max_rows INT"
         )
         return guard(requests).collect()
 
-    def fetch(self, judged: Row, row_limit: int) -> list[str]:
-        """Run a judged statement now, for at most ``statement_seconds``; its first rows as JSON objects."""
+    def fetch(self, checked: Row, row_limit: int) -> list[str]:
+        """Run a checked statement now, for at most ``statement_seconds``; its first rows as JSON objects."""
         with time_limit(self.spark, self.statement_seconds):
-            return [row.answer_row for row in as_json(self.query(judged).limit(row_limit)).collect()]
+            return [row.answer_row for row in as_json(self.query(checked).limit(row_limit)).collect()]
 
-    def query(self, judged: Row) -> DataFrame:
+    def query(self, checked: Row) -> DataFrame:
         """The full, lazy result of a statement that has been through the guard."""
-        if judged.verdict != "ALLOWED":
-            raise RefusedStatement(f"The read-only guard refused the statement: {judged.verdict}")
-        statement = _GOLD_QUALIFIER.sub(lambda match: match.group(1) or " ", judged.safe_sql)
+        if checked.verdict != "ALLOWED":
+            raise RefusedStatement(f"The read-only guard refused the statement: {checked.verdict}")
+        statement = _GOLD_QUALIFIER.sub(lambda match: match.group(1) or " ", checked.safe_sql)
         if _RUNS_CODE.search(statement):
             raise RefusedStatement("Statements may not call Java methods or scripts")
         return self._session.sql(statement)

@@ -56,8 +56,8 @@ def parents_named_by(copies: DataFrame, rules: SourceRules, parents: Mapping[str
 
 def screened(copies: DataFrame, rules: SourceRules, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The leading copy of every key among :func:`contenders`, with its verdict in ``is_accepted``."""
-    judged = apply_checks(leading_copies(copies, rules.unique, COPY_ORDER), rules.after, parents, "raw_record_id")
-    return project(judged, "*", **rules.derived, is_accepted=f"{REASON} IS NULL")
+    checked = apply_checks(leading_copies(copies, rules.unique, COPY_ORDER), rules.after, parents, "raw_record_id")
+    return project(checked, "*", **rules.derived, is_accepted=f"{REASON} IS NULL")
 
 
 def accepted(leaders: DataFrame, rules: SourceRules) -> DataFrame:

@@ -23,7 +23,7 @@ Parser = Callable[[str], str]
 
 @dataclass(frozen=True, kw_only=True)
 class SourceRules:
-    """How the records of one source are typed and judged.
+    """How the records of one source are typed and checked.
 
     Attributes:
         fields: the parser of each field, in the order of the table's columns.

@@ -4,7 +4,7 @@ SELECT replace(source_entity, '_events', '_state') AS state_table, entity_id, ev
     CASE WHEN source_entity = 'support_events' THEN customer_id END AS customer_id,
     CASE WHEN source_entity = 'support_events' THEN reason END AS reason,
     raw_record_id
-FROM judged_order_events
+FROM screened_order_events
 WHERE rejection_reason IS NULL
 QUALIFY row_number() OVER (
     PARTITION BY source_entity, entity_id ORDER BY occurred_at_utc DESC, ingested_at_utc DESC, event_id DESC

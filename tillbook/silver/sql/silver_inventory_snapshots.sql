@@ -1 +1 @@
-SELECT * EXCLUDE (loaded_at, rejection_reason) FROM judged_inventory_snapshots WHERE rejection_reason IS NULL
+SELECT * EXCLUDE (loaded_at, rejection_reason) FROM screened_inventory_snapshots WHERE rejection_reason IS NULL

@@ -1 +1 @@
-SELECT * EXCLUDE (loaded_at, rejection_reason) FROM judged_order_items WHERE rejection_reason IS NULL
+SELECT * EXCLUDE (loaded_at, rejection_reason) FROM screened_order_items WHERE rejection_reason IS NULL

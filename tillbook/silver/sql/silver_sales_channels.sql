@@ -1 +1 @@
-SELECT * EXCLUDE (loaded_at, rejection_reason) FROM judged_sales_channels WHERE rejection_reason IS NULL
+SELECT * EXCLUDE (loaded_at, rejection_reason) FROM screened_sales_channels WHERE rejection_reason IS NULL

@@ -23,6 +23,7 @@ from tillbook.sources.files import Location
 from tillbook.sources.scratch import write_table
 
 MOST_UNCOMPACTED_PARTS = 32
+SMALL_PART_BYTES = 256 * 1024 * 1024
 
 
 class _Versioned:
@@ -70,6 +71,9 @@ class _Versioned:
     def _entry(self, folders: Sequence[str], schema: StructType) -> dict:
         return {"parts": [folder.removeprefix(f"{self.root}/") for folder in folders], "schema": schema.jsonValue()}
 
+    def _bytes(self, parts: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.root}/{part}").size() for part in parts)
+
     def _read(self, entry: Mapping, chosen: slice = slice(None)) -> DataFrame:
         if not entry:
             raise FileNotFoundError(f"Nothing has been stored in {self.root} yet")
@@ -106,7 +110,7 @@ class Layer(_Versioned):
 
 
 class AppendTable(_Versioned):
-    """A table that only grows."""
+    """A table that only grows. Long runs of small parts, as a stream leaves them, are merged on the way."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None, partition_by: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A stream's replayed ``batch_id`` adds nothing.
@@ -118,7 +122,7 @@ class AppendTable(_Versioned):
         if batch_id is None or batch_id != manifest.get("batch_id"):
             folder = self.new_folder()
             rows.write.parquet(folder, partitionBy=partition_by)
-            entry = self._entry([*manifest.get("parts", []), folder], rows.schema)
+            entry = self._entry([*self._consolidated_parts(manifest), folder], rows.schema)
             manifest = {**entry, "batch_id": batch_id, "partition_by": partition_by}
             self._commit(version + 1, manifest)
         return self._read(manifest, slice(-1, None))
@@ -126,6 +130,14 @@ class AppendTable(_Versioned):
     def read(self) -> DataFrame:
         return self._read(self._manifest(self.version()))
 
+    def _consolidated_parts(self, manifest: Mapping) -> list[str]:
+        parts, recent = manifest.get("parts", []), slice(-MOST_UNCOMPACTED_PARTS, None)
+        if len(parts) < MOST_UNCOMPACTED_PARTS or self._bytes(parts[recent]) > SMALL_PART_BYTES * len(parts[recent]):
+            return parts
+        folder = self.new_folder()
+        self._read(manifest, recent).write.parquet(folder, partitionBy=manifest["partition_by"])
+        return [*parts[: recent.start], folder]
+
 
 @dataclass(frozen=True)
 class PreparedUpsert:
@@ -139,7 +151,8 @@ class KeyedTable(_Versioned):
     """A table with one row per key, changed by upserts and deletes.
 
     An upsert writes only the rows it changes, so it costs what the batch costs; readers take each
-    key's latest row. After many upserts the table is rewritten as a single part.
+    key's latest row. After many upserts their parts are merged, and once they outweigh the first part
+    the whole table is rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
@@ -170,10 +183,22 @@ class KeyedTable(_Versioned):
             rows = having_key_in(rows, matching, [column for column in self.key if column in matching.columns])
             rows = first_per_key(rows, self.key, "_version DESC")
         elif len(manifest["parts"]) > 1:
-            changes = first_per_key(self._read(manifest, slice(1, None)), self.key, "_version DESC")
-            rows = overlay(self._read(manifest, slice(1)), changes, self.key)
+            rows = overlay(self._read(manifest, slice(1)), self._latest_changes(manifest), self.key)
         return rows.where("NOT _deleted").drop("_version", "_deleted")
 
+    def _latest_changes(self, manifest: Mapping) -> DataFrame:
+        return first_per_key(self._read(manifest, slice(1, None)), self.key, "_version DESC")
+
+    def _consolidate(self, version: int) -> None:
+        manifest = self._manifest(version)
+        base, *changes = manifest["parts"]
+        if self._bytes(changes) > self._bytes([base]):
+            self.compact()
+        else:
+            folder = self.new_folder()
+            merged = write_table(self._latest_changes(manifest), folder)
+            self._commit(version + 1, self._entry([base, folder], merged.schema))
+
     def _write_part(
         self, rows: DataFrame, delete_flag: str | None, version: int, earlier_parts: Sequence[str]
     ) -> PreparedUpsert:
@@ -184,6 +209,6 @@ class KeyedTable(_Versioned):
         def commit() -> None:
             self._commit(version, self._entry([*earlier_parts, folder], part.schema))
             if len(earlier_parts) >= MOST_UNCOMPACTED_PARTS:
-                self.compact()
+                self._consolidate(version)
 
         return PreparedUpsert(part.drop("_version", "_deleted"), commit)
