@@ -12,13 +12,22 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillbook.operators.components import component_roots
-from tillbook.operators.frames import literal_rows, summarize
+from tillbook.operators.frames import literal_rows, project, summarize
 from tillbook.operators.intervals import LONGEST_INLINE_HISTORY, version_at
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import first_per_key, top_rows
 from tillbook.operators.running import running
+from tillbook.operators.screening import apply_checks
+from tillbook.silver.cleaning import parents_named_by
+from tillbook.silver.rules import RULES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEWED_AT_KILOBYTES = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
 
 
 def final_plan(rows, capsys) -> str:
@@ -40,15 +49,17 @@ def test_top_rows_numbers_only_the_rows_it_keeps(spark, capsys):
     assert "TakeOrderedAndProject" in final_plan(top, capsys)
 
 
+def test_a_hot_customer_is_split_when_a_batch_is_checked_against_narrowed_parents(spark, settings, capsys):
+    settings(SKEWED_AT_KILOBYTES)
+    rules = RULES["support_events"]
+    ids = spark.range(60_000, numPartitions=8).selectExpr("id AS customer_id", "id AS order_id")
+    batch = project(ids, "order_id", customer_id="IF(order_id % 3 = 0, 0, order_id)", ticket_id="xxhash64(order_id)")
+    parents = parents_named_by(batch, rules, {"customers": ids, "orders": ids})
+    assert "skew=true" in final_plan(apply_checks(batch, rules.after, parents, "ticket_id"), capsys)
+
+
 def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings, capsys):
-    settings(
-        {
-            **NO_BROADCAST,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        }
-    )
+    settings(SKEWED_AT_KILOBYTES)
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     joined = lookup(rows, summarize(rows, "key", copies="count(*)"), ["key"])
     assert Counter(row.copies for row in joined.collect()) == {20_000: 20_000, 1: 40_000}

@@ -19,6 +19,7 @@ def lookup(
     shuffles otherwise. Adaptive execution then cuts a hot key's partition into many tasks, but only
     if both sides come straight from a shuffle, which a side just aggregated by the key would not.
     Joining on the key's hash as well gives both sides that shuffle, and makes their sorts cheaper.
+    So ``table`` should not itself be the direct result of a lookup on the same key.
 
     ``spread_nulls_by`` names a column by which rows with a null key are salted over all partitions.
     """

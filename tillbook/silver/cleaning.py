@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.bronze.records import source_records
 from tillbook.functions.parsing import trimmed
 from tillbook.operators.frames import project, summarize, union_all
-from tillbook.operators.joins import having_key_in, lookup
+from tillbook.operators.joins import lookup
 from tillbook.operators.screening import REASON, apply_checks, leading_copies, references
 from tillbook.silver.rules import RULES, Parser, SourceRules
 from tillbook.sources.inputs import LINEAGE
@@ -49,8 +49,8 @@ def parents_named_by(copies: DataFrame, rules: SourceRules, parents: Mapping[str
     for check in references(rules.after):
         named[check.parent] = parents[check.parent]
         if not RULES[check.parent].is_lookup:
-            keys = project(copies, **{check.parent_key: check.column})
-            named[check.parent] = having_key_in(parents[check.parent], keys, [check.parent_key])
+            keys = project(copies, **{check.parent_key: check.column}).distinct()
+            named[check.parent] = parents[check.parent].join(keys, check.parent_key, "left_semi")
     return named
 
 
