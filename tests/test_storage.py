@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +13,7 @@ from tillbook.operators.frames import literal_rows
 from tillbook.session import configure, in_parallel, shuffle_partitions
 from tillbook.sources import stored
 from tillbook.sources.files import Location
-from tillbook.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillbook.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tillbook.sources.stored import AppendTable, KeyedTable, Layer
 
 
@@ -89,6 +91,15 @@ def test_intermediate_tables_go_below_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_only_a_local_session_may_choose_its_own_checkpoint_folder(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir") if master == "yarn" else nullcontext():
+        shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.called == (master != "yarn")
+
+
 def test_a_scope_discards_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

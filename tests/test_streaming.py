@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests import plain_bronze
 from tests.compare import assert_matches_duckdb, assert_same_rows, duckdb_result
 from tests.shop import Shop, write_rows
+from tillbook.sources.folders import read_delivery_folders
 from tillbook.sources.inputs import stream_input
 from tillbook.streaming.captures import CaptureMatch
 from tillbook.streaming.funnel import CampaignFunnel, stream_campaign_funnel
@@ -84,6 +85,25 @@ def test_streamed_files_are_stored_once_and_bad_ones_quarantined(spark, sample_d
     assert job.quarantine.read().count() == sum(row[2] for row in expected) > 0
 
 
+def test_a_running_ingest_picks_up_files_as_they_land_in_folders(spark, tmp_path):
+    def land(delivery: str, text: str) -> None:
+        folder = tmp_path / "landing" / delivery / "operational"
+        folder.mkdir(parents=True)
+        (tmp_path / "upload").write_text(text)
+        (tmp_path / "upload").rename(folder / "orders.json")
+
+    land("monday", '[{"order_id": "A"}]')
+    job = BronzeIngest(spark, tmp_path / "warehouse")
+    query = job.start(read_delivery_folders(spark, tmp_path / "landing", stream=True), every="1 second")
+    try:
+        query.processAllAvailable()
+        land("tuesday", '[{"order_id": "A"}, {"order_id": "B"}]')
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().collect() == [("operational/orders.json", 2, 0, 3, 2)]
+
+
 def test_a_late_event_joins_two_visits(spark, tmp_path):
     def visits_after(name: str, *times: str) -> list[int]:
         shop = Shop()

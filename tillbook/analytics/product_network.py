@@ -96,9 +96,8 @@ def _neighbours_beyond_largest(members: DataFrame) -> DataFrame:
         lane=f"pmod(hash(product), {lanes})",
     )
     copies = words.selectExpr("basket", "word", "bits", f"explode(sequence(0, {lanes} - 1)) AS lane")
-    met = readers.repartition(shuffle_partitions(members.sparkSession), "basket", "lane").join(
-        copies, ["basket", "lane"]
-    )
+    lane = ["basket", "lane"]
+    met = readers.repartition(shuffle_partitions(members.sparkSession), *lane).join(copies, lane)
     merged = summarize(met, "product", "largest_basket", "word", bits="bit_or(bits)")
 
     known = project(words, "word", largest_basket="basket", known_bits="bits")

@@ -55,7 +55,6 @@ def batch_restart_after_stop(spark: SparkSession, data_dir: str, warehouse_dir:
             rows.append({"attempt": attempt, "stage_name": name, "status": statuses.get(name, "NOT_RUN")})
         if statuses.get("validate_gold") == "SUCCESS":
             stored = warehouse.gold.tables()["order_360"]
-            rows[-1] |= summarize(
-                stored, order_rows="count(*)", net_revenue=money_total("net_revenue")
-            ).first().asDict()
+            totals = summarize(stored, order_rows="count(*)", net_revenue=money_total("net_revenue"))
+            rows[-1] |= totals.first().asDict()
     return literal_rows(spark, rows, _SCHEMA)

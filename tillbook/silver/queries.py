@@ -148,9 +148,8 @@ def missing_inventory_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 def rejected_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the stored quarantine with every refused record, its first failing rule and its origin."""
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine = publish_silver(
-        open_bronze(spark, data_dir), warehouse.silver, ["rejected_records"]
-    )["rejected_records"]
+    silver = publish_silver(open_bronze(spark, data_dir), warehouse.silver, ["rejected_records"])
+    quarantine = silver["rejected_records"]
     return quarantine.select("source_entity", "raw_record_id", "rejection_reason", "source_record_id", *_ORIGIN[1:])
 
 

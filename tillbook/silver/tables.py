@@ -50,7 +50,7 @@ def _source_recipes(bronze: Bronze, source: str) -> dict[str, Recipe]:
     own_copies, own_leaders = f"{source}_copies", leaders_of(source)
     return {
         own_copies: Recipe(copies, early_parents, is_cheap=True),
-        leaders_of(source): Recipe(
+        own_leaders: Recipe(
             leaders, (own_copies, *late_parents), is_cheap=rules.is_lookup, partition_by=("is_accepted",)
         ),
         source: Recipe(

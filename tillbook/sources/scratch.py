@@ -37,13 +37,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     with _own_folders_lock:
-        owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+        owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _own_folders:
             _own_folders[owner] = TemporaryFolder(spark, owner[1])
         return _own_folders[owner]
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:

@@ -38,7 +38,7 @@ def match_captures(placements: DataFrame, captures: DataFrame) -> DataFrame:
             stretches.selectExpr(
                 "order_id", "event_id", "stack(2, last, -1, 1, start, 1, -1) AS (micros, phase, step)"
             ),
-            project(captures, "order_id", "event_id", "micros", phase="-1", captured="micros"),
+            project(captures.select("order_id", "micros").distinct(), "*", phase="-1", captured="micros"),
             project(placements.select("order_id", "micros").distinct(), "*", phase="0", step="0"),
         ]
     )

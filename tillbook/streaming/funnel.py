@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.frames import project, summarize
+from tillbook.operators.frames import project, summarize, union_all
 from tillbook.silver import cleaning
 from tillbook.sources.inputs import stream_input
 from tillbook.sources.stored import KeyedTable
@@ -15,10 +15,11 @@ _STEPS = {"page_views": "PAGE_VIEW", "cart_additions": "ADD_TO_CART", "purchases
 
 
 class CampaignFunnel(StreamJob):
-    """Drops repeated events, counts the rest, and upserts the hours that a batch changed, however old.
+    """Adds each event to its hour, however old, in the micro-batch in which it is first seen.
 
-    The events seen are kept in the state store under their own ids, not as a set per campaign and
-    hour, so a large campaign's state is spread over all partitions.
+    The state store holds one entry per event, not a set per campaign and hour, so a large campaign is
+    spread over all partitions. An aggregate tells new events from known ones: unlike ``dropDuplicates``,
+    it reduces the copies of a much repeated event before the shuffle.
     """
 
     output_mode = "update"
@@ -35,15 +36,26 @@ class CampaignFunnel(StreamJob):
             "event_id",
             hour_start="date_trunc('HOUR', occurred_at_utc)",
         )
-        first_seen = events.dropna().where(events.event_type.isin(*_STEPS.values())).dropDuplicates()
-        counts = {column: f"count_if(event_type = '{event_type}')" for column, event_type in _STEPS.items()}
-        return summarize(first_seen, *_KEY, **counts)
+        counted = events.dropna().where(events.event_type.isin(*_STEPS.values()))
+        # In a stream this is the time of the micro-batch, which stays the same when the batch is replayed.
+        sightings = project(counted, "*", seen_at="current_timestamp()")
+        return summarize(sightings, *events.columns, is_new="min(seen_at) = max(seen_at)")
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.hours.upsert(batch)
+        counts = {column: f"count_if(event_type = '{event_type}')" for column, event_type in _STEPS.items()}
+        hours = summarize(batch.where("is_new"), *_KEY, **counts)
+        if self.hours.exists():
+            gains = self.keep(hours)
+            hours = summarize(
+                union_all([gains, self.hours.read(matching=gains)]),
+                *_KEY,
+                **{column: f"sum({column})" for column in _STEPS},
+                is_replay=f"bool_or(last_batch <=> '{batch_id}')",
+            ).where("NOT is_replay")
+        self.hours.upsert(project(hours, *_KEY, *_STEPS, last_batch=f"'{batch_id}'"))
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().drop("last_batch")
 
 
 def stream_campaign_funnel(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
