@@ -33,7 +33,7 @@ class _StopsAfterOrders(Layer):
 
 
 def batch_restart_after_stop(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the drill over a folder's bronze; returns the stored stage statuses after each of two attempts.
+    """Stop a run while it writes gold and restart it; returns the stored stage statuses after each attempt.
 
     Both attempts have the same run id and share nothing but the warehouse's files. A successful
     ``validate_gold`` row also carries the rows and the net revenue of stored ``order_360``.
