@@ -31,11 +31,11 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measure
     The key may be empty. Rows that tie in key and order stay together, so the order should end in
     something nearly unique.
 
-    Ordinary keys go through a plain window, and hot ones through :func:`_in_blocks`. A sample tells
-    them apart; it only chooses the way, and both ways are exact.
+    Ordinary keys go through a plain window, and hot ones through :func:`running_in_blocks`. A sample
+    tells them apart; it only chooses the way, and both ways are exact.
     """
     if not key:
-        return _in_blocks(rows, key, order, measures)
+        return running_in_blocks(rows, key, order, **measures)
     stored = materialize(rows)
     hashed = project(stored, "*", _key_hash=f"xxhash64({', '.join(key)})")
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
@@ -48,7 +48,8 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measure
     ordinary, hot = (
         lookup(hashed, hot_keys, ["_key_hash"], how).drop("_key_hash") for how in ("left_anti", "left_semi")
     )
-    return project(ordinary, "*", **_windows(key, order, measures)).unionByName(_in_blocks(hot, key, order, measures))
+    ordinary = project(ordinary, "*", **_windows(key, order, measures))
+    return ordinary.unionByName(running_in_blocks(hot, key, order, **measures))
 
 
 def _windows(
@@ -59,10 +60,14 @@ def _windows(
     return {name: f"{how}({column}) OVER ({window})" for name, (how, column) in measures.items()}
 
 
-def _in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
-    """Cut the rows into even blocks by range, scan each on its own, and carry a key's totals to its next block.
+def running_in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: tuple[str, str]
+) -> DataFrame:
+    """Like :func:`running`, for keys that are known to be large.
 
-    The blocks are stored because their bounds are sampled, and both passes must see the same ones.
+    The rows are cut into even blocks by range, each is scanned on its own, and a key's totals are
+    carried to its next block. The blocks are stored because their bounds are sampled, and both
+    passes must see the same ones.
     """
     blocks = materialize(project(rows.repartitionByRange(*key, *order), "*", _block="spark_partition_id()"))
     run = [*key, "_block"]

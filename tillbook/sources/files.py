@@ -26,9 +26,13 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def uri(self) -> str:
+        """The full path, with scheme and host."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
-        """The number of slash-separated parts of this location's full URI, scheme and host included."""
-        return sum(1 for part in self._file_system.makeQualified(self._path).toString().split("/") if part)
+        """The number of slash-separated parts of this location's :meth:`uri`."""
+        return sum(1 for part in self.uri().split("/") if part)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -41,11 +45,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Make this file appear whole or not at all. An existing file is never replaced."""
         pending = Location(self._spark, f"{self._text}.{uuid4().hex}.pending")
         stream = self._file_system.create(pending._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(pending._path, self._path):

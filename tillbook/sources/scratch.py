@@ -20,7 +20,12 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir``, which lasts until the application or its scope ends."""
-    return f"{(_scoped_folder.get() or _own_folder(spark)).path}/{uuid4().hex}"
+    return f"{_current_folder(spark).path}/{uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The folder below ``spark.checkpoint.dir`` that lasts until the application ends, whatever the scope."""
+    return _own_folder(spark).path
 
 
 @contextmanager
@@ -35,6 +40,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _own_folder(spark)
+
+
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     with _own_folders_lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
@@ -68,3 +77,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     whether it may be broadcast, and its readers can prune columns and push filters.
     """
     return write_table(rows, scratch_folder(rows.sparkSession))
+
+
+class Rounds:
+    """The successive states of an iteration, in the scope where it began. Only the latest takes up room."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark).path
+        self._latest: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may derive from the last one, and then free the last one."""
+        folder = TemporaryFolder(rows.sparkSession, self._parent)
+        stored = write_table(rows, f"{folder.path}/rows")
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
