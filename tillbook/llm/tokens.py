@@ -24,6 +24,7 @@ LONGEST_KNOWN_WORD = 16
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _ENDS_LINE = re.compile(r"[\n。！？]\Z")
 _ENDS_WITH_STOP = re.compile(r"""[.!?…]["')\]”’]*\Z""")
 
@@ -38,8 +39,8 @@ def default_vocabulary() -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives without added special tokens, but encodes a repeated word only once.
 
-    A plain byte-level tokenizer never merges across the white space that leads a word, so texts can
-    be cut there. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer never merges across the white space that leads a word, nor a letter
+    with the punctuation after it, so texts can be cut there. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -47,7 +48,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._opens_word = self._word_opening_bytes()
+        self._opens_word, self._closes_word = self._cutting_bytes()
         every_id = [[number] for number in range(self._tokenizer.get_vocab_size())]
         spellings = self._tokenizer.decode_batch(every_id, skip_special_tokens=False)
         self._ends_line = np.array([bool(_ENDS_LINE.search(text)) for text in spellings])
@@ -60,6 +61,8 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = is_white_space(data[:-1]) & self._opens_word[data[1:]]
         is_cut[bounds - 1] = False
+        marks = np.flatnonzero(self._closes_word[data])
+        is_cut[marks[_IS_ASCII_LETTER[data[marks - 1]]]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = packed(data, cuts).dictionary_encode()
@@ -73,17 +76,18 @@ class TextEncoder:
         )
         return np.flatnonzero(ends_line[:-1] | (ends_with_stop[:-1] & starts_with_space[1:])) + 1
 
-    def _word_opening_bytes(self) -> np.ndarray:
-        """For each byte, whether a text may be cut before a white space character that this byte follows."""
+    def _cutting_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte, whether a cut may precede white space that it follows, and may part it from a letter."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
-        opens = np.zeros(256, bool)
+        opens, closes = np.zeros((2, 256), bool)
         is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         eats_space = any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
         if is_plain and not eats_space and self._tokenizer.normalizer is None:
             opens[0x21:] = True
             opens[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        return opens
+            closes[list(set(b".,;:!?").difference(*(token.content.encode() for token in added)))] = True
+        return opens, closes
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
         words = distinct_words.to_numpy(zero_copy_only=False).tolist()
