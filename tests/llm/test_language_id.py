@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import SYLLABLES, WORDLESS_TEXTS, documents, made_up_words, prose
 from tillbook.llm.language_id import LanguageIdentifier
 from tillbook.llm.queries import document_languages
-from tillbook.llm.sampling import labelled_excerpts
+from tillbook.llm.sampling import balanced, labelled_excerpts
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +57,8 @@ def test_a_model_without_examples_knows_no_language(spark):
 
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     rows = [(number, f"{number} " * 50, "rare" if number < 30 else "common") for number in range(2000)]
-    one, other = (
-        labelled_excerpts(documents(spark, rows, partitions).withColumnRenamed("lang", "label"), 100, 20, seed=0)
-        for partitions in (1, 5)
-    )
+    tables = (documents(spark, rows, partitions).withColumnRenamed("lang", "label") for partitions in (1, 5))
+    one, other = (labelled_excerpts(balanced(table, 100, seed=0), 100, 20, seed=0) for table in tables)
     assert one == other and 50 < len(one) <= 100
     assert one["label"].to_pylist().count("rare") == 30 and {len(text) for text in one["text"].to_pylist()} == {20}
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ODD_MULTIPLIER, offsets_of, owners_of, places_of, scramble, unpacked
 from tillbook.llm.chain_crf import ChainCrf, Chains, spliced_order
-from tillbook.llm.sampling import labelled_excerpts
+from tillbook.llm.sampling import balanced, labelled_excerpts
 from tillbook.llm.tasks import prepare_python_tasks
 from tillbook.operators.frames import project
 
@@ -99,7 +99,7 @@ class LanguageIdentifier:
 
         Rows without a text or language are passed over. If none is left, the model calls every text ``und``.
         """
-        examples = project(docs, "doc_id", "text", label="lang")
+        examples = balanced(project(docs, "doc_id", "text", label="lang"), sample_rows, seed)
         sample = labelled_excerpts(examples, sample_rows, excerpt_characters, seed)
         languages = tuple(sorted(set(sample["label"].to_pylist())))
         everything = _spell(sample["text"].combine_chunks())

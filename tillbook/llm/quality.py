@@ -22,7 +22,6 @@ from tillbook.llm.tasks import prepare_python_tasks
 from tillbook.llm.words import Words, split_words
 from tillbook.operators.frames import summarize
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
 
 BAD, GOOD = 0, 1
 
@@ -122,9 +121,8 @@ class QualityClassifier:
         """
         verdicts = summarize(labels.where("quality IN (0, 1)"), "doc_id", label="int(min(quality))")
         present = lookup(verdicts, docs.select("doc_id"), ["doc_id"], "left_semi")
-        # Ten times the sample leaves enough of a rare label, and is still small enough to broadcast.
-        pool = materialize(present.orderBy(F.hash("doc_id", F.lit(seed)), "doc_id").limit(10 * sample_rows))
-        examples = docs.select("doc_id", "text").join(F.broadcast(pool), "doc_id")
+        chosen = present.orderBy(F.hash("doc_id", F.lit(seed)), "doc_id").limit(sample_rows)
+        examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         sample = labelled_excerpts(examples, sample_rows, excerpt_characters, seed)
 
         random, batches = np.random.default_rng(seed), []

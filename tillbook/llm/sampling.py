@@ -1,4 +1,8 @@
-"""Bounded, repeatable samples of labelled texts to fit classifiers on."""
+"""Bounded, repeatable samples of labelled texts to fit classifiers on.
+
+Examples have a ``doc_id``, a ``label`` and a ``text``; those without a label or text do not count.
+They are drawn by hashes of their ids, so a sample does not depend on the partitioning.
+"""
 
 from __future__ import annotations
 
@@ -15,21 +19,25 @@ MOST_LABELS = 256
 _DRAWS = 1 << 52
 
 
-def labelled_excerpts(examples: DataFrame, rows: int, characters: int, seed: int) -> pa.Table:
-    """At most ``rows`` of ``label`` and ``text``, shared about equally among the labels.
-
-    ``examples`` has ``doc_id``, ``label`` and ``text``; rows without a label or text do not count. A text
-    longer than ``characters`` gives an excerpt from a random place. Rows are drawn by hashes of
-    their ids, so the sample does not depend on the partitioning.
-    """
-    usable = examples.where("label IS NOT NULL AND text IS NOT NULL")
-    counts = summarize(usable, "label", size="count(*)").take(MOST_LABELS + 1)
+def balanced(examples: DataFrame, rows: int, seed: int) -> DataFrame:
+    """About ``rows`` of the examples, shared equally among their labels; a rare label gives all it has."""
+    counts = summarize(_drawn(examples, seed), "label", size="count(*)").take(MOST_LABELS + 1)
     if len(counts) > MOST_LABELS:
         raise ValueError(f"A classifier can learn at most {MOST_LABELS} different labels")
-    drawn = project(usable, "label", "text", draw=f"pmod(xxhash64(doc_id, {seed}), {_DRAWS})")
-    if counts:
-        limits = ((F.lit(label), F.lit(_DRAWS * rows / len(counts) / size)) for label, size in counts)
-        drawn = drawn.where(F.col("draw") < F.create_map(*chain.from_iterable(limits))[F.col("label")])
+    if not counts:
+        return examples
+    limits = ((F.lit(label), F.lit(_DRAWS * rows / len(counts) / size)) for label, size in counts)
+    return _drawn(examples, seed).where(F.col("draw") < F.create_map(*chain.from_iterable(limits))[F.col("label")])
+
+
+def labelled_excerpts(examples: DataFrame, rows: int, characters: int, seed: int) -> pa.Table:
+    """At most ``rows`` of ``label`` and ``text``. A text beyond ``characters`` gives an excerpt from a random place."""
     start = f"1 + int(draw % greatest(length(text) - {characters} + 1, 1))"
-    excerpts = project(drawn, "draw", "label", text=f"make_valid_utf8(substr(text, {start}, {characters}))")
+    excerpt = f"make_valid_utf8(substr(text, {start}, {characters}))"
+    excerpts = project(_drawn(examples, seed), "draw", "label", text=excerpt)
     return excerpts.orderBy("draw", "label", "text").limit(rows).drop("draw").toArrow().combine_chunks()
+
+
+def _drawn(examples: DataFrame, seed: int) -> DataFrame:
+    usable = examples.where("label IS NOT NULL AND text IS NOT NULL")
+    return project(usable, "doc_id", "label", "text", draw=f"pmod(xxhash64(doc_id, {seed}), {_DRAWS})")
