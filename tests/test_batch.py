@@ -70,7 +70,7 @@ def test_the_command_line_reruns_from_folders_and_answers_from_gold(spark, publi
     columns = ("delivery_id", "file_path", "file_text")
     assert_same_rows(
         read_delivery_folders(spark, landing).select(*columns).collect(),
-        [[file[column] for column in columns] for file in files if file["file_text"]],
+        [[file[column] for column in columns] for file in files],
     )
 
     assert main(["run", "--landing", str(landing), "--warehouse", warehouse.root, "--trigger", "nightly"]) == 0

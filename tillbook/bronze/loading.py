@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillbook.bronze.deliveries import split_records, validate_deliveries
+from tillbook.bronze.deliveries import file_states, judge_deliveries, labelled_records, parse_files, with_source_file
 from tillbook.functions.parsing import quoted
-from tillbook.operators.frames import project, summarize
+from tillbook.operators.frames import project, summarize, union_all
+from tillbook.operators.joins import having_key_in, lookup
 from tillbook.operators.ranking import first_per_key
 from tillbook.operators.running import running
+from tillbook.session import spark_threads
 from tillbook.sources.scratch import materialize
-from tillbook.sources.stored import AppendTable
+from tillbook.sources.stored import AppendTable, KeyedTable
 
 # Two records are the same if these agree. Equal payloads at other row numbers are true repeats, and stay.
 IDENTITY = ("source_file", "source_row_number", "record_checksum")
 LOAD_ORDER = ("loaded_at", "delivery_id")
 
+_FILE = ["file_id", "delivery_id"]
+_CONTENT = ["source_file", "file_version"]
 
-def accepted_records(files: DataFrame, validation: DataFrame) -> DataFrame:
-    """The records of the files that count in the deliveries that ``validation`` accepts."""
-    chosen = validation.where("delivery_accepted").select("file_id", "delivery_id", "source_file", "loaded_at")
-    return split_records(files.select("file_id", "delivery_id", "file_text").join(chosen, ["file_id", "delivery_id"]))
+
+def accepted_records(parsed: DataFrame, validation: DataFrame) -> DataFrame:
+    """The records of the parsed files that count in the deliveries that ``validation`` accepts."""
+    chosen = validation.where("delivery_accepted").select(*_FILE, "loaded_at")
+    return lookup(labelled_records(parsed), chosen, _FILE, "inner")
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:
@@ -48,16 +53,51 @@ def append_new_records(records: DataFrame, table: AppendTable, run_id: str) -> N
 
 
 def load_deliveries(files: DataFrame, table: AppendTable, run_id: str) -> DataFrame:
-    """Append the new records of all complete and readable deliveries. Returns the validation report."""
-    validation = materialize(validate_deliveries(files))
-    append_new_records(accepted_records(files, validation), table, run_id)
+    """Append the new records of all complete and readable deliveries. Returns the validation report.
+
+    A log beside the table remembers each ``file_version``, by default a hash of the text. A known
+    version is parsed again only if its delivery was refused then and is accepted now. The log is
+    committed last, so a run that stops merely parses its files again.
+    """
+    log = KeyedTable(table.spark, f"{table.root}/files", _CONTENT)
+    files = with_source_file(files)
+    if "file_version" not in files.columns:
+        files = project(files, "*", file_version="sha2(file_text, 256)")
+    unknown, known = files, []
+    if log.exists():
+        listed = materialize(lookup(files.drop("file_text"), log.read(), _CONTENT, spread_nulls_by="file_id"))
+        unknown = _with_texts(listed.where("status IS NULL AND source_file IS NOT NULL"), files)
+        known = [listed.where("status IS NOT NULL OR source_file IS NULL")]
+
+    parsed = materialize(parse_files(unknown))
+    states = union_all([project(file_states(parsed), "*", is_loaded="boolean(NULL)"), *known])
+    validation = materialize(judge_deliveries(states))
+    judged = states.join(validation.select(*_FILE, "delivery_accepted"), _FILE, "left")
+    waiting = judged.where("delivery_accepted AND NOT is_loaded")
+    if known and not waiting.isEmpty():
+        parsed = parsed.unionByName(materialize(parse_files(_with_texts(waiting, files))))
+
+    unloaded = judged.where("source_file IS NOT NULL AND is_loaded IS NOT TRUE")
+    learned = summarize(unloaded, *_CONTENT, "status", "record_count", is_loaded="bool_or(delivery_accepted IS TRUE)")
+    with spark_threads(table.spark, 1) as submit:
+        logged = submit(log.prepare, learned)
+        append_new_records(accepted_records(parsed, validation), table, run_id)
+    logged.result().commit()
     return validation
 
 
+def _with_texts(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``files`` that are wanted. Files older than all of those are not even opened."""
+    oldest = summarize(wanted, oldest="unix_micros(min(modified_at))").first().oldest
+    recent = files.where("false" if oldest is None else f"modified_at >= timestamp_micros({oldest})")
+    return having_key_in(recent, wanted, _FILE)
+
+
 def reload_counts(files: DataFrame) -> DataFrame:
     """Per accepted delivery and source file: the records read, already known and new, and the total so far."""
-    validation = materialize(validate_deliveries(files))
-    new_records = first_arrivals(accepted_records(files, validation).select(*IDENTITY, *LOAD_ORDER))
+    parsed = materialize(parse_files(with_source_file(files)))
+    validation = materialize(judge_deliveries(file_states(parsed)))
+    new_records = first_arrivals(accepted_records(parsed, validation).select(*IDENTITY, *LOAD_ORDER))
     new_counts = summarize(new_records, "delivery_id", "source_file", new_records="count(*)")
     loads = project(
         validation.where("delivery_accepted").join(new_counts, ["delivery_id", "source_file"], "left"),

@@ -7,10 +7,12 @@ the JSON is written out again, they carry a tag by which their quotes are taken
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-# Two Unicode noncharacters, which are reserved for internal use and do not occur in exchanged text.
-_TAG = "\ufdd0\ufdef"
+# Drawn anew in every process, so that no delivered text can contain it. It never reaches a result.
+_TAG = f"~{secrets.token_hex(8)}~"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
@@ -28,8 +30,24 @@ def parse_object(text: str, members: str) -> str:
     expression is a generator of exactly one row, which stops Catalyst from copying it into later filters.
     """
     exact = rf"IF({text} RLIKE r':\s*+-?\d++[.eE]', {_all_strings(text)}, {text})"
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    return f"explode(array(get(from_json(concat('[', {exact}, ']'), 'ARRAY<STRUCT<{members}>>', {strict}), 0)))"
+    # Spark's parser ignores what trails a value, so the text must end just where a closing object begins.
+    wrapped = f"""concat('[', {exact}, ',{{"{_TAG}":true}}]')"""
+    objects = f"from_json({wrapped}, 'ARRAY<STRUCT<{members}, `{_TAG}` BOOLEAN>>', {_STRICT})"
+    return f"explode(transform(array({objects}), two -> IF(size(two) = 2 AND get(two, 1).`{_TAG}`, two[0], NULL)))"
+
+
+def parse_records(text: str) -> str:
+    """The elements of one JSON array, or one lone object, as an array of variants; null for any other text.
+
+    Each record is a variant of its own, so Spark's limit on the size of one does not apply to the
+    whole text. All scalars are strings until the record is :func:`written_out`.
+    """
+    is_object = rf"{text} RLIKE r'^\s*+\{{'"
+    opening, closing = (f"IF({is_object}, '{bracket}', '')" for bracket in "[]")
+    wrapped = f"""concat('[', {opening}, {_all_strings(text, _TAG)}, {closing}, ',["{_TAG}"]]')"""
+    arrays = f"from_json({wrapped}, 'ARRAY<ARRAY<VARIANT>>', {_STRICT})"
+    is_whole = f"size(two) = 2 AND try_cast(get(get(two, 1), 0) AS STRING) = '{_TAG}'"
+    return f"transform(array({arrays}), two -> IF({is_whole}, two[0], NULL))[0]"
 
 
 def only_scalar(member: str, text: str, *paths: str) -> str:
@@ -40,13 +58,13 @@ def only_scalar(member: str, text: str, *paths: str) -> str:
     return f"IF(left({member}, 1) IN ('[', '{{'), {member_text(f'try_parse_json({text})', *paths)}, {member})"
 
 
-def parse_document(text: str, rewritable: bool = False) -> str:
+def parse_document(text: str) -> str:
     """One JSON value as a variant whose scalars are all strings; null if the text is not valid JSON.
 
     Spark's parser stops after the first value, so the text is parsed inside a wrapper in which
-    anything that trails it is a syntax error. ``rewritable`` prepares for :func:`written_out`.
+    anything that trails it is a syntax error.
     """
-    wrapped = f"""concat('{{"a":[[{{"b":', {_all_strings(text, _TAG if rewritable else "")}, '}}]]}}')"""
+    wrapped = f"""concat('{{"a":[[{{"b":', {_all_strings(text)}, '}}]]}}')"""
     return f"try_variant_get(try_parse_json({wrapped}), '$.a[0][0].b')"
 
 
@@ -67,15 +85,41 @@ def member_text(document: str, *paths: str) -> str:
 
 
 def untagged(text: str) -> str:
-    """The plain text of a scalar taken from a rewritable document."""
+    """The plain text of a scalar taken from a record of :func:`parse_records`."""
     return f"replace({text}, '{_TAG}')"
 
 
 def written_out(tagged_json: str) -> str:
-    """The ``to_json`` text of a rewritable document with its numbers and booleans as they were sent."""
+    """The ``to_json`` text of such a record with its numbers and booleans as they were sent."""
     return rf"""regexp_replace({tagged_json}, r'"{_TAG}([-+.\w]++)"', '$1')"""
 
 
+def type_name(tagged_json: str) -> str:
+    """The JSON type of a value of such a record, from its ``to_json`` text; null for JSON null."""
+    return f"""CASE
+        WHEN {tagged_json} IN ('"{_TAG}true"', '"{_TAG}false"') THEN 'boolean'
+        WHEN startswith({tagged_json}, '"{_TAG}') THEN 'number'
+        ELSE map('"', 'string', '[', 'array', '{{', 'object')[left({tagged_json}, 1)]
+    END"""
+
+
 def content_checksum(tagged_json: str) -> str:
-    """A SHA-256 of that same text that ignores key order, spacing, escapes and padded fractions."""
-    return rf"""sha2(regexp_replace({tagged_json}, r'({_TAG}-?\d++\.\d(?:0*+[1-9])*+)0++"', '$1"'), 256)"""
+    """A SHA-256 of a record's ``to_json`` text that ignores key order, spacing, escapes and number spelling.
+
+    Numbers with a fraction or exponent are compared by their exact value, and never equal whole ones.
+    """
+    fraction = rf'"{_TAG}(-?\d++[.eE][-+\deE]++)"'
+    outline = f"regexp_replace({tagged_json}, r'{fraction}', '0.0')"
+    outline = rf"""regexp_replace({outline}, r'"{_TAG}(?:-(?=0"))?([-\w]++)"', '$1')"""
+    values = f"transform(regexp_extract_all({tagged_json}, r'{fraction}', 1), number -> {_exact_value('number')})"
+    return f"sha2(concat_ws(' ', {outline}, {values}), 256)"
+
+
+def _exact_value(number: str) -> str:
+    """One spelling for every value: the sign, the significant digits, and the power of ten above them."""
+    mantissa = f"substring_index(lower({number}), 'e', 1)"
+    exponent = f"try_cast(split_part(concat(lower({number}), 'e0'), 'e', 2) AS DECIMAL(30,0))"
+    digits = f"trim(LEADING '-0' FROM replace({mantissa}, '.'))"
+    power = f"{exponent} + length({digits}) - length(split_part({mantissa}, '.', 2))"
+    spelled = f"concat(IF(startswith({number}, '-'), '-.', '.'), trim(TRAILING '0' FROM {digits}), 'e', {power})"
+    return f"IF({digits} = '', '0', coalesce({spelled}, {number}))"

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.bronze.deliveries import inspect_files, split_records, with_source_file
+from tillbook.bronze.deliveries import file_states, labelled_records, parse_files, with_source_file
 from tillbook.bronze.loading import append_new_records
 from tillbook.operators.frames import project, summarize
 from tillbook.plans.ledger import run_id_for
+from tillbook.sources.folders import empty_files
 from tillbook.sources.inputs import dealt_out, stream_input
 from tillbook.sources.stored import AppendTable
 from tillbook.streaming.job import StreamJob
@@ -18,10 +19,12 @@ class BronzeIngest(StreamJob):
     """Appends new records to the evidence table of the warehouse at ``folder``.
 
     Every source file is noted in ``file_log``, and empty or unreadable ones are kept in ``quarantine``.
+    A stream from folders does not show files of zero bytes, so name its ``landing_dir`` to have them found.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, landing_dir: str | None = None):
         super().__init__(spark, folder)
+        self._landing_dir = landing_dir
         warehouse = Warehouse(spark, self.folder)
         self.bronze = warehouse.bronze
         self.file_log = AppendTable(spark, f"{warehouse.ops_folder}/ingested_files")
@@ -32,13 +35,20 @@ class BronzeIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         batch = dealt_out(batch)
-        inspected = self.keep(inspect_files(batch))
+        if self._landing_dir:
+            batch = batch.unionByName(self._new_empty_files())
+        parsed = self.keep(parse_files(batch))
+        inspected = file_states(parsed)
         unusable = inspected.where("status <> 'OK'").select("file_id", "status")
         self.quarantine.append(unusable.join(batch, "file_id"), batch_id)
-        files = project(batch, "delivery_id", "source_file", "file_text", loaded_at="modified_at")
-        append_new_records(split_records(files), self.bronze, run_id_for(f"stream batch {batch_id}"))
+        records = project(labelled_records(parsed), "*", loaded_at="modified_at")
+        append_new_records(records, self.bronze, run_id_for(f"stream batch {batch_id}"))
         self.file_log.append(inspected, batch_id)
 
+    def _new_empty_files(self) -> DataFrame:
+        empty = self.prepare(empty_files(self.spark, self._landing_dir))
+        return self.keep(empty.join(self.file_log.read(), "file_id", "left_anti") if self.file_log.exists() else empty)
+
     def result(self) -> DataFrame:
         files = summarize(
             self.file_log.read(),
