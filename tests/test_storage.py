@@ -13,8 +13,9 @@ from tillbook.operators.frames import literal_rows
 from tillbook.session import configure, in_parallel, shuffle_partitions
 from tillbook.sources import stored
 from tillbook.sources.files import Location
-from tillbook.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tillbook.sources.scratch import Rounds, materialize, scratch_folder, scratch_scope, shared_folder
 from tillbook.sources.stored import AppendTable, KeyedTable, Layer
+from tillbook.streaming.job import append_by_day, within_spans
 
 
 def changes(spark, **values):
@@ -115,3 +116,54 @@ def test_shuffles_are_sized_by_the_input_unless_the_owner_chose(spark):
     session.conf.unset("spark.sql.shuffle.partitions")
     assert shuffle_partitions(configure(session)) == spark.sparkContext.defaultParallelism
     assert shuffle_partitions(configure(configure(session, input_bytes=2**40))) == 8192
+
+
+def test_shuffles_grow_with_stored_tables_of_every_kind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.session._INPUT_BYTES_PER_PARTITION", 1000)
+    large, tiny = (spark.range(rows).selectExpr("xxhash64(id) AS key") for rows in (50_000, 1))
+    layer = Layer(spark, tmp_path / "layer")
+    folder = layer.new_folder()
+    layer.publish({"keys": (f"{folder}/keys", layer.write(large, folder, "keys").schema)})
+    for rows in (large, tiny):
+        AppendTable(spark, tmp_path / "appended").append(rows)
+        KeyedTable(spark, tmp_path / "keyed", ["key"]).upsert(rows)
+
+    for read in (
+        lambda session: Layer(session, tmp_path / "layer").tables(),
+        lambda session: AppendTable(session, tmp_path / "appended").read(),
+        lambda session: KeyedTable(session, tmp_path / "keyed", ["key"]).read(),
+    ):
+        session = spark.newSession()
+        session.conf.unset("spark.sql.shuffle.partitions")
+        read(session)
+        assert shuffle_partitions(session) >= 400
+
+
+@pytest.mark.parametrize(("wanted", "pushed"), [(3, "In(id"), (500, "LessThanOrEqual(id,1499)")])
+def test_wanted_keys_reach_the_scan_of_a_large_table(spark, tmp_path, monkeypatch, settings, wanted, pushed):
+    monkeypatch.setattr(stored, "SMALL_PART_BYTES", 0)
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(5000))
+    found = table.read(matching=spark.range(1000, 1000 + wanted))
+    assert pushed in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.id for row in found.collect()) == list(range(1000, 1000 + wanted))
+
+
+def test_a_late_event_reads_its_own_day_but_not_those_since(spark, tmp_path):
+    day, history = 86_400_000_000, AppendTable(spark, tmp_path)
+    append_by_day(history, spark.range(30).selectExpr("id", f"id * {day} + 5 AS micros"), 0)
+    # The files of the days in between are deliberately ruined, so reading one would fail.
+    for number in range(3, 29):
+        for file in tmp_path.glob(f"data/*/stored_day={number}/*.parquet"):
+            file.write_text("ruined")
+    spans = spark.range(2, 30, 27).selectExpr("id", f"id * {day} AS span_start", f"id * {day} + 9 AS span_end")
+    assert sorted(row.id for row in within_spans(history, spans, "id").collect()) == [2, 29]
+
+
+def test_only_the_latest_round_of_an_iteration_takes_room(spark):
+    rounds = Rounds(spark)
+    first = rounds.materialize(spark.range(3))
+    second = rounds.materialize(first.selectExpr("id + 1 AS id"))
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in first.inputFiles())
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]

@@ -19,11 +19,14 @@ from pyspark.sql.types import StructType
 from tillbook.operators.frames import project
 from tillbook.operators.joins import having_key_in, overlay
 from tillbook.operators.ranking import first_per_key
+from tillbook.session import configure
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import write_table
 
 MOST_UNCOMPACTED_PARTS = 32
 SMALL_PART_BYTES = 256 * 1024 * 1024
+# Up to this many wanted keys are handed to the scan one by one.
+MOST_LISTED_KEYS = 200
 
 
 class _Versioned:
@@ -68,18 +71,22 @@ class _Versioned:
     def _commit(self, version: int, manifest: Mapping) -> None:
         self._manifest_file(version).create_text(json.dumps(manifest))
 
-    def _entry(self, folders: Sequence[str], schema: StructType) -> dict:
-        return {"parts": [folder.removeprefix(f"{self.root}/") for folder in folders], "schema": schema.jsonValue()}
+    def _entry(self, folders: Sequence[str], schema: StructType, earlier: Mapping | None = None) -> dict:
+        """A table's parts, their bytes and its schema. Only parts that the ``earlier`` entry lacks are measured."""
+        parts = [folder.removeprefix(f"{self.root}/") for folder in folders]
+        sizes = {part: self._bytes(earlier or {}, [part]) for part in parts}
+        return {"parts": parts, "bytes": sizes, "schema": schema.jsonValue()}
 
-    def _bytes(self, parts: Sequence[str]) -> int:
-        return sum(Location(self.spark, f"{self.root}/{part}").size() for part in parts)
+    def _bytes(self, entry: Mapping, parts: Sequence[str]) -> int:
+        known = entry.get("bytes", {})
+        return sum(known.get(part) or Location(self.spark, f"{self.root}/{part}").size() for part in parts)
 
     def _read(self, entry: Mapping, chosen: slice = slice(None)) -> DataFrame:
         if not entry:
             raise FileNotFoundError(f"Nothing has been stored in {self.root} yet")
         schema = StructType.fromJson(entry["schema"])
         folders = [f"{self.root}/{part}" for part in entry["parts"][chosen]]
-        reader = self.spark.read.schema(schema)
+        reader = configure(self.spark, self._bytes(entry, entry["parts"][chosen])).read.schema(schema)
         if entry.get("partition_by"):
             return reader.option("basePath", f"{self.root}/data").parquet(*folders).select(schema.names)
         return reader.parquet(*folders)
@@ -122,7 +129,7 @@ class AppendTable(_Versioned):
         if batch_id is None or batch_id != manifest.get("batch_id"):
             folder = self.new_folder()
             rows.write.parquet(folder, partitionBy=partition_by)
-            entry = self._entry([*self._consolidated_parts(manifest), folder], rows.schema)
+            entry = self._entry([*self._consolidated_parts(manifest), folder], rows.schema, manifest)
             manifest = {**entry, "batch_id": batch_id, "partition_by": partition_by}
             self._commit(version + 1, manifest)
         return self._read(manifest, slice(-1, None))
@@ -132,7 +139,8 @@ class AppendTable(_Versioned):
 
     def _consolidated_parts(self, manifest: Mapping) -> list[str]:
         parts, recent = manifest.get("parts", []), slice(-MOST_UNCOMPACTED_PARTS, None)
-        if len(parts) < MOST_UNCOMPACTED_PARTS or self._bytes(parts[recent]) > SMALL_PART_BYTES * len(parts[recent]):
+        are_large = self._bytes(manifest, parts[recent]) > SMALL_PART_BYTES * len(parts[recent])
+        if len(parts) < MOST_UNCOMPACTED_PARTS or are_large:
             return parts
         folder = self.new_folder()
         self._read(manifest, recent).write.parquet(folder, partitionBy=manifest["partition_by"])
@@ -152,7 +160,7 @@ class KeyedTable(_Versioned):
 
     An upsert writes only the rows it changes, so it costs what the batch costs; readers take each
     key's latest row. After many upserts their parts are merged, and once they outweigh the first part
-    the whole table is rewritten.
+    the whole table is rewritten. Files are sorted by key, so looking up a few keys skips most of their pages.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
@@ -169,18 +177,21 @@ class KeyedTable(_Versioned):
     def prepare(self, rows: DataFrame, delete_flag: str | None = None) -> PreparedUpsert:
         """Write the rows of an :meth:`upsert`, but leave it to the caller to make them visible."""
         version = self.version()
-        return self._write_part(rows, delete_flag, version + 1, self._manifest(version).get("parts", []))
+        return self._write_part(rows, delete_flag, version + 1, self._manifest(version))
 
     def compact(self) -> None:
         """Rewrite the table as one part that holds exactly its current rows."""
-        self._write_part(self.read(), None, self.version() + 1, []).commit()
+        self._write_part(self.read(), None, self.version() + 1, {}).commit()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
         manifest = self._manifest(self.version())
         rows = self._read(manifest)
         if matching is not None:
-            rows = having_key_in(rows, matching, [column for column in self.key if column in matching.columns])
+            shared = [column for column in self.key if column in matching.columns]
+            if self._bytes(manifest, manifest["parts"]) > SMALL_PART_BYTES:
+                rows = _near_values_of(rows, matching, shared[0])
+            rows = having_key_in(rows, matching, shared)
             rows = first_per_key(rows, self.key, "_version DESC")
         elif len(manifest["parts"]) > 1:
             rows = overlay(self._read(manifest, slice(1)), self._latest_changes(manifest), self.key)
@@ -192,23 +203,30 @@ class KeyedTable(_Versioned):
     def _consolidate(self, version: int) -> None:
         manifest = self._manifest(version)
         base, *changes = manifest["parts"]
-        if self._bytes(changes) > self._bytes([base]):
+        if self._bytes(manifest, changes) > self._bytes(manifest, [base]):
             self.compact()
         else:
             folder = self.new_folder()
-            merged = write_table(self._latest_changes(manifest), folder)
-            self._commit(version + 1, self._entry([base, folder], merged.schema))
+            merged = write_table(self._latest_changes(manifest).sortWithinPartitions(*self.key), folder)
+            self._commit(version + 1, self._entry([base, folder], merged.schema, manifest))
 
-    def _write_part(
-        self, rows: DataFrame, delete_flag: str | None, version: int, earlier_parts: Sequence[str]
-    ) -> PreparedUpsert:
+    def _write_part(self, rows: DataFrame, delete_flag: str | None, version: int, earlier: Mapping) -> PreparedUpsert:
         columns = [column for column in rows.columns if column != delete_flag]
-        folder = self.new_folder()
-        part = write_table(project(rows, *columns, _version=f"{version}L", _deleted=delete_flag or "false"), folder)
+        folder, earlier_parts = self.new_folder(), earlier.get("parts", [])
+        marked = project(rows, *columns, _version=f"{version}L", _deleted=delete_flag or "false")
+        part = write_table(marked.sortWithinPartitions(*self.key), folder)
 
         def commit() -> None:
-            self._commit(version, self._entry([*earlier_parts, folder], part.schema))
+            self._commit(version, self._entry([*earlier_parts, folder], part.schema, earlier))
             if len(earlier_parts) >= MOST_UNCOMPACTED_PARTS:
                 self._consolidate(version)
 
         return PreparedUpsert(part.drop("_version", "_deleted"), commit)
+
+
+def _near_values_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` under a filter that reaches the scan: the wanted values if they are few, or else their range."""
+    values = [value for (value,) in wanted.select(column).dropna().distinct().take(MOST_LISTED_KEYS + 1)]
+    if len(values) <= MOST_LISTED_KEYS:
+        return rows.where(rows[column].isin(values))
+    return rows.where(rows[column].between(*wanted.selectExpr(f"min({column})", f"max({column})").first()))

@@ -9,7 +9,7 @@ from tillbook.operators.running import running
 from tillbook.silver import cleaning
 from tillbook.sources.inputs import stream_input
 from tillbook.sources.stored import AppendTable, KeyedTable
-from tillbook.streaming.job import StreamJob, within_spans
+from tillbook.streaming.job import StreamJob, append_by_day, within_spans
 
 MATCH_MICROS = 24 * 3_600_000_000
 
@@ -78,13 +78,13 @@ class CaptureMatch(StreamJob):
         return union_all([placements.dropna(), captures.dropna()])
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
-        facts = self.facts.append(batch, batch_id)
+        facts = append_by_day(self.facts, batch, batch_id)
         is_placement = "event_id IS NULL"
         if self.matches.exists():
             spans = summarize(
                 facts, "order_id", span_start=f"min(micros) - {MATCH_MICROS}", span_end=f"max(micros) + {MATCH_MICROS}"
             )
-            facts = self.keep(within_spans(self.facts.read(), spans, "order_id"))
+            facts = self.keep(within_spans(self.facts, spans, "order_id"))
             is_placement += f" AND micros + {MATCH_MICROS} <= span_end"
         self.matches.upsert(match_captures(facts.where(is_placement), facts.where("event_id IS NOT NULL")))
 

@@ -7,10 +7,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.frames import literal_rows, summarize
+from tillbook.operators.frames import literal_rows, project, summarize
 from tillbook.operators.joins import lookup
 from tillbook.session import configure
 from tillbook.sources.scratch import scratch_folder, scratch_scope
+from tillbook.sources.stored import AppendTable
+
+_MICROS_PER_DAY = 86_400_000_000
 
 
 class StreamJob(ABC):
@@ -66,12 +69,25 @@ class StreamJob(ABC):
         return self.spark.read.schema(batch.schema).parquet(folder)
 
 
-def within_spans(history: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+def append_by_day(history: AppendTable, rows: DataFrame, batch_id: int | None) -> DataFrame:
+    """Append rows in one folder per day of their ``micros``, and return them as stored."""
+    dated = project(rows, "*", stored_day=f"micros DIV {_MICROS_PER_DAY}")
+    return history.append(dated, batch_id, partition_by="stored_day").drop("stored_day")
+
+
+def within_spans(history: AppendTable, spans: DataFrame, key: str) -> DataFrame:
     """The rows of ``history`` whose ``micros`` lie from ``span_start`` to ``span_end`` of their key's span.
 
-    The overall bounds are pushed into the scan, so stored files of other times are not read, and a
-    micro-batch costs in proportion to how late its events are rather than to all history.
+    Only the days that some span touches are read, so one late event costs its own day, not the weeks since.
     """
-    bounds = summarize(spans, start="coalesce(min(span_start), 0)", end="coalesce(max(span_end), 0)").first()
-    recent = history.where(history.micros.between(bounds.start, bounds.end))
-    return lookup(recent, spans, [key], "inner").where("micros BETWEEN span_start AND span_end")
+    bounds = project(spans, first=f"span_start DIV {_MICROS_PER_DAY}", last=f"span_end DIV {_MICROS_PER_DAY}")
+    # At most one row per calendar day, however large the batch is.
+    stretches: list[list[int]] = []
+    for first, last in sorted(summarize(bounds, "first", last="max(last)").collect()):
+        if stretches and first <= stretches[-1][1] + 1:
+            stretches[-1][1] = max(stretches[-1][1], last)
+        else:
+            stretches.append([first, last])
+    touched = " OR ".join(f"stored_day BETWEEN {first} AND {last}" for first, last in stretches) or "false"
+    nearby = history.read().where(touched).drop("stored_day")
+    return lookup(nearby, spans, [key], "inner").where("micros BETWEEN span_start AND span_end")

@@ -10,7 +10,7 @@ from tillbook.silver import cleaning
 from tillbook.sources.inputs import stream_input
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stored import AppendTable, KeyedTable
-from tillbook.streaming.job import StreamJob, within_spans
+from tillbook.streaming.job import StreamJob, append_by_day, within_spans
 
 LONGEST_PAUSE_MICROS = 30 * 60 * 1_000_000
 
@@ -59,7 +59,7 @@ class WebVisits(StreamJob):
         ).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
-        arrived = self.events.append(batch, batch_id)
+        arrived = append_by_day(self.events, batch, batch_id)
         if not self.visits.exists():
             self.visits.upsert(cut_into_visits(arrived))
             return
@@ -79,7 +79,7 @@ class WebVisits(StreamJob):
         stretches = union_all([touched, project(arrived, "session_id", start="micros", end="micros")])
         spans = summarize(stretches, "session_id", span_start="min(start)", span_end="max(end)")
 
-        visits = cut_into_visits(within_spans(self.events.read(), spans, "session_id"))
+        visits = cut_into_visits(within_spans(self.events, spans, "session_id"))
         changes = project(visits.join(touched.select(*_KEY), _KEY, "full"), "*", is_replaced="visit_end IS NULL")
         self.visits.upsert(changes, delete_flag="is_replaced")
 
