@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tillbook.gold.products import with_active_category
 from tillbook.models.demand import forecast_week, product_demand_forecast
-from tillbook.models.recommendations import product_links, product_recommendations, recommend
+from tillbook.models.recommendations import best_new_products, product_recommendations, recommend
 from tillbook.models.return_risk import order_features, return_risk_model, score_returns
 from tillbook.models.segments import customer_value_segments, value_segments
 from tillbook.operators.frames import literal_rows, project
@@ -111,28 +111,50 @@ def test_equal_customers_share_a_segment(spark, customers):
     assert [row.segment for row in value_segments(orders).collect()] == [0] * customers
 
 
-def test_recommendations_are_the_best_of_all_new_products_and_beat_chance(spark, sample_with_silver, tables):
-    owned, later = defaultdict(set), defaultdict(set)
+def test_recommendations_are_the_best_of_all_new_products(spark):
+    random = np.random.default_rng(0)
+    likings, appeals = (random.random(shape, np.float32).tolist() for shape in ((30, 4), (60, 4)))
+    owned = [set(random.choice(60, size, replace=False).tolist()) for size in random.integers(1, 59, 30)]
+    expected = []
+    for customer, own in enumerate(owned):
+        scores = {new: float(max(np.multiply(likings[customer], appeals[new]))) for new in set(range(60)) - own}
+        best = sorted(scores, key=scores.get, reverse=True)[:5]
+        expected += [(customer, product, scores[product], place) for place, product in enumerate(best, start=1)]
+
+    pairs = [(customer, product) for customer, own in enumerate(owned) for product in own]
+    learned = "{} INT, purchases BIGINT, weights ARRAY<FLOAT>"
+    found = best_new_products(
+        spark.createDataFrame(pairs, "customer_id INT, product_id INT"),
+        spark.createDataFrame(zip(range(30), map(len, owned), likings), learned.format("customer_id")),
+        spark.createDataFrame(zip(range(60), [1] * 60, appeals), learned.format("product_id")),
+        count=5,
+    )
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_best_seller_leads_to_its_many_weak_companions_rather_than_to_popular_products(spark):
+    lines = [(f"fan{number}", product) for number in range(120) for product in ("best seller", f"companion{number}")]
+    lines += [(f"other{number}", f"popular{(number + step) % 8}") for number in range(80) for step in range(3)]
+    rows = spark.createDataFrame([*lines, ("new", "best seller")], "customer_id STRING, product_id STRING")
+    found = recommend(rows, tastes=2).where("customer_id IN ('new', 'other0')").collect()
+    kinds = Counter((row.customer_id, row.product_id.rstrip("0123456789")) for row in found if row.score > 0)
+    assert kinds == {("new", "companion"): 5, ("other0", "popular"): 5}
+
+
+def test_recommendations_are_new_personal_and_beat_chance(spark, sample_with_silver, tables):
+    owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(dict)
     for line in tables["dated_lines"].collect():
         (owned if line.order_date < HELD_OUT_FROM else later)[line.customer_id].add(line.product_id)
     buyers = Counter(product for products in owned.values() for product in products)
-    links = {
-        row[:2]: row.strength
-        for row in product_links(tables["dated_lines"].where(f"order_date < '{HELD_OUT_FROM}'")).collect()
-    }
-
-    expected = []
-    for customer, products in owned.items():
-        scores = {
-            candidate: buyers[candidate] / buyers.total() + sum(
-                links.get((own, candidate), 0) for own in products
-            ) / len(products)
-            for candidate in buyers.keys() - products
-        }
-        for position, product in enumerate(sorted(scores, key=lambda name: (-scores[name], name))[:5], start=1):
-            expected.append((customer, position, product, scores[product], product in later[customer]))
-    rows = product_recommendations(spark, sample_with_silver).collect()
-    assert_same_rows(rows, expected)
+    rows = sorted(product_recommendations(spark, sample_with_silver).collect())
+    for row in rows:
+        offered[row.customer_id][row.product_id] = row.score
+        assert row.bought_later == (row.product_id in later[row.customer_id])
+    for customer, own in owned.items():
+        scores = list(offered[customer].values())
+        assert offered[customer].keys() <= buyers.keys() - own and len(scores) == 5
+        assert scores == sorted(scores, reverse=True) and scores[0] > 0
+    assert len({tuple(offers.values()) for offers in offered.values()}) >= len(set(map(frozenset, owned.values())))
 
     chance = np.mean([len(later[name] & buyers.keys() - own) / len(buyers.keys() - own) for name, own in owned.items()])
     assert np.mean([row.bought_later for row in rows]) >= 2 * chance

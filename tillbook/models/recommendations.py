@@ -1,73 +1,77 @@
-"""Recommend to each customer products they have not bought yet."""
+"""Recommend to each customer products they have not bought yet.
+
+MLlib's implicit ALS factorises who bought what into non-negative *tastes*. It learns from every
+purchase, in time linear in their number, and never pairs products with one another.
+"""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics.baskets import pair_lift
-from tillbook.functions.arithmetic import fixed_point
-from tillbook.operators.frames import project, summarize, union_all
+from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_per_key
-from tillbook.operators.running import running
+from tillbook.operators.running import running_in_blocks
+from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize
 from tillbook.warehouse import open_tables
 
-# A weaker link says little that popularity does not. A product's links sum to at most 1, so it has at most 50.
-WEAKEST_LINK = 0.02
+TASTES = 16
 
+_PURCHASES_PER_BLOCK = 2_000_000
 _RANKS_PER_ROW = 1024
+_SIDES = ("customer_id", "product_id")
+
 
+def learn_tastes(bought: DataFrame, tastes: int = TASTES) -> tuple[DataFrame, DataFrame]:
+    """For customers and for products: their ``purchases``, and their ``weights``, one per taste."""
 
-def product_links(lines: DataFrame) -> DataFrame:
-    """The ``strength`` with which a basket holding ``product_id`` leads to a ``companion``, as a probability."""
-    both_ways = "stack(2, product_a, orders_a, product_b, product_b, orders_b, product_a)"
-    directed = materialize(
-        pair_lift(lines).selectExpr("pair_orders", f"{both_ways} AS (product_id, orders, companion)")
+    def numbered(key: str) -> DataFrame:
+        counted = summarize(bought, key, purchases="count(*)", one="1")
+        return materialize(running_in_blocks(counted, [], [key], id=("sum", "one")).drop("one"))
+
+    customers, products = in_parallel(bought.sparkSession, numbered, _SIDES)
+    blocks = math.ceil(bought.count() / _PURCHASES_PER_BLOCK)
+    if not blocks:
+        return project(customers, "*", weights="array(0F)"), project(products, "*", weights="array(0F)")
+    pairs = lookup(bought, project(customers, "customer_id", user="id"), ["customer_id"])
+    pairs = lookup(pairs, project(products, "product_id", item="id", rating="1F"), ["product_id"])
+    learner = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=10, regParam=0.5, seed=0)
+    model = learner.setNumBlocks(blocks).fit(pairs)
+    return tuple(
+        materialize(side.join(factors.withColumnRenamed("features", "weights"), "id"))
+        for side, factors in ((customers, model.userFactors), (products, model.itemFactors))
     )
-    totals = summarize(directed, "product_id", total="greatest(sum(pair_orders), max(orders))")
-    links = project(lookup(directed, totals, ["product_id"]), "product_id", "companion", strength="pair_orders / total")
-    return links.where(f"strength >= {WEAKEST_LINK}")
 
 
-def recommend(lines: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` best products for each customer among all that they have not bought.
+def recommend(lines: DataFrame, count: int = 5, tastes: int = TASTES) -> DataFrame:
+    """The ``count`` best products for each customer among all that they have not bought."""
+    bought = materialize(lines.select(*_SIDES).distinct())
+    return best_new_products(bought, *learn_tastes(bought, tastes), count)
+
 
-    A product's score is its share of all purchases plus the mean strength of the links to it from the
-    customer's own products. No customer is scored against the whole range: an unlinked product scores
-    by popularity alone, so for someone with n products only the n + ``count`` most popular can win.
+def best_new_products(bought: DataFrame, customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Score a product by the taste that it shares most with the customer, and keep the best that are new.
+
+    The result is that of scoring the whole range, but nobody is paired with it: for someone with n
+    products, only the first n + ``count`` of each taste can win.
     """
-    bought = materialize(lines.select("customer_id", "product_id").distinct())
-    buyers = summarize(bought, "product_id", buyers="count(*)", rarity="-count(*)", one="1")
-    popularity = materialize(running(buyers, [], ["rarity", "product_id"], rank=("sum", "one")))
-    customers = summarize(bought, "customer_id", owned="count(*)")
+    spread = products.selectExpr("product_id", "-purchases AS rarity", "posexplode(weights) AS (taste, appeal)")
+    spread = project(spread, "*", weakness="-appeal", one="1L")
+    ranked = running_in_blocks(spread, ["taste"], ["weakness", "rarity", "product_id"], rank=("sum", "one"))
 
-    ranks = customers.selectExpr("*", f"explode(sequence(1, owned + {count}, {_RANKS_PER_ROW})) AS start").selectExpr(
-        "customer_id", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, owned + {count}))) AS rank"
-    )
-    linked = lookup(lookup(bought, customers, ["customer_id"]), product_links(lines), ["product_id"], "inner")
-    candidates = summarize(
-        union_all(
-            [
-                lookup(ranks, popularity, ["rank"], "inner").select("customer_id", "product_id"),
-                project(linked, "customer_id", product_id="companion", pull=fixed_point("strength / owned")),
-                project(bought, "*", is_owned="true"),
-            ]
-        ),
-        "customer_id",
-        "product_id",
-        pull="double(coalesce(sum(pull), 0))",
-        is_owned="count(is_owned) > 0",
-    )
-    scored = project(
-        lookup(candidates.where("NOT is_owned"), popularity, ["product_id"]),
-        "customer_id",
-        "product_id",
-        score=f"pull + buyers / {max(bought.count(), 1)}",
-    )
-    return top_per_key(scored, ["customer_id"], "score DESC, product_id", count)
+    likings = customers.selectExpr("*", f"purchases + {count} AS depth", "posexplode(weights) AS (taste, liking)")
+    # The first taste always takes part, so that there are candidates even if all weights are 0.
+    likings = likings.where("liking > 0 OR taste = 0")
+    starts = project(likings, "*", start=f"explode(sequence(1, depth, {_RANKS_PER_ROW}))")
+    wanted = project(starts, "*", rank=f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))")
+    candidates = lookup(wanted, ranked, ["taste", "rank"], "inner")
+    scored = summarize(candidates, *_SIDES, score="max(double(liking) * appeal)")
+    return top_per_key(scored.join(bought, list(_SIDES), "left_anti"), ["customer_id"], "score DESC, product_id", count)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = date(2025, 4, 14)) -> DataFrame:
