@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tillbook.gold.campaigns import campaign_days
 from tillbook.gold.customers import customer_days
 from tillbook.gold.executive import data_freshness, executive_days, stockout_rates
@@ -36,6 +38,12 @@ GOLD_RECIPES = {
     ),
 }
 
+# For reports that no gate protects, whose sums would silently skip an order with a figure that overflowed.
+UNGATED_GOLD_RECIPES = {
+    **GOLD_RECIPES,
+    "order_facts": replace(GOLD_RECIPES["order_facts"], build=lambda *inputs: ORDER_360.insist(order_facts(*inputs))),
+}
+
 # The silver tables that gold is made from.
 GOLD_INPUTS = tuple(
     dict.fromkeys(name for recipe in GOLD_RECIPES.values() for name in recipe.inputs if name not in GOLD_RECIPES)

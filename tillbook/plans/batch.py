@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -113,7 +113,7 @@ class BatchRun:
 
     def build_gold(self) -> None:
         """Replace the gold tables from stored silver, provided that they pass their gate."""
-        publish_gold(draft_gold(self.warehouse.silver.tables(), self.run_id), self.warehouse.gold)
+        publish_gold(draft_gold(self.warehouse.silver.tables(), self.run_id, self.warehouse.gold))
 
     def validate_gold(self) -> Mapping[str, int]:
         """Check gold as its readers now see it, and count its rows."""

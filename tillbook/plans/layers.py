@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.bronze.records import Bronze
 from tillbook.functions.arithmetic import money_total
@@ -14,7 +16,7 @@ from tillbook.functions.parsing import quoted
 from tillbook.gold.schema import GOLD_TABLES
 from tillbook.gold.tables import GOLD_INPUTS, GOLD_RECIPES
 from tillbook.operators.frames import project, summarize, union_all
-from tillbook.plans.recipes import Tables
+from tillbook.plans.recipes import Recipe, Tables
 from tillbook.quality.checks import QualityError, enforce
 from tillbook.quality.gates import gold_checks, join_key_checks, read_back_checks, require_tables
 from tillbook.session import in_parallel
@@ -50,17 +52,31 @@ def rebuild_silver(bronze: Bronze, layer: Layer) -> dict[str, DataFrame]:
     return publish_silver(bronze, layer)
 
 
+def stored_silver(
+    spark: SparkSession, data_dir: str, stored: Layer, spare: Layer, names: Sequence[str] = SILVER_TABLES
+) -> dict[str, DataFrame]:
+    """The ``stored`` tables if all named ones are among them; else those are built anew in ``spare``."""
+    tables = stored.tables()
+    return tables if tables.keys() >= set(names) else publish_silver(open_bronze(spark, data_dir), spare, names)
+
+
 @dataclass(frozen=True)
 class GoldDraft:
-    """The five gold tables in their published form, built but not yet visible to anyone."""
+    """The five gold tables, written to a ``folder`` of their ``layer`` that no reader sees yet."""
 
+    layer: Layer
+    folder: str
     tables: Mapping[str, DataFrame]
+    built_rows: Mapping[str, int]
     silver_orders: DataFrame
     run_id: str
 
 
-def draft_gold(silver: Mapping[str, DataFrame], run_id: str | None = None) -> GoldDraft:
-    """Build gold from stored silver. Without a ``run_id``, rows carry the one that most orders have."""
+def draft_gold(silver: Mapping[str, DataFrame], run_id: str | None = None, layer: Layer | None = None) -> GoldDraft:
+    """Build gold from stored silver. Without a ``run_id``, rows carry the one that most orders have.
+
+    Each table is written once, in ranges of date and key, so a question about one day skips the other files.
+    """
     require_tables("silver", silver, GOLD_INPUTS)
     orders = silver["orders"]
     commonest_run = summarize(orders, run_id="mode(run_id, true)").first().run_id
@@ -68,27 +84,33 @@ def draft_gold(silver: Mapping[str, DataFrame], run_id: str | None = None) -> Go
         raise QualityError("Silver holds no accepted orders, so there is nothing to build gold from")
     enforce("The join key check", join_key_checks(silver))
 
-    run_id = run_id or commonest_run
-    built = Tables(orders.sparkSession, GOLD_RECIPES, silver).named(GOLD_TABLES, reread=True)
-    stamped = {
-        name: project(GOLD_TABLES[name].conform(rows), "*", run_id=quoted(run_id)) for name, rows in built.items()
+    run_id, layer = run_id or commonest_run, layer or Warehouse(orders.sparkSession).gold
+    folder, counters = layer.new_folder(), {name: Observation() for name in GOLD_TABLES}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        table = GOLD_TABLES[name]
+        order = list(dict.fromkeys([table.date_column, *table.key]))
+        stamped = project(table.conform(rows), "*", run_id=quoted(run_id))
+        laid_out = stamped.repartitionByRange(*order).sortWithinPartitions(*order)
+        return layer.write(laid_out.observe(counters[name], F.count("*").alias("rows")), folder, name)
+
+    recipes = {f"written_{name}": Recipe(partial(write, name), (name,), writes_itself=True) for name in GOLD_TABLES}
+    figures = GOLD_RECIPES["executive_kpis_daily"]
+    inputs = tuple(f"written_{name}" if name in GOLD_TABLES else name for name in figures.inputs)
+    derivable = {**GOLD_RECIPES, **recipes, "executive_kpis_daily": replace(figures, inputs=inputs)}
+    written = dict(zip(GOLD_TABLES, Tables(orders.sparkSession, derivable, silver).tables(*recipes)))
+    return GoldDraft(layer, folder, written, {name: counters[name].get["rows"] for name in written}, orders, run_id)
+
+
+def publish_gold(draft: GoldDraft) -> dict[str, DataFrame]:
+    """Make the draft the stored gold and return its tables, or raise and leave stored gold as it was."""
+    gates = {
+        "The gold quality gate": partial(gold_checks, draft.tables, draft.silver_orders),
+        "The read-back of gold": partial(read_back_checks, draft.tables, draft.built_rows),
     }
-    return GoldDraft(stamped, orders, run_id)
-
-
-def publish_gold(draft: GoldDraft, layer: Layer) -> dict[str, DataFrame]:
-    """Replace the five stored gold tables and return them, or raise and leave them as they were."""
-    enforce("The gold quality gate", gold_checks(draft.tables, draft.silver_orders))
-    folder = layer.new_folder()
-
-    def write(name: str) -> DataFrame:
-        # In date order, Parquet statistics let a question about recent days skip the older ones.
-        return layer.write(draft.tables[name].sortWithinPartitions(GOLD_TABLES[name].date_column), folder, name)
-
-    written = dict(zip(draft.tables, in_parallel(layer.spark, write, draft.tables)))
-    enforce("The read-back of gold", read_back_checks(written, draft.tables))
-    layer.publish({name: (f"{folder}/{name}", rows.schema) for name, rows in written.items()})
-    return layer.tables()
+    in_parallel(draft.layer.spark, lambda gate: enforce(gate, gates[gate]()), gates)
+    draft.layer.publish({name: (f"{draft.folder}/{name}", rows.schema) for name, rows in draft.tables.items()})
+    return draft.layer.tables()
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,14 +129,14 @@ def silver_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def gold_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild, check and publish the five gold tables; returns the size, dates and gross revenue of each.
 
-    Gold reads stored silver only; a warehouse without any first gets it from the folder's bronze.
+    Gold reads stored silver only; a warehouse that lacks any of it first gets it from the folder's bronze.
     If a check fails, ``published`` is false and the figures describe the tables that were held back.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    silver = warehouse.silver.tables() or publish_silver(open_bronze(spark, data_dir), warehouse.silver, GOLD_INPUTS)
-    draft = draft_gold(silver)
+    silver = stored_silver(spark, data_dir, warehouse.silver, warehouse.silver, GOLD_INPUTS)
+    draft = draft_gold(silver, layer=warehouse.gold)
     try:
-        tables, published = publish_gold(draft, warehouse.gold), "true"
+        tables, published = publish_gold(draft), "true"
     except QualityError as error:
         _LOG.error("Gold was not published: %s", error)
         tables, published = draft.tables, "false"

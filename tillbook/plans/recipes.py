@@ -22,6 +22,7 @@ class Recipe:
         rereads: the inputs that ``build`` scans more than once.
         is_cheap: repeating the work costs less than storing the result.
         is_summary: the result is so small that it is always stored, which lets its work start early.
+        writes_itself: ``build`` stores the table and returns it as stored.
         partition_by: the folder columns of the table if it is stored.
     """
 
@@ -30,10 +31,11 @@ class Recipe:
     rereads: tuple[str, ...] = ()
     is_cheap: bool = False
     is_summary: bool = False
+    writes_itself: bool = False
     partition_by: tuple[str, ...] = ()
 
     def is_worth_storing(self, reads: int) -> bool:
-        return self.is_summary or (reads > 1 and not self.is_cheap)
+        return self.is_summary or (reads > 1 and not self.is_cheap and not self.writes_itself)
 
 
 class Tables:

@@ -140,13 +140,12 @@ def gold_checks(gold: Mapping[str, DataFrame], silver_orders: DataFrame) -> Data
     )
 
 
-def read_back_checks(written: Mapping[str, DataFrame], built: Mapping[str, DataFrame]) -> DataFrame:
+def read_back_checks(written: Mapping[str, DataFrame], built_rows: Mapping[str, int]) -> DataFrame:
     """Each written gold table has as many rows as were built, and all its mandatory values."""
-    measures = [
-        measure(rows, **{f"rows_{name}": "count(*)", f"nulls_{name}": _null_cells(name)})
+    return report(
+        measure(rows, **{f"lost_rows_{name}": f"{built_rows[name]} - count(*)", f"nulls_{name}": _null_cells(name)})
         for name, rows in written.items()
-    ]
-    return report([*measures, *(expect(rows, **{f"rows_{name}": "count(*)"}) for name, rows in built.items())])
+    )
 
 
 def published_gold_checks(gold: Mapping[str, DataFrame], silver_orders: DataFrame, run_id: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.gold.schema import GOLD_TABLES
-from tillbook.plans.layers import publish_silver
+from tillbook.plans.layers import stored_silver
 from tillbook.quality.gates import bronze_checks, captured_cancellations, gold_checks, silver_checks
 from tillbook.warehouse import Warehouse, open_bronze, open_tables
 
@@ -18,16 +18,16 @@ def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stored silver is fit for gold. In a batch run, a FAIL keeps gold unbuilt.
 
-    If the folder has no stored silver, the layer is first built and stored in the scratch folder.
+    If the folder lacks any stored silver table, the layer is first built and stored in the scratch folder.
     """
-    bronze = open_bronze(spark, data_dir)
-    silver = Warehouse(spark, data_dir).silver.tables() or publish_silver(bronze, Warehouse(spark).silver)
-    return silver_checks(silver, bronze)
+    silver = stored_silver(spark, data_dir, Warehouse(spark, data_dir).silver, Warehouse(spark).silver)
+    return silver_checks(silver, open_bronze(spark, data_dir))
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the gold tables may be published. In a batch run, a FAIL leaves stored gold as it was."""
-    orders, *gold = open_tables(spark, data_dir).tables("orders", *GOLD_TABLES, reread=list(GOLD_TABLES))
+    tables = open_tables(spark, data_dir, is_gated=True)
+    orders, *gold = tables.tables("orders", *GOLD_TABLES, reread=list(GOLD_TABLES))
     return gold_checks(dict(zip(GOLD_TABLES, gold)), orders)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze.records import Bronze, BronzeEvidence, BronzeTables
-from tillbook.gold.tables import GOLD_RECIPES
+from tillbook.gold.tables import GOLD_RECIPES, UNGATED_GOLD_RECIPES
 from tillbook.plans.recipes import Tables
 from tillbook.session import configure
 from tillbook.silver.tables import silver_recipes
@@ -27,9 +27,13 @@ class Warehouse:
         self.ops_folder = f"{self.root}/ops"
 
 
-def derive_tables(bronze: Bronze, stored: Mapping[str, DataFrame] | None = None) -> Tables:
-    """All silver and gold tables over ``bronze``, each derived when first needed unless it is ``stored``."""
-    return Tables(bronze.spark, {**silver_recipes(bronze), **GOLD_RECIPES}, stored)
+def derive_tables(bronze: Bronze, stored: Mapping[str, DataFrame] | None = None, is_gated: bool = False) -> Tables:
+    """All silver and gold tables over ``bronze``, each derived when first needed unless it is ``stored``.
+
+    An order's figure that overflows its column is null if a gate is going to see it, and else an error.
+    """
+    gold_recipes = GOLD_RECIPES if is_gated else UNGATED_GOLD_RECIPES
+    return Tables(bronze.spark, {**silver_recipes(bronze), **gold_recipes}, stored)
 
 
 def open_bronze(spark: SparkSession, data_dir: str) -> Bronze:
@@ -38,7 +42,8 @@ def open_bronze(spark: SparkSession, data_dir: str) -> Bronze:
     return BronzeEvidence(evidence.read()) if evidence.exists() else BronzeTables(spark, data_dir)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+def open_tables(spark: SparkSession, data_dir: str, is_gated: bool = False) -> Tables:
     """The silver and gold tables of ``data_dir``: as published there, or else derived from its bronze."""
     warehouse = Warehouse(spark, data_dir)
-    return derive_tables(open_bronze(spark, data_dir), {**warehouse.silver.tables(), **warehouse.gold.tables()})
+    stored = {**warehouse.silver.tables(), **warehouse.gold.tables()}
+    return derive_tables(open_bronze(spark, data_dir), stored, is_gated)
