@@ -8,7 +8,8 @@ import pytest
 
 from tillbook.operators.frames import literal_rows
 from tillbook.questions.answering import answer_requests, run_suite, suite_answers
-from tillbook.questions.catalog import BREAKDOWN, QUESTIONS
+from tillbook.questions.breakdowns import as_breakdown, with_form
+from tillbook.questions.catalog import BREAKDOWN, QUESTIONS, proposed_statement
 from tillbook.questions.queries import open_service
 from tillbook.questions.results import as_json, profile_columns
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService, RefusedStatement
@@ -64,6 +65,8 @@ def test_row_limits_out_of_range_are_refused(service, row_limit):
         "SELECT * FROM gold.order_360, parquet.`{folder}/raw_orders.parquet`",
         "SELECT * FROM gold.order_360, private_view",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.name') FROM gold.order_360",
+        "WITH t AS (SELECT (SELECT try_reflect('java.util.UUID', 'randomUUID')) FROM gold.order_360) SELECT * FROM t",
+        "SELECT IDENTIFIER('java_' || 'method')('java.util.UUID', 'randomUUID') FROM gold.order_360",
         "SELECT TRANSFORM(order_id) USING /* */ 'cat' FROM gold.order_360",
     ],
 )
@@ -80,6 +83,67 @@ def test_a_statement_that_outlasts_the_time_limit_is_cancelled(spark, service):
     (endless,) = impatient.check(["SELECT max(hash(order_id, id)) FROM gold.order_360, range(1000000000000)"])
     with pytest.raises(STATEMENT_ERRORS, match="cancelled"):
         impatient.fetch(endless, 1)
+    with pytest.raises(STATEMENT_ERRORS, match="cancelled"):
+        impatient.answer(endless.safe_sql)
+    assert [row.status for row in answers(impatient, {"sql_text": endless.safe_sql})] == ["FAILED"]
+    assert service.statement_seconds is None
+
+
+def test_statements_mean_what_they_say(service):
+    orders = service.gold["order_360"].collect()
+    refunded, placed = sum(row.refunded_amount > 0 for row in orders), sum(row.order_status == "PLACED" for row in orders)
+    hiding_name = (
+        "WITH order_360 AS (SELECT * FROM gold.order_360 WHERE refunded_amount > 0) "
+        "SELECT (SELECT count(*) FROM order_360) AS refunded, count(*) AS all_orders FROM gold.order_360"
+    )
+    expected = {
+        hiding_name: (refunded, len(orders)),
+        "SELECT count(*) AS n -- today's orders\nFROM gold.order_360 WHERE order_status = 'PLACED'": (placed,),
+        "SELECT 'paid using card' AS note, count(*) AS n FROM gold.order_360": ("paid using card", len(orders)),
+        "SELECT order_id AS identifier FROM gold.order_360 ORDER BY 1": (min(row.order_id for row in orders),),
+    }
+    assert {statement: service.answer(statement, 1).first()[1:] for statement in expected} == expected
+
+
+def test_proposals_honour_the_words_of_a_question_or_decline(spark):
+    summed = "SELECT sales_channel, SUM(net_revenue) AS total FROM gold.order_360{} GROUP BY sales_channel ORDER BY total {}"
+    asked = "net revenue by sales channel"
+    expected = {
+        **{
+            f"{asked} {word} 2025-03-01": summed.format(f" WHERE order_date {sign} DATE '2025-03-01'", "DESC")
+            for word, sign in {"since": ">=", "before": "<", "on": "=", "after": ">", "on or before": "<="}.items()
+        },
+        f"Average {asked}": summed.format("", "DESC").replace("SUM", "AVG").replace("total", "average"),
+        "which sales channel has the lowest net revenue": summed.format("", "ASC NULLS LAST"),
+        **dict.fromkeys(
+            f"{asked} {more}"
+            for more in ("around 2025-03-01", "from 2025-03-01 until 2025-03-09", "last week", "top 3", "and store id")
+        ),
+    }
+    questions = literal_rows(spark, [{"question": question} for question in expected], "question STRING")
+    assert dict(questions.selectExpr("question", proposed_statement("question")).collect()) == expected
+
+
+def test_a_repair_sees_the_failure_and_an_answer_says_what_it_rests_on(service):
+    def repair(question: str, failed: str, error: str) -> str:
+        return f"IF(contains({error}, 'ordr_id'), replace({failed}, 'ordr_id', {question}), NULL)"
+
+    broken = "SELECT ordr_id FROM gold.order_360 WHERE 'gold.product_daily' IN (SELECT customer_id FROM gold.customer_daily)"
+    request = {"request_id": 1, "question": "order_id", "sql_text": broken}
+    row = answer_requests(literal_rows(service.spark, [request], SCHEMAS["question_log"]), service, repair=repair).first()
+    assert (row.status, row.attempts, row.answer, row.columns) == ("ANSWERED", 2, "[]", ["order_id"])
+    assert row.tables_used == ["gold.customer_daily", "gold.order_360"]
+
+
+def test_a_breakdown_is_known_by_its_plan_and_not_by_its_spelling(service):
+    respelled = (
+        "select o.store_id shop, sum(o.NET_REVENUE) takings /* note */ from gold.order_360 o "
+        "where '2025-03-01' <= order_date group by 1 order by 2 desc"
+    )
+    others = [respelled.replace(*change) for change in (("<=", "<"), ("sum(", "max("), ("desc", "desc limit 1"))]
+    statements = literal_rows(service.spark, [{"safe_sql": text} for text in (respelled, *others)], "safe_sql STRING")
+    found, *unlike = (as_breakdown(row.form, service) for row in with_form(statements).collect())
+    assert (found["measure"], found["columns"], unlike) == ("net_revenue", ["shop", "takings"], [None] * 3)
 
 
 def test_values_of_any_type_become_json(spark):

@@ -69,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="a warehouse, or a folder of input tables")
         command.add_argument("--rows", type=int, default=DEFAULT_ROW_LIMIT, help="rows to show or to answer with")
         command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
+    for command in (ask, sql):
+        command.add_argument("--seconds", type=float, help="cancel the statement after this long")
     return parser
 
 
@@ -82,9 +84,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "query":
         result = named_queries()[options.name](spark, options.data)
     elif options.command == "ask":
-        result = question_queries.ask(spark, options.data, options.question, options.rows)
+        result = question_queries.ask(spark, options.data, options.question, options.rows, options.seconds)
     else:
-        result = question_queries.bounded_answer(spark, options.data, options.statement, options.rows)
+        result = question_queries.bounded_answer(spark, options.data, options.statement, options.rows, options.seconds)
     if options.output:
         result.write.parquet(options.output)
     else:

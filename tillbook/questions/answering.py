@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import quoted
 from tillbook.operators.frames import literal_rows, project, summarize, union_all
 from tillbook.operators.joins import lookup
-from tillbook.questions.breakdowns import answer_breakdowns, recognize
-from tillbook.questions.catalog import QUESTIONS, proposed_statement
+from tillbook.operators.running import running_in_blocks
+from tillbook.questions.breakdowns import BREAKDOWN_SCHEMA, answer_breakdowns, as_breakdown, with_form
+from tillbook.questions.catalog import QUESTIONS, proposed_statement, repaired_statement
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
 from tillbook.questions.results import as_json
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService
 from tillbook.session import in_parallel
+from tillbook.sources.files import Location
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.stored import AppendTable
 
@@ -25,27 +28,39 @@ _LOG = logging.getLogger(__name__)
 STATEMENTS_PER_CHUNK = 256
 
 _REQUEST = ("request_id", "question", "max_rows")
-_OUTCOME_SCHEMA = "safe_sql STRING, rows ARRAY<STRING>, error STRING"
+_OUTCOME = ("safe_sql", "columns", "tables_used", "rows")
 
 
 def answer_requests(
-    requests: DataFrame, service: GoldService, propose: Callable[[str], str] = proposed_statement
+    requests: DataFrame,
+    service: GoldService,
+    propose: Callable[[str], str] = proposed_statement,
+    repair: Callable[[str, str, str], str] = repaired_statement,
 ) -> DataFrame:
-    """One row per request of a question log, with its outcome and its answer as a JSON array.
+    """One row per request of a question log, with its outcome, its answer as a JSON array, and what that rests on.
 
-    The first statement is the logged ``sql_text``; without one, ``propose`` makes it. ``propose``
-    maps the SQL expression of a question to that of a statement, and may call a language model
-    through a registered function. If the statement fails while running, it is asked once for another.
+    The first statement is the logged ``sql_text``; without one, ``propose`` makes it from the question.
+    If it fails while running, ``repair`` is shown the question, the failed statement and its error, and
+    may offer one other. Both map SQL expressions to that of a statement, and may call a language model
+    through a registered function. A log may also carry an ``explanation`` of its statement's metric, and a
+    ready ``repair``, a struct of ``sql_text`` and ``explanation``, which goes first.
 
     ``status`` is ANSWERED, BAD_ROW_LIMIT, REFUSED by the guard, or FAILED; ``detail`` says why.
     """
-    first = _attempt(project(requests, *_REQUEST, sql_text=f"coalesce(sql_text, {propose('question')})"), service)
-    first = materialize(project(first, "*", attempts="1", retry_sql=f"IF(error IS NULL, NULL, {propose('question')})"))
-    outcomes = first.where("retry_sql IS NULL")
-    retries = project(first.where("retry_sql IS NOT NULL"), *_REQUEST, sql_text="retry_sql", first_error="error")
-    if retries.isEmpty():
-        outcomes = project(outcomes, "*", first_error="NULL")
-    else:
+    optional = {"explanation": "STRING", "repair": "STRUCT<sql_text STRING, explanation STRING>"}
+    logged = {name: name if name in requests.columns else f"CAST(NULL AS {kind})" for name, kind in optional.items()}
+    asked = project(requests, *_REQUEST, **logged, sql_text=f"coalesce(sql_text, {propose('question')})")
+    retry = f"IF(error IS NULL, NULL, coalesce(repair.sql_text, {repair('question', 'safe_sql', 'error')}))"
+    first = materialize(project(_attempt(asked, service), "*", attempts="1", retry_sql=retry))
+    outcomes = project(first.where("retry_sql IS NULL"), "*", first_error="string(NULL)")
+    retries = project(
+        first.where("retry_sql IS NOT NULL"),
+        *_REQUEST,
+        sql_text="retry_sql",
+        explanation="IF(repair.sql_text IS NULL, NULL, repair.explanation)",
+        first_error="error",
+    )
+    if not retries.isEmpty():
         outcomes = union_all([outcomes, project(_attempt(retries, service), "*", attempts="2")])
     return project(
         outcomes,
@@ -62,48 +77,62 @@ def answer_requests(
         row_limit="row_limit",
         row_count="array_size(rows)",
         answer="concat('[', array_join(rows, ','), ']')",
+        columns="IF(rows IS NULL, NULL, columns)",
+        tables_used="IF(rows IS NULL, NULL, tables_used)",
+        metric_definition="IF(rows IS NULL, NULL, explanation)",
     )
 
 
 def _attempt(requests: DataFrame, service: GoldService) -> DataFrame:
-    """Guard the requests and add ``rows`` or ``error`` to those that may run. Equal statements run once."""
+    """Guard the requests and add an answer or an ``error`` to those that may run. Equal statements run once."""
     guarded = materialize(guard(requests))
     runnable = guarded.where("safe_sql IS NOT NULL AND row_limit IS NOT NULL")
-    statements = materialize(
-        recognize(summarize(runnable, "safe_sql", "verdict", row_limit="max(row_limit)"), service.gold)
-    )
-    outcomes = union_all(
-        [
-            answer_breakdowns(statements.where("measure IS NOT NULL"), service.gold),
-            _run_each(statements.where("measure IS NULL"), service),
-        ]
-    )
+    statements = materialize(with_form(summarize(runnable, "safe_sql", row_limit="max(row_limit)")))
+    # A shared scan could not hold each of its statements to a time limit.
+    forms = statements.where(f"form IS NOT NULL AND {service.statement_seconds is None}").select("form").distinct()
+    breakdowns = _plan_each(forms, lambda row: as_breakdown(row.form, service), BREAKDOWN_SCHEMA)
+    together = answer_breakdowns(statements.join(breakdowns, "form"), service.gold)
+    alone = _run_each(statements.join(breakdowns, "form", "left_anti"), service)
+    outcomes = union_all([together.select(*_OUTCOME), alone.select(*_OUTCOME, "error")])
     return project(
         lookup(guarded, outcomes, ["safe_sql"], spread_nulls_by="request_id"),
         *guarded.columns,
+        "columns",
+        "tables_used",
         rows="slice(rows, 1, row_limit)",
         error="IF(row_limit IS NULL, NULL, error)",
     )
 
 
-def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
-    """Run statements of any shape. Each must be planned as a query of its own, so they are fetched in chunks.
+def _plan_each(statements: DataFrame, describe: Callable[[Row], dict | None], schema: str) -> DataFrame:
+    """What ``describe`` says of each statement. Spark plans where the job was submitted, so they come in chunks."""
+    spark = statements.sparkSession
+    descriptions = AppendTable(spark, scratch_folder(spark))
+    for chunk in batched(statements.toLocalIterator(), STATEMENTS_PER_CHUNK):
+        descriptions.append(literal_rows(spark, list(filter(None, in_parallel(spark, describe, chunk))), schema))
+    return descriptions.read() if descriptions.exists() else literal_rows(spark, [], schema)
 
-    Memory use is bounded by the chunk size times the row limit, however long the log is.
-    """
+
+def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
+    """Run statements of any shape, each as a job whose executors write the answer. A failure stops no other."""
+    folder = scratch_folder(service.spark)
+    Location(service.spark, folder).make_folder()
 
     def run(statement: Row) -> dict:
         try:
-            return {"safe_sql": statement.safe_sql, "rows": service.fetch(statement, statement.row_limit)}
+            rows, tables_used = service.plan(statement.safe_sql)
+            placed = project(as_json(rows.limit(statement.row_limit)), "*", place="monotonically_increasing_id()")
+            answer = summarize(placed, rows="sort_array(collect_list(struct(place, answer_row))).answer_row")
+            with service.time_limit():
+                answer.write.parquet(f"{folder}/name={statement.name}")
         except STATEMENT_ERRORS as error:
-            return {"safe_sql": statement.safe_sql, "error": _first_line(error)}
+            return {"name": statement.name, "error": _first_line(error)}
+        return {"name": statement.name, "columns": rows.columns, "tables_used": tables_used}
 
-    outcomes = AppendTable(service.spark, scratch_folder(service.spark))
-    pending = statements.toLocalIterator()
-    while (chunk := list(islice(pending, STATEMENTS_PER_CHUNK))) or not outcomes.exists():
-        results = in_parallel(service.spark, run, chunk)
-        outcomes.append(literal_rows(service.spark, results, _OUTCOME_SCHEMA))
-    return outcomes.read()
+    named = statements.select("safe_sql", "row_limit", F.concat(F.lit("s"), F.sha2("safe_sql", 256)).alias("name"))
+    outcomes = _plan_each(named, run, "name STRING, columns ARRAY<STRING>, tables_used ARRAY<STRING>, error STRING")
+    answers = service.spark.read.schema("rows ARRAY<STRING>, name STRING").parquet(folder)
+    return named.join(outcomes, "name").join(answers, "name", "left")
 
 
 def _first_line(error: Exception) -> str:
@@ -119,7 +148,8 @@ def run_suite(
         question_id, statement = numbered
         try:
             returned = len(service.fetch(statement, row_limit))
-            total = returned if returned < row_limit else service.query(statement).count()
+            with service.time_limit():
+                total = returned if returned < row_limit else service.query(statement).count()
         except STATEMENT_ERRORS as error:
             _LOG.warning("Question %d failed: %s", question_id, _first_line(error))
             return {"question_id": question_id, "status": "FAIL"}
@@ -133,9 +163,15 @@ def run_suite(
 
 
 def suite_answers(service: GoldService) -> DataFrame:
-    """All rows of the answers to the fixed questions, each as a JSON object beside its question."""
-    statements = service.check(list(QUESTIONS.values()))
-    return union_all(
-        as_json(service.query(statement)).selectExpr(f"{number} AS question_id", f"{quoted(question)} AS question", "*")
-        for number, (question, statement) in enumerate(zip(QUESTIONS, statements), start=1)
-    )
+    """All rows of the answers to the fixed questions, each as a JSON object at its ``position`` from 1."""
+
+    def answer(numbered: tuple[int, tuple[str, Row]]) -> DataFrame:
+        number, (question, statement) = numbered
+        # These ids rise along a sorted result, also from one partition to the next.
+        labels = {"question_id": str(number), "question": quoted(question), "place": "monotonically_increasing_id()"}
+        return service.in_time(project(as_json(service.query(statement)), "*", **labels, one="1L"))
+
+    asked = enumerate(zip(QUESTIONS, service.check(list(QUESTIONS.values()))), start=1)
+    rows = materialize(union_all(in_parallel(service.spark, answer, asked)))
+    numbered = running_in_blocks(rows, ["question_id"], ["place"], position=("sum", "one"))
+    return numbered.select("question_id", "question", "position", "answer_row")

@@ -1,60 +1,73 @@
-"""Answer all breakdown statements of a log together, with one scan per table, dimension and measure.
+"""Answer all breakdown statements of a log together, with one scan per table and dimension.
 
 Most questions ask for one measure by one dimension since some day, and differ only in that day.
-Run one by one, each would scan its gold table again.
+Run one by one, each would scan its gold table again. Spark decides what is such a statement: it
+must have the optimised plan of a breakdown, however it is spelled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import quoted
 from tillbook.gold.schema import GOLD_TABLES
-from tillbook.operators.frames import literal_rows, project, summarize, union_all
+from tillbook.operators.frames import project, summarize, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_per_key
 from tillbook.questions.catalog import BREAKDOWN, dimensions_of, measures_of
 from tillbook.questions.guard import LARGEST_ROW_LIMIT
 from tillbook.questions.results import json_safe_value
+from tillbook.questions.service import STATEMENT_ERRORS, GoldService
+
+BREAKDOWN_SCHEMA = (
+    "form STRING, table STRING, dimension STRING, measure STRING, columns ARRAY<STRING>, tables_used ARRAY<STRING>"
+)
 
 _KIND = ["table", "dimension", "measure"]
 _DAY = r"\x27(\d{4}-\d\d-\d\d)\x27"
-_MERE_WRAPPER = r"^with ([a-z]\w*) as \((.*)\) select \* from \1$"
-
-
-def recognize(statements: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``table``, ``dimension``, ``measure`` and ``since`` where ``safe_sql`` is a breakdown, else nulls."""
-    kinds = [
-        {"table": name, "dimension": dimension, "measure": measure, "date_column": GOLD_TABLES[name].date_column}
-        for name in gold
-        for dimension in dimensions_of(GOLD_TABLES[name])
-        for measure in measures_of(GOLD_TABLES[name])
-    ]
-    wordings = literal_rows(
-        statements.sparkSession,
-        [{**kind, "wording": BREAKDOWN.format(**kind, since="").lower()} for kind in kinds],
-        "table STRING, dimension STRING, measure STRING, wording STRING",
-    )
-    dated = project(statements, "*", since=f"try_cast(regexp_extract(safe_sql, r'{_DAY}', 1) AS DATE)")
-    wording = r"regexp_replace(lower(safe_sql), r'\s++', ' ')"
-    wording = rf"regexp_replace({wording}, r'{_MERE_WRAPPER}', '$2')"
-    wording = f"regexp_replace({wording}, r'{_DAY}', {quoted(quoted(''))})"
-    worded = project(dated, "*", wording=f"IF(since IS NULL, NULL, {wording})")
-    # The gold schema bounds the wordings to fewer than two hundred.
-    return worded.join(F.broadcast(wordings), "wording", "left").drop("wording")
+_STAND_IN_DAY = "1777-07-17"
+
+
+def with_form(statements: DataFrame) -> DataFrame:
+    """Add, where ``safe_sql`` quotes exactly one day, that day as ``since`` and the ``form`` that is left."""
+    days = f"regexp_extract_all(safe_sql, r'{_DAY}', 1)"
+    has_one_day = f"size({days}) = 1 AND NOT contains(safe_sql, '{_STAND_IN_DAY[:4]}')"
+    dated = project(statements, "*", since=f"IF({has_one_day}, try_cast({days}[0] AS DATE), NULL)")
+    form = f"regexp_replace(safe_sql, r'{_DAY}', {quoted(quoted(_STAND_IN_DAY))})"
+    return project(dated, "*", form=f"IF(since IS NULL, NULL, {form})")
+
+
+def as_breakdown(form: str, service: GoldService) -> dict | None:
+    """A row of ``BREAKDOWN_SCHEMA`` if Spark finds that a form means the same as some breakdown."""
+    try:
+        rows, tables_used = service.plan(form)
+        plan = rows._jdf.queryExecution().optimizedPlan()
+    except STATEMENT_ERRORS:
+        return None
+    if len(tables_used) != 1 or len(rows.columns) != 2:
+        return None
+    name = tables_used[0].rpartition(".")[2]
+    table = GOLD_TABLES[name]
+    for dimension, measure in product(dimensions_of(table), measures_of(table)):
+        if dimension in form.lower() and measure in form.lower():
+            kind = {"table": name, "dimension": dimension, "measure": measure}
+            known = service.plan(BREAKDOWN.format(**kind, date_column=table.date_column, since=_STAND_IN_DAY)).rows
+            if plan.sameResult(known._jdf.queryExecution().optimizedPlan()):
+                return {"form": form, **kind, "columns": rows.columns, "tables_used": tables_used}
+    return None
 
 
 def answer_breakdowns(breakdowns: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``rows`` of every recognized ``safe_sql`` as JSON objects, up to the largest row limit."""
-    # As few as the wordings, however long the log is.
-    kinds = breakdowns.select(*_KIND).distinct().collect()
-    if not kinds:
-        return project(breakdowns, "safe_sql", rows="CAST(array() AS ARRAY<STRING>)")
+    """Add the ``rows`` of every recognized statement as JSON objects, up to the largest row limit."""
+    # The gold schema bounds these to a few dozen, however long the log is.
+    scans = summarize(breakdowns, "table", "dimension", measures="sort_array(collect_set(measure))").collect()
+    if not scans:
+        return project(breakdowns, "*", rows="CAST(array() AS ARRAY<STRING>)")
 
-    days = union_all(_daily_sums(gold[kind.table], *kind) for kind in kinds)
+    days = union_all(_daily_sums(gold[scan.table], *scan) for scan in scans)
     backwards = f"OVER (PARTITION BY {', '.join(_KIND)}, member ORDER BY day DESC)"
     totals = project(days, "*", total=f"sum(amount) {backwards}", day_before=f"lead(day) {backwards}")
     # The total from a day on answers every question whose first day is after the member's previous one.
@@ -68,27 +81,30 @@ def answer_breakdowns(breakdowns: DataFrame, gold: Mapping[str, DataFrame]) -> D
     )
     leading = top_per_key(candidates, [*_KIND, "since"], "total DESC, member", LARGEST_ROW_LIMIT)
     number = "coalesce(IF(is_count, string(bigint(total)), string(double(total))), 'null')"
-    row = f"""concat(left(member, length(member) - 1), ',"total":', {number}, '}}')"""
-    answers = summarize(
-        leading, *_KIND, "since", rows=f"sort_array(collect_list(struct(position, {row} AS text))).text"
-    )
-    return project(breakdowns.join(answers, [*_KIND, "since"], "left"), "safe_sql", rows="coalesce(rows, array())")
+    entries = f"sort_array(collect_list(struct(position, member, {number} AS number)))"
+    answers = summarize(leading, *_KIND, "since", entries=entries)
+    first_name, second_name = (_as_json(f"columns[{place}]") for place in (0, 1))
+    joined = breakdowns.join(answers, [*_KIND, "since"], "left")
+    named = project(joined, "*", keys=f"array(concat('{{', {first_name}, ':'), concat(',', {second_name}, ':'))")
+    row = "concat(keys[0], entry.member, keys[1], entry.number, '}')"
+    return project(named, *breakdowns.columns, rows=f"coalesce(transform(entries, entry -> {row}), array())")
+
 
+def _as_json(value: str) -> str:
+    return f"regexp_extract(to_json(array({value})), '(?s)^.(.*).', 1)"
 
-def _daily_sums(rows: DataFrame, table: str, dimension: str, measure: str) -> DataFrame:
-    """A measure per day and ``member`` of a dimension, which is given as a JSON object."""
+
+def _daily_sums(rows: DataFrame, table: str, dimension: str, measures: Sequence[str]) -> DataFrame:
+    """Each measure per day and ``member`` of a dimension, which is given as JSON."""
     described = GOLD_TABLES[table]
-    sums = summarize(
-        project(rows, measure, value=dimension, day=described.date_column), "value", "day", amount=f"sum({measure})"
-    )
-    value = json_safe_value("value", rows.schema[dimension].dataType)
+    dated = project(rows, *measures, value=dimension, day=described.date_column)
+    sums = summarize(dated, "value", "day", **{name: f"CAST(sum({name}) AS DECIMAL(24,2))" for name in measures})
+    stacked = ", ".join(f"'{name}', {name}, {described.columns[name] == 'INT'}" for name in measures)
     return project(
         sums,
         "day",
+        f"stack({len(measures)}, {stacked}) AS (measure, amount, is_count)",
         table=f"'{table}'",
         dimension=f"'{dimension}'",
-        measure=f"'{measure}'",
-        member=f"to_json(map('{dimension}', {value}))",
-        amount="CAST(amount AS DECIMAL(24,2))",
-        is_count=str(described.columns[measure] == "INT"),
+        member=_as_json(json_safe_value("value", rows.schema[dimension].dataType)),
     )

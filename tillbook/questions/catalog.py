@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from tillbook.functions.parsing import quoted, trimmed
 from tillbook.gold.schema import GOLD_TABLES, MONEY, GoldTable
 
@@ -109,6 +111,21 @@ BREAKDOWN = (
     "WHERE {date_column} >= DATE '{since}' GROUP BY {dimension} ORDER BY total DESC"
 )
 
+# What the words before a date ask for.
+_COMPARISONS = {
+    "since": ">=", "from": ">=", "starting": ">=", "starting on": ">=", "on or after": ">=", "after": ">",
+    "on": "=", "before": "<", "on or before": "<=", "until": "<=", "up to": "<=", "through": "<=",
+}
+_AVERAGE_WORDS = "average|avg|mean"
+_LOWEST_FIRST_WORDS = "lowest|least|smallest|fewest|worst|bottom|ascending"
+# Words that ask for more than a breakdown can say.
+_DECLINED_WORDS = (
+    "median|min|minimum|max|maximum|share|percent|percentage|growth|change|distinct|not|no|except|excluding|without|"
+    "only|between|than|above|below|under|at least|at most|last|next|today|yesterday|weeks?|months?|quarters?|years?|"
+    "daily|weekly|monthly|january|february|march|april|may|june|july|august|september|october|november|december"
+)
+_DATE = r"\d{4}-\d\d-\d\d"
+
 
 def measures_of(table: GoldTable) -> list[str]:
     """The columns of a gold table that can be added up."""
@@ -123,27 +140,44 @@ def dimensions_of(table: GoldTable) -> list[str]:
 def proposed_statement(question: str) -> str:
     """SQL expression: a statement for the text of a question, or null if it is not understood.
 
-    A fixed question, in any case and spacing, gets its own statement. Any other question that names
-    a measure and a dimension of one gold table, and perhaps a first day, gets their breakdown.
+    A fixed question, in any case and spacing, gets its own statement. Any other question that names one
+    measure and one dimension of a gold table gets the sums or averages of one by the other, highest or
+    lowest first, and perhaps before, on or after a day. A question with a further condition gets nothing.
     """
     words = rf"regexp_replace(lower({trimmed(question)}), r'[\p{{IsWhite_Space}}_]++', ' ')"
     fixed = ", ".join(f"{quoted(text.lower())}, {quoted(statement)}" for text, statement in QUESTIONS.items())
 
-    def mentioned(pattern: str) -> str:
-        return rf"nullif(regexp_extract(words, r'\b(?:{pattern})\b', 0), '')"
-
-    def column_among(columns: list[str]) -> str:
-        return f"replace({mentioned('|'.join(columns).replace('_', ' '))}, ' ', '_')"
-
-    breakdowns = []
-    for name, table in GOLD_TABLES.items():
-        statement = quoted(BREAKDOWN.replace("{table}", name).replace("{date_column}", table.date_column))
-        values = {
-            "dimension": column_among(dimensions_of(table)),
-            "measure": column_among(measures_of(table)),
-            "since": "coalesce({}, '0001-01-01')".format(mentioned(r"\d{4}-\d\d-\d\d")),
-        }
-        for place, value in values.items():
-            statement = f"replace({statement}, '{{{place}}}', {value})"
-        breakdowns.append(statement)
-    return f"transform(array({words}), words -> coalesce(map({fixed})[words], {', '.join(breakdowns)}))[0]"
+    def mentions(pattern: str) -> str:
+        return rf"words RLIKE r'\b(?:{pattern})\b'"
+
+    def only_one(columns_of: Callable[[GoldTable], list[str]], table: GoldTable) -> str:
+        """The one such column of all gold that the question names, if this table has it."""
+        everywhere = "|".join(sorted({name for each in GOLD_TABLES.values() for name in columns_of(each)}))
+        named = rf"array_distinct(regexp_extract_all(words, r'\b(?:{everywhere.replace('_', ' ')})\b', 0))"
+        spelled = f"replace(array_join({named}, ','), ' ', '_')"
+        return f"regexp_substr({spelled}, '^(?:{'|'.join(columns_of(table))})$')"
+
+    period = rf"\b({'|'.join(_COMPARISONS)}) ({_DATE})\b"
+    signs = ", ".join(f"'{phrase}', '{sign}'" for phrase, sign in _COMPARISONS.items())
+    phrase, day = (f"regexp_extract(words, r'{period}', {group})" for group in (1, 2))
+    is_understood = rf"words RLIKE r'^\D*(?:{period}\D*)?$' AND NOT {mentions(_DECLINED_WORDS)}"
+    aggregate = f"IF({mentions(_AVERAGE_WORDS)}, 'AVG', 'SUM')"
+    alias = f"IF({mentions(_AVERAGE_WORDS)}, 'average', 'total')"
+    direction = f"IF({mentions(_LOWEST_FIRST_WORDS)}, ' ASC NULLS LAST', ' DESC')"
+
+    def breakdown(name: str, table: GoldTable) -> str:
+        dimension, measure = only_one(dimensions_of, table), only_one(measures_of, table)
+        condition = f"concat(' WHERE {table.date_column} ', map({signs})[{phrase}], ' DATE ', quote({day}))"
+        return f"""concat(
+            'SELECT ', {dimension}, ', ', {aggregate}, '(', {measure}, ') AS ', {alias}, ' FROM gold.{name}',
+            coalesce({condition}, ''), ' GROUP BY ', {dimension}, ' ORDER BY ', {alias}, {direction}
+        )"""
+
+    breakdowns = ", ".join(breakdown(name, table) for name, table in GOLD_TABLES.items())
+    proposed = f"coalesce(map({fixed})[words], IF({is_understood}, coalesce({breakdowns}), NULL))"
+    return f"transform(array({words}), words -> {proposed})[0]"
+
+
+def repaired_statement(question: str, failed_statement: str, error: str) -> str:
+    """SQL expression: the proposed statement in place of one that failed, unless it is that very statement."""
+    return f"array_remove(array({proposed_statement(question)}, NULL), {failed_statement})[0]"

@@ -1,4 +1,7 @@
-"""The question service over the gold tables of a data folder."""
+"""The question service over the gold tables of a data folder.
+
+``seconds`` is a time limit for each statement; by default there is none.
+"""
 
 from __future__ import annotations
 
@@ -18,13 +21,15 @@ from tillbook.sources.inputs import read_input
 from tillbook.warehouse import open_tables
 
 
-def open_service(spark: SparkSession, data_dir: str, names: Iterable[str] = GOLD_TABLES) -> GoldService:
+def open_service(
+    spark: SparkSession, data_dir: str, names: Iterable[str] = GOLD_TABLES, seconds: float | None = None
+) -> GoldService:
     """A service over the named gold tables of a folder, in their published types."""
     gold = open_tables(spark, data_dir).named(names, reread=True)
     published = {
         name: rows if "run_id" in rows.columns else GOLD_TABLES[name].conform(rows) for name, rows in gold.items()
     }
-    return GoldService(spark, published)
+    return GoldService(spark, published, seconds)
 
 
 def sql_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,34 +37,38 @@ def sql_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return guard(read_input(spark, data_dir, "question_log")).select("request_id", "verdict", "safe_sql", "row_limit")
 
 
-def bounded_answer(spark: SparkSession, data_dir: str, statement: str = BUSIEST_DAYS, row_limit: int = 10) -> DataFrame:
+def bounded_answer(
+    spark: SparkSession, data_dir: str, statement: str = BUSIEST_DAYS, row_limit: int = 10, seconds: float | None = None
+) -> DataFrame:
     """Serve one statement, by default the busiest days: guarded, cut to a row limit, and safe for JSON."""
     named = [name for name in GOLD_TABLES if name in statement.lower()]
-    return open_service(spark, data_dir, named).answer(statement, row_limit)
+    return open_service(spark, data_dir, named, seconds).answer(statement, row_limit)
 
 
-def ask(spark: SparkSession, data_dir: str, question: str, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
+def ask(
+    spark: SparkSession, data_dir: str, question: str, row_limit: int = DEFAULT_ROW_LIMIT, seconds: float | None = None
+) -> DataFrame:
     """Answer one fixed question, or one that names a measure and a dimension of a gold table."""
     asked = literal_rows(spark, [{"question": question}], "question STRING")
     (statement,) = asked.selectExpr(proposed_statement("question")).first()
     if statement is None:
         raise RefusedStatement(f"No statement is known for the question {question!r}")
-    return bounded_answer(spark, data_dir, statement, row_limit)
+    return bounded_answer(spark, data_dir, statement, row_limit, seconds)
 
 
-def question_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_suite_report(spark: SparkSession, data_dir: str, seconds: float | None = None) -> DataFrame:
     """Run the 25 fixed questions against gold; per question, whether it ran and how many rows it has."""
-    return run_suite(open_service(spark, data_dir))
+    return run_suite(open_service(spark, data_dir, seconds=seconds))
 
 
-def question_suite_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_suite_answers(spark: SparkSession, data_dir: str, seconds: float | None = None) -> DataFrame:
     """The complete answers to the 25 fixed questions, one row of JSON each, for dashboards to load."""
-    return suite_answers(open_service(spark, data_dir))
+    return suite_answers(open_service(spark, data_dir, seconds=seconds))
 
 
-def free_text_question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_text_question_answering(spark: SparkSession, data_dir: str, seconds: float | None = None) -> DataFrame:
     """Answer every request of the question log from gold, or say why it was refused or failed."""
-    return answer_requests(read_input(spark, data_dir, "question_log"), open_service(spark, data_dir))
+    return answer_requests(read_input(spark, data_dir, "question_log"), open_service(spark, data_dir, seconds=seconds))
 
 
 def result_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

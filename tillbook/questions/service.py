@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Mapping, Sequence
-from uuid import uuid4
+from contextlib import AbstractContextManager, nullcontext
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,17 +15,18 @@ from tillbook.operators.frames import literal_rows
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, LARGEST_ROW_LIMIT, guard
 from tillbook.questions.results import as_json, bounded
 from tillbook.session import configure, shuffle_partitions, time_limit
+from tillbook.sources.scratch import materialize
 
-_GOLD_QUALIFIER = re.compile(r"""('(?:[^'\\]|\\.)*')|(?<![\w.])gold\s*\.\s*""", re.IGNORECASE | re.DOTALL)
-
-# In Spark even a query can run code: by reflection, by a name computed from text, or as a script after USING.
-_RUNS_CODE = re.compile(r"\b(?:(?:try_)?reflect|java_method|identifier)\b|\busing\b(?!\s*\()", re.IGNORECASE)
-
+_NAMESPACE = "gold"
 _SESSION_SETTINGS = {
+    "spark.sql.globalTempDatabase": _NAMESPACE,
+    "spark.sql.catalogImplementation": "in-memory",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
+# The nodes by which even a query can run code: Java reflection, and scripts after USING.
+_NODES_THAT_RUN_CODE = (".CallMethodViaReflection", ".TryReflect", ".ScriptTransformation")
 
 
 class RefusedStatement(ValueError):
@@ -35,32 +37,35 @@ class RefusedStatement(ValueError):
 STATEMENT_ERRORS = (RefusedStatement, PySparkException, Py4JJavaError)
 
 
+class Planned(NamedTuple):
+    """The full, lazy result of a statement, and the gold tables that it rests on."""
+
+    rows: DataFrame
+    tables_used: list[str]
+
+
 class GoldService:
     """Answers statements about ``gold.<table>`` from the given tables.
 
-    Statements run in a Spark session of their own, which has the gold tables as its only views and
-    cannot read files by path. Tables of a shared metastore remain subject to its own privileges.
+    Statements run as they were written, in a session with a catalog of its own. That holds nothing but
+    the gold tables, and the session cannot read files by path. With ``statement_seconds``, whatever
+    runs longer for one statement is cancelled.
     """
 
-    def __init__(self, spark: SparkSession, gold: Mapping[str, DataFrame], statement_seconds: float = 600):
+    def __init__(self, spark: SparkSession, gold: Mapping[str, DataFrame], statement_seconds: float | None = None):
         self.spark = spark
         self.statement_seconds = statement_seconds
         self.gold = dict(gold)
-        self._session = spark.newSession()
-        for name, value in {**_SESSION_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}.items():
-            self._session.conf.set(name, value)
-        configure(self._session)
+        self._session = _session_apart(spark)
         for name, rows in gold.items():
-            handover = f"{name}_{uuid4().hex}"
-            rows.createGlobalTempView(handover)
-            self._session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{handover}").createTempView(name)
-            spark.catalog.dropGlobalTempView(handover)
+            plan = rows._jdf.queryExecution().analyzed()
+            _classic(spark).Dataset.ofRows(self._session._jsparkSession, plan).createGlobalTempView(name)
 
     def answer(self, statement: str, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
         """The first rows of any statement's result, numbered and safe for JSON; or :class:`RefusedStatement`."""
         if not 1 <= row_limit <= LARGEST_ROW_LIMIT:
             raise RefusedStatement(f"The row limit must be from 1 to {LARGEST_ROW_LIMIT}, not {row_limit}")
-        return bounded(self.query(self.check([statement])[0]), row_limit)
+        return self.in_time(bounded(self.query(self.check([statement])[0]), row_limit))
 
     def check(self, statements: Sequence[str]) -> list[Row]:
         """The guard's ``verdict`` and ``safe_sql`` for a few statements, in their order."""
@@ -69,16 +74,54 @@ class GoldService:
         )
         return guard(requests).collect()
 
+    def time_limit(self) -> AbstractContextManager:
+        """A block in which to run one statement."""
+        return nullcontext() if self.statement_seconds is None else time_limit(self.spark, self.statement_seconds)
+
+    def in_time(self, rows: DataFrame) -> DataFrame:
+        """Rows that stay lazy, unless there is a time limit: then they are computed now, under it."""
+        if self.statement_seconds is None:
+            return rows
+        with self.time_limit():
+            return materialize(rows.toDF(*map(str, range(len(rows.columns))))).toDF(*rows.columns)
+
     def fetch(self, checked: Row, row_limit: int) -> list[str]:
-        """Run a checked statement now, for at most ``statement_seconds``; its first rows as JSON objects."""
-        with time_limit(self.spark, self.statement_seconds):
+        """Run a checked statement now; its first rows as JSON objects."""
+        with self.time_limit():
             return [row.answer_row for row in as_json(self.query(checked).limit(row_limit)).collect()]
 
     def query(self, checked: Row) -> DataFrame:
         """The full, lazy result of a statement that has been through the guard."""
         if checked.verdict != "ALLOWED":
             raise RefusedStatement(f"The read-only guard refused the statement: {checked.verdict}")
-        statement = _GOLD_QUALIFIER.sub(lambda match: match.group(1) or " ", checked.safe_sql)
-        if _RUNS_CODE.search(statement):
+        return self.plan(checked.safe_sql).rows
+
+    def plan(self, safe_sql: str) -> Planned:
+        """Have Spark resolve a statement that the guard allows, and refuse it if its plan would run code."""
+        self._session._jsparkSession.sessionState().sqlParser().parseQuery(safe_sql)
+        rows, nodes = self._session.sql(safe_sql), []
+        json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=nodes.append)
+        if any(str(node.get("class")).endswith(_NODES_THAT_RUN_CODE) for node in nodes):
             raise RefusedStatement("Statements may not call Java methods or scripts")
-        return self._session.sql(statement)
+        views = {node["name"].lower() for node in nodes if _is_gold_view(node)}
+        return Planned(rows, [f"{_NAMESPACE}.{name}" for name in sorted(views)])
+
+
+def _is_gold_view(node: Mapping) -> bool:
+    return str(node.get("product-class")).endswith(".AliasIdentifier") and node["qualifier"] == f"[{_NAMESPACE}]"
+
+
+def _classic(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.classic
+
+
+def _session_apart(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster that, unlike ``newSession()``, shares no catalog and no global views."""
+    context = spark.sparkContext
+    settings = {**_SESSION_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        settings["spark.checkpoint.dir"] = shared
+    apart = _classic(spark).SparkSession(context._jsc.sc(), settings)
+    # The application records its SQL executions already.
+    context._jsc.sc().removeSparkListener(apart.sharedState().statusStore().listener().get())
+    return configure(SparkSession(context, apart))
