@@ -143,3 +143,14 @@ def test_manifest_verdicts(spark, tmp_path):
     )
     counted = queries.manifest_record_count_check(spark, str(tmp_path)).where("status <> 'NOT_LISTED'")
     assert_same_rows(counted.collect(), [(1, "campaign_spend", 1, 1, "MATCH"), (1, "orders", 2, 0, "MISMATCH")])
+
+
+def test_field_drift(spark, sample_dir, tmp_path):
+    shop = Shop()
+    shop.deliver(2, {ORDERS: '[{"a": 1, "A": null, "b": true, "payload": {"c": "1"}}, {"a": [], "a": {}}, 5, null]'})
+    shop.deliver(3, {ORDERS: "[]", SPEND: "x,y\n1"})
+    shop.deliver(4, {ORDERS: '[{"a": "true", "A": 2, "payload": "flat"}, {"payload": {}}]', PAYMENTS: None})
+    shop.deliver(1, {ORDERS: "[7]", SPEND: "x,y\n,2"}, LOAD_TIME + timedelta(days=1))
+    for folder in (shop.write(tmp_path), sample_dir):
+        expected = plain_bronze.field_drift(plain_bronze.delivered_files(folder))
+        assert_same_rows(queries.source_schema_drift(spark, folder).collect(), expected)

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tillbook.operators.frames import literal_rows
-from tillbook.questions.answering import answer_requests, run_suite, suite_answers
+from tillbook.questions.answering import answer_requests, run_suite, suite_answers, with_saved_statements
 from tillbook.questions.breakdowns import as_breakdown, with_form
 from tillbook.questions.catalog import BREAKDOWN, QUESTIONS, proposed_statement
 from tillbook.questions.queries import open_service
@@ -247,3 +247,21 @@ def test_every_logged_request_gets_one_outcome_within_its_row_limit(spark, servi
     answered = [row for row in rows if row.status == "ANSWERED"]
     assert len(answered) > len(rows) / 2
     assert all(len(json.loads(row.answer)) == row.row_count <= row.row_limit for row in answered)
+
+
+def test_saved_statements_and_logged_repairs_bring_their_metric_definitions(spark, service):
+    fine, broken = "SELECT count(*) AS n FROM gold.order_360", "SELECT int(order_id) FROM gold.order_360"
+    saved = [
+        {"saved_id": 1, "question": "How many?", "sql_text": broken, "explanation": "old"},
+        {"saved_id": 2, "question": "how  MANY?", "sql_text": fine, "explanation": "saved"},
+    ]
+    repair = {"sql_text": fine, "explanation": "repaired"}
+    requests = [
+        {"request_id": number, "question": " How many?", "sql_text": text, "explanation": "logged", "repair": repair}
+        for number, text in enumerate([None, fine, broken])
+    ]
+    asked = with_saved_statements(
+        literal_rows(spark, requests, SCHEMAS["assistant_log"]), literal_rows(spark, saved, SCHEMAS["saved_questions"])
+    )
+    rows = sorted(answer_requests(asked, service).collect())
+    assert [(row.attempts, row.metric_definition) for row in rows] == [(1, "saved"), (1, "logged"), (2, "repaired")]

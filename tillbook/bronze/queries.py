@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze.deliveries import validate_deliveries
+from tillbook.bronze.drift import field_drift
 from tillbook.bronze.loading import load_deliveries, reload_counts
 from tillbook.bronze.manifests import check_manifests, check_record_counts
 from tillbook.bronze.records import BronzeEvidence
@@ -63,3 +64,8 @@ def bronze_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     times = {"first_loaded_at": "min(loaded_at)", "last_loaded_at": "max(loaded_at)"}
     return summarize(records, "run_id", "file_name", record_count="count(*)", **times)
+
+
+def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every delivered file, and whether they appeared, vanished or changed type since the last."""
+    return field_drift(read_input(spark, data_dir, "delivered_files"))

@@ -9,12 +9,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import baskets, campaigns, customers, estimates, product_network, products, sales, support
+from tillbook.analytics import (
+    baskets,
+    campaigns,
+    customers,
+    estimates,
+    inventory,
+    product_network,
+    products,
+    sales,
+    support,
+)
 from tillbook.bronze import queries as bronze_queries
 from tillbook.gold import queries as gold_queries
 from tillbook.models import demand, recommendations, return_risk, segments
-from tillbook.plans import batch, incremental, layers, ledger, restart_drill
-from tillbook.quality import audits, reconciliation
+from tillbook.plans import batch, incremental, layers, ledger, reliability, restart_drill
+from tillbook.quality import audits, causes, reconciliation
 from tillbook.quality import queries as quality_queries
 from tillbook.quality.checks import QualityError
 from tillbook.questions import queries as question_queries
@@ -27,9 +37,9 @@ from tillbook.streaming import captures, funnel, ingest, states, visits, web_eve
 from tillbook.warehouse import Warehouse
 
 _QUERY_MODULES = (
-    *(batch, layers, incremental, ledger, restart_drill),
-    *(bronze_queries, silver_queries, gold_queries, quality_queries, reconciliation, audits, question_queries),
-    *(sales, customers, support, products, campaigns, baskets, product_network, estimates),
+    *(batch, layers, incremental, ledger, reliability, restart_drill),
+    *(bronze_queries, silver_queries, gold_queries, quality_queries, reconciliation, audits, causes, question_queries),
+    *(sales, customers, support, products, inventory, campaigns, baskets, product_network, estimates),
     *(return_risk, demand, segments, recommendations),
     *(ingest, web_events, states, funnel, visits, captures),
 )

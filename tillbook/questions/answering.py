@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import quoted
 from tillbook.operators.frames import literal_rows, project, summarize, union_all
 from tillbook.operators.joins import lookup
+from tillbook.operators.ranking import first_per_key
 from tillbook.operators.running import running_in_blocks
 from tillbook.questions.breakdowns import BREAKDOWN_SCHEMA, answer_breakdowns, as_breakdown, with_form
-from tillbook.questions.catalog import QUESTIONS, proposed_statement, repaired_statement
+from tillbook.questions.catalog import QUESTIONS, proposed_statement, repaired_statement, wording_of
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
 from tillbook.questions.results import as_json
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService
@@ -83,6 +84,15 @@ def answer_requests(
     )
 
 
+def with_saved_statements(requests: DataFrame, saved: DataFrame) -> DataFrame:
+    """Give requests without a statement the one, and its explanation, that was last saved for their question."""
+    worded = project(saved.where("sql_text IS NOT NULL"), "saved_id", wording=wording_of("question"), saved="struct(*)")
+    latest = first_per_key(worded, ["wording"], "saved_id DESC")
+    joined = lookup(project(requests, "*", wording=wording_of("question")), latest, ["wording"])
+    filled = {name: f"IF(sql_text IS NULL, saved.{name}, {name})" for name in ("sql_text", "explanation")}
+    return project(joined, *(column for column in requests.columns if column not in filled), **filled)
+
+
 def _attempt(requests: DataFrame, service: GoldService) -> DataFrame:
     """Guard the requests and add an answer or an ``error`` to those that may run. Equal statements run once."""
     guarded = materialize(guard(requests))

@@ -137,6 +137,11 @@ def dimensions_of(table: GoldTable) -> list[str]:
     return [column for column, type_ in table.columns.items() if type_ in ("STRING", "DATE", "BOOLEAN")]
 
 
+def wording_of(question: str) -> str:
+    """SQL expression: a question without regard to case and spacing."""
+    return rf"regexp_replace(lower({trimmed(question)}), r'[\p{{IsWhite_Space}}_]++', ' ')"
+
+
 def proposed_statement(question: str) -> str:
     """SQL expression: a statement for the text of a question, or null if it is not understood.
 
@@ -144,7 +149,6 @@ def proposed_statement(question: str) -> str:
     measure and one dimension of a gold table gets the sums or averages of one by the other, highest or
     lowest first, and perhaps before, on or after a day. A question with a further condition gets nothing.
     """
-    words = rf"regexp_replace(lower({trimmed(question)}), r'[\p{{IsWhite_Space}}_]++', ' ')"
     fixed = ", ".join(f"{quoted(text.lower())}, {quoted(statement)}" for text, statement in QUESTIONS.items())
 
     def mentions(pattern: str) -> str:
@@ -175,7 +179,7 @@ def proposed_statement(question: str) -> str:
 
     breakdowns = ", ".join(breakdown(name, table) for name, table in GOLD_TABLES.items())
     proposed = f"coalesce(map({fixed})[words], IF({is_understood}, coalesce({breakdowns}), NULL))"
-    return f"transform(array({words}), words -> {proposed})[0]"
+    return f"transform(array({wording_of(question)}), words -> {proposed})[0]"
 
 
 def repaired_statement(question: str, failed_statement: str, error: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.parsing import quoted
 from tillbook.gold.schema import GOLD_TABLES
 from tillbook.operators.frames import literal_rows, union_all
-from tillbook.questions.answering import answer_requests, run_suite, suite_answers
+from tillbook.questions.answering import answer_requests, run_suite, suite_answers, with_saved_statements
 from tillbook.questions.catalog import BUSIEST_DAYS, proposed_statement
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
 from tillbook.questions.results import profile_columns
@@ -71,6 +71,12 @@ def free_text_question_answering(spark: SparkSession, data_dir: str, seconds: fl
     return answer_requests(read_input(spark, data_dir, "question_log"), open_service(spark, data_dir, seconds=seconds))
 
 
+def assistant_log_answers(spark: SparkSession, data_dir: str, seconds: float | None = None) -> DataFrame:
+    """Answer the assistant's log with its saved statements and its repairs, and say how each metric was defined."""
+    requests, saved = (read_input(spark, data_dir, table) for table in ("assistant_log", "saved_questions"))
+    return answer_requests(with_saved_statements(requests, saved), open_service(spark, data_dir, seconds=seconds))
+
+
 def result_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gold column classed as date, numeric or categorical, with its fill, for tools that chart results."""
     return union_all(

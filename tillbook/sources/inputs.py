@@ -54,6 +54,11 @@ SCHEMAS = {
         "stage_name STRING, status STRING, error_message STRING, metric_name STRING, metric_value BIGINT"
     ),
     "question_log": "request_id BIGINT, asked_at TIMESTAMP, question STRING, max_rows INT, sql_text STRING",
+    "assistant_log": (
+        "request_id BIGINT, asked_at TIMESTAMP, question STRING, max_rows INT, sql_text STRING, "
+        "explanation STRING, repair STRUCT<sql_text STRING, explanation STRING>"
+    ),
+    "saved_questions": "saved_id BIGINT, question STRING, sql_text STRING, explanation STRING",
 }
 
 
