@@ -54,8 +54,11 @@ def as_breakdown(form: str, service: GoldService) -> dict | None:
     for dimension, measure in product(dimensions_of(table), measures_of(table)):
         if dimension in form.lower() and measure in form.lower():
             kind = {"table": name, "dimension": dimension, "measure": measure}
-            known = service.plan(BREAKDOWN.format(**kind, date_column=table.date_column, since=_STAND_IN_DAY)).rows
-            if plan.sameResult(known._jdf.queryExecution().optimizedPlan()):
+            known = BREAKDOWN.format(**kind, date_column=table.date_column, since=_STAND_IN_DAY)
+            if rows.columns[0].lower() != dimension:
+                # Spark disregards what a column is renamed to, but not whether it is.
+                known = known.replace(dimension, f"{dimension} AS renamed", 1)
+            if plan.sameResult(service.plan(known).rows._jdf.queryExecution().optimizedPlan()):
                 return {"form": form, **kind, "columns": rows.columns, "tables_used": tables_used}
     return None
 
