@@ -28,6 +28,7 @@ from tillbook.operators.ranking import first_per_key
 # Undecided postings are joined outright once that meets no more than this many partners for each, on average.
 PARTNERS_PER_POSTING = 64
 SUFFIX_FILTER_DEPTH = 2
+LINKS_PER_TASK = 1_000_000
 
 
 class JaccardJoin:
@@ -80,7 +81,7 @@ class JaccardJoin:
         postings = project(self._postings(), "*", component="doc_id")
         anchors = first_per_key(postings, ["shingle"], f"{self._spare('rest', 'size')} DESC, doc_id")
         verdicts = stored(self._verified(self._candidates(anchors, postings)))
-        roots = component_roots(verdicts.where("similarity IS NOT NULL"), "one", "other")
+        roots = _connect(verdicts.where("similarity IS NOT NULL").select("one", "other"))
         work_before = math.inf
         for attempt in count():
             contested = stored(self._contested(roots))
@@ -95,7 +96,7 @@ class JaccardJoin:
             fresh = stored(self._verified(untried))
             links = fresh.where("similarity IS NOT NULL").select("one", "other")
             if not links.isEmpty():
-                roots = component_roots(links.union(roots), "one", "other")
+                roots = _connect(links.union(roots))
             if is_last:
                 break
             verdicts, work_before = verdicts.union(fresh), work
@@ -174,6 +175,24 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int
     return single.join(duplicates, "doc_id", "left_anti").select("whole.*")
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """The root of every linked node. Each task first flattens its own links, which saves rounds of shuffles."""
+    dealt = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return component_roots(dealt.mapInArrow(_flattened, "one BIGINT, other BIGINT"), "one", "other")
+
+
+def _flattened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes, each straight to the smallest that it reaches among these links."""
+    pairs = [np.stack([batch["one"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
+    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *pairs]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"one": nodes, "other": nodes[roots]})
+
+
 def overlap_bound(one: np.ndarray, other: np.ndarray, depth: int = SUFFIX_FILTER_DEPTH) -> int:
     """The suffix filter: an upper bound on the overlap of two sorted sets, from splitting both at a few pivots."""
     if depth == 0 or len(one) == 0 or len(other) == 0:
