@@ -204,7 +204,8 @@ def _build_shard(tallies: pa.Table, bits_per_insertion: float) -> pa.Table:
     words, word_counts, _ = added_up(tallies.filter(tallies["is_word"]), np.uint64)
     longer, longer_counts, _ = added_up(tallies.filter(pc.invert(tallies["is_word"])), np.uint32)
     keys, counts = np.concatenate((words.astype(np.uint32), longer)), np.concatenate((word_counts, longer_counts))
-    parts = {"filter": build_filter(keys, counts, bits_per_insertion), "words": words, "counts": word_counts}
+    narrow_counts = word_counts.astype(np.min_scalar_type(word_counts.max(initial=0)))
+    parts = {"filter": build_filter(keys, counts, bits_per_insertion), "words": words, "counts": narrow_counts}
     return pa.table(
         {
             "shard": tallies["shard"][:1],
@@ -224,7 +225,8 @@ def _look_up(shard: Mapping[str, bytes] | None, keys: np.ndarray) -> tuple[np.nd
     words = np.frombuffer(shard["words"], np.uint64)
     if len(words):
         places = np.minimum(words.searchsorted(keys), len(words) - 1)
-        exact = np.frombuffer(shard["counts"], np.int64)[places] * (words[places] == keys)
+        counts = np.frombuffer(shard["counts"], f"u{len(shard['counts']) // len(words)}")
+        exact = counts[places].astype(np.int64) * (words[places] == keys)
     return exact, probe_levels(np.frombuffer(shard["filter"], np.uint64), keys.astype(np.uint32))
 
 

@@ -13,7 +13,7 @@ from tillbook.sources.files import Location
 from tillbook.sources.scratch import application_folder, materialize
 
 # A task's arrays take some tens of times the bytes of its batch.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
