@@ -61,7 +61,8 @@ def test_slots_agree_exactly_where_the_plain_tuples_do(spark):
 def test_likeness_falls_with_edits_to_any_part_of_a_long_text(spark):
     rng = random.Random(1)
     words = made_up_words(rng, 30_000)
-    texts = [" ".join(words[:kept] + made_up_words(rng, 30_000 - kept, "north")) for kept in (30_000, 28_000, 15_000, 0)]
+    others = made_up_words(rng, 30_000, "north")
+    texts = [" ".join(words[:kept] + others[kept:]) for kept in (30_000, 28_000, 15_000, 0)]
     whole, *edits = signatures(spark, texts, OrderMinHash(slots=256))
     slight, half, other = (np.mean(whole == edit) for edit in edits)
     assert 1 > slight > 0.6 and 0.25 > half > other == 0

@@ -49,6 +49,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
 @pytest.mark.parametrize(("threshold", "width", "partners"), [("0.75", 5, 64), ("0.5", 1, 0)])
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, threshold, width, partners):
     monkeypatch.setattr(jaccard_join, "PARTNERS_PER_POSTING", partners)
+    monkeypatch.setattr(jaccard_join, "LINKS_PER_TASK", 60)
     rng = random.Random(width)
     drifting = [made_up_words(rng, rng.randint(10, 14 * width)) for _ in range(12)]
     while len(drifting) < 220:
@@ -93,7 +94,8 @@ def test_large_groups_and_templates_cost_about_one_pair_per_document(spark, monk
 
     monkeypatch.setattr(JaccardJoin, "_verified", recording)
     found = JaccardJoin(documents(spark, texts.items())).components().collect()
-    assert {row.doc_id: row.component_id for row in found} == {number: 0 if number < 600 else number for number in texts}
+    expected = {number: 0 if number < 600 else number for number in texts}
+    assert {row.doc_id: row.component_id for row in found} == expected
     assert len(set(verified)) == len(verified) < 2 * len(near_copies)
 
 

@@ -30,7 +30,8 @@ def chained_text(rng: random.Random, length: int) -> str:
 def plain_scores(training: list[str | None], rows: list[tuple], order: int, weight: float) -> list[tuple]:
     def ngrams_by_position(text):
         tokens = (None, *lower_words(text), None)
-        return [[tokens[end - size : end] for size in range(1, min(order, end) + 1)] for end in range(2, len(tokens) + 1)]
+        ends = range(2, len(tokens) + 1)
+        return [[tokens[end - size : end] for size in range(1, min(order, end) + 1)] for end in ends]
 
     counts = Counter(ngram for text in training for ngrams in ngrams_by_position(text) for ngram in ngrams)
     outcomes = sum(count + 1 for ngram, count in counts.items() if len(ngram) == 1) + 1

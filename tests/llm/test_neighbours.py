@@ -17,7 +17,7 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 def all_nearest(vectors: dict, query_ids, count: int) -> list[tuple]:
     found = []
     for query in query_ids:
-        scored = sorted((-float(np.dot(vector, vectors[query])), key) for key, vector in vectors.items() if key != query)
+        scored = sorted((-float(np.dot(vectors[key], vectors[query])), key) for key in vectors if key != query)
         found += [(query, rank, key, -negated) for rank, (negated, key) in enumerate(scored[:count], start=1)]
     return found
 

@@ -88,7 +88,8 @@ def test_sequences_hold_the_corpus_in_order_and_end_with_a_sentence(spark, token
 
 def test_odd_rows_are_all_packed(spark, tokenizer):
     endless_sentence = "la " * 40_000
-    rows = [*enumerate([*WORDLESS_TEXTS, endless_sentence]), (7, "Twice."), (7, "Twice."), (8, "b"), (8, "a"), (None, "x")]
+    rows = [*enumerate([*WORDLESS_TEXTS, endless_sentence])]
+    rows += [(7, "Twice."), (7, "Twice."), (8, "b"), (8, "a"), (None, "x")]
     pieces = pack_documents(documents(spark, rows)).collect()
     rebuilt = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):

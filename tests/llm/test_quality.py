@@ -58,4 +58,5 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, sample_dir):
     found = document_quality(spark, sample_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        hits = [row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.9

@@ -40,10 +40,11 @@ def scan(spark, rows):
 
 def test_spans_match_plain_regexes_on_odd_rows(spark):
     rng = random.Random(0)
-    parts = ["token", "API_key", "ſecret", "=", " = ", ':"', "'", " ", "\n", "😀é", "abc", "AKIA", COPIED_KEY, LEAKED_HEX]
-    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(400)]
+    parts = ["token", "API_key", "ſecret", "=", " = ", ':"', "'", " ", "\n", "😀é", "abc", "AKIA"]
+    texts = ["".join(rng.choices([*parts, COPIED_KEY, LEAKED_HEX], k=rng.randint(1, 25))) for _ in range(400)]
     texts += [*WORDLESS_TEXTS, "token=token = abcdefgh", LEAKED_HEX[:23], f"é {LEAKED_HEX} " * 5000]
-    rows = [*enumerate(texts), (None, LEAKED_HEX), (None, f" {COPIED_KEY}"), (1, LEAKED_HEX), (1, LEAKED_HEX, None, "a")]
+    rows = [*enumerate(texts), (None, LEAKED_HEX), (None, f" {COPIED_KEY}")]
+    rows += [(1, LEAKED_HEX), (1, LEAKED_HEX, None, "a")]
     scanned = scan(spark, [*rows, *rows[:20]])
     assert not runs_python(scanned)
     found = scanned.collect()
