@@ -20,6 +20,11 @@ from tillbook.warehouse import Warehouse
 ORDERS, PAYMENTS = "operational/orders.json", "events/payment_events.json"
 
 
+def orders_file(spark, text: str):
+    file = {"file_id": 1, "file_path": ORDERS, "file_text": text}
+    return with_source_file(literal_rows(spark, [file], "file_id INT, file_path STRING, file_text STRING"))
+
+
 def land(shop: Shop, landing) -> str:
     for file in shop.rows["delivered_files"]:
         path = landing / str(file["delivery_id"]) / file["file_path"]
@@ -49,8 +54,7 @@ def test_a_file_too_large_for_one_variant_is_loaded_and_a_zero_byte_file_is_empt
 
 def test_the_records_of_a_large_file_are_hashed_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr("tillbook.bronze.deliveries.LARGE_FILE_BYTES", 100)
-    file = {"file_id": 1, "file_path": ORDERS, "file_text": json.dumps(list(range(100)))}
-    parsed = parse_files(with_source_file(literal_rows(spark, [file], "file_id INT, file_path STRING, file_text STRING")))
+    parsed = parse_files(orders_file(spark, json.dumps(list(range(100)))))
     tasks = labelled_records(materialize(parsed)).selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 100 and len(set(tasks)) > 1
 
@@ -71,8 +75,7 @@ def test_checksums_ignore_the_spelling_of_numbers_but_not_their_kind(spark):
         ["[2.5, 1.50]"],
     ]
     values = [value for group in equals for value in group]
-    file = {"file_path": ORDERS, "file_text": f"[{', '.join(f'[{value}]' for value in values)}]"}
-    records = split_records(with_source_file(literal_rows(spark, [file], "file_path STRING, file_text STRING"))).collect()
+    records = split_records(orders_file(spark, f"[{', '.join(f'[{value}]' for value in values)}]")).collect()
     found = {}
     for value, record in zip(values, records, strict=True):
         assert json.loads(record.raw_payload) == [json.loads(value)]

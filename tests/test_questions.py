@@ -91,7 +91,8 @@ def test_a_statement_that_outlasts_the_time_limit_is_cancelled(spark, service):
 
 def test_statements_mean_what_they_say(service):
     orders = service.gold["order_360"].collect()
-    refunded, placed = sum(row.refunded_amount > 0 for row in orders), sum(row.order_status == "PLACED" for row in orders)
+    refunded = sum(row.refunded_amount > 0 for row in orders)
+    placed = sum(row.order_status == "PLACED" for row in orders)
     hiding_name = (
         "WITH order_360 AS (SELECT * FROM gold.order_360 WHERE refunded_amount > 0) "
         "SELECT (SELECT count(*) FROM order_360) AS refunded, count(*) AS all_orders FROM gold.order_360"
@@ -106,7 +107,9 @@ def test_statements_mean_what_they_say(service):
 
 
 def test_proposals_honour_the_words_of_a_question_or_decline(spark):
-    summed = "SELECT sales_channel, SUM(net_revenue) AS total FROM gold.order_360{} GROUP BY sales_channel ORDER BY total {}"
+    summed = (
+        "SELECT sales_channel, SUM(net_revenue) AS total FROM gold.order_360{} GROUP BY sales_channel ORDER BY total {}"
+    )
     asked = "net revenue by sales channel"
     expected = {
         **{
@@ -128,9 +131,12 @@ def test_a_repair_sees_the_failure_and_an_answer_says_what_it_rests_on(service):
     def repair(question: str, failed: str, error: str) -> str:
         return f"IF(contains({error}, 'ordr_id'), replace({failed}, 'ordr_id', {question}), NULL)"
 
-    broken = "SELECT ordr_id FROM gold.order_360 WHERE 'gold.product_daily' IN (SELECT customer_id FROM gold.customer_daily)"
+    broken = (
+        "SELECT ordr_id FROM gold.order_360 WHERE 'gold.product_daily' IN (SELECT customer_id FROM gold.customer_daily)"
+    )
     request = {"request_id": 1, "question": "order_id", "sql_text": broken}
-    row = answer_requests(literal_rows(service.spark, [request], SCHEMAS["question_log"]), service, repair=repair).first()
+    log = literal_rows(service.spark, [request], SCHEMAS["question_log"])
+    row = answer_requests(log, service, repair=repair).first()
     assert (row.status, row.attempts, row.answer, row.columns) == ("ANSWERED", 2, "[]", ["order_id"])
     assert row.tables_used == ["gold.customer_daily", "gold.order_360"]
 
