@@ -20,7 +20,7 @@ from tillbook.sources.inputs import SCHEMAS
 def spark():
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

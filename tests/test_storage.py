@@ -13,7 +13,7 @@ from tillbook.operators.frames import literal_rows
 from tillbook.session import configure, in_parallel, shuffle_partitions
 from tillbook.sources import stored
 from tillbook.sources.files import Location
-from tillbook.sources.scratch import Rounds, materialize, scratch_folder, scratch_scope, shared_folder
+from tillbook.sources.scratch import Iteration, materialize, scratch_folder, scratch_scope, shared_folder
 from tillbook.sources.stored import AppendTable, KeyedTable, Layer
 from tillbook.streaming.job import append_by_day, within_spans
 
@@ -161,9 +161,9 @@ def test_a_late_event_reads_its_own_day_but_not_those_since(spark, tmp_path):
     assert sorted(row.id for row in within_spans(history, spans, "id").collect()) == [2, 29]
 
 
-def test_only_the_latest_round_of_an_iteration_takes_room(spark):
-    rounds = Rounds(spark)
-    first = rounds.materialize(spark.range(3))
-    second = rounds.materialize(first.selectExpr("id + 1 AS id"))
+def test_only_the_latest_state_of_an_iteration_takes_room(spark):
+    iteration = Iteration(spark)
+    first = iteration.materialize(spark.range(3))
+    second = iteration.materialize(first.selectExpr("id + 1 AS id"))
     assert not any(Path(uri.removeprefix("file://")).exists() for uri in first.inputFiles())
     assert sorted(second.collect()) == [(1,), (2,), (3,)]

@@ -13,7 +13,7 @@ from tillbook.operators.frames import project, summarize, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import running
 from tillbook.session import shuffle_partitions
-from tillbook.sources.scratch import Rounds, materialize
+from tillbook.sources.scratch import Iteration, materialize
 from tillbook.warehouse import open_tables
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -61,7 +61,7 @@ def _page_rank(members: DataFrame, products: DataFrame, iterations: int, damping
             project(products, "product", basket="-product", gives="1 / weight", takes="-baskets"),
         ]
     )
-    scores, checkpoints = project(products, "product", score=f"1D / {count}"), Rounds(products.sparkSession)
+    scores, checkpoints = project(products, "product", score=f"1D / {count}"), Iteration(products.sparkSession)
     for iteration in range(1, iterations + 1):
         pots = summarize(lookup(links, scores, ["product"], "inner"), "basket", pot="sum(score * gives)")
         scores = summarize(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import Rounds
+from tillbook.sources.scratch import Iteration
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -20,10 +20,10 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     Roots themselves and nodes without links have no row.
     """
     edges = project(links.where(f"{one} <> {other}"), high=f"greatest({one}, {other})", low=f"least({one}, {other})")
-    rounds = Rounds(links.sparkSession)
-    edges = rounds.materialize(edges.distinct())
+    iteration = Iteration(links.sparkSession)
+    edges = iteration.materialize(edges.distinct())
     while True:
-        edges = rounds.materialize(_small_star(_large_star(edges)))
+        edges = iteration.materialize(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return project(edges, node="high", root="low")
 

@@ -79,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession))
 
 
-class Rounds:
+class Iteration:
     """The successive states of an iteration, in the scope where it began. Only the latest takes up room."""
 
     def __init__(self, spark: SparkSession):
