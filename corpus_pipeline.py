@@ -15,7 +15,7 @@ from tillbook.llm.packing import pack_documents
 from tillbook.llm.queries import standard_mix
 from tillbook.llm.secret_scan import masked_text, scan_secrets
 from tillbook.llm.tables import DOCUMENT_COLUMNS, read_table
-from tillbook.sources.scratch import Rounds, scratch_scope
+from tillbook.sources.scratch import Iteration, scratch_scope
 
 # Below a half, so that a text in two languages stays.
 LEAST_LANGUAGE_SHARE = 0.4
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared scratch folder and read back. A stage's working
     tables and its input are freed as soon as it has been written.
     """
-    docs, results = read_table(spark, sf_dir, "documents"), Rounds(spark)
+    docs, results = read_table(spark, sf_dir, "documents"), Iteration(spark)
     for _, stage in STAGES:
         with scratch_scope(spark):
             docs = results.materialize(stage(spark, docs, sf_dir))
