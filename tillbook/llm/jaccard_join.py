@@ -176,7 +176,7 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int
 
 
 def _connect(links: DataFrame) -> DataFrame:
-    """The root of every linked node. Each task first flattens its own links, which saves rounds of shuffles."""
+    """The root of every linked node. Each task first flattens its own links, which saves most iterations."""
     dealt = links.repartition(links.count() // LINKS_PER_TASK + 1)
     return component_roots(dealt.mapInArrow(_flattened, "one BIGINT, other BIGINT"), "one", "other")
 
