@@ -19,7 +19,7 @@ from tillbook.plans.layers import gold_build, publish_silver, silver_build
 from tillbook.quality import gates
 from tillbook.questions.queries import question_suite_answers
 from tillbook.silver.rules import EVENT_TYPES
-from tillbook.warehouse import Warehouse
+from tillbook.warehouse import Warehouse, open_tables
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +154,13 @@ def test_a_report_that_no_gate_protects_fails_on_an_amount_too_large_for_gold(sp
     shop.line("O3", "P1", quantity="2000", unit_price="999999999999")
     with pytest.raises(PySparkException, match="too large for gold at O3"):
         channel_summary(spark, shop.write(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("name", ["customer_daily", "product_daily", "executive_kpis_daily"])
+def test_a_day_that_overflows_fails_a_report_even_if_each_order_fits(spark, tmp_path, name):
+    shop = small_shop()
+    for order_id in ("O4", "O5"):
+        shop.order(order_id)
+        shop.line(order_id, "P1", quantity="1", unit_price="600000000000")
+    with pytest.raises(PySparkException, match="too large for gold at"):
+        open_tables(spark, shop.write(tmp_path)).table(name).selectExpr("sum(gross_revenue)").collect()

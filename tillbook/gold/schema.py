@@ -37,10 +37,11 @@ class GoldTable:
         return project(rows, **{column: f"try_cast({column} AS {type_})" for column, type_ in types.items()})
 
     def insist(self, conformed: DataFrame) -> DataFrame:
-        """The same rows, but reading an amount of money that was too large for its column raises an error."""
-        amounts = [column for column in self.mandatory if self.columns[column] == MONEY]
-        failure = f"raise_error(concat_ws(' ', 'An amount is too large for gold at', {', '.join(self.key)}))"
-        checked = {name: f"coalesce({name}, {failure})" if name in amounts else name for name in conformed.columns}
+        """The same rows, but reading a mandatory amount or count that was too large for its column raises an error."""
+        figures = [column for column in self.mandatory if self.columns[column] in (MONEY, "INT")]
+        key = ", ".join(f"string({column})" for column in self.key)
+        failure = f"raise_error(concat_ws(' ', 'A figure is too large for gold at', {key}))"
+        checked = {name: f"coalesce({name}, {failure})" if name in figures else name for name in conformed.columns}
         return project(conformed, **checked)
 
 

@@ -9,7 +9,7 @@ from tillbook.gold.customers import customer_days
 from tillbook.gold.executive import data_freshness, executive_days, stockout_rates
 from tillbook.gold.orders import allocate_to_lines, dated_lines, flag_first_orders, order_facts
 from tillbook.gold.products import daily_stock, product_days, product_orders
-from tillbook.gold.schema import ORDER_360
+from tillbook.gold.schema import GOLD_TABLES, ORDER_360, GoldTable
 from tillbook.plans.recipes import Recipe
 from tillbook.silver.rules import EVENT_TYPES
 
@@ -38,10 +38,17 @@ GOLD_RECIPES = {
     ),
 }
 
-# For reports that no gate protects, whose sums would silently skip an order with a figure that overflowed.
+
+def _insisting(name: str, table: GoldTable) -> Recipe:
+    recipe = GOLD_RECIPES[name]
+    return replace(recipe, build=lambda *inputs: table.insist(recipe.build(*inputs)))
+
+
+# For reports that no gate protects, whose sums would silently skip a row with a figure that overflowed.
 UNGATED_GOLD_RECIPES = {
     **GOLD_RECIPES,
-    "order_facts": replace(GOLD_RECIPES["order_facts"], build=lambda *inputs: ORDER_360.insist(order_facts(*inputs))),
+    **{name: _insisting(name, table) for name, table in GOLD_TABLES.items() if table is not ORDER_360},
+    "order_facts": _insisting("order_facts", ORDER_360),
 }
 
 # The silver tables that gold is made from.

@@ -30,7 +30,7 @@ class Warehouse:
 def derive_tables(bronze: Bronze, stored: Mapping[str, DataFrame] | None = None, is_gated: bool = False) -> Tables:
     """All silver and gold tables over ``bronze``, each derived when first needed unless it is ``stored``.
 
-    An order's figure that overflows its column is null if a gate is going to see it, and else an error.
+    A figure that overflows its column is null if a gate is going to see it, and else an error.
     """
     gold_recipes = GOLD_RECIPES if is_gated else UNGATED_GOLD_RECIPES
     return Tables(bronze.spark, {**silver_recipes(bronze), **gold_recipes}, stored)
