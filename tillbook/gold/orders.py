@@ -102,10 +102,11 @@ def dated_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(lines, headers, ["order_id"], "inner")
 
 
-def allocate_to_lines(items: DataFrame, order_360: DataFrame) -> DataFrame:
+def allocate_to_lines(items: DataFrame, order_360: DataFrame, *kept: str) -> DataFrame:
     """Give every line its share, by value, of its order's discount, shipping, refunds and net revenue.
 
     The lines of an order without value share equally. Nothing is rounded, so nothing is lost.
+    ``kept`` names further columns of the order that its lines carry along.
     """
     joined = lookup(items, order_360, ["order_id"], "inner")
     shares = project(
@@ -121,6 +122,7 @@ def allocate_to_lines(items: DataFrame, order_360: DataFrame) -> DataFrame:
         "product_id",
         "order_date",
         "quantity",
+        *kept,
         line_gmv=f"try_cast(quantity * unit_price AS {MONEY})",
         gmv_share="gmv_share",
         allocated_discount="gmv_share * discount_amount",

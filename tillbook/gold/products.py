@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.functions.arithmetic import fixed_point
+from tillbook.gold.orders import allocate_to_lines
 from tillbook.gold.schema import PRODUCT_DAILY
 from tillbook.operators.frames import project, summarize
 from tillbook.operators.intervals import version_at
-from tillbook.operators.joins import lookup
 
 _GRAIN = list(PRODUCT_DAILY.key)
 
@@ -35,12 +35,19 @@ def with_active_category(rows: DataFrame, categories: DataFrame, date_column: st
     return project(versioned, *rows.columns, active_category="category.category_name")
 
 
-def product_orders(allocated_lines: DataFrame) -> DataFrame:
-    """The allocated lines added up to one row per product and order."""
+def product_orders(items: DataFrame, order_360: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The allocated lines added up to one row per product and order, with the order's ``promotion_ids``.
+
+    Promotions join their order before its lines do, so the lines are shuffled by order only once.
+    An order lists each promotion of the reference data at most once, which bounds the array.
+    """
+    used = summarize(promotions, "order_id", promotion_ids="sort_array(collect_set(promotion_id))")
+    lines = allocate_to_lines(items, order_360.join(used, "order_id", "left"), "promotion_ids")
     return summarize(
-        allocated_lines.withColumnRenamed("order_date", "metric_date"),
+        lines.withColumnRenamed("order_date", "metric_date"),
         *_GRAIN,
         "order_id",
+        "promotion_ids",
         units="sum(double(quantity))",
         gross="sum(line_gmv)",
         net=f"sum({fixed_point('line_net_revenue')})",
@@ -48,18 +55,23 @@ def product_orders(allocated_lines: DataFrame) -> DataFrame:
     )
 
 
-def product_days(sold: DataFrame, promotions: DataFrame, stock: DataFrame, categories: DataFrame) -> DataFrame:
+def product_days(sold: DataFrame, stock: DataFrame, categories: DataFrame) -> DataFrame:
     """The ``product_daily`` table from :func:`product_orders`, with ``net_revenue`` still unrounded.
 
-    Sales, promotions and stock are each reduced to the table's grain first, and then joined one to one.
+    Sales and stock are each reduced to the table's grain first, and then joined one to one.
     """
-    sums = {column: f"sum({column})" for column in ("units", "gross", "net")}
-    sales = summarize(sold, *_GRAIN, **sums, orders="count(*)", refunded="bround(round(sum(refunded), 6))")
-    promoted = lookup(sold, promotions.select("order_id", "promotion_id"), ["order_id"], "inner")
-    promotion_counts = summarize(promoted, *_GRAIN, promotions="count(DISTINCT promotion_id)")
-
+    by_promotion = sold.selectExpr("*", "posexplode_outer(promotion_ids) AS (place, promotion_id)")
+    once = "FILTER (WHERE coalesce(place, 0) = 0)"
+    sales = summarize(
+        by_promotion,
+        *_GRAIN,
+        **{column: f"sum({column}) {once}" for column in ("units", "gross", "net")},
+        orders=f"count(*) {once}",
+        refunded=f"bround(round(sum(refunded) {once}, 6))",
+        promotions="count(DISTINCT promotion_id)",
+    )
     days = project(
-        sales.join(promotion_counts, _GRAIN, "left").join(stock, _GRAIN, "full"),
+        sales.join(stock, _GRAIN, "full"),
         *stock.columns,
         units_sold="coalesce(units, 0)",
         order_count="coalesce(orders, 0)",

@@ -22,15 +22,13 @@ GOLD_RECIPES = {
     "order_360": Recipe(ORDER_360.conform, ("order_facts",), is_cheap=True),
     "dated_lines": Recipe(dated_lines, ("order_items", "orders")),
     "allocated_lines": Recipe(allocate_to_lines, ("order_items", "order_360")),
-    "product_orders": Recipe(product_orders, ("allocated_lines",)),
+    "product_orders": Recipe(product_orders, ("order_items", "order_360", "order_promotions")),
     "daily_stock": Recipe(daily_stock, ("inventory_snapshots",)),
     "stockout_rates": Recipe(stockout_rates, ("daily_stock",), is_summary=True),
     "data_freshness": Recipe(data_freshness, ("orders", *EVENT_TYPES), is_summary=True),
     "customer_daily": Recipe(customer_days, ("order_360", "orders", "refund_state", "return_state", "support_events")),
     "product_daily": Recipe(
-        product_days,
-        ("product_orders", "order_promotions", "daily_stock", "product_categories"),
-        rereads=("product_orders", "product_categories"),
+        product_days, ("product_orders", "daily_stock", "product_categories"), rereads=("product_categories",)
     ),
     "channel_campaign_daily": Recipe(campaign_days, ("web_events", "campaign_spend", "order_360")),
     "executive_kpis_daily": Recipe(
