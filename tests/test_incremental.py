@@ -10,10 +10,13 @@ from tests.compare import assert_matches_duckdb, assert_same_rows
 from tests.shop import Shop
 from tillbook.bronze.records import BronzeTables
 from tillbook.plans.incremental import IncrementalOrders, order_360_incremental_merge
+from tillbook.sources import stored
 from tillbook.sources.files import Location
 
 
-def test_late_rows_reach_orders_that_they_do_not_name(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [stored.SMALL_PART_BYTES, 0], ids=["small tables", "large tables"])
+def test_late_rows_reach_orders_that_they_do_not_name(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(stored, "SMALL_PART_BYTES", small_bytes)
     shop, late = Shop().add_basics(), {"loaded_at": datetime(2025, 4, 1)}
     shop.order("outranked", "2025-03-02")
     shop.order("earlier", "2025-03-01", **late)

@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tillbook.operators.frames import literal_rows
@@ -142,7 +143,7 @@ def test_shuffles_grow_with_stored_tables_of_every_kind(spark, tmp_path, monkeyp
 @pytest.mark.parametrize(("wanted", "pushed"), [(3, "In(id"), (500, "LessThanOrEqual(id,1499)")])
 def test_wanted_keys_reach_the_scan_of_a_large_table(spark, tmp_path, monkeypatch, settings, wanted, pushed):
     monkeypatch.setattr(stored, "SMALL_PART_BYTES", 0)
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    settings({"spark.sql.maxMetadataStringLength": "100000"})
     table = KeyedTable(spark, tmp_path, ["id"])
     table.upsert(spark.range(5000))
     found = table.read(matching=spark.range(1000, 1000 + wanted))
@@ -150,6 +151,21 @@ def test_wanted_keys_reach_the_scan_of_a_large_table(spark, tmp_path, monkeypatc
     assert sorted(row.id for row in found.collect()) == list(range(1000, 1000 + wanted))
 
 
+@pytest.mark.parametrize("key", ["id", "concat('E', id)"])
+def test_old_keys_among_many_recent_ones_do_not_read_those_between(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored, "SMALL_PART_BYTES", 0)
+    rows = spark.range(10_000, 40_000, numPartitions=3).selectExpr("id", f"{key} AS key")
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(rows)
+    # The first pages of the middle file are deliberately ruined, so only its footer can be read.
+    (middle,) = tmp_path.glob("data/*/part-00001-*.parquet")
+    middle.write_bytes(bytes(1000) + middle.read_bytes()[1000:])
+    wanted = rows.where("id >= 39000 OR (id < 20000 AND id % 100 = 7)")
+    assert sorted(table.read(matching=wanted).collect()) == wanted.collect()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.read().collect()
+
+
 def test_a_late_event_reads_its_own_day_but_not_those_since(spark, tmp_path):
     day, history = 86_400_000_000, AppendTable(spark, tmp_path)
     append_by_day(history, spark.range(30).selectExpr("id", f"id * {day} + 5 AS micros"), 0)

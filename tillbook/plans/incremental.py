@@ -3,7 +3,8 @@
 Beside the table, the leading copy of every key of the sources behind it is kept, accepted or not.
 New rows compete only with the stored leaders of their own keys, a record whose parent became valid
 or invalid is checked again, and only the orders that any of this reaches are recomputed. Old bronze
-is never read again. Stored tables are scanned but not rewritten, nor shuffled while a merge is small.
+is never read again. Stored tables are not rewritten, nor shuffled while a merge is small, and large
+ones give their stale rows from the ranges of keys that hold them.
 """
 
 from __future__ import annotations
@@ -115,7 +116,10 @@ class IncrementalOrders:
             balance = summarize(parents[check.parent].images, check.parent_key, sign="sum(sign)")
             triggers.append(project(balance.where("sign <> 0"), **{check.column: check.parent_key}))
 
-        marked = self._leaders[source].read()
+        stored = self._leaders[source]
+        if stored.is_large():
+            return stored.read(matching=materialize(union_all(map(stored.keys_with, map(materialize, triggers)))))
+        marked = stored.read()
         for number, keys in enumerate(triggers):
             marked = lookup(marked, keys.selectExpr("*", f"true AS stale_{number}"), keys.columns)
         return marked.where(" OR ".join(f"stale_{number}" for number in range(len(triggers))))

@@ -11,12 +11,14 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.operators.frames import project
+from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import having_key_in, overlay
 from tillbook.operators.ranking import first_per_key
 from tillbook.session import configure
@@ -25,8 +27,9 @@ from tillbook.sources.scratch import write_table
 
 MOST_UNCOMPACTED_PARTS = 32
 SMALL_PART_BYTES = 256 * 1024 * 1024
-# Up to this many wanted keys are handed to the scan one by one.
+# Up to this many wanted keys are handed to the scan one by one, and more as up to this many ranges.
 MOST_LISTED_KEYS = 200
+_LONGEST_KEY_PREFIX = 32
 
 
 class _Versioned:
@@ -186,17 +189,35 @@ class KeyedTable(_Versioned):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
         manifest = self._manifest(self.version())
-        rows = self._read(manifest)
         if matching is not None:
-            shared = [column for column in self.key if column in matching.columns]
-            if self._bytes(manifest, manifest["parts"]) > SMALL_PART_BYTES:
-                rows = _near_values_of(rows, matching, shared[0])
-            rows = having_key_in(rows, matching, shared)
-            rows = first_per_key(rows, self.key, "_version DESC")
-        elif len(manifest["parts"]) > 1:
+            wanted = matching.select(*(column for column in self.key if column in matching.columns))
+            rows = first_per_key(self._versions_with(manifest, wanted), self.key, "_version DESC")
+        elif len(manifest.get("parts", ())) > 1:
             rows = overlay(self._read(manifest, slice(1)), self._latest_changes(manifest), self.key)
+        else:
+            rows = self._read(manifest)
         return rows.where("NOT _deleted").drop("_version", "_deleted")
 
+    def keys_with(self, values: DataFrame) -> DataFrame:
+        """The keys of the rows that agree with a row of ``values`` in all its columns, and of some that once did.
+
+        Only those columns and the key are read. A key may come several times.
+        """
+        return self._versions_with(self._manifest(self.version()), values).select(*self.key)
+
+    def is_large(self) -> bool:
+        """Whether it pays to work out which keys are wanted before the table is read."""
+        return self._is_large(self._manifest(self.version()))
+
+    def _is_large(self, manifest: Mapping) -> bool:
+        return self._bytes(manifest, manifest.get("parts", ())) > SMALL_PART_BYTES
+
+    def _versions_with(self, manifest: Mapping, values: DataFrame) -> DataFrame:
+        rows = self._read(manifest)
+        if self._is_large(manifest):
+            rows = _near_values_of(rows, values, values.columns[0])
+        return having_key_in(rows, values, values.columns)
+
     def _latest_changes(self, manifest: Mapping) -> DataFrame:
         return first_per_key(self._read(manifest, slice(1, None)), self.key, "_version DESC")
 
@@ -225,8 +246,20 @@ class KeyedTable(_Versioned):
 
 
 def _near_values_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """``rows`` under a filter that reaches the scan: the wanted values if they are few, or else their range."""
-    values = [value for (value,) in wanted.select(column).dropna().distinct().take(MOST_LISTED_KEYS + 1)]
-    if len(values) <= MOST_LISTED_KEYS:
-        return rows.where(rows[column].isin(values))
-    return rows.where(rows[column].between(*wanted.selectExpr(f"min({column})", f"max({column})").first()))
+    """``rows`` under a filter that reaches the scan: the wanted values if they are few, or else ranges around them.
+
+    Values that begin alike share a range, by the longest beginning that leaves few enough ranges. So
+    one old id among many recent ones adds a range of its own, not all the ids in between.
+    """
+    values = project(wanted, value=column).dropna().distinct()
+    listed = [value for (value,) in values.take(MOST_LISTED_KEYS + 1)]
+    if len(listed) <= MOST_LISTED_KEYS:
+        return rows.where(rows[column].isin(listed))
+    # Led by the length, so that 12 and 1234 do not begin alike.
+    spelled = project(values, "value", spelling="concat(length(string(value)), ' ', string(value))")
+    cut = project(spelled, "*", width=f"explode(sequence(0, {_LONGEST_KEY_PREFIX}))")
+    prefixed = project(cut, "value", "width", prefix="left(spelling, width)")
+    ranges = summarize(prefixed, "width", "prefix", low="min(value)", high="max(value)")
+    fitting = summarize(ranges, "width", ranges="count(*)").where(f"ranges <= {MOST_LISTED_KEYS}")
+    bounds = ranges.where(ranges.width == summarize(fitting, widest="max(width)").scalar()).collect()
+    return rows.where(reduce(or_, (rows[column].between(bound.low, bound.high) for bound in bounds)))
