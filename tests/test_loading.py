@@ -12,7 +12,7 @@ from tillbook.bronze.deliveries import labelled_records, parse_files, split_reco
 from tillbook.bronze.queries import bronze_load
 from tillbook.operators.frames import literal_rows
 from tillbook.silver.queries import silver_products
-from tillbook.sources.folders import read_delivery_folders
+from tillbook.sources.folders import WHOLE_FILE_BYTES, read_delivery_folders
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.ingest import BronzeIngest
 from tillbook.warehouse import Warehouse
@@ -33,18 +33,19 @@ def land(shop: Shop, landing) -> str:
     return str(landing)
 
 
-def test_a_file_too_large_for_one_variant_is_loaded_and_a_zero_byte_file_is_empty(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [2**30, WHOLE_FILE_BYTES], ids=["whole", "in parts"])
+def test_a_file_too_large_for_one_variant_is_loaded_and_a_zero_byte_file_is_empty(spark, tmp_path, whole_bytes):
     shop, note = Shop(), "x" * 50_000
     shop.deliver(1, {ORDERS: json.dumps([{"order_id": number, "note": note} for number in range(1, 3001)])})
     shop.deliver(2, {PAYMENTS: ""})
     landing = land(shop, tmp_path / "landing + zone")
 
     batch = Warehouse(spark, tmp_path / "batch").bronze
-    validation = loading.load_deliveries(read_delivery_folders(spark, landing), batch, "run")
+    validation = loading.load_deliveries(read_delivery_folders(spark, landing, whole_bytes=whole_bytes), batch, "run")
     faults = validation.where("status <> 'OK'").select("delivery_id", "source_file", "status")
     assert faults.collect() == [(2, PAYMENTS, "EMPTY")]
     stream = BronzeIngest(spark, tmp_path / "stream", landing)
-    stream.catch_up(read_delivery_folders(spark, landing, stream=True))
+    stream.catch_up(read_delivery_folders(spark, landing, stream=True, whole_bytes=whole_bytes))
     assert stream.quarantine.read().select(*faults.columns).collect() == faults.collect()
 
     for table in (batch, stream.bronze):

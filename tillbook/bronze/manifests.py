@@ -29,6 +29,8 @@ def check_manifests(files: DataFrame) -> DataFrame:
     A delivery without a usable manifest gets one row with status NO_MANIFEST. A listed path matches
     the file whose path ends with it, ignoring case. Rather than comparing every listed path with every
     file, each file's path is cut to the few lengths that the manifest uses, and the endings equi-joined.
+
+    Spark hashes only whole values, so a file that has a ``file_location`` in place of its text is UNCHECKED.
     """
     hashed = materialize(
         project(
@@ -37,6 +39,7 @@ def check_manifests(files: DataFrame) -> DataFrame:
             "file_id",
             path="lower(file_path)",
             checksum="sha2(file_text, 256)",
+            is_unread="file_location IS NOT NULL" if "file_location" in files.columns else "false",
             manifest_text=f"IF({_IS_MANIFEST}, file_text, NULL)",
         )
     )
@@ -54,7 +57,8 @@ def check_manifests(files: DataFrame) -> DataFrame:
 
     lengths = project(listed.where("ending IS NOT NULL"), "delivery_id", characters="length(ending)").distinct()
     endings = project(lookup(hashed, lengths, ["delivery_id"], "inner"), "*", ending="right(path, characters)")
-    actual = summarize(endings, "delivery_id", "ending", actual_checksum="min_by(checksum, file_id)")
+    first_file = {"actual_checksum": "min_by(checksum, file_id)", "is_unread": "min_by(is_unread, file_id)"}
+    actual = summarize(endings, "delivery_id", "ending", **first_file)
     return project(
         listed.join(actual, ["delivery_id", "ending"], "left"),
         "delivery_id",
@@ -63,6 +67,7 @@ def check_manifests(files: DataFrame) -> DataFrame:
         actual_checksum="actual_checksum",
         status="""CASE
             WHEN listed_path IS NULL THEN 'NO_MANIFEST'
+            WHEN is_unread THEN 'UNCHECKED'
             WHEN actual_checksum IS NULL THEN 'MISSING'
             WHEN actual_checksum = expected_checksum THEN 'MATCH'
             ELSE 'MISMATCH'
