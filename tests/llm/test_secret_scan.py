@@ -75,6 +75,24 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_masks_replace_exactly_the_values_also_where_they_overlap_or_touch(spark):
+    rng = random.Random(1)
+    parts = ["token=", "😀é\n" * 150, " ", "Z", COPIED_KEY, LEAKED_HEX, OPAQUE_TOKEN]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(200)]
+    for row in scan(spark, enumerate(texts)).withColumn("masked", masked_text("#")).collect():
+        expected, done = "", 0
+        for start, end in sorted((secret.value_start, secret.end) for secret in row.secrets):
+            expected += f"{row.text[done:start]}#" if start >= done else ""
+            done = max(done, end)
+        assert row.masked == expected + row.text[done:]
+
+
+def test_one_huge_candidate_and_very_many_small_ones_take_linear_time(spark):
+    texts = ["a" * 1_000_000, f"é {LEAKED_HEX} " * 100_000]
+    found = scan(spark, enumerate(texts)).select("doc_id", masked_text("#")).collect()
+    assert dict(found) == {0: "#", 1: "é # " * 100_000}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan(spark, []).collect() == []
 

@@ -38,7 +38,10 @@ RULES = (
 # Too loose to report by its form alone: a match counts only if its ownership says that it is live.
 OPAQUE_RULE = Rule("opaque", r"[A-Za-z0-9+_-]{20,}={0,2}")
 
-_LOOKS_RANDOM = "value RLIKE '[0-9][^0-9]+[0-9]|([a-z]+[A-Z]){4}|^AKIA' AND size(array_distinct(split(value, ''))) >= 8"
+# Digits apart from each other, or frequent changes of case. Each run is entered once, so the time is linear.
+_MIXED = "[0-9][^0-9]++[0-9]|[a-z][A-Z]([a-z]++[A-Z]){3}|^AKIA"
+_LOOKS_RANDOM = f"value RLIKE '{_MIXED}' AND size(array_distinct(split(value, ''))) >= 8"
+_CHUNK_CHARACTERS = 1024
 _DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 _FINDING = ("start", "rule", "end", "kind", "value_start", "verdict", "repositories", "owners")
 
@@ -73,15 +76,16 @@ def scan_secrets(
 
 def masked_text(mask: str = MASK) -> Column:
     """The ``text`` of a scanned row with the value of every finding masked, examples apart. Overlaps get one mask."""
-    values = F.expr("sort_array(transform(filter(secrets, s -> s.verdict <> 'example'), s -> (s.value_start, s.end)))")
-
-    def mask_next(done: Column, value: Column) -> Column:
-        gap = value.value_start - done.end
-        added = F.when(gap >= 0, F.concat(F.substr("text", done.end + 1, gap), F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done.text, added).alias("text"), F.greatest(done.end, value.end).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(values, nothing, mask_next, lambda done: F.concat(done.text, F.substr("text", done.end + 1)))
+    values = "filter(secrets, s -> s.verdict <> 'example')"
+    # With starts and ends each in rising order, text is uncovered exactly from one end to the following start.
+    ends, starts = f"array(0) || sort_array({values}.end)", f"sort_array({values}.value_start) || array(length(text))"
+    gaps = f"filter(zip_with({ends}, {starts}, (low, high) -> (low, high)), gap -> gap.low <= gap.high)"
+    # Finding a code point means walking the text from its beginning, so gaps are cut from short chunks.
+    width = _CHUNK_CHARACTERS
+    nearby = f"array_join(slice(chunks, int(gap.low / {width}) + 1, int((gap.high - gap.low) / {width}) + 2), '')"
+    cut = f"transform({gaps}, gap -> substr({nearby}, gap.low % {width} + 1, gap.high - gap.low))"
+    uncovered = F.expr(f"transform(array(regexp_extract_all(text, '(?s).{{1,{width}}}', 0)), chunks -> {cut})[0]")
+    return F.when(F.expr(f"size({values}) > 0"), F.array_join(uncovered, mask)).otherwise(F.col("text"))
 
 
 def _matches(number: int, rule: Rule) -> Column:
@@ -112,12 +116,11 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     No built-in function gives the positions of all matches, so they are summed up from the lengths
     of the matches and of the gaps between them.
     """
-    found = docs.select(
-        F.expr(_DOCUMENT).alias("_document"),
-        F.col(repository).alias("repository"),
-        F.col(owner).alias("owner"),
-        F.inline_outer(F.concat(*(_matches(number, rule) for number, rule in enumerate((*RULES, OPAQUE_RULE))))),
-    ).where("length > 0")
+    # The text is hashed in a step of its own, as it would otherwise be copied and hashed again for every match.
+    holder = [F.col(repository).alias("repository"), F.col(owner).alias("owner")]
+    keyed = docs.select("text", F.expr(_DOCUMENT).alias("_document"), *holder)
+    matches = F.concat(*(_matches(number, rule) for number, rule in enumerate((*RULES, OPAQUE_RULE))))
+    found = keyed.select("_document", "repository", "owner", F.inline_outer(matches)).where("length > 0")
     hashed = project(found, "*", hash="sha2(value, 256)", value_length="length(value)", looks_random=_LOOKS_RANDOM)
     by_document = hashed.drop("value").repartition("_document").distinct()
     end = "int(sum(advance) OVER (PARTITION BY _document, repository, owner, rule ORDER BY place))"
