@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook.llm.repeats import one_row_per_key
 from tillbook.llm.shingle_sets import rare_first_sets
 from tillbook.llm.tasks import stored
 from tillbook.operators.components import component_roots
@@ -171,7 +172,7 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int
     components = JaccardJoin(docs, threshold, width).components()
     duplicates = stored(components.where("doc_id <> component_id").select("doc_id"))
     rows = project(docs.where("doc_id IS NOT NULL"), "doc_id", whole="struct(*)")
-    single = first_per_key(rows, ["doc_id"], "whole.text DESC, hash(string(whole))")
+    single = one_row_per_key(rows, ["doc_id"], "whole.text DESC, hash(string(whole))")
     return single.join(duplicates, "doc_id", "left_anti").select("whole.*")
 
 

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 
 from tillbook.llm.arrays import ODD_MULTIPLIER, owners_of, packed, places_of, scramble, unpacked
 from tillbook.llm.bloom import TYPICAL_COUNTS, build_filter, probe_levels
+from tillbook.llm.repeats import split_crowded, with_serials
 from tillbook.llm.tallies import added_up, gathered, in_key_order, plan_layout, rows_for_shards, shard_runs
 from tillbook.llm.tasks import prepare_python_tasks, stored
 from tillbook.llm.words import split_words
-from tillbook.operators.frames import project, summarize
+from tillbook.operators.frames import project, summarize, union_all
 
 # Every Python worker holds its own copy of a broadcast model.
 BROADCAST_BYTES = 192 * 1024 * 1024
@@ -172,7 +173,9 @@ class BloomLanguageModel:
 
     def _score_by_exchange(self, texts: DataFrame, block_count: int) -> DataFrame:
         shard_count, smoothing = self.shard_count, self.smoothing
-        blocks = project(texts, "*", block=f"int(pmod(xxhash64(doc_id, text), {block_count}))").groupBy("block")
+        single, repeated = split_crowded(texts, ["doc_id"])
+        block = f"int(pmod(xxhash64(doc_id, serial), {block_count}))"
+        blocks = project(union_all([single, with_serials(repeated)]), "doc_id", "text", block=block).groupBy("block")
 
         def ask(block: pa.Table) -> pa.Table:
             keys, _ = _Ngrams.of(block["text"], smoothing.order).distinct()

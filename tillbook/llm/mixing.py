@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.repeats import with_serials
 from tillbook.llm.words import WORD_PATTERN
 from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import lookup
@@ -113,8 +114,9 @@ def mix_sources(
     whatever its ``doc_id``. Other columns are ignored. The mix depends on the rows and the ``seed`` alone.
     """
     counted = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint"))
-    sized = materialize(project(counted, "source", "size", key=_SOURCE_KEY, document=_DOCUMENT))
-    documents = materialize(running_in_blocks(sized.drop("source"), ["key"], ["document"], end=("sum", "size")))
+    sized = with_serials(project(counted, "source", "size", key=_SOURCE_KEY, document=_DOCUMENT))
+    laid_out = running_in_blocks(sized.drop("source"), ["key"], ["document", "serial"], end=("sum", "size"))
+    documents = materialize(laid_out.drop("serial"))
     sources = materialize(_targets(sized, weights, budget, most_epochs))
 
     mean_target = summarize(sources.where("target > 0"), mean="avg(target)").first().mean or 0

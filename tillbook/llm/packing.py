@@ -18,14 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.llm.arrays import offsets_of, packed
-from tillbook.llm.ranges import id_ranges
+from tillbook.llm.ranges import MOST_RANGES, id_ranges
+from tillbook.llm.repeats import split_crowded, with_serials
+from tillbook.llm.tables import ROW_BYTES
 from tillbook.llm.tasks import prepare_python_tasks
 from tillbook.llm.tokens import TextEncoder, default_vocabulary, encoder_for
-from tillbook.operators.frames import project, summarize
+from tillbook.operators.frames import project, summarize, union_all
+from tillbook.operators.running import running_in_blocks
 
 SHARD_BYTES = 8 * 1024 * 1024
 # The cuts are optimal within runs of whole documents of about this many tokens.
 RUN_TOKENS = 2_000_000
+# So many rows of one id are packed in the shard of that id. Further ones fill shards of their own.
+COPIES_IN_PLACE = 16
 
 _PIECE_COLUMNS = (
     "doc_id BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, "
@@ -68,17 +73,15 @@ def pack_documents(
     A piece holds ``length`` of them from ``start``, and lies at ``offset`` in its sequence. Sequence
     ids rise with ``doc_id``, with gaps between shards, and do not depend on the partitioning.
 
-    Every row is packed. Rows that share a ``doc_id``, or have none, are numbered by text in ``copy``,
-    and a shard packs all first copies before the second ones, which keeps repeats apart. Other columns
-    are ignored. ``vocabulary`` is a ``tokenizers`` file on the machine that submits the job.
+    Every row is packed. Rows that share a ``doc_id``, or have none, are numbered in ``copy``, in an order
+    that their texts fix. A shard packs all first copies before the second ones, which keeps repeats apart,
+    and copies from ``COPIES_IN_PLACE`` on follow the whole corpus, in further shards of the same size.
+    Other columns are ignored. ``vocabulary`` is a ``tokenizers`` file on the machine that submits the job.
     """
     prepare_python_tasks(docs.sparkSession)
     definition = Path(vocabulary or default_vocabulary()).read_text(encoding="utf-8")
     shared_definition = docs.sparkSession.sparkContext.broadcast(definition)
-    texts = project(docs, "text", doc_id="bigint(doc_id)")
-    shards = id_ranges(texts, shard_bytes)
-    dealt = project(texts, "*", shard=shards.number_of("doc_id")).repartitionById(len(shards), "shard")
-    numbered = project(dealt, "*", copy="row_number() OVER (PARTITION BY shard, doc_id ORDER BY text) - 1")
+    parts = _sharded(project(docs, "text", doc_id="bigint(doc_id)"), shard_bytes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared_definition.value)
@@ -89,7 +92,8 @@ def pack_documents(
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    return numbered.sortWithinPartitions("shard", "copy", "doc_id").mapInArrow(pack, _PIECE_COLUMNS)
+    ordered = (part.sortWithinPartitions("shard", "copy", "doc_id") for part in parts)
+    return union_all(part.mapInArrow(pack, _PIECE_COLUMNS) for part in ordered)
 
 
 def training_sequences(pieces: DataFrame, length: int = Windows.length, pad_id: int = 0) -> DataFrame:
@@ -127,6 +131,28 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> l
     return [places[index] for index in reversed(chosen)]
 
 
+def _sharded(texts: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """All rows with their ``shard`` and ``copy``, as frames in which no shard spans two partitions."""
+    ordinary, crowded = split_crowded(texts, ["doc_id"], COPIES_IN_PLACE)
+    if crowded.isEmpty():
+        return [_sharded_by_id(ordinary, shard_bytes)]
+
+    weighed = project(with_serials(crowded), "*", text_hash="xxhash64(text)", bytes=ROW_BYTES, one="1L")
+    counted = running_in_blocks(weighed, ["doc_id"], ["text_hash", "serial"], place=("sum", "one"))
+    in_place = ordinary.union(counted.where(f"place <= {COPIES_IN_PLACE}").select(*ordinary.columns))
+    further = counted.where(f"place > {COPIES_IN_PLACE}")
+    laid_out = running_in_blocks(further, [], ["place", "doc_id"], through=("sum", "bytes"))
+    shard = f"{MOST_RANGES} + (through - bytes) DIV {shard_bytes}"
+    following = project(laid_out, "text", "doc_id", shard=shard, copy="place - 1")
+    return [_sharded_by_id(in_place, shard_bytes), following.repartition("shard")]
+
+
+def _sharded_by_id(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    shards = id_ranges(texts, shard_bytes)
+    dealt = project(texts, "*", shard=shards.number_of("doc_id")).repartitionById(len(shards), "shard")
+    return project(dealt, "*", copy="row_number() OVER (PARTITION BY shard, doc_id ORDER BY text) - 1")
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[_Document]:
     for batch in batches:
         ids, offsets = encoder.encode(batch["text"])

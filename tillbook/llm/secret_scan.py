@@ -122,7 +122,7 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     matches = F.concat(*(_matches(number, rule) for number, rule in enumerate((*RULES, OPAQUE_RULE))))
     found = keyed.select("_document", "repository", "owner", F.inline_outer(matches)).where("length > 0")
     hashed = project(found, "*", hash="sha2(value, 256)", value_length="length(value)", looks_random=_LOOKS_RANDOM)
-    by_document = hashed.drop("value").repartition("_document").distinct()
+    by_document = hashed.drop("value").distinct().repartition("_document")
     end = "int(sum(advance) OVER (PARTITION BY _document, repository, owner, rule ORDER BY place))"
     placed = project(by_document, "*", end=end).where("hash IS NOT NULL")
     ranked = project(placed, "*", first_rule="min(rule) OVER (PARTITION BY _document, end, value_length)")

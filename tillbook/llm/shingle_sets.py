@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillbook.llm.arrays import ODD_MULTIPLIER, offsets_of, packed, scramble, unpacked
+from tillbook.llm.repeats import one_row_per_key
 from tillbook.llm.tallies import added_up, in_key_order, plan_layout, rows_for_shards
 from tillbook.llm.tasks import prepare_python_tasks
 from tillbook.llm.words import split_words
@@ -46,11 +47,12 @@ def rare_first_sets(docs: DataFrame, threshold: Fraction, width: int, block_byte
     """
     prepare_python_tasks(docs.sparkSession)
     named = project(docs.where("doc_id IS NOT NULL"), doc_id="bigint(doc_id)", text="text")
-    count = plan_layout(named, block_bytes).count
-    blocks = project(named, "*", block=f"int(pmod(xxhash64(doc_id), {count}))").groupBy("block")
+    texts = one_row_per_key(named, ["doc_id"], "text DESC")
+    count = plan_layout(texts, block_bytes).count
+    blocks = project(texts, "*", block=f"int(pmod(xxhash64(doc_id), {count}))").groupBy("block")
 
     def tally(block: pa.Table) -> pa.Table:
-        shingles, _ = _shingles(_one_row_per_id(block)["text"], width)
+        shingles, _ = _shingles(block["text"], width)
         keys, counts = np.unique(shingles, return_counts=True)
         # Within a shard half a hash will do: a collision only makes a shingle seem more frequent.
         return rows_for_shards(
@@ -58,19 +60,13 @@ def rare_first_sets(docs: DataFrame, threshold: Fraction, width: int, block_byte
         )
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _ordered_sets(_one_row_per_id(block), in_key_order(answers, "levels", np.uint8), threshold, width)
+        return _ordered_sets(block.sort_by("doc_id"), in_key_order(answers, "levels", np.uint8), threshold, width)
 
     tallies = blocks.applyInArrow(tally, "shard INT, block INT, keys BINARY, counts BINARY")
     levels = tallies.groupBy("shard").applyInArrow(_frequency_levels, "shard INT, block INT, levels BINARY")
     return blocks.cogroup(levels.groupBy("block")).applyInArrow(order, _SET_COLUMNS)
 
 
-def _one_row_per_id(block: pa.Table) -> pa.Table:
-    order = pc.sort_indices(block, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
-    _, firsts = np.unique(block["doc_id"].to_numpy()[order], return_index=True)
-    return block.take(order[firsts])
-
-
 def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive word hashes."""
     count = max(len(words) - width + 1, 0)

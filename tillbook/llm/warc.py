@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.repeats import split_crowded
 from tillbook.llm.seekable import SeekableReader, SeekableWriter
 from tillbook.llm.tasks import prepare_python_tasks, stored
 from tillbook.llm.warc_records import Record, format_record, parse_records
@@ -71,7 +72,9 @@ class WebArchive:
         if Location(self._spark, self.folder).exists():
             raise FileExistsError(f"{self.folder} exists already")
         encoded = project(pages, page_id="bigint(page_id)", url="url", payload="binary(coalesce(html, ''))")
-        records = project(project(encoded, "*", payload_hash="sha2(payload, 256)"), "*", record_id=_RECORD_ID)
+        single, repeated = split_crowded(encoded, ["page_id", "url"])
+        hashed = project(single.union(repeated.distinct()), "*", payload_hash="sha2(payload, 256)")
+        records = project(hashed, "*", record_id=_RECORD_ID)
         listed = stored(project(records, "record_id", "page_id", "payload_hash", size="length(payload)"))
         total = summarize(listed, total=f"sum(size + {_HEADER_BYTES}L)").first().total or 0
         bundles = max(math.ceil(total / bundle_bytes), self._spark.sparkContext.defaultParallelism)
@@ -124,11 +127,11 @@ def _write_bundle(folder: str, rows: pa.Table, refers_to: dict[str, str], date:
     bundle = rows["bundle"][0].as_py()
     files, path = _bundle_file(folder, bundle)
     pending, index = f"{path}.{uuid4().hex}.pending", []
-    pages = {page["record_id"]: page for page in rows.drop("bundle").to_pylist()}
     with files.open_output_stream(pending, compression=None) as stream:
         writer = SeekableWriter(stream, frame_bytes)
-        for record_id in sorted(pages):
-            record = format_record(**pages[record_id], refers_to=refers_to.get(record_id), date=date)
+        for page in sorted(rows.drop("bundle").to_pylist(), key=itemgetter("record_id")):
+            record_id = page["record_id"]
+            record = format_record(**page, refers_to=refers_to.get(record_id), date=date)
             frame, offset = writer.add(record)
             index.append(dict(record_id=record_id, bundle=bundle, frame=frame, offset=offset, length=len(record)))
         writer.finish()
