@@ -11,6 +11,7 @@ from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import first_per_key
 from tillbook.sources.feeds import FEEDS
+from tillbook.sources.folders import streamed_sha256
 from tillbook.sources.scratch import materialize
 
 MANIFEST_NAME = "manifest.json"
@@ -23,15 +24,8 @@ def _section(manifest_text: str, name: str) -> str:
     return f"try_variant_get({parse_document(manifest_text)}, '$.{name}', 'MAP<STRING, VARIANT>')"
 
 
-def check_manifests(files: DataFrame) -> DataFrame:
-    """One row per delivery and listed path, with the listed and the actual SHA-256 and their verdict.
-
-    A delivery without a usable manifest gets one row with status NO_MANIFEST. A listed path matches
-    the file whose path ends with it, ignoring case. Rather than comparing every listed path with every
-    file, each file's path is cut to the few lengths that the manifest uses, and the endings equi-joined.
-
-    Spark hashes only whole values, so a file that has a ``file_location`` in place of its text is UNCHECKED.
-    """
+def _hashed(files: DataFrame) -> DataFrame:
+    """Every file's ``checksum``, and the texts of the manifests. Large files are spread over as many tasks."""
     hashed = materialize(
         project(
             files,
@@ -39,10 +33,27 @@ def check_manifests(files: DataFrame) -> DataFrame:
             "file_id",
             path="lower(file_path)",
             checksum="sha2(file_text, 256)",
-            is_unread="file_location IS NOT NULL" if "file_location" in files.columns else "false",
+            location="file_location" if "file_location" in files.columns else "string(NULL)",
             manifest_text=f"IF({_IS_MANIFEST}, file_text, NULL)",
         )
     )
+    large = hashed.where("location IS NOT NULL")
+    if large.isEmpty():
+        return hashed
+    streamed = large.repartition(large.count()).withColumn("checksum", streamed_sha256("location"))
+    return hashed.where("location IS NULL").union(materialize(streamed))
+
+
+def check_manifests(files: DataFrame) -> DataFrame:
+    """One row per delivery and listed path, with the listed and the actual SHA-256 and their verdict.
+
+    A delivery without a usable manifest gets one row with status NO_MANIFEST. A listed path matches
+    the file whose path ends with it, ignoring case. Rather than comparing every listed path with every
+    file, each file's path is cut to the few lengths that the manifest uses, and the endings equi-joined.
+
+    A file that has a ``file_location`` in place of its text is read from there, whatever its size.
+    """
+    hashed = _hashed(files)
     manifests = first_per_key(
         hashed.select("delivery_id", "file_id", "manifest_text"), ["delivery_id"], "manifest_text IS NULL, file_id"
     )
@@ -57,8 +68,7 @@ def check_manifests(files: DataFrame) -> DataFrame:
 
     lengths = project(listed.where("ending IS NOT NULL"), "delivery_id", characters="length(ending)").distinct()
     endings = project(lookup(hashed, lengths, ["delivery_id"], "inner"), "*", ending="right(path, characters)")
-    first_file = {"actual_checksum": "min_by(checksum, file_id)", "is_unread": "min_by(is_unread, file_id)"}
-    actual = summarize(endings, "delivery_id", "ending", **first_file)
+    actual = summarize(endings, "delivery_id", "ending", actual_checksum="min_by(checksum, file_id)")
     return project(
         listed.join(actual, ["delivery_id", "ending"], "left"),
         "delivery_id",
@@ -67,7 +77,6 @@ def check_manifests(files: DataFrame) -> DataFrame:
         actual_checksum="actual_checksum",
         status="""CASE
             WHEN listed_path IS NULL THEN 'NO_MANIFEST'
-            WHEN is_unread THEN 'UNCHECKED'
             WHEN actual_checksum IS NULL THEN 'MISSING'
             WHEN actual_checksum = expected_checksum THEN 'MATCH'
             ELSE 'MISMATCH'
