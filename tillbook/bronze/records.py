@@ -30,6 +30,9 @@ class Bronze(Protocol):
     def tables(self) -> list[DataFrame]:
         """All stored rows, also those that belong to no source."""
 
+    def holds_json(self, source: str) -> bool:
+        """Whether every read of the source's records has to parse whole payloads."""
+
 
 def is_from(source: str) -> str:
     """SQL condition: ``source_file`` is this source's file name, bare or at the end of a path."""
@@ -75,6 +78,9 @@ class BronzeTables:
     def tables(self) -> list[DataFrame]:
         return [self.table(name) for name in BRONZE_SCHEMAS]
 
+    def holds_json(self, source: str) -> bool:
+        return FEEDS[source].bronze_table in _JSON_TABLES
+
 
 class BronzeEvidence:
     """The rows of the evidence table. Members of a nested ``payload`` object outrank top-level ones."""
@@ -96,3 +102,6 @@ class BronzeEvidence:
 
     def tables(self) -> list[DataFrame]:
         return [self._rows]
+
+    def holds_json(self, source: str) -> bool:
+        return True

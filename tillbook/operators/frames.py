@@ -28,6 +28,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects, without running a job. It is close for a scan, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few rows given as dicts, with a DDL schema. Unlike ``createDataFrame`` it starts no Python worker."""
     text = F.lit(json.dumps(list(rows), default=str))

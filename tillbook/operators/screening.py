@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import first_per_key
+from tillbook.sources.scratch import materialize
 
 REASON = "rejection_reason"
 
@@ -53,14 +54,33 @@ def references(checks: Sequence[Rule | Reference]) -> list[Reference]:
     return [check for check in checks if isinstance(check, Reference)]
 
 
+def unknown_values(rows: DataFrame, check: Reference, parent: DataFrame) -> DataFrame:
+    """The distinct values of a reference that its parent lacks. They are stored, so that Spark knows their size."""
+    keys = parent.selectExpr(f"{check.parent_key} AS {check.column}")
+    return materialize(rows.select(check.column).distinct().join(keys, check.column, "left_anti").hint("rebalance"))
+
+
 def apply_checks(
-    rows: DataFrame, checks: Sequence[Rule | Reference], parents: Mapping[str, DataFrame], row_id: str
+    rows: DataFrame,
+    checks: Sequence[Rule | Reference],
+    parents: Mapping[str, DataFrame],
+    row_id: str,
+    unknown: Mapping[Reference, DataFrame] | None = None,
 ) -> DataFrame:
-    """Set ``rejection_reason`` to the first check a row fails, unless it has a reason already."""
+    """Set ``rejection_reason`` to the first check a row fails, unless it has a reason already.
+
+    A reference whose :func:`unknown_values` are given meets those instead of its whole parent. While
+    they are few enough for Spark to broadcast, the rows are not shuffled for it.
+    """
     kept = [column for column in rows.columns if column != REASON]
     reasons = [REASON if REASON in rows.columns else "CAST(NULL AS STRING)"]
     for number, check in enumerate(checks):
-        if isinstance(check, Reference):
+        if unknown and check in unknown:
+            listed = f"_unknown_{number}"
+            values = unknown[check].selectExpr("*", f"true AS {listed}")
+            rows = lookup(rows, values, [check.column], spread_nulls_by=row_id)
+            failure = f"({check.applies_when}) AND ({check.column} IS NULL OR {listed})"
+        elif isinstance(check, Reference):
             known = f"_known_{number}"
             keys = parents[check.parent].selectExpr(f"{check.parent_key} AS {check.column}", f"true AS {known}")
             rows = lookup(rows, keys, [check.column], spread_nulls_by=row_id)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze.records import source_records
 from tillbook.functions.parsing import trimmed
-from tillbook.operators.frames import project, summarize, union_all
+from tillbook.operators.frames import estimated_bytes, project, summarize, union_all
 from tillbook.operators.joins import lookup
-from tillbook.operators.screening import REASON, apply_checks, leading_copies, references
+from tillbook.operators.screening import REASON, apply_checks, leading_copies, references, unknown_values
 from tillbook.silver.rules import RULES, Parser, SourceRules
 from tillbook.sources.inputs import LINEAGE
 
 # Which of two otherwise equal copies stays. The last term leaves no ties, so rebuilds agree.
 COPY_ORDER = "loaded_at DESC, source_file, source_row_number DESC, copy_order DESC"
+# Beyond this size, a pass over one column of a source costs less than a shuffle of all of them.
+LARGE_SOURCE_BYTES = 256 * 1024 * 1024
 
 
 def parse_columns(rows: DataFrame, parsers: Mapping[str, Parser], untrimmed: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +37,11 @@ def typed_rows(bronze_table: DataFrame, source: str) -> DataFrame:
     return typed(source_records(bronze_table, source, list(RULES[source].fields)), RULES[source])
 
 
+def is_large(records: DataFrame) -> bool:
+    """Whether a source is worth further jobs that save shuffles and parsing. This changes plans, never verdicts."""
+    return estimated_bytes(records) > LARGE_SOURCE_BYTES
+
+
 def contenders(typed_records: DataFrame, rules: SourceRules, parents: Mapping[str, DataFrame]) -> DataFrame:
     """All copies, with a rejection reason on those that may not compete for their key."""
     return apply_checks(typed_records, rules.before, parents, "raw_record_id")
@@ -55,8 +62,16 @@ def parents_named_by(copies: DataFrame, rules: SourceRules, parents: Mapping[str
 
 
 def screened(copies: DataFrame, rules: SourceRules, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The leading copy of every key among :func:`contenders`, with its verdict in ``is_accepted``."""
-    checked = apply_checks(leading_copies(copies, rules.unique, COPY_ORDER), rules.after, parents, "raw_record_id")
+    """The leading copy of every key among :func:`contenders`, with its verdict in ``is_accepted``.
+
+    A large source checks its references to growing parents on their distinct values, with the same verdicts.
+    """
+    growing = [check for check in references(rules.after) if not RULES[check.parent].is_lookup]
+    unknown = {}
+    if growing and is_large(copies):
+        unknown = {check: unknown_values(copies, check, parents[check.parent]) for check in growing}
+    leaders = leading_copies(copies, rules.unique, COPY_ORDER)
+    checked = apply_checks(leaders, rules.after, parents, "raw_record_id", unknown)
     return project(checked, "*", **rules.derived, is_accepted=f"{REASON} IS NULL")
 
 

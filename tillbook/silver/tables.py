@@ -13,6 +13,7 @@ from tillbook.silver import cleaning
 from tillbook.silver.inventory_gaps import missing_snapshots
 from tillbook.silver.rules import EVENT_SUBJECTS, RULES
 from tillbook.silver.states import STATE_TABLES, latest_state
+from tillbook.sources.scratch import materialize
 
 SILVER_TABLES = (*RULES, *STATE_TABLES, "missing_inventory_snapshots", "rejected_records")
 
@@ -42,6 +43,9 @@ def _source_recipes(bronze: Bronze, source: str) -> dict[str, Recipe]:
 
     def copies(*parents: DataFrame) -> DataFrame:
         records = cleaning.typed(bronze.records(source, list(rules.fields)), rules)
+        # The reference checks and the quarantine read the records again, and should not parse many payloads again.
+        if bronze.holds_json(source) and not rules.is_lookup and cleaning.is_large(records):
+            records = materialize(records)
         return cleaning.contenders(records, rules, dict(zip(early_parents, parents)))
 
     def leaders(rows: DataFrame, *parents: DataFrame) -> DataFrame:
