@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hash_first(key: Sequence[str]) -> list[str]:
+    """A key that forms the same groups but sorts faster, as Spark compares the first eight bytes on their own."""
+    return [f"xxhash64({', '.join(key)})", *key]
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order_by: str, count: int) -> DataFrame:
     """The first ``count`` rows of every key under a SQL ordering, numbered from 1 in ``position``.
 

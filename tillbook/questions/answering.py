@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import quoted
 from tillbook.operators.frames import literal_rows, project, summarize, union_all
@@ -29,7 +29,15 @@ _LOG = logging.getLogger(__name__)
 STATEMENTS_PER_CHUNK = 256
 
 _REQUEST = ("request_id", "question", "max_rows")
-_OUTCOME = ("safe_sql", "columns", "tables_used", "rows")
+_ANSWER = ("safe_sql", "attempts", "columns", "tables_used", "rows")
+
+
+class _Attempt(NamedTuple):
+    """Guarded requests with their ``error``, the statements that were run, and those left for a shared scan."""
+
+    requests: DataFrame
+    answers: DataFrame
+    breakdowns: DataFrame
 
 
 def answer_requests(
@@ -52,7 +60,8 @@ def answer_requests(
     logged = {name: name if name in requests.columns else f"CAST(NULL AS {kind})" for name, kind in optional.items()}
     asked = project(requests, *_REQUEST, **logged, sql_text=f"coalesce(sql_text, {propose('question')})")
     retry = f"IF(error IS NULL, NULL, coalesce(repair.sql_text, {repair('question', 'safe_sql', 'error')}))"
-    first = materialize(project(_attempt(asked, service), "*", attempts="1", retry_sql=retry))
+    attempts = [_attempt(asked, service, 1)]
+    first = materialize(project(attempts[0].requests, "*", retry_sql=retry))
     outcomes = project(first.where("retry_sql IS NULL"), "*", first_error="string(NULL)")
     retries = project(
         first.where("retry_sql IS NOT NULL"),
@@ -62,9 +71,10 @@ def answer_requests(
         first_error="error",
     )
     if not retries.isEmpty():
-        outcomes = union_all([outcomes, project(_attempt(retries, service), "*", attempts="2")])
+        attempts.append(_attempt(retries, service, 2))
+        outcomes = union_all([outcomes, attempts[1].requests])
     return project(
-        outcomes,
+        _with_answers(outcomes, attempts, service),
         "request_id",
         status="""CASE
             WHEN row_limit IS NULL THEN 'BAD_ROW_LIMIT'
@@ -93,24 +103,34 @@ def with_saved_statements(requests: DataFrame, saved: DataFrame) -> DataFrame:
     return project(joined, *(column for column in requests.columns if column not in filled), **filled)
 
 
-def _attempt(requests: DataFrame, service: GoldService) -> DataFrame:
-    """Guard the requests and add an answer or an ``error`` to those that may run. Equal statements run once."""
-    guarded = materialize(guard(requests))
+def _attempt(requests: DataFrame, service: GoldService, number: int) -> _Attempt:
+    """Guard the requests and run their statements, except breakdowns, which cannot fail. Equal ones run once."""
+    guarded = materialize(project(guard(requests), "*", attempts=str(number)).drop("sql_text"))
     runnable = guarded.where("safe_sql IS NOT NULL AND row_limit IS NOT NULL")
-    statements = materialize(with_form(summarize(runnable, "safe_sql", row_limit="max(row_limit)")))
+    statements = materialize(with_form(summarize(runnable, "safe_sql", "attempts", row_limit="max(row_limit)")))
     # A shared scan could not hold each of its statements to a time limit.
     forms = statements.where(f"form IS NOT NULL AND {service.statement_seconds is None}").select("form").distinct()
     breakdowns = _plan_each(forms, lambda row: as_breakdown(row.form, service), BREAKDOWN_SCHEMA)
-    together = answer_breakdowns(statements.join(breakdowns, "form"), service.gold)
     alone = _run_each(statements.join(breakdowns, "form", "left_anti"), service)
-    outcomes = union_all([together.select(*_OUTCOME), alone.select(*_OUTCOME, "error")])
-    return project(
-        lookup(guarded, outcomes, ["safe_sql"], spread_nulls_by="request_id"),
+    errors = alone.where("error IS NOT NULL").select("safe_sql", "error")
+    tried = project(
+        lookup(guarded, errors, ["safe_sql"], spread_nulls_by="request_id"),
         *guarded.columns,
+        error="IF(row_limit IS NULL, NULL, error)",
+    )
+    return _Attempt(tried, alone.select(*_ANSWER), statements.join(breakdowns, "form"))
+
+
+def _with_answers(outcomes: DataFrame, attempts: Sequence[_Attempt], service: GoldService) -> DataFrame:
+    """Give every request its rows. This comes last, so that no answer is stored or shuffled once per request."""
+    together = answer_breakdowns(union_all(attempt.breakdowns for attempt in attempts), service.gold)
+    answers = union_all([together.select(*_ANSWER), *(attempt.answers for attempt in attempts)])
+    return project(
+        lookup(outcomes, answers, ["safe_sql", "attempts"], spread_nulls_by="request_id"),
+        *outcomes.columns,
         "columns",
         "tables_used",
         rows="slice(rows, 1, row_limit)",
-        error="IF(row_limit IS NULL, NULL, error)",
     )
 
 
@@ -139,7 +159,7 @@ def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
             return {"name": statement.name, "error": _first_line(error)}
         return {"name": statement.name, "columns": rows.columns, "tables_used": tables_used}
 
-    named = statements.select("safe_sql", "row_limit", F.concat(F.lit("s"), F.sha2("safe_sql", 256)).alias("name"))
+    named = project(statements, "safe_sql", "attempts", "row_limit", name="concat('s', sha2(safe_sql, 256))")
     outcomes = _plan_each(named, run, "name STRING, columns ARRAY<STRING>, tables_used ARRAY<STRING>, error STRING")
     answers = service.spark.read.schema("rows ARRAY<STRING>, name STRING").parquet(folder)
     return named.join(outcomes, "name").join(answers, "name", "left")

@@ -7,7 +7,7 @@ must have the optimised plan of a breakdown, however it is spelled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from tillbook.functions.parsing import quoted
 from tillbook.gold.schema import GOLD_TABLES
 from tillbook.operators.frames import project, summarize, union_all
 from tillbook.operators.joins import lookup
-from tillbook.operators.ranking import top_per_key
+from tillbook.operators.ranking import hash_first, top_per_key
 from tillbook.questions.catalog import BREAKDOWN, dimensions_of, measures_of
 from tillbook.questions.guard import LARGEST_ROW_LIMIT
 from tillbook.questions.results import json_safe_value
@@ -29,6 +29,8 @@ BREAKDOWN_SCHEMA = (
 _KIND = ["table", "dimension", "measure"]
 _DAY = r"\x27(\d{4}-\d\d-\d\d)\x27"
 _STAND_IN_DAY = "1777-07-17"
+# The years 0 to 9999 have fewer than 2^22 days.
+_TOP_LEVEL = 22
 
 
 def with_form(statements: DataFrame) -> DataFrame:
@@ -66,28 +68,29 @@ def as_breakdown(form: str, service: GoldService) -> dict | None:
 def answer_breakdowns(breakdowns: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
     """Add the ``rows`` of every recognized statement as JSON objects, up to the largest row limit."""
     # The gold schema bounds these to a few dozen, however long the log is.
-    scans = summarize(breakdowns, "table", "dimension", measures="sort_array(collect_set(measure))").collect()
+    scans = summarize(
+        breakdowns,
+        "table",
+        "dimension",
+        measures="sort_array(collect_set(measure))",
+        earliest="unix_date(min(since))",
+    ).collect()
     if not scans:
         return project(breakdowns, "*", rows="CAST(array() AS ARRAY<STRING>)")
 
-    days = union_all(_daily_sums(gold[scan.table], *scan) for scan in scans)
-    backwards = f"OVER (PARTITION BY {', '.join(_KIND)}, member ORDER BY day DESC)"
-    totals = project(days, "*", total=f"sum(amount) {backwards}", day_before=f"lead(day) {backwards}")
-    # The total from a day on answers every question whose first day is after the member's previous one.
-    asked = summarize(breakdowns, *_KIND, first_days="collect_set(since)")
-    candidates = lookup(totals, asked, _KIND, "inner").selectExpr(
-        *_KIND,
-        "member",
-        "total",
-        "is_count",
-        "explode(filter(first_days, since -> since <= day AND (since > day_before) IS NOT FALSE)) AS since",
-    )
-    leading = top_per_key(candidates, [*_KIND, "since"], "total DESC, member", LARGEST_ROW_LIMIT)
+    kinds, totals = [], []
+    for table, dimension, measures, earliest in scans:
+        numbers = {measure: number for number, measure in enumerate(measures, start=len(kinds) + 1)}
+        kinds += [quoted(f"{table}.{dimension}.{measure}") for measure in measures]
+        totals.append(_totals_since(gold[table], table, dimension, numbers, earliest))
+    kind = f"int(array_position(array({', '.join(kinds)}), concat_ws('.', {', '.join(_KIND)})))"
+    numbered = project(breakdowns, "*", kind=kind)
+    leading = _leading_members(union_all(totals), numbered.select("kind", "since").distinct())
     number = "coalesce(IF(is_count, string(bigint(total)), string(double(total))), 'null')"
     entries = f"sort_array(collect_list(struct(position, member, {number} AS number)))"
-    answers = summarize(leading, *_KIND, "since", entries=entries)
+    answers = summarize(leading, "kind", "since", entries=entries)
     first_name, second_name = (_as_json(f"columns[{place}]") for place in (0, 1))
-    joined = breakdowns.join(answers, [*_KIND, "since"], "left")
+    joined = numbered.join(answers, ["kind", "since"], "left")
     named = project(joined, "*", keys=f"array(concat('{{', {first_name}, ':'), concat(',', {second_name}, ':'))")
     row = "concat(keys[0], entry.member, keys[1], entry.number, '}')"
     return project(named, *breakdowns.columns, rows=f"coalesce(transform(entries, entry -> {row}), array())")
@@ -97,17 +100,48 @@ def _as_json(value: str) -> str:
     return f"regexp_extract(to_json(array({value})), '(?s)^.(.*).', 1)"
 
 
-def _daily_sums(rows: DataFrame, table: str, dimension: str, measures: Sequence[str]) -> DataFrame:
-    """Each measure per day and ``member`` of a dimension, which is given as JSON."""
+def _totals_since(rows: DataFrame, table: str, dimension: str, kinds: Mapping[str, int], earliest: int) -> DataFrame:
+    """Each measure's ``total`` per ``member`` of a dimension, which is given as JSON, from each of its days on.
+
+    That total answers every question whose first day is after the member's previous one: those
+    from ``first_day`` to ``last_day``. ``kinds`` numbers the measures.
+    """
     described = GOLD_TABLES[table]
-    dated = project(rows, *measures, value=dimension, day=described.date_column)
-    sums = summarize(dated, "value", "day", **{name: f"CAST(sum({name}) AS DECIMAL(24,2))" for name in measures})
-    stacked = ", ".join(f"'{name}', {name}, {described.columns[name] == 'INT'}" for name in measures)
-    return project(
+    recent = rows.where(f"{described.date_column} >= date_from_unix_date({earliest})")
+    dated = project(recent, *kinds, value=dimension, last_day=f"unix_date({described.date_column})")
+    sums = summarize(dated, "value", "last_day", **{name: f"CAST(sum({name}) AS DECIMAL(24,2))" for name in kinds})
+    backwards = "OVER (PARTITION BY xxhash64(value), value ORDER BY last_day DESC)"
+    totals = project(
         sums,
-        "day",
-        f"stack({len(measures)}, {stacked}) AS (measure, amount, is_count)",
-        table=f"'{table}'",
-        dimension=f"'{dimension}'",
-        member=_as_json(json_safe_value("value", rows.schema[dimension].dataType)),
+        "value",
+        "last_day",
+        first_day=f"coalesce(lead(last_day) {backwards} + 1, {earliest})",
+        **{name: f"sum({name}) {backwards}" for name in kinds},
+    )
+    member = _as_json(json_safe_value("value", rows.schema[dimension].dataType))
+    stacked = ", ".join(f"{kind}, {name}, {described.columns[name] == 'INT'}" for name, kind in kinds.items())
+    return project(totals, "*", member=member).selectExpr(
+        "member", "first_day", "last_day", f"stack({len(kinds)}, {stacked}) AS (kind, total, is_count)"
     )
+
+
+def _leading_members(totals: DataFrame, asked: DataFrame) -> DataFrame:
+    """The members with the highest totals, and their ``position``, for every asked ``kind`` and day ``since``.
+
+    Level n cuts the calendar into cells of 2^n days. The days of a total are the union of at most two cells
+    per level, and an asked day lies in one cell per level. Whoever leads on a day also leads in one of its
+    cells, so members are ranked per cell, and only the leaders of a cell ever meet the questions.
+    """
+    levels = project(totals, "*", level="explode(sequence(0, int(ceil(log2(last_day - first_day + 1)))))")
+    whole_cells = project(
+        levels, "*", low="shiftright(first_day - 1, level) + 1", high="shiftright(last_day + 1, level) - 1"
+    ).where("low <= high")
+    unpaired = "explode(array(IF(low % 2 <> 0, low, NULL), IF(high % 2 = 0, high, NULL)))"
+    cells = project(whole_cells, "kind", "level", "member", "total", "is_count", cell=unpaired)
+    key, ranking = ["kind", "level", "cell"], "total DESC, member"
+    leaders = top_per_key(cells.where("cell IS NOT NULL"), hash_first(key), ranking, LARGEST_ROW_LIMIT)
+
+    probes = project(asked, "*", level=f"explode(sequence(0, {_TOP_LEVEL}))")
+    probes = project(probes, "*", cell="shiftright(unix_date(since), level)")
+    candidates = leaders.drop("position").join(probes, key)
+    return top_per_key(candidates, ["since", "kind"], ranking, LARGEST_ROW_LIMIT)
