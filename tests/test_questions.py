@@ -324,3 +324,33 @@ def test_breakdowns_of_both_attempts_share_one_scan(spark, monkeypatch):
     first, second = answers(stored_orders(spark, 100), *revenue_by_customer(range(1)), retried)
     assert (first.status, first.attempts, second.attempts, len(scans)) == ("ANSWERED", 1, 2, 1)
     assert first.answer == second.answer
+
+
+def test_asking_about_more_customers_plans_no_more_statements(spark, monkeypatch):
+    service, planned = stored_orders(spark, 5000), []
+    plan = service.plan
+    monkeypatch.setattr(service, "plan", lambda statement: planned.append(statement) or plan(statement))
+    statement = "SELECT order_id FROM gold.order_360 WHERE customer_id = 'C{}' ORDER BY 1"
+    customers = range(100, 140)
+    rows = answers(service, *({"sql_text": statement.format(number)} for number in customers))
+    expected = [[{"order_id": f"O{number}"}, {"order_id": f"O{number + 2500}"}] for number in customers]
+    assert [json.loads(row.answer) for row in rows] == expected
+    assert len(planned) == 2
+
+
+def test_selections_answered_together_equal_those_run_alone(spark):
+    service = stored_orders(spark, 20_000)
+    patterns = [
+        "select Order_Date, o.net_revenue, order_id from gold.order_360 o where '{}' = customer_id "
+        "order by 2 desc nulls first, o.order_id",
+        "SELECT store_id, net_revenue FROM gold.order_360 WHERE customer_id = '{}' ORDER BY order_id DESC",
+        "SELECT order_id FROM gold.order_360 WHERE customer_id = trim('{}') ORDER BY 1",
+        "SELECT order_id FROM gold.order_360 WHERE customer_id = '{}' ORDER BY 1 LIMIT 2",
+        "SELECT order_id FROM gold.order_360 WHERE customer_id > '{}' ORDER BY 1",
+        "SELECT order_id FROM gold.order_360 /* WHERE customer_id = '{}' */ ORDER BY 1",
+    ]
+    statements = [pattern.format(value) for pattern in patterns for value in ("C1", " C2", r"\u00433")]
+    together = answers(service, *({"sql_text": statement, "max_rows": 5} for statement in statements))
+    for row, checked in zip(together, service.check(statements), strict=True):
+        assert row.answer == f"[{','.join(service.fetch(checked, 5))}]"
+        assert (row.columns, row.tables_used) == (service.query(checked).columns, ["gold.order_360"])

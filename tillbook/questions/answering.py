@@ -18,6 +18,7 @@ from tillbook.questions.breakdowns import BREAKDOWN_SCHEMA, answer_breakdowns, a
 from tillbook.questions.catalog import QUESTIONS, proposed_statement, repaired_statement, wording_of
 from tillbook.questions.guard import DEFAULT_ROW_LIMIT, guard
 from tillbook.questions.results import as_json
+from tillbook.questions.selections import answer_selections, as_selection, with_pattern
 from tillbook.questions.service import STATEMENT_ERRORS, GoldService
 from tillbook.session import in_parallel
 from tillbook.sources.files import Location
@@ -107,18 +108,22 @@ def _attempt(requests: DataFrame, service: GoldService, number: int) -> _Attempt
     """Guard the requests and run their statements, except breakdowns, which cannot fail. Equal ones run once."""
     guarded = materialize(project(guard(requests), "*", attempts=str(number)).drop("sql_text"))
     runnable = guarded.where("safe_sql IS NOT NULL AND row_limit IS NOT NULL")
-    statements = materialize(with_form(summarize(runnable, "safe_sql", "attempts", row_limit="max(row_limit)")))
+    distinct = summarize(runnable, "safe_sql", "attempts", row_limit="max(row_limit)")
+    statements = materialize(with_pattern(with_form(distinct)))
     # A shared scan could not hold each of its statements to a time limit.
-    forms = statements.where(f"form IS NOT NULL AND {service.statement_seconds is None}").select("form").distinct()
+    sharing = statements.where(str(service.statement_seconds is None))
+    forms = sharing.where("form IS NOT NULL").select("form").distinct()
     breakdowns = _plan_each(forms, lambda row: as_breakdown(row.form, service), BREAKDOWN_SCHEMA)
-    alone = _run_each(statements.join(breakdowns, "form", "left_anti"), service)
+    selected = _run_selections(sharing.where("form IS NULL AND pattern IS NOT NULL"), service)
+    alone = _run_each(statements.join(breakdowns, "form", "left_anti").join(selected, "safe_sql", "left_anti"), service)
     errors = alone.where("error IS NOT NULL").select("safe_sql", "error")
     tried = project(
         lookup(guarded, errors, ["safe_sql"], spread_nulls_by="request_id"),
         *guarded.columns,
         error="IF(row_limit IS NULL, NULL, error)",
     )
-    return _Attempt(tried, alone.select(*_ANSWER), statements.join(breakdowns, "form"))
+    answers = union_all([selected.select(*_ANSWER), alone.select(*_ANSWER)])
+    return _Attempt(tried, answers, statements.join(breakdowns, "form"))
 
 
 def _with_answers(outcomes: DataFrame, attempts: Sequence[_Attempt], service: GoldService) -> DataFrame:
@@ -143,6 +148,26 @@ def _plan_each(statements: DataFrame, describe: Callable[[Row], dict | None], sc
     return descriptions.read() if descriptions.exists() else literal_rows(spark, [], schema)
 
 
+def _run_selections(statements: DataFrame, service: GoldService) -> DataFrame:
+    """The statements that select by one value and differ only in it, with their answers from one job per pattern."""
+    folder = scratch_folder(service.spark)
+    Location(service.spark, folder).make_folder()
+
+    def run(alike: Row) -> dict | None:
+        selection = as_selection(alike.pattern, service)
+        if selection is None:
+            return None
+        answers = answer_selections(statements.where(statements.pattern == alike.pattern), selection, service.gold)
+        answers.write.parquet(f"{folder}/name={alike.name}")
+        return {"name": alike.name, "columns": selection.columns, "tables_used": [f"gold.{selection.table}"]}
+
+    repeated = statements.groupBy("pattern").count().where("count > 1")
+    named = project(repeated, "pattern", name="concat('p', sha2(pattern, 256))")
+    patterns = _plan_each(named, run, "name STRING, columns ARRAY<STRING>, tables_used ARRAY<STRING>")
+    answers = service.spark.read.schema("safe_sql STRING, rows ARRAY<STRING>, name STRING").parquet(folder)
+    return answers.join(patterns, "name").join(statements.select("safe_sql", "attempts"), "safe_sql")
+
+
 def _run_each(statements: DataFrame, service: GoldService) -> DataFrame:
     """Run statements of any shape, each as a job whose executors write the answer. A failure stops no other."""
     folder = scratch_folder(service.spark)
