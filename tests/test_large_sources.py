@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_duckdb
+from tests.shop import Shop
+from tillbook.operators import running
 from tillbook.silver import cleaning
 from tillbook.silver.queries import rejected_records, silver_web_events
 from tillbook.warehouse import open_tables
@@ -33,3 +35,35 @@ def test_web_events_are_joined_to_neither_customers_nor_orders(
 def test_payloads_are_parsed_once_for_a_table_and_its_quarantine(spark, messy_dir, large_sources):
     copies = open_tables(spark, messy_dir).table("customers_copies")
     assert copies.count() and not any("master_records" in file for file in copies.inputFiles())
+
+
+def test_the_quarantine_of_a_large_source_does_not_read_bronze_again(spark, tmp_path, large_sources):
+    shop = Shop()
+    older, _, invalid = (shop.add("products", product_id=key, unit_price=price) for key, price in ("A1", "A2", "B?"))
+    copies, leaders = open_tables(spark, shop.write(tmp_path)).tables(
+        "products_copies", "products_leaders", reread=["products_leaders"]
+    )
+    refused = cleaning.rejected(copies, leaders, "products")
+    reasons = sorted(refused.select("raw_record_id", "rejection_reason").collect())
+    assert reasons == [(older, "duplicate_product_id"), (invalid, "invalid_product")]
+    assert set(refused.inputFiles()) <= set(leaders.inputFiles())
+
+
+def test_a_hot_key_of_a_large_source_is_still_cut_before_the_shuffle(spark, tmp_path, large_sources, monkeypatch):
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 12)
+    shop = Shop()
+    record_ids = [shop.add("products", product_id="A", unit_price=1) for _ in range(20)]
+    leaders, refused = open_tables(spark, shop.write(tmp_path)).tables("products_leaders", "products_rejected")
+    assert [row.raw_record_id for row in leaders.collect()] == record_ids[-1:]
+    assert sorted(row.raw_record_id for row in refused.collect()) == record_ids[:-1]
+
+
+@pytest.mark.parametrize("record_id", [7, None])
+def test_size_changes_no_verdict_on_repeated_or_missing_record_ids(spark, tmp_path, monkeypatch, record_id):
+    shop = Shop()
+    for lineage in ({}, {"raw_record_id": record_id}, {"raw_record_id": record_id}):
+        shop.add("products", product_id="A", unit_price=1, **lineage)
+    folder = shop.write(tmp_path)
+    small = open_tables(spark, folder).table("products_rejected").orderBy("source_row_number").collect()
+    monkeypatch.setattr(cleaning, "LARGE_SOURCE_BYTES", 0)
+    assert open_tables(spark, folder).table("products_rejected").orderBy("source_row_number").collect() == small

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillbook.operators.joins import lookup
-from tillbook.operators.ranking import first_per_key
+from tillbook.operators.ranking import first_per_key, hash_first
 from tillbook.sources.scratch import materialize
 
 REASON = "rejection_reason"
+IS_LEADER = "is_leader"
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,22 @@ def leading_copies(checked: DataFrame, unique: Unique, tie_break: str) -> DataFr
     Refused rows are ranked last instead of being filtered out first, because Spark would push such
     a filter below the parsing and so parse every value twice.
     """
+    return first_per_key(checked, unique.key, _best_first(unique, tie_break))
+
+
+def ranked_copies(checked: DataFrame, unique: Unique, tie_break: str) -> DataFrame:
+    """All copies, with ``is_leader`` on the :func:`leading_copies` and a reason on every other one.
+
+    This sorts once instead of twice, but all copies of a key meet in one task, so no key may be hot.
+    """
+    per_key = f"PARTITION BY {', '.join(hash_first(unique.key))} ORDER BY {_best_first(unique, tie_break)}"
+    ranked = checked.selectExpr("*", f"row_number() OVER ({per_key}) = 1 AS {IS_LEADER}")
+    kept = [column for column in ranked.columns if column != REASON]
+    return ranked.selectExpr(*kept, f"coalesce({REASON}, IF({IS_LEADER}, NULL, '{unique.reason}')) AS {REASON}")
+
+
+def _best_first(unique: Unique, tie_break: str) -> str:
     order = [f"{REASON} IS NULL DESC"]
     if unique.newest:
         order.append(f"{unique.newest} DESC NULLS LAST")
-    return first_per_key(checked, unique.key, ", ".join([*order, tie_break]))
+    return ", ".join([*order, tie_break])

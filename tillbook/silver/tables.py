@@ -19,7 +19,7 @@ SILVER_TABLES = (*RULES, *STATE_TABLES, "missing_inventory_snapshots", "rejected
 
 
 def leaders_of(source: str) -> str:
-    """The name of the intermediate table with the leading copy of each key, accepted or not."""
+    """The name of the intermediate table with the leading copy of each key, accepted or not, and perhaps the rest."""
     return f"{source}_leaders"
 
 
@@ -49,7 +49,8 @@ def _source_recipes(bronze: Bronze, source: str) -> dict[str, Recipe]:
         return cleaning.contenders(records, rules, dict(zip(early_parents, parents)))
 
     def leaders(rows: DataFrame, *parents: DataFrame) -> DataFrame:
-        return cleaning.screened(rows, rules, dict(zip(late_parents, parents)))
+        # Copies that were joined to parents have no known size, and are too dear to search for hot keys.
+        return cleaning.screened(rows, rules, dict(zip(late_parents, parents)), may_keep_losers=not early_parents)
 
     own_copies, own_leaders = f"{source}_copies", leaders_of(source)
     return {
