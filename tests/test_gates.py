@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,10 +16,13 @@ from tests.test_gold import small_shop
 from tillbook.analytics.sales import channel_summary
 from tillbook.bronze.records import BronzeEvidence, BronzeTables
 from tillbook.gold.schema import GOLD_TABLES
+from tillbook.operators.frames import literal_rows
 from tillbook.plans.layers import gold_build, publish_silver, silver_build
 from tillbook.quality import gates
 from tillbook.questions.queries import question_suite_answers
+from tillbook.session import shuffle_partitions
 from tillbook.silver.rules import EVENT_TYPES
+from tillbook.sources.inputs import BRONZE_SCHEMAS
 from tillbook.warehouse import Warehouse, open_tables
 
 
@@ -50,6 +54,27 @@ def test_bronze_checks(spark, warehouse):
     assert failures(gates.bronze_checks(BronzeEvidence(rows))) == expected
 
 
+@pytest.mark.parametrize("id_type", ["BIGINT", "STRING"])
+def test_repeated_record_ids_are_counted_exactly(spark, id_type):
+    ids = [0, 0, 63, 63, 64, -1, -1, -64, -65, 2**63 - 1, 2**63 - 1, -(2**63), None, None]
+    filled = {"run_id": "r", "source_file": "f", "source_row_number": 1, "raw_payload": "{}"}
+    schema = f"raw_record_id {id_type}, run_id STRING, source_file STRING, source_row_number INT, raw_payload STRING"
+    rows = literal_rows(spark, [{"raw_record_id": record_id, **filled} for record_id in ids], schema)
+    assert failures(gates.bronze_checks(BronzeEvidence(rows))) == {"duplicate_raw_record_id": 6}
+    assert failures(gates.bronze_checks(BronzeEvidence(rows.limit(0)))) == {"has_records": 0}
+
+
+def test_record_ids_are_folded_before_a_shuffle_that_is_sized_for_unpacked_rows(spark, warehouse, monkeypatch, capsys):
+    largest = max(Path(warehouse.root, f"{table}.parquet").stat().st_size for table in BRONZE_SCHEMAS)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tillbook.session._INPUT_BYTES_PER_PARTITION", largest // cores)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    gates.bronze_checks(BronzeTables(session, warehouse.root)).explain()
+    assert "partial_bit_or" in capsys.readouterr().out
+    assert shuffle_partitions(session) >= 16 * cores
+
+
 def test_silver_checks(spark, warehouse):
     silver, bronze = warehouse.silver.tables(), BronzeTables(spark, warehouse.root)
     bronze_rows = sum(map(len, small_shop().rows.values()))

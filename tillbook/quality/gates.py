@@ -10,6 +10,7 @@ from tillbook.bronze.records import Bronze
 from tillbook.functions.parsing import quoted
 from tillbook.gold.orders import NET_REVENUE
 from tillbook.gold.schema import GOLD_TABLES
+from tillbook.operators.counting import surplus_ids
 from tillbook.operators.frames import project, summarize, union_all
 from tillbook.quality.checks import QualityError, expect, measure, repeated, report
 from tillbook.silver.rules import EVENT_SUBJECTS, EVENT_TYPES, RULES
@@ -36,12 +37,9 @@ def bronze_checks(bronze: Bronze) -> DataFrame:
         project(table, "raw_record_id", **{f"no_{name}": f"{name} IS NULL" for name in traced if name in table.columns})
         for table in bronze.tables()
     )
-    measured = measure(
-        records,
-        has_records="count(*)",
-        duplicate_raw_record_id=repeated(["raw_record_id"]),
-        **{f"null_{name}": f"count_if(no_{name})" for name in traced},
-    )
+    filled = measure(records, has_records="count(*)", **{f"null_{name}": f"count_if(no_{name})" for name in traced})
+    unique = measure(surplus_ids(records, "raw_record_id"), duplicate_raw_record_id="sum(surplus)")
+    measured = union_all([filled, unique])
     passes = "IF(check_name = 'has_records', actual > 0, actual = 0)"
     return project(measured, "check_name", actual="CAST(actual AS BIGINT)", status=f"IF({passes}, 'PASS', 'FAIL')")
 

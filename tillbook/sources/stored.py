@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.frames import project, summarize
 from tillbook.operators.joins import having_key_in, overlay
 from tillbook.operators.ranking import first_per_key
-from tillbook.session import configure
+from tillbook.session import RECORD_EXPANSION, configure
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import write_table
 
@@ -89,7 +89,8 @@ class _Versioned:
             raise FileNotFoundError(f"Nothing has been stored in {self.root} yet")
         schema = StructType.fromJson(entry["schema"])
         folders = [f"{self.root}/{part}" for part in entry["parts"][chosen]]
-        reader = configure(self.spark, self._bytes(entry, entry["parts"][chosen])).read.schema(schema)
+        stored_bytes = self._bytes(entry, entry["parts"][chosen])
+        reader = configure(self.spark, RECORD_EXPANSION * stored_bytes).read.schema(schema)
         if entry.get("partition_by"):
             return reader.option("basePath", f"{self.root}/data").parquet(*folders).select(schema.names)
         return reader.parquet(*folders)
