@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_duckdb
@@ -67,3 +68,11 @@ def test_size_changes_no_verdict_on_repeated_or_missing_record_ids(spark, tmp_pa
     small = open_tables(spark, folder).table("products_rejected").orderBy("source_row_number").collect()
     monkeypatch.setattr(cleaning, "LARGE_SOURCE_BYTES", 0)
     assert open_tables(spark, folder).table("products_rejected").orderBy("source_row_number").collect() == small
+
+
+def test_growing_sources_are_stored_without_dictionaries_by_code_that_the_jvm_compiles(spark, tmp_path):
+    leaders = open_tables(spark, Shop().add_basics().write(tmp_path)).table("products_leaders", reread=True)
+    groups = [pq.read_metadata(file.removeprefix("file://")).row_group(0) for file in leaders.inputFiles()]
+    columns = [group.column(place) for group in groups for place in range(group.num_columns)]
+    assert columns and not any(column.has_dictionary_page for column in columns)
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"

@@ -24,6 +24,7 @@ class Recipe:
         is_summary: the result is so small that it is always stored, which lets its work start early.
         writes_itself: ``build`` stores the table and returns it as stored.
         partition_by: the folder columns of the table if it is stored.
+        is_plain: the table has so many rows that it is stored without dictionaries, which are slow to build.
     """
 
     build: Callable[..., DataFrame]
@@ -33,6 +34,7 @@ class Recipe:
     is_summary: bool = False
     writes_itself: bool = False
     partition_by: tuple[str, ...] = ()
+    is_plain: bool = False
 
     def is_worth_storing(self, reads: int) -> bool:
         return self.is_summary or (reads > 1 and not self.is_cheap and not self.writes_itself)
@@ -82,7 +84,7 @@ class Tables:
             rows = recipe.build(*map(ready, recipe.inputs))
             if name in store or recipe.is_worth_storing(reads[name]):
                 folder = store.get(name) or scratch_folder(self.spark)
-                rows = self._stored[name] = write_table(rows, folder, recipe.partition_by)
+                rows = self._stored[name] = write_table(rows, folder, recipe.partition_by, recipe.is_plain)
             return rows
 
         with spark_threads(self.spark, len(reads)) as submit:

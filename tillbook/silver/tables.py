@@ -56,7 +56,11 @@ def _source_recipes(bronze: Bronze, source: str) -> dict[str, Recipe]:
     return {
         own_copies: Recipe(copies, early_parents, is_cheap=True),
         own_leaders: Recipe(
-            leaders, (own_copies, *late_parents), is_cheap=rules.is_lookup, partition_by=("is_accepted",)
+            leaders,
+            (own_copies, *late_parents),
+            is_cheap=rules.is_lookup,
+            partition_by=("is_accepted",),
+            is_plain=not rules.is_lookup,
         ),
         source: Recipe(
             partial(cleaning.accepted, rules=rules),
