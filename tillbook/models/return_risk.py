@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import ratio
 from tillbook.gold.products import with_active_category
 from tillbook.operators.frames import project, summarize
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.warehouse import open_tables
 
 HASHED_FEATURES = 2**12
@@ -60,7 +60,10 @@ def score_returns(featured: DataFrame, score_from: date) -> DataFrame:
     seen = summarize(past, orders="count(*)", returns="count_if(returned)").first()
     if 0 < seen.returns < seen.orders:
         regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-5)
-        new = regression.fit(project(past, "features", label="double(returned)")).transform(new)
+        # A fresh model's summary holds the session, which cannot be sent to tasks once it has observed a query.
+        folder = scratch_folder(featured.sparkSession)
+        regression.fit(project(past, "features", label="double(returned)")).save(folder)
+        new = LogisticRegressionModel.load(folder).transform(new)
         probability = vector_to_array(new.probability)[1]
     else:
         probability = F.lit((seen.returns + 1) / (seen.orders + 2))
